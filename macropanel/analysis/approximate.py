@@ -7,8 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from macropanel.functions.numbers import count_at_most, number_array
+from macropanel.functions.numbers import number_array
 from macropanel.operators.ranking import YEAR_GROUP
+from macropanel.operators.search import with_count_at_most
 from macropanel.operators.skew import join_lookup
 from macropanel.runtime import checkpointed
 
@@ -40,9 +41,8 @@ def year_ranks(rows: DataFrame) -> DataFrame:
             F.percentile_approx("value", shares, ACCURACY).alias("ladder"),
         )
     )
-    countries = F.col("countries")
-    rungs_above = _RUNGS - count_at_most(F.col("ladder"), F.col("value"), _RUNGS)
-    estimate = F.least(F.floor(countries * rungs_above / _RUNGS + 1.5), countries)
-    return join_lookup(rows, ladders, YEAR_GROUP).select(
-        *YEAR_GROUP, "country_code", "value", countries, estimate.alias("rank_estimate")
-    )
+    with_ladder = join_lookup(rows, ladders, YEAR_GROUP)
+    placed = with_count_at_most(with_ladder, "rungs", F.col("ladder"), F.col("value"), _RUNGS)
+    countries, share_above = F.col("countries"), 1 - F.col("rungs") / _RUNGS
+    estimate = F.least(F.floor(countries * share_above + 1.5), countries).alias("rank_estimate")
+    return placed.select(*YEAR_GROUP, "country_code", "value", countries, estimate)

@@ -19,28 +19,32 @@ def pairwise_correlations(rows: DataFrame, min_points: int = 3) -> DataFrame:
     Spearman's ranks differ from pair to pair, so a country's figures of one year are paired up.
     That fan-out is bounded by the number of indicators and does not grow with the countries.
     """
-    pair = ["indicator_a", "indicator_b"]
-    figures = F.sort_array(F.collect_list(F.struct("indicator_id", "value")))
-    later_figures = F.slice("figures", F.col("at") + 2, F.size("figures"))
-    points = (
-        checkpointed(rows.groupBy(*TABLE_KEY).agg(figures.alias("figures")))
-        .select("*", F.posexplode("figures").alias("at", "a"))
-        .select(F.xxhash64(*TABLE_KEY).alias("point"), "a", F.explode(later_figures).alias("b"))
-        .select("point", "a.*", "b.*")
-        .toDF("point", "indicator_a", "a", "indicator_b", "b")
+    # Numbering the indicators makes a pair one integer, which is cheap to shuffle and to sort by.
+    names = sorted(rows.agg(F.collect_set("indicator_id")).first()[0])
+    known = F.lit(names).cast("array<string>")
+    number = F.array_position(known, F.col("indicator_id")) - 1
+    figures = rows.select("country_code", "year", number.alias("number"), "value")
+    first, second = F.col("a.number"), F.col("b.number")
+    points = checkpointed(
+        figures.alias("a")
+        .join(figures.alias("b").hint("merge"), ["country_code", "year"])
+        .where(first < second)
+        .select(first * len(names) + second, F.xxhash64(*TABLE_KEY), "a.value", "b.value")
+        .toDF("pair", "point", "a", "b")
     )
-    by_a = SplitWindow.fitted_to(points, pair, F.col("a"), ["point"])
+    by_a = SplitWindow.fitted_to(points, ["pair"], F.col("a"), ["point"])
     by_b = by_a.reordered(points, F.col("b"))
     ranked = by_b.apply(by_a.apply(points, rank_a=mean_rank()), rank_b=mean_rank())
     both_vary = (spread("a") > 0) & (spread("b") > 0)
-    return (
-        ranked.groupBy(*pair)
-        .agg(
-            F.count("*").alias("points"),
-            F.when(both_vary, pearson("a", "b")).alias("pearson"),
-            F.when(both_vary, pearson("rank_a", "rank_b")).alias("spearman"),
-        )
-        .where(F.col("points") >= min_points)
+    measures = ranked.groupBy("pair").agg(
+        F.count("*").alias("points"),
+        F.when(both_vary, pearson("a", "b")).alias("pearson"),
+        F.when(both_vary, pearson("rank_a", "rank_b")).alias("spearman"),
+    )
+    return measures.where(F.col("points") >= min_points).select(
+        F.get(known, (F.col("pair") / len(names)).cast("int")).alias("indicator_a"),
+        F.get(known, (F.col("pair") % len(names)).cast("int")).alias("indicator_b"),
+        *measures.columns[1:],
     )
 
 

@@ -23,7 +23,7 @@ from macropanel.operators.windows import (
     with_window,
 )
 from macropanel.runtime import checkpointed
-from macropanel.schemas import SERIES_KEY
+from macropanel.schemas import BY_SERIES, SERIES_KEY
 
 
 def leaders(rows: DataFrame, top: int = 10) -> DataFrame:
@@ -68,7 +68,7 @@ def compound_growth(rows: DataFrame) -> DataFrame:
     yearly_pct = 100 * (F.pow(F.col("last_value") / F.col("first_value"), 1 / span) - 1)
     growth = checkpointed(
         rows.where(F.col("value") > 0)
-        .groupBy(*SERIES_KEY)
+        .groupBy(*BY_SERIES)
         .agg(
             F.min("year").alias("first_year"),
             F.max("year").alias("last_year"),
@@ -86,7 +86,7 @@ def compound_growth(rows: DataFrame) -> DataFrame:
 def scoreboard(rows: DataFrame, max_age: int = 2) -> DataFrame:
     """Each series' newest figure and its age. Those at most `max_age` years old are ranked."""
     newest = checkpointed(
-        rows.groupBy(*SERIES_KEY)
+        rows.groupBy(*BY_SERIES)
         .agg(F.max(F.struct("year", "value", "region")).alias("newest"))
         .select(*SERIES_KEY, "newest.*")
     )

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from macropanel.functions.numbers import NOISE, snap_to_zero, sorted_median
+from macropanel.functions.numbers import NOISE, snap_to_zero
 from macropanel.operators.series import by_year, stretches, year_before
-from macropanel.schemas import SERIES_KEY
+from macropanel.schemas import BY_SERIES, SERIES_KEY
 
 # Scales the median absolute deviation to the standard deviation of normal data.
 _MAD_TO_SIGMA = 0.6745
@@ -30,7 +30,7 @@ def yearly_changes(rows: DataFrame) -> DataFrame:
 def growth_records(rows: DataFrame) -> DataFrame:
     """A summary of each series of growth rates: its mean, its trend and its best and worst year."""
     slope = F.try_divide(F.covar_pop("value", "year"), F.var_pop("year"))
-    return rows.groupBy(*SERIES_KEY).agg(
+    return rows.groupBy(*BY_SERIES).agg(
         F.max_by("country_name", "year").alias("country_name"),
         F.min("year").alias("first_year"),
         F.max("year").alias("last_year"),
@@ -46,7 +46,7 @@ def growth_records(rows: DataFrame) -> DataFrame:
 def level_breaks(rows: DataFrame, min_rows: int = 8, min_part: int = 3) -> DataFrame:
     """The split of each series that best explains it as two levels; the earliest among equals."""
     earlier = by_year().rowsBetween(Window.unboundedPreceding, -1)
-    backwards = Window.partitionBy(*SERIES_KEY).orderBy(F.desc("year"))
+    backwards = Window.partitionBy(*BY_SERIES).orderBy(F.desc("year"))
     before, after, gain, best = map(F.col, ("rows_before", "rows_after", "gain", "best"))
     shift = F.col("mean_after") - F.col("mean_before")
     splits = (
@@ -60,7 +60,7 @@ def level_breaks(rows: DataFrame, min_rows: int = 8, min_part: int = 3) -> DataF
         )
         .where((before >= min_part) & (after >= min_part) & (before + after >= min_rows))
         .withColumn("gain", before * after / (before + after) * shift * shift)
-        .withColumn("best", F.max(gain).over(Window.partitionBy(*SERIES_KEY)))
+        .withColumn("best", F.max(gain).over(Window.partitionBy(*BY_SERIES)))
     )
     measures = [
         snap_to_zero(F.min_by(name, "break_year")).alias(name)
@@ -68,7 +68,7 @@ def level_breaks(rows: DataFrame, min_rows: int = 8, min_part: int = 3) -> DataF
     ]
     return (
         splits.where(gain >= best - NOISE * F.greatest(F.lit(1.0), best))
-        .groupBy(*SERIES_KEY)
+        .groupBy(*BY_SERIES)
         .agg(F.min("break_year").alias("break_year"), *measures)
     )
 
@@ -118,15 +118,12 @@ def outliers(rows: DataFrame, min_rows: int = 8, threshold: float = 3.5) -> Data
     The score uses the median and the median absolute deviation, which an outlier cannot drag.
     """
     median, mad = F.col("series_median"), F.col("series_mad")
-    distances = F.transform("points.value", lambda value: F.abs(value - median))
+    whole_series = Window.partitionBy(*BY_SERIES)
     return (
-        rows.groupBy(*SERIES_KEY)
-        .agg(F.sort_array(F.collect_list(F.struct("value", "year"))).alias("points"))
-        .where(F.size("points") >= min_rows)
-        .withColumn("series_median", sorted_median(F.col("points.value")))
-        .withColumn("distances", F.sort_array(distances))
-        .withColumn("series_mad", sorted_median(F.col("distances")))
-        .select(*SERIES_KEY, median, mad, F.inline("points"))
+        rows.withColumn("rows", F.count("*").over(whole_series))
+        .where(F.col("rows") >= min_rows)
+        .withColumn("series_median", F.median("value").over(whole_series))
+        .withColumn("series_mad", F.median(F.abs(F.col("value") - median)).over(whole_series))
         .withColumn("score", F.try_divide(_MAD_TO_SIGMA * (F.col("value") - median), mad))
         .where(F.abs("score") > threshold)
         .select(*SERIES_KEY, "year", "value", median, mad, "score")

@@ -36,26 +36,7 @@ def pearson(x: str, y: str) -> Column:
     return snap_to_zero(F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y)))
 
 
-def sorted_median(values: Column) -> Column:
-    """The median of a sorted array: the mean of the middle two for an even count."""
-    size = F.size(values)
-    return (F.get(values, F.shiftright(size - 1, 1)) + F.get(values, F.shiftright(size, 1))) / 2
-
-
 def number_array(numbers: Iterable[float], element_type: str = "double") -> Column:
     """A constant array, sent to the JVM in one call however long it is."""
     text = ",".join(str(number) for number in numbers)
     return F.split(F.lit(text), ",").cast(f"array<{element_type}>")
-
-
-def count_at_most(ladder: Column, value: Column, size: int) -> Column:
-    """How many entries of a sorted array of `size` entries are at most `value`; 0 for null.
-
-    A binary search, so the cost per row is logarithmic in `size`.
-    """
-    strides = number_array((1 << bit for bit in reversed(range(size.bit_length()))), "int")
-
-    def advance(found: Column, stride: Column) -> Column:
-        return F.when(F.get(ladder, found + stride - 1) <= value, found + stride).otherwise(found)
-
-    return F.aggregate(strides, F.lit(0), advance)

@@ -11,16 +11,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from macropanel.functions.regions import has_region
 from macropanel.models.least_squares import product_sums, ridge, with_prediction
 from macropanel.operators.cleaning import by_code
-from macropanel.operators.series import by_year
 from macropanel.operators.skew import join_lookup
 from macropanel.runtime import checkpointed
-from macropanel.schemas import FIGURE_KEY, SERIES_KEY
+from macropanel.schemas import BY_SERIES, FIGURE_KEY, SERIES_KEY
 
 REPORTED, OWN_YEARS, PEERS = "reported", "own_years", "peers"
 
@@ -39,40 +38,33 @@ def completed_panel(panel: DataFrame, economies: DataFrame, predictors: int = 8)
     scales = checkpointed(
         reported.groupBy("indicator_id").agg(
             (F.min("value") > 0).alias("logged"),
-            F.collect_set("year").alias("years"),
+            F.min("year").alias("first_year"),
+            F.max("year").alias("last_year"),
             F.count("*").alias("figures"),
         )
     )
     scaled = join_lookup(reported, scales.select("indicator_id", "logged"), ["indicator_id"])
-    scaled = scaled.withColumn("scaled", _to_scale(F.col("value")))
+    value = F.col("value")
+    scaled = scaled.withColumn("scaled", F.when(F.col("logged"), F.ln(value)).otherwise(value))
     swings = _yearly_swings(scaled)
     series = checkpointed(
         join_lookup(scaled, swings, _YEAR)
-        .groupBy("country_code", *_PEER_GROUP)
+        .withColumn("standing", F.col("scaled") - F.col("swing"))
+        .groupBy(*BY_SERIES)
         .agg(
-            F.avg(F.col("scaled") - F.col("swing")).alias("standing"),
-            F.map_from_entries(F.collect_list(F.struct("year", "value"))).alias("reported"),
+            F.avg("standing").alias("standing"),
+            F.sort_array(F.collect_list(F.struct("year", "value", "standing"))).alias("reported"),
         )
     )
     widest_first = scales.orderBy(F.desc("figures"), "indicator_id").select("indicator_id")
     indicator_ids = [row.indicator_id for row in widest_first.collect()]
     expected = _expected_standings(series, members, indicator_ids, predictors)
-
-    cells = (
-        join_lookup(expected, scales, ["indicator_id"])
-        .withColumn("year", F.explode("years"))
-        .select(*FIGURE_KEY, "region", "logged", "expected", F.try_element_at("reported", "year").alias("value"))
-    )
-    return _fill(join_lookup(cells, swings, _YEAR))
-
-
-def _to_scale(value: Column) -> Column:
-    return F.when(F.col("logged"), F.ln(value)).otherwise(value)
+    return _fill(join_lookup(_all_years(join_lookup(expected, scales, ["indicator_id"])), swings, _YEAR))
 
 
 def _yearly_swings(scaled: DataFrame) -> DataFrame:
     """Each year's mean deviation from the series' own means, which ignores who reported."""
-    deviation = F.col("scaled") - F.avg("scaled").over(Window.partitionBy(*SERIES_KEY))
+    deviation = F.col("scaled") - F.avg("scaled").over(Window.partitionBy(*BY_SERIES))
     deviations = scaled.select(*_YEAR, deviation.alias("deviation"))
     return checkpointed(deviations.groupBy(*_YEAR).agg(F.avg("deviation").alias("swing")))
 
@@ -82,9 +74,8 @@ def _expected_standings(
 ) -> DataFrame:
     """Every member's series, reported or not, with the standing `expected` from other evidence."""
     all_ids = F.lit(list(indicator_ids)).cast("array<string>")
-    everyone = members.withColumn("indicator_id", F.explode(all_ids)).join(
-        series.drop("region", "income_group"), list(SERIES_KEY), "left"
-    )
+    wanted = members.withColumn("indicator_id", F.explode(all_ids))
+    everyone = wanted.join(series, list(BY_SERIES), "left")
     gap, country = F.col("gap"), Window.partitionBy("country_code")
     features = {}
     for at, predictor in enumerate(indicator_ids[:predictors]):
@@ -116,20 +107,28 @@ def _peer_standings(everyone: DataFrame) -> DataFrame:
     return checkpointed(groups.select(*_PEER_GROUP, mean.alias("peer_standing")))
 
 
+def _all_years(series: DataFrame) -> DataFrame:
+    """A row per series and year, with the reported points at or `before` it and `after` it."""
+    reported, at = F.col("reported"), F.col("at")
+    since = F.coalesce("before.year", "first_year")
+    until = F.coalesce(F.col("after.year") - 1, "last_year")
+    return (
+        series.withColumn("at", F.explode(F.sequence(F.lit(0), F.zeroifnull(F.array_size(reported)))))
+        .withColumns({"before": F.get(reported, at - 1), "after": F.get(reported, at)})
+        .where(since <= until)
+        .withColumn("year", F.explode(F.sequence(since, until)))
+    )
+
+
 def _fill(cells: DataFrame) -> DataFrame:
-    value, before, after = F.col("value"), F.col("before"), F.col("after")
-    standing = (_to_scale(value) - F.col("swing")).alias("standing")
-    known = F.when(value.isNotNull(), F.struct("year", standing))
-    backwards = Window.partitionBy(*SERIES_KEY).orderBy(F.desc("year"))
-    progress = F.try_divide(F.col("year") - before.year, after.year - before.year)
+    year, before, after = F.col("year"), F.col("before"), F.col("after")
+    progress = (year - before.year) / (after.year - before.year)
     between = before.standing + (after.standing - before.standing) * progress
     own = F.coalesce(between, before.standing, after.standing)
     estimate = F.col("swing") + F.coalesce(own, F.col("expected"))
-    unscaled = F.when(F.col("logged"), F.exp(estimate)).otherwise(estimate)
-    basis = F.when(value.isNotNull(), REPORTED).when(own.isNotNull(), OWN_YEARS).otherwise(PEERS)
-    return cells.withColumns(
-        {
-            "before": F.last(known, ignorenulls=True).over(by_year()),
-            "after": F.last(known, ignorenulls=True).over(backwards),
-        }
-    ).select(*FIGURE_KEY, "region", F.coalesce(value, unscaled).alias("value"), basis.alias("basis"))
+    is_reported = year == before.year
+    value = F.when(is_reported, before.value).when(F.col("logged"), F.exp(estimate))
+    basis = F.when(is_reported, REPORTED).when(own.isNotNull(), OWN_YEARS).otherwise(PEERS)
+    return cells.select(
+        *FIGURE_KEY, "region", value.otherwise(estimate).alias("value"), basis.alias("basis")
+    )

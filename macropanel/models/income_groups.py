@@ -14,7 +14,7 @@ from macropanel.functions.regions import has_region
 from macropanel.operators.cleaning import by_code
 from macropanel.operators.skew import join_lookup
 from macropanel.runtime import checkpointed
-from macropanel.schemas import SERIES_KEY
+from macropanel.schemas import BY_SERIES
 
 FOLDS = 5
 
@@ -31,7 +31,7 @@ def labelled_levels(panel: DataFrame, economies: DataFrame) -> DataFrame:
     The inverse hyperbolic sine tames sizes like a logarithm but also takes zero and negatives.
     """
     levels = (
-        panel.groupBy(*SERIES_KEY)
+        panel.groupBy(*BY_SERIES)
         .agg(F.avg(F.asinh("value")).alias("level"))
         .groupBy("country_code")
         .agg(F.collect_list(F.struct("indicator_id", "level")).alias("levels"))

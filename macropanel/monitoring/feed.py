@@ -7,7 +7,6 @@ import string
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from macropanel import schemas
 from macropanel.functions.numbers import is_finite, is_reported
 from macropanel.functions.periods import utc_month
 from macropanel.operators.cleaning import by_code
@@ -15,10 +14,6 @@ from macropanel.operators.skew import join_lookup
 from macropanel.operators.versions import version
 from macropanel.runtime import checkpointed
 
-MONTHLY_SKETCH = schemas.struct(
-    indicator_id=schemas.STRING, fetch_month=schemas.DATE, codes=schemas.BINARY
-)
-
 # 2 ** 14 registers give a standard error below 1%, in at most 16 kB.
 _SKETCH_BITS = 14
 

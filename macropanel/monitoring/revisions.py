@@ -6,6 +6,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -28,7 +29,7 @@ from macropanel.operators.windows import (
     with_window,
 )
 from macropanel.runtime import checkpointed
-from macropanel.schemas import FIGURE_KEY, TABLE_KEY
+from macropanel.schemas import BY_FIGURE, FIGURE_KEY, TABLE_KEY
 
 
 def latest_records(observations: DataFrame) -> DataFrame:
@@ -41,7 +42,7 @@ def latest_records(observations: DataFrame) -> DataFrame:
         rows = rows.where(F.col(column) != "")
     withdrawn = F.col("newest.value").isNull() & (F.col("numbers") > 0)
     return (
-        rows.groupBy(*key)
+        rows.groupBy("countryiso3code", "date", "indicator_id")
         .agg(
             F.max(version("value", "obs_status")).alias("newest"),
             F.count_distinct("obs_id").alias("versions"),
@@ -54,12 +55,21 @@ def latest_records(observations: DataFrame) -> DataFrame:
 
 def value_periods(versions: DataFrame) -> DataFrame:
     """Each figure's successive values, with the period in which each was in force."""
-    window = SplitWindow.fitted_to(versions, FIGURE_KEY, F.unix_micros("fetched_at"), ["fetched_at"])
-    # Unless a figure is too large for a task, a single shuffle serves all the steps below.
-    placed = versions if window.hot else versions.repartition(*FIGURE_KEY)
-    sightings = placed.groupBy(*FIGURE_KEY, "fetched_at").agg(
-        F.max_by("value", "obs_id").alias("value")
-    )
+    window = SplitWindow.fitted_to(versions, BY_FIGURE, F.unix_micros("fetched_at"), ["fetched_at"])
+    # A single shuffle serves all steps for ordinary figures; only the hot ones need more.
+    ordinary = _sightings(versions.where(~window.is_hot()).repartition(*BY_FIGURE))
+    periods = _periods(ordinary, replace(window, hot={}))
+    if window.hot:
+        hot = checkpointed(_sightings(versions.where(window.is_hot())))
+        periods = periods.union(_periods(hot, window))
+    return periods
+
+
+def _sightings(versions: DataFrame) -> DataFrame:
+    return versions.groupBy(*BY_FIGURE, "fetched_at").agg(F.max_by("value", "obs_id").alias("value"))
+
+
+def _periods(sightings: DataFrame, window: SplitWindow) -> DataFrame:
     changes = window.apply(
         sightings, before=previous("value"), sighting=position(), last_sighting=group_size()
     ).where(~F.col("value").eqNullSafe(F.col("before")))

@@ -8,10 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from macropanel import schemas
 from macropanel.functions.numbers import is_reported
 from macropanel.functions.periods import is_year, year_of
-from macropanel.operators.skew import join_lookup
+from macropanel.operators.skew import Lookup, join_lookup
 
 # The record fields that the panel keeps, and their names in it.
 PANEL_NAMES = {
@@ -54,7 +53,7 @@ def drop_missing(rows: DataFrame) -> DataFrame:
 
 
 def cast_year(rows: DataFrame) -> DataFrame:
-    """Type the period as a year. Any other period becomes null, for the caller to judge."""
+    """Type the period as a year. Any other period becomes null, for the caller to check."""
     return rows.withColumn("year", year_of("year"))
 
 
@@ -74,16 +73,18 @@ def by_code(economies: DataFrame, *columns: str) -> DataFrame:
     return listed.select(F.col("code").alias("country_code"), *columns).distinct()
 
 
+def region_lookup(economies: DataFrame) -> Lookup:
+    return Lookup(by_code(economies, "region"), ["country_code"])
+
+
 def add_region(rows: DataFrame, economies: DataFrame) -> DataFrame:
     """Add each row's region. Unlisted codes drop out; aggregates stay, with a null region."""
-    joined = join_lookup(rows, by_code(economies, "region"), ["country_code"])
-    return joined.select(*rows.columns, "region")
+    return region_lookup(economies).join(rows).select(*rows.columns, "region")
 
 
-def clean(records: DataFrame, economies: DataFrame, *keep: str) -> DataFrame:
+def clean(records: DataFrame, economies: DataFrame) -> DataFrame:
     """The panel rows among `records`: a year, a value and a listed code, with the region."""
-    yearly = tidy(records.where(is_year("date")), *keep)
-    return add_region(yearly, economies).select(*keep, *schemas.PANEL.names)
+    return add_region(tidy(records.where(is_year("date"))), economies)
 
 
 def clean_countries(records: DataFrame, names: Sequence[str]) -> DataFrame:

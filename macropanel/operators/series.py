@@ -11,14 +11,14 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from macropanel.indicators import Indicator
-from macropanel.schemas import SERIES_KEY
+from macropanel.schemas import BY_SERIES
 
 
-def by_year(series: Sequence[str] = SERIES_KEY) -> WindowSpec:
+def by_year(series: Sequence[str] = BY_SERIES) -> WindowSpec:
     return Window.partitionBy(*series).orderBy("year")
 
 
-def year_before(column: str, series: Sequence[str] = SERIES_KEY) -> Column:
+def year_before(column: str, series: Sequence[str] = BY_SERIES) -> Column:
     """The column's value in the previous calendar year; null across a gap."""
     window = by_year(series)
     return F.when(F.lag("year").over(window) == F.col("year") - 1, F.lag(column).over(window))
@@ -29,7 +29,7 @@ def stretches(rows: DataFrame) -> DataFrame:
     points = F.sort_array(F.collect_list(F.struct("year", "value")))
     return (
         rows.withColumn("stretch", F.col("year") - F.row_number().over(by_year()))
-        .groupBy(*SERIES_KEY, "stretch")
+        .groupBy(*BY_SERIES, "stretch")
         .agg(F.min("year").alias("first_year"), points["value"].alias("values"))
         .drop("stretch")
     )

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from functools import reduce
+import math
+from collections.abc import Mapping, Sequence
+from functools import cached_property, reduce
 from operator import add
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
+from macropanel.functions.numbers import number_array
 from macropanel.runtime import BROADCAST_BYTES, HOT_GROUP_ROWS, setting, shuffle_width
 
 _WORD_BYTES = 8
@@ -38,6 +40,19 @@ def hot_groups(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     return {group["hash"]: group["count"] for group in largest}
 
 
+def spread_by(
+    rows: DataFrame, keys: Sequence[str], row_key: Sequence[str], hot: Mapping[int, int]
+) -> DataFrame:
+    """Shuffle so that each group lies together, the `hot` ones in pieces of half a task's share."""
+    spark = rows.sparkSession
+    if not hot:
+        return rows.repartition(shuffle_width(spark), *keys)
+    piece_rows = max(setting(spark, HOT_GROUP_ROWS), sum(hot.values()) / shuffle_width(spark)) / 2
+    counts = number_array((math.ceil(size / piece_rows) for size in hot.values()), "int")
+    pieces = F.try_element_at(F.map_from_arrays(number_array(hot, "long"), counts), group_hash(keys))
+    return rows.repartition(shuffle_width(spark), *keys, F.pmod(F.xxhash64(*row_key), pieces))
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Measure whether `rows`, as a hash table, stay within the broadcast limit."""
     widths = [_byte_width(rows[field.name], field.dataType) for field in rows.schema]
@@ -50,27 +65,42 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if fits_broadcast(rows) else rows
 
 
+class Lookup:
+    """A table with one row per key, to join others to. It is measured once, on first use.
+
+    Within the broadcast limit it is broadcast. Beyond that it is shuffled, with the rows of each
+    hot key salted over all tasks and that key's lookup row copied to meet them.
+    """
+
+    def __init__(self, table: DataFrame, keys: Sequence[str]):
+        self.table = table
+        self.keys = list(keys)
+
+    @cached_property
+    def is_small(self) -> bool:
+        return fits_broadcast(self.table)
+
+    def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
+        """Join `rows`, as the left side, by inner, left, left_semi or left_anti."""
+        if self.is_small:
+            return rows.join(F.broadcast(self.table), self.keys, how)
+        hot = hot_groups(rows, self.keys)
+        if not hot:
+            return rows.join(self.table, self.keys, how)
+
+        is_hot = group_hash(self.keys).isin(list(hot))
+        salts = F.when(is_hot, 4 * shuffle_width(rows.sparkSession)).otherwise(1)
+        # The input partition separates even identical rows, and is the same in a retried task.
+        salted = rows.withColumn("_salt", F.spark_partition_id() % salts)
+        copies = self.table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+        return salted.join(copies, [*self.keys, "_salt"], how).drop("_salt")
+
+
 def join_lookup(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join (inner, left, left_semi or left_anti) to a lookup that has one row per key.
-
-    A lookup within the broadcast limit is broadcast. A larger one is shuffled, with the rows of
-    each hot key salted over all tasks and that key's lookup row copied to meet them.
-    """
-    keys = list(keys)
-    if fits_broadcast(lookup):
-        return rows.join(F.broadcast(lookup), keys, how)
-    hot = hot_groups(rows, keys)
-    if not hot:
-        return rows.join(lookup, keys, how)
-
-    is_hot = group_hash(keys).isin(list(hot))
-    salts = F.when(is_hot, 4 * shuffle_width(rows.sparkSession)).otherwise(1)
-    # The input partition separates even identical rows, and is the same when a task is retried.
-    salted = rows.withColumn("_salt", F.spark_partition_id() % salts)
-    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+    """Join to a `Lookup` that is used only once."""
+    return Lookup(lookup, keys).join(rows, how)
 
 
 def _byte_width(column: Column, kind: DataType) -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from macropanel.functions.numbers import is_finite
 from macropanel.functions.periods import is_year
 from macropanel.operators.cleaning import add_region, tidy
-from macropanel.schemas import FIGURE_KEY
+from macropanel.schemas import BY_FIGURE, FIGURE_KEY
 
 VERSION_ORDER = ("fetched_at", "obs_id")
 
@@ -35,12 +35,12 @@ def usable(observations: DataFrame, economies: DataFrame, *keep: str) -> DataFra
 
 def current(versions: DataFrame, *columns: str) -> DataFrame:
     """Each figure's newest version: its key, its version order and `columns`."""
-    newest = versions.groupBy(*FIGURE_KEY).agg(F.max(version(*columns)).alias("newest"))
+    newest = versions.groupBy(*BY_FIGURE).agg(F.max(version(*columns)).alias("newest"))
     return newest.select(*FIGURE_KEY, "newest.*")
 
 
 def first_and_last(versions: DataFrame) -> DataFrame:
     """Each figure's oldest and newest version, as the `version` structs `first` and `last`."""
-    return versions.groupBy(*FIGURE_KEY).agg(
+    return versions.groupBy(*BY_FIGURE).agg(
         F.min(version("value")).alias("first"), F.max(version("value")).alias("last")
     )

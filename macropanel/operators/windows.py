@@ -24,7 +24,8 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from macropanel.functions.numbers import count_at_most, number_array
+from macropanel.functions.numbers import number_array
+from macropanel.operators.search import with_count_at_most
 from macropanel.operators.skew import broadcast_if_small, group_hash, hot_groups
 from macropanel.runtime import HOT_GROUP_ROWS, checkpointed, setting, shuffle_width
 
@@ -150,7 +151,7 @@ class SplitWindow:
         wanted = math.ceil(4 * sum(self.hot.values()) / setting(spark, HOT_GROUP_ROWS))
         slices = min(wanted, 4 * shuffle_width(spark))
         shares = number_array(step / slices for step in range(1, slices))
-        cuts = rows.where(self._is_hot()).agg(F.percentile_approx(order, shares, 20 * slices))
+        cuts = rows.where(self.is_hot()).agg(F.percentile_approx(order, shares, 20 * slices))
         return replace(self, order=order, cuts=tuple(cuts.first()[0] or [0]))
 
     def apply(self, rows: DataFrame, **measures: Measure) -> DataFrame:
@@ -175,7 +176,8 @@ class SplitWindow:
             .drop(_ORDER, _LEVEL, _SLICE, *carried.columns)
         )
 
-    def _is_hot(self) -> Column:
+    def is_hot(self) -> Column:
+        """Whether a row belongs to a group that gets sliced."""
         return group_hash(self.group).isin(list(self.hot))
 
     def _local(self, measures: dict[str, Measure], *split: str) -> dict[str, Column]:
@@ -201,8 +203,8 @@ class SplitWindow:
             return F.when(F.col("_hot"), number).otherwise(0)
 
         return (
-            rows.withColumn("_hot", self._is_hot())
-            .withColumn("_cuts_passed", if_hot(count_at_most(cuts, order, len(repeats))))
+            with_count_at_most(rows, "_cuts_passed", cuts, order, len(repeats))
+            .withColumn("_hot", self.is_hot())
             .withColumns({_LEVEL: if_hot(level), _SLICE: if_hot(level * most + salt)})
             .drop("_hot", "_cuts_passed")
         )
@@ -212,7 +214,7 @@ class SplitWindow:
     ) -> DataFrame:
         """What the rest of its group contributes to each slice, keyed so that nulls match."""
         summaries = (
-            sliced.where(self._is_hot())
+            sliced.where(self.is_hot())
             .groupBy(*cell)
             .agg(*[m.summary.alias(f"_summary_{name}") for name, m in measures.items()])
         )

@@ -1,7 +1,6 @@
 """Declared schemas. Nothing is inferred, so an empty folder reads as an empty table."""
 
 from pyspark.sql.types import (
-    BinaryType,
     BooleanType,
     DataType,
     DateType,
@@ -14,7 +13,7 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
-BINARY, BOOLEAN, DATE, DOUBLE = BinaryType(), BooleanType(), DateType(), DoubleType()
+BOOLEAN, DATE, DOUBLE = BooleanType(), DateType(), DoubleType()
 INT, LONG, STRING, TIMESTAMP = IntegerType(), LongType(), StringType(), TimestampType()
 
 
@@ -24,6 +23,10 @@ def struct(*bases: StructType, **fields: DataType) -> StructType:
     return StructType(inherited + [StructField(name, kind) for name, kind in fields.items()])
 
 
+def subset(schema: StructType, *names: str) -> StructType:
+    return StructType([schema[name] for name in names])
+
+
 # One record as the web service sends it.
 RECORD = struct(
     indicator=struct(id=STRING, value=STRING),
@@ -106,3 +109,8 @@ AUDIT = struct(RUN_EVENT, indicator_id=STRING, rows_loaded=LONG)
 TABLE_KEY = ("year", "country_code")
 FIGURE_KEY = ("indicator_id", "year", "country_code")
 SERIES_KEY = ("indicator_id", "country_code")
+
+# The same keys for grouping and windows. Spark's sorts compare the first column far faster than
+# the rest, so it should be the one that differs most.
+BY_FIGURE = ("country_code", "year", "indicator_id")
+BY_SERIES = ("country_code", "indicator_id")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from macropanel import files
+from macropanel.operators.skew import hot_groups, spread_by
 from macropanel.runtime import concurrently, small_table
 
 # The characters that Spark percent-encodes in a partition folder's name, and its name for "".
@@ -68,7 +69,7 @@ class ParquetTable:
         `rows` is read more than once, so it should be stored or checkpointed.
         """
         rows = rows.select(*self.schema.names)
-        stored = self.partitions_of(rows)
+        stored = self._partitions_of(rows)
         if newer_by:
             rest = [name for name in self.schema.names if name not in (*self.keys, *newer_by)]
             newest = F.max(F.struct(*newer_by, *rest)).alias("newest")
@@ -78,7 +79,7 @@ class ParquetTable:
             incoming = rows.select(*[F.col(key).alias(f"_new_{key}") for key in self.keys])
             same_key = [F.col(key).eqNullSafe(F.col(f"_new_{key}")) for key in self.keys]
             merged = stored.join(incoming, same_key, "left_anti").unionByName(rows)
-        self.replace_partitions(merged)
+        self.replace_partitions(self._clustered(merged, stored.unionByName(rows)), cluster=False)
 
     def overwrite(self, rows: DataFrame, order_by: Sequence[str] = ()) -> None:
         """Make the table hold exactly `rows`, sorted across its files if `order_by` is given.
@@ -107,7 +108,7 @@ class ParquetTable:
         writer = rows.write.option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.path, "overwrite", list(self.partition_by))
 
-    def partitions_of(self, rows: DataFrame) -> DataFrame:
+    def _partitions_of(self, rows: DataFrame) -> DataFrame:
         """The stored rows of the partitions that `rows` fall in."""
         stored = self.read()
         if not self.partition_by or not stored.inputFiles():
@@ -115,9 +116,16 @@ class ParquetTable:
         partition = F.xxhash64(*self.partition_by)
         return stored.where(partition.isin(rows.agg(F.collect_set(partition)).first()[0]))
 
-    def _clustered(self, rows: DataFrame) -> DataFrame:
-        """Gather each partition's rows into few files; Spark splits a large one between tasks."""
-        return rows.select(*self.schema.names).hint("rebalance", *self.partition_by)
+    def _clustered(self, rows: DataFrame, sized_like: DataFrame | None = None) -> DataFrame:
+        """Gather each partition's rows into one file, or into several if the partition is large.
+
+        `sized_like` stands in for `rows` in measuring the partitions, where it is cheaper to read.
+        """
+        rows = rows.select(*self.schema.names)
+        if not self.partition_by:
+            return rows.hint("rebalance")
+        hot = hot_groups(rows if sized_like is None else sized_like, self.partition_by)
+        return spread_by(rows, self.partition_by, self.keys or self.schema.names, hot)
 
     def _empty(self, folder: str) -> None:
         nothing = small_table(self.spark, [], self.schema).drop(*self.partition_by)

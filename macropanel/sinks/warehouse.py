@@ -40,7 +40,7 @@ class Warehouse:
     @property
     def indicators(self) -> ParquetTable:
         partition_by = ("indicator_id", "year")
-        return self.table("indicators", self.panel_schema, schemas.FIGURE_KEY, partition_by)
+        return self.table("indicators", self.panel_schema, schemas.BY_FIGURE, partition_by)
 
     @property
     def ranked(self) -> ParquetTable:

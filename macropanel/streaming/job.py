@@ -6,8 +6,6 @@ import math
 import posixpath
 import re
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
-from contextlib import contextmanager
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,15 +14,25 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from macropanel import schemas
-from macropanel.runtime import new_folder
+from macropanel.runtime import configured, new_folder
 from macropanel.sinks.warehouse import Warehouse
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# No row is too late for these jobs, so their state never expires. Unless the session says
+# otherwise it is kept on disk, and only its changes are uploaded after each batch.
+_STATE_STORE = "spark.sql.streaming.stateStore"
+_STATE_DEFAULTS = {
+    f"{_STATE_STORE}.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+    f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
+}
+
+_TRIAL_FILES = 64
 
 
 class StreamJob(ABC):
-    """Keeps tables below `folder` current as Parquet files of `schema` land.
+    """Keeps tables below `folder` current as Parquet files land, reading the `schema` columns.
 
     After a stop, Spark hands the unfinished batch over again under the same id, so `handle` must
     leave the same tables however often it sees a batch.
@@ -56,7 +64,8 @@ class StreamJob(ABC):
         """
         reader = self.spark.readStream.schema(self.schema).options(maxFileAge="36500d", **options)
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        with _state_on_disk(self.spark):
+        unset = {k: v for k, v in _STATE_DEFAULTS.items() if self.spark.conf.get(k, None) is None}
+        with configured(self.spark, unset):
             return (
                 self.prepare(reader.parquet(path))
                 .writeStream.outputMode(self.output_mode)
@@ -69,20 +78,21 @@ class StreamJob(ABC):
     def replay(self, path: str, batches: int = 3) -> DataFrame:
         """Backfill from a stored table in `batches` batches, and return the `result`.
 
-        A first run takes a single file, so that a fault shows before the bulk is read. A second
+        A first run takes a few files, so that a fault shows before the bulk is read. A second
         resumes from its checkpoint. A table of too few files is first copied into several.
         """
-        table = self.spark.read.schema(self.schema).parquet(path)
+        reader = self.spark.read.schema(self.schema)
+        table = reader.parquet(path)
         if len(table.inputFiles()) < batches:
             path = new_folder(self.spark, "replay")
-            pieces = max(batches, self.spark.sparkContext.defaultParallelism)
-            table.repartition(pieces).write.parquet(path)
-            table = self.spark.read.schema(self.schema).parquet(path)
-        first, *rest = sorted(unquote(posixpath.basename(file)) for file in table.inputFiles())
-        only_first = re.sub(r"[\\*?\[\]{},]", r"\\\g<0>", first)
-        per_batch = max(1, math.ceil(len(rest) / max(1, batches - 1)))
-        self.start(path, pathGlobFilter=only_first).awaitTermination()
-        self.start(path, maxFilesPerTrigger=per_batch).awaitTermination()
+            pieces = batches * max(1, self.spark.sparkContext.defaultParallelism // 2)
+            table.write.option("maxRecordsPerFile", math.ceil(table.count() / pieces)).parquet(path)
+            table = reader.parquet(path)
+        names = sorted(unquote(posixpath.basename(file)) for file in table.inputFiles())
+        trial = names[: min(math.ceil(len(names) / batches), _TRIAL_FILES)]
+        per_batch = math.ceil((len(names) - len(trial)) / max(1, batches - 1))
+        self.start(path, pathGlobFilter=_any_of(trial)).awaitTermination()
+        self.start(path, maxFilesPerTrigger=max(1, per_batch)).awaitTermination()
         return self.result()
 
 
@@ -105,17 +115,6 @@ class BatchLog:
         return (rows if before is None else rows.where(F.col("batch_id") < before)).drop("batch_id")
 
 
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Start streams with RocksDB state, unless the session has chosen a store.
-
-    No row is too late for these jobs, so their state never expires and must not fill the heap.
-    """
-    if spark.conf.get(_STATE_STORE, None) is not None:
-        yield
-        return
-    spark.conf.set(_STATE_STORE, _ROCKSDB)
-    try:
-        yield
-    finally:
-        spark.conf.unset(_STATE_STORE)
+def _any_of(names: list[str]) -> str:
+    """The glob pattern that matches exactly these file names."""
+    return "{" + ",".join(re.sub(r"[\\*?\[\]{},]", r"\\\g<0>", name) for name in names) + "}"

@@ -11,14 +11,18 @@ from pyspark.sql import functions as F
 from macropanel import schemas
 from macropanel.functions.numbers import NOISE, is_reported
 from macropanel.functions.periods import MICROS_PER_DAY, micros_between, utc_day
-from macropanel.operators.cleaning import add_region
+from macropanel.operators.cleaning import region_lookup
+from macropanel.operators.skew import join_lookup
 from macropanel.operators.versions import VERSION_ORDER, first_and_last, well_formed
 from macropanel.runtime import checkpointed
 from macropanel.streaming.job import BatchLog, StreamJob
 
-VERSIONED_PANEL = schemas.struct(
-    schemas.struct(obs_id=schemas.LONG, fetched_at=schemas.TIMESTAMP), schemas.PANEL
-)
+_ID_BLOCK_BITS = 12
+_VERSION = schemas.subset(schemas.OBSERVATION, "obs_id", "fetched_at")
+_PANEL_FIELDS = ("indicator", "country", "countryiso3code", "date", "value")
+
+VERSIONED_RECORD = schemas.struct(_VERSION, schemas.subset(schemas.RECORD, *_PANEL_FIELDS))
+VERSIONED_PANEL = schemas.struct(_VERSION, schemas.PANEL)
 
 ALERT = schemas.struct(
     indicator_id=schemas.STRING,
@@ -47,21 +51,21 @@ class LiveRefresh(StreamJob):
     Each stored row remembers its version, so a late or repeated row never replaces a newer one.
     """
 
-    schema = schemas.OBSERVATION
+    schema = VERSIONED_RECORD
 
     def __init__(
         self, spark: SparkSession, folder: str, economies: DataFrame, indicator_ids: Sequence[str]
     ):
         super().__init__(spark, folder)
         self.store = replace(self.store, panel_schema=VERSIONED_PANEL)
-        self.economies = economies
+        self.regions = region_lookup(economies)
         self.indicator_ids = list(indicator_ids)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return well_formed(stream.where(F.col("indicator.id").isin(self.indicator_ids)))
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
-        versions = checkpointed(add_region(batch, self.economies))
+        versions = checkpointed(self.regions.join(batch))
         touched = versions.agg(F.collect_set("indicator_id")).first()[0]
         if touched:
             self.store.indicators.only(*touched).upsert(versions, newer_by=VERSION_ORDER)
@@ -72,20 +76,37 @@ class LiveRefresh(StreamJob):
 
 
 class CleanAppend(StreamJob):
-    """Appends each usable observation once, however much later it is delivered again."""
+    """Appends each usable observation once, however much later it is delivered again.
+
+    The table itself remembers which ids it has, so there is no state that grows with the rows.
+    """
 
-    schema = schemas.OBSERVATION
+    schema = VERSIONED_RECORD
 
     def __init__(self, spark: SparkSession, folder: str, economies: DataFrame):
         super().__init__(spark, folder)
-        self.economies = economies
+        self.regions = region_lookup(economies)
         self.rows = BatchLog(self.store, "clean_observations", VERSIONED_PANEL)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return well_formed(stream).dropDuplicates(["obs_id"])
+        return well_formed(stream)
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
-        self.rows.put(add_region(checkpointed(batch), self.economies), batch_id)
+        rows = self.regions.join(batch).dropDuplicates(["obs_id"])
+        if batch_id > 0:
+            rows = rows.join(self._ids_stored_near(batch, batch_id), "obs_id", "left_anti")
+        self.rows.put(rows, batch_id)
+
+    def _ids_stored_near(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """The stored ids in the blocks of landing numbers that the batch touches.
+
+        Landing numbers rise with time, so most files are skipped and few ids are shuffled.
+        """
+        block = F.shiftright("obs_id", _ID_BLOCK_BITS).alias("block")
+        blocks = checkpointed(batch.groupBy(block).agg(F.min("obs_id").alias("lowest")))
+        lowest = blocks.agg(F.min("lowest")).first()[0]
+        recent = self.rows.read(before=batch_id).where(F.col("obs_id") >= F.lit(lowest))
+        return join_lookup(recent.select("obs_id", block), blocks, ["block"], "left_semi")
 
     def result(self) -> DataFrame:
         return self.rows.read()
@@ -97,14 +118,14 @@ class RevisionAlerts(StreamJob):
     The state is two versions per figure, so a batch touches only the figures that it mentions.
     """
 
-    schema = schemas.OBSERVATION
+    schema = VERSIONED_RECORD
     output_mode = "update"
 
     def __init__(
         self, spark: SparkSession, folder: str, economies: DataFrame, threshold: float = 0.05
     ):
         super().__init__(spark, folder)
-        self.economies = economies
+        self.regions = region_lookup(economies)
         self.threshold = threshold
         self.alerts = self.store.table("alerts", ALERT, schemas.FIGURE_KEY, ("year",))
 
@@ -116,7 +137,7 @@ class RevisionAlerts(StreamJob):
         figures = checkpointed(batch.select(*schemas.FIGURE_KEY, *ends).toDF(*ALERT.names))
         movement = F.abs(F.col("last_value") - F.col("first_value"))
         moved = figures.where(movement > self.threshold * F.abs("first_value") + NOISE)
-        raised = add_region(moved, self.economies).drop("region")
+        raised = self.regions.join(moved, "left_semi")
         standing = self.alerts.read().join(figures, list(schemas.FIGURE_KEY), "left_anti")
         self.alerts.overwrite(standing.unionByName(raised))
 
@@ -127,7 +148,7 @@ class RevisionAlerts(StreamJob):
 class ArrivalCounts(StreamJob):
     """Counts deliveries, missing values and rows over a day late, per fetch day and indicator."""
 
-    schema = schemas.OBSERVATION
+    schema = schemas.subset(schemas.OBSERVATION, "fetched_at", "landed_at", "indicator", "value")
     output_mode = "update"
 
     def __init__(self, spark: SparkSession, folder: str):

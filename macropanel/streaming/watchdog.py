@@ -13,9 +13,7 @@ from macropanel.runtime import checkpointed
 from macropanel.sinks.audit import FAIL, START
 from macropanel.streaming.job import BatchLog, StreamJob
 
-EVENT = schemas.struct(
-    job_name=schemas.STRING, run_id=schemas.LONG, logged_at=schemas.TIMESTAMP, status=schemas.STRING
-)
+EVENT = schemas.subset(schemas.RUN_EVENT, *RUN_KEY, "logged_at", "status")
 
 RUN_STATE = schemas.struct(
     job_name=schemas.STRING,
@@ -59,7 +57,7 @@ class RunWatchdog(StreamJob):
     stored, and each batch settles anew the starts that it can affect.
     """
 
-    schema = schemas.RUN_EVENT
+    schema = EVENT
 
     def __init__(self, spark: SparkSession, folder: str, deadline_seconds: int = 60):
         super().__init__(spark, folder)
@@ -68,9 +66,6 @@ class RunWatchdog(StreamJob):
         key = (*RUN_KEY, "started_at")
         self.states = self.store.table("run_states", RUN_STATE, key, ("start_month",))
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.select(*EVENT.names)
-
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         arrived = self.events.put(batch, batch_id)
         micros = F.unix_micros("logged_at")

@@ -4,8 +4,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from macropanel.runtime import BROADCAST_BYTES, HOT_GROUP_ROWS
-from tests.helpers import configured
+from macropanel.runtime import BROADCAST_BYTES, HOT_GROUP_ROWS, configured
 
 
 @pytest.fixture(scope="session")

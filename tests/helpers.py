@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import json
-from contextlib import contextmanager
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
 
@@ -109,18 +108,6 @@ def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     return [tuple(row.values()) for row in table.to_pylist()]
 
 
-@contextmanager
-def configured(spark: SparkSession, settings: dict):
-    before = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, str(value))
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
-
-
 def run_sql(statement: str, data_dir: str | Path) -> pa.Table:
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
