@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from macropanel.functions.numbers import snap_to_zero
-from macropanel.functions.regions import has_region
+from macropanel.functions.regions import UNRATED, has_region
 from macropanel.indicators import MAIN_INDICATORS, Indicator
 from macropanel.operators.cleaning import by_code
 from macropanel.operators.series import side_by_side
@@ -15,8 +15,6 @@ from macropanel.operators.windows import SplitWindow, group_size, median_of, pos
 from macropanel.runtime import checkpointed
 from macropanel.schemas import TABLE_KEY
 
-UNRATED = "unrated"
-
 _LEVELS = {
     "region_income": ("region", "income_group"),
     "region": ("region",),

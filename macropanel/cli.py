@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from macropanel import catalog
 from macropanel.monitoring import runs as run_reports
 from macropanel.plans import statements
-from macropanel.plans.config import JobConfig
+from macropanel.plans.config import JobConfig, SettingsError
 from macropanel.plans.exports import ExportsRefresh
 from macropanel.plans.job import AuditedJob
 from macropanel.plans.refresh import Refresh
@@ -33,13 +33,13 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     logging.basicConfig(format="%(asctime)s - %(levelname)s - %(message)s")
     logging.getLogger("macropanel").setLevel(logging.INFO)
     spark = spark or build_session(f"macropanel {args.command}")
-    if "settings" in args:
-        try:
+    try:
+        if "settings" in args:
             args.config = JobConfig.from_file(spark, args.settings)
-        except (FileNotFoundError, ValueError) as error:
-            print(f"macropanel: {error}", file=sys.stderr)
-            return BAD_SETTINGS
-    return args.action(spark, args)
+        return args.action(spark, args)
+    except (SettingsError, FileNotFoundError) as error:
+        print(f"macropanel: {error}", file=sys.stderr)
+        return BAD_SETTINGS
 
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> int:
@@ -60,7 +60,7 @@ def _exports(spark: SparkSession, args: argparse.Namespace) -> int:
 def _stream(spark: SparkSession, args: argparse.Namespace) -> int:
     """Keep the tables current as files of observations land."""
     config = args.config
-    economies = read_lookup(spark, config.classification_path)
+    economies = read_lookup(spark, config.required_classification_path())
     job = LiveRefresh(spark, config.warehouse, economies, [i.id for i in config.indicators])
     job.start(args.landing, args.every).awaitTermination()
     return SUCCEEDED

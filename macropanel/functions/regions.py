@@ -6,6 +6,9 @@ from pyspark.sql import functions as F
 # How tables written through pandas spell a missing region.
 MISSING_REGION = "nan"
 
+# The income group under which economies without one are summarised.
+UNRATED = "unrated"
+
 
 def has_region(region: str = "region") -> Column:
     """True for a real economy; false or null for an aggregate."""

@@ -12,7 +12,6 @@ from macropanel.runtime import checkpointed
 # Growth tends to fall back from its last value towards the country's own long-run mean.
 _FEATURES = ("last_value", "mean_so_far")
 _NO_CHANGE = [0.0, 1.0, 0.0]
-_PRIOR_ROWS = 5
 
 
 def forecasts(rows: DataFrame, past_years: int = 5) -> DataFrame:
@@ -36,7 +35,7 @@ def forecasts(rows: DataFrame, past_years: int = 5) -> DataFrame:
     models = {}
     for year in range(horizon - past_years, horizon + 1):
         earlier = [sums[past] for past in sorted(sums) if past < year]
-        fitted = ridge(sum(earlier), _PRIOR_ROWS) if earlier else _NO_CHANGE
+        fitted = ridge(sum(earlier)) if earlier else _NO_CHANGE
         # Dropping the last digits makes the model independent of the order of summation.
         models[year] = [round(coefficient, 8) for coefficient in fitted]
     predicted = with_prediction(cases, "year", _FEATURES, models, "forecast")

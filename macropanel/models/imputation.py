@@ -1,9 +1,9 @@
 """Estimating the figures that economies did not report, so that means and ranks cover them all.
 
 A figure is modelled as the year's worldwide swing plus the country's own standing, on a log scale
-for indicators that are always positive. Where the country reported other years, its standing is
+unless the indicator takes both signs. Where the country reported other years, its standing is
 interpolated from those. Where it never reported the indicator, it gets the standing of its peers
-(same region and income group), corrected by a regression on how it differs from them in the most
+(same income group and region), corrected by a regression on how it differs from them in the most
 widely reported other indicators.
 """
 
@@ -14,41 +14,32 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from macropanel.functions.regions import has_region
+from macropanel.functions.regions import UNRATED, has_region
 from macropanel.models.least_squares import product_sums, ridge, with_prediction
 from macropanel.operators.cleaning import by_code
-from macropanel.operators.skew import join_lookup
+from macropanel.operators.skew import Lookup, join_lookup
 from macropanel.runtime import checkpointed
 from macropanel.schemas import BY_SERIES, FIGURE_KEY, SERIES_KEY
 
 REPORTED, OWN_YEARS, PEERS = "reported", "own_years", "peers"
 
-_PEER_GROUP = ("indicator_id", "region", "income_group")
-_YEAR = ("indicator_id", "year")
+_PEER_GROUP = ("indicator_id", "income_group", "region")
 
-# Thin peer groups and regressions are shrunk as if by this many unremarkable countries.
-_PRIOR_COUNTRIES = 5
+# An indicator with this share of positive figures is a level; its others are taken for errors.
+_POSITIVE_SHARE = 0.99
 
 
 def completed_panel(panel: DataFrame, economies: DataFrame, predictors: int = 8) -> DataFrame:
     """A `value` for every listed economy in every year of every indicator, and its `basis`."""
     members = by_code(economies.where(has_region()), "region", "income_group")
-    members = checkpointed(members.fillna("unrated", ["income_group"]))
-    reported = join_lookup(panel.select(*FIGURE_KEY, "value"), members, ["country_code"])
-    scales = checkpointed(
-        reported.groupBy("indicator_id").agg(
-            (F.min("value") > 0).alias("logged"),
-            F.min("year").alias("first_year"),
-            F.max("year").alias("last_year"),
-            F.count("*").alias("figures"),
-        )
-    )
-    scaled = join_lookup(reported, scales.select("indicator_id", "logged"), ["indicator_id"])
-    value = F.col("value")
-    scaled = scaled.withColumn("scaled", F.when(F.col("logged"), F.ln(value)).otherwise(value))
+    members = checkpointed(members.fillna(UNRATED, ["income_group"]))
+    reported = join_lookup(panel.select(*FIGURE_KEY, "value"), members, ["country_code"], "left_semi")
+    scales = _scales(reported)
+    to_scale = F.when(F.col("logged"), F.ln("value")).otherwise(F.col("value"))
+    scaled = scales.join(reported).withColumn("scaled", to_scale)
     swings = _yearly_swings(scaled)
     series = checkpointed(
-        join_lookup(scaled, swings, _YEAR)
+        swings.join(scaled)
         .withColumn("standing", F.col("scaled") - F.col("swing"))
         .groupBy(*BY_SERIES)
         .agg(
@@ -56,17 +47,28 @@ def completed_panel(panel: DataFrame, economies: DataFrame, predictors: int = 8)
             F.sort_array(F.collect_list(F.struct("year", "value", "standing"))).alias("reported"),
         )
     )
-    widest_first = scales.orderBy(F.desc("figures"), "indicator_id").select("indicator_id")
-    indicator_ids = [row.indicator_id for row in widest_first.collect()]
+    widest_first = sorted(scales.table.collect(), key=lambda row: (-row.figures, row.indicator_id))
+    indicator_ids = [row.indicator_id for row in widest_first]
     expected = _expected_standings(series, members, indicator_ids, predictors)
-    return _fill(join_lookup(_all_years(join_lookup(expected, scales, ["indicator_id"])), swings, _YEAR))
+    return _fill(swings.join(_all_years(scales.join(expected))))
+
+
+def _scales(reported: DataFrame) -> Lookup:
+    per_indicator = reported.groupBy("indicator_id").agg(
+        (F.count_if(F.col("value") > 0) >= _POSITIVE_SHARE * F.count("*")).alias("logged"),
+        F.min("year").alias("first_year"),
+        F.max("year").alias("last_year"),
+        F.count("*").alias("figures"),
+    )
+    return Lookup(checkpointed(per_indicator), ["indicator_id"])
 
 
-def _yearly_swings(scaled: DataFrame) -> DataFrame:
+def _yearly_swings(scaled: DataFrame) -> Lookup:
     """Each year's mean deviation from the series' own means, which ignores who reported."""
+    key = ["indicator_id", "year"]
     deviation = F.col("scaled") - F.avg("scaled").over(Window.partitionBy(*BY_SERIES))
-    deviations = scaled.select(*_YEAR, deviation.alias("deviation"))
-    return checkpointed(deviations.groupBy(*_YEAR).agg(F.avg("deviation").alias("swing")))
+    years = scaled.select(*key, deviation.alias("deviation")).groupBy(*key)
+    return Lookup(checkpointed(years.agg(F.zeroifnull(F.avg("deviation")).alias("swing"))), key)
 
 
 def _expected_standings(
@@ -81,39 +83,61 @@ def _expected_standings(
     for at, predictor in enumerate(indicator_ids[:predictors]):
         is_predictor = F.col("indicator_id") == predictor
         elsewhere = F.when(~is_predictor, F.max(F.when(is_predictor, gap)).over(country))
-        features[f"gap_{at}"] = F.coalesce(elsewhere, F.lit(0.0))
+        features[f"gap_{at}"] = F.zeroifnull(elsewhere)
     cases = checkpointed(
         join_lookup(everyone, _peer_standings(everyone), _PEER_GROUP)
         .withColumn("gap", F.col("standing") - F.col("peer_standing"))
         .withColumns(features)
     )
     sums = product_sums(cases, "indicator_id", list(features), "gap")
-    models = {indicator_id: ridge(matrix, _PRIOR_COUNTRIES) for indicator_id, matrix in sums.items()}
+    models = {indicator_id: ridge(sums[indicator_id]) for indicator_id in sums}
     corrected = with_prediction(cases, "indicator_id", list(features), models, "correction")
     expected = F.col("peer_standing") + F.col("correction")
-    return corrected.select(*SERIES_KEY, "region", "reported", expected.alias("expected"))
+    return corrected.select(*SERIES_KEY, "region", "reported", "standing", expected.alias("expected"))
 
 
 def _peer_standings(everyone: DataFrame) -> DataFrame:
-    """Each peer group's mean, shrunk towards its income group's and that towards the world's."""
+    """The world's mean standing, moved towards that of the income group and then of its region.
+
+    How far is learned from the data (empirical Bayes): groups that differ by no more than their
+    members' scatter would explain are not moved at all.
+    """
     groups = everyone.groupBy(*_PEER_GROUP).agg(
-        F.coalesce(F.sum("standing"), F.lit(0.0)).alias("total"), F.count("standing").alias("n")
+        F.count("standing").alias("n"),
+        F.avg("standing").alias("mean"),
+        F.var_samp("standing").alias("variance"),
+    )
+    n, so_far, world = F.col("n"), F.col("peer_standing"), Window.partitionBy("indicator_id")
+    freedom = F.greatest(n - 1, F.lit(0))
+    groups = groups.withColumns(
+        {
+            "peer_standing": F.sum(n * F.col("mean")).over(world) / F.sum(n).over(world),
+            "scatter": F.try_divide(
+                F.sum(freedom * F.col("variance")).over(world), F.sum(freedom).over(world)
+            ),
+        }
     )
-    world = Window.partitionBy("indicator_id")
-    mean = F.sum("total").over(world) / F.sum("n").over(world)
-    income = Window.partitionBy("indicator_id", "income_group")
-    for total, n in ((F.sum("total").over(income), F.sum("n").over(income)), map(F.col, ("total", "n"))):
-        mean = (total + _PRIOR_COUNTRIES * mean) / (n + _PRIOR_COUNTRIES)
-    return checkpointed(groups.select(*_PEER_GROUP, mean.alias("peer_standing")))
+    for level in (Window.partitionBy(*_PEER_GROUP[:2]), Window.partitionBy(*_PEER_GROUP)):
+        size = F.sum(n).over(level)
+        offset, noise = F.col("offset"), F.col("noise")
+        excess = F.sum(n * (offset * offset - noise)).over(world) / F.sum(n).over(world)
+        signal = F.greatest(excess, F.lit(0.0))
+        groups = (
+            groups.withColumn("offset", F.try_divide(F.sum(n * (F.col("mean") - so_far)).over(level), size))
+            .withColumn("noise", F.try_divide("scatter", size))
+            .withColumn("peer_standing", so_far + F.zeroifnull(F.try_divide(offset * signal, signal + noise)))
+        )
+    return checkpointed(groups.select(*_PEER_GROUP, "peer_standing"))
 
 
 def _all_years(series: DataFrame) -> DataFrame:
     """A row per series and year, with the reported points at or `before` it and `after` it."""
     reported, at = F.col("reported"), F.col("at")
+    segments = F.sequence(F.lit(0), F.zeroifnull(F.array_size(reported)))
     since = F.coalesce("before.year", "first_year")
     until = F.coalesce(F.col("after.year") - 1, "last_year")
     return (
-        series.withColumn("at", F.explode(F.sequence(F.lit(0), F.zeroifnull(F.array_size(reported)))))
+        series.withColumn("at", F.explode(segments))
         .withColumns({"before": F.get(reported, at - 1), "after": F.get(reported, at)})
         .where(since <= until)
         .withColumn("year", F.explode(F.sequence(since, until)))
@@ -124,11 +148,13 @@ def _fill(cells: DataFrame) -> DataFrame:
     year, before, after = F.col("year"), F.col("before"), F.col("after")
     progress = (year - before.year) / (after.year - before.year)
     between = before.standing + (after.standing - before.standing) * progress
-    own = F.coalesce(between, before.standing, after.standing)
+    own = F.coalesce(between, before.standing, after.standing, F.col("standing"))
     estimate = F.col("swing") + F.coalesce(own, F.col("expected"))
     is_reported = year == before.year
-    value = F.when(is_reported, before.value).when(F.col("logged"), F.exp(estimate))
-    basis = F.when(is_reported, REPORTED).when(own.isNotNull(), OWN_YEARS).otherwise(PEERS)
-    return cells.select(
-        *FIGURE_KEY, "region", value.otherwise(estimate).alias("value"), basis.alias("basis")
+    value = (
+        F.when(is_reported, before.value)
+        .when(F.col("logged"), F.exp(estimate))
+        .otherwise(estimate)
     )
+    basis = F.when(is_reported, REPORTED).when(own.isNotNull(), OWN_YEARS).otherwise(PEERS)
+    return cells.select(*FIGURE_KEY, "region", value.alias("value"), basis.alias("basis"))

@@ -15,6 +15,8 @@ from macropanel import schemas
 from macropanel.operators.skew import join_lookup
 from macropanel.runtime import small_table
 
+_PENALTIES = np.logspace(4, -4, 17)
+
 
 def product_sums(
     rows: DataFrame, group: str, features: Sequence[str], target: str
@@ -31,14 +33,22 @@ def product_sums(
     return matrices
 
 
-def ridge(sums: np.ndarray, prior_rows: float) -> list[float]:
-    """The intercept and slopes, each slope shrunk as if by `prior_rows` rows showing no effect."""
+def ridge(sums: np.ndarray) -> list[float]:
+    """The intercept and slopes, shrunk by as much as generalised cross-validation favours."""
     count, means = sums[0, 0], sums[0, 1:] / sums[0, 0]
     covariance = sums[1:, 1:] / count - np.outer(means, means)
-    among, with_target = covariance[:-1, :-1], covariance[:-1, -1]
     # The second term keeps a constant feature, whose variance is noise, from getting a slope.
-    penalty = np.diag(among) * prior_rows / count + 1e-9 * (means[:-1] ** 2 + 1e-9)
-    slopes = np.linalg.solve(among + np.diag(penalty), with_target)
+    scales = np.sqrt(np.diag(covariance)[:-1] + 1e-9 * (means[:-1] ** 2 + 1e-9))
+    strengths, directions = np.linalg.eigh(covariance[:-1, :-1] / np.outer(scales, scales))
+    pulls = directions.T @ (covariance[:-1, -1] / scales)
+
+    def expected_error(penalty: float) -> float:
+        slopes = pulls / (strengths + penalty)
+        unexplained = covariance[-1, -1] - slopes @ (2 * pulls - strengths * slopes)
+        freedom = count - 1 - np.sum(strengths / (strengths + penalty))
+        return unexplained / freedom**2 if freedom >= 1 else np.inf
+
+    slopes = directions @ (pulls / (strengths + min(_PENALTIES, key=expected_error))) / scales
     return [float(means[-1] - slopes @ means[:-1]), *slopes.tolist()]
 
 

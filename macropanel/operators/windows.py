@@ -152,7 +152,7 @@ class SplitWindow:
         slices = min(wanted, 4 * shuffle_width(spark))
         shares = number_array(step / slices for step in range(1, slices))
         cuts = rows.where(self.is_hot()).agg(F.percentile_approx(order, shares, 20 * slices))
-        return replace(self, order=order, cuts=tuple(cuts.first()[0] or [0]))
+        return replace(self, order=order, cuts=tuple(cuts.first()[0] or [0] * slices))
 
     def apply(self, rows: DataFrame, **measures: Measure) -> DataFrame:
         """Add a column for each measure. With hot groups `rows` is read twice."""
