@@ -34,12 +34,13 @@ def extremes(rows: DataFrame) -> DataFrame:
             F.avg("value").alias("region_mean"),
         )
     )
+    own = ["country_code", "country_name", "value"]
     reached = [F.when(F.col("value") == F.col(end), end) for end in ("highest", "lowest")]
     return (
         join_lookup(rows, bounds, group)
         .withColumn("extreme", F.explode(F.array(*reached)))
         .where(F.col("extreme").isNotNull())
-        .select(*group, "extreme", "country_code", "country_name", "value", "countries", "region_mean")
+        .select(*group, "extreme", *own, "countries", "region_mean")
     )
 
 

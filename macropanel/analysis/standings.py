@@ -79,8 +79,8 @@ def compound_growth(rows: DataFrame) -> DataFrame:
         .withColumn("yearly_pct", yearly_pct)
     )
     # Rates that agree to six decimals tie, whatever noise their base years leave in them.
-    fastest_first = -F.round("yearly_pct", 6)
-    return with_window(growth, ["indicator_id"], fastest_first, ["country_code"], growth_rank=rank())
+    order = -F.round("yearly_pct", 6)
+    return with_window(growth, ["indicator_id"], order, ["country_code"], growth_rank=rank())
 
 
 def scoreboard(rows: DataFrame, max_age: int = 2) -> DataFrame:
@@ -118,12 +118,14 @@ def concentration(rows: DataFrame) -> DataFrame:
         total=group_total("value"),
     )
     place, countries, share = F.col("place"), F.col("countries"), F.col("value") / F.col("total")
+    # The margin keeps an exact half, as of equal values, from being lost to summation error.
+    reaches_half = F.col("so_far") / F.col("total") >= 0.5 - 1e-13
     return placed.groupBy("year").agg(
         F.max(countries).alias("countries"),
         F.max("total").alias("total"),
         snap_to_zero(F.sum(share * share)).alias("hhi"),
         snap_to_zero(F.sum(share * (countries + 1 - 2 * place) / countries)).alias("gini"),
-        F.min(F.when(2 * F.col("so_far") >= F.col("total"), place)).alias("countries_for_half"),
+        F.min(F.when(reaches_half, place)).alias("countries_for_half"),
         F.sum(F.when(10 * (place - 1) < countries, share)).alias("top_tenth_share"),
     )
 

@@ -19,7 +19,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-_PACKAGES = ("sources", "operators", "sinks", "plans", "streaming", "monitoring", "analysis", "models")
+_PACKAGES = (
+    "sources",
+    "operators",
+    "sinks",
+    "plans",
+    "streaming",
+    "monitoring",
+    "analysis",
+    "models",
+)
 _INCLUDE = re.compile(r"^ *-- include (\w+)\.(\w+)$", re.MULTILINE)
 
 

@@ -84,7 +84,8 @@ def _materialize(spark: SparkSession, args: argparse.Namespace) -> int:
     warehouse, indicators = Warehouse(spark, args.config.warehouse), args.config.indicators
     if args.create_missing:
         statements.write_ranked_statements(spark, args.sql_folder, indicators)
-    statements.materialize_ranked(warehouse, warehouse.indicators.read(), indicators, args.sql_folder)
+    panel = warehouse.indicators.read()
+    statements.materialize_ranked(warehouse, panel, indicators, args.sql_folder)
     return SUCCEEDED
 
 
@@ -149,6 +150,7 @@ def _parser() -> argparse.ArgumentParser:
     materialize.add_argument("--create-missing", action="store_true", help="add standard files")
     command("runs", _runs, settings, result)
     query = command("query", _query, result)
-    query.add_argument("name", choices=sorted(catalog.queries()), metavar="name", help="%(choices)s")
+    names = sorted(catalog.queries())
+    query.add_argument("name", choices=names, metavar="name", help="%(choices)s")
     query.add_argument("data_dir")
     return parser

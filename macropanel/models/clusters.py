@@ -9,6 +9,7 @@ over all points, one aggregation each, finish the job.
 from __future__ import annotations
 
 import logging
+from dataclasses import dataclass
 from functools import reduce
 from operator import add
 
@@ -26,6 +27,16 @@ _RESTARTS = 20
 _MAX_ITERATIONS = 200
 
 
+@dataclass(frozen=True)
+class _Split:
+    """The clusters around `centres`, and how many points the earlier centres placed otherwise."""
+
+    centres: np.ndarray
+    means: np.ndarray
+    first_codes: list[str]
+    moved: int
+
+
 def economic_types(
     profiles: Profiles, clusters: int = 5, unsettled_share: float = 0.005, seed: int = 0
 ) -> DataFrame:
@@ -36,34 +47,29 @@ def economic_types(
     """
     points = profiles.points
     if not profiles.countries:
-        return points.select("country_code", F.lit(0).alias("cluster"), F.lit(0.0).alias("distance"))
+        unused = {"cluster": F.lit(0), "distance": F.lit(0.0)}
+        return points.select("country_code").withColumns(unused)
     centres = _starting_centres(points, clusters, np.random.default_rng(seed))
-    centres, means, first_codes, _ = _lloyd_step(points, centres, centres, clusters)
+    split = _assign(points, centres, centres, clusters)
     for _ in range(_MAX_ITERATIONS):
-        *following, moved = _lloyd_step(points, means, centres, clusters)
-        if moved <= unsettled_share * profiles.countries:
+        refined = _assign(points, split.means, split.centres, clusters)
+        if refined.moved <= unsettled_share * profiles.countries:
             break
-        centres, means, first_codes = following
+        split = refined
     else:
-        log.warning("k-means still moved %d countries in its last iteration", moved)
+        log.warning("k-means still moved %d countries in its last iteration", split.moved)
 
-    numbers = number_array(map(sorted(first_codes).index, first_codes), "int")
+    numbers = number_array(map(sorted(split.first_codes).index, split.first_codes), "int")
     own = F.col("own")
-    return points.withColumn("own", _nearest(centres)["index"]).select(
+    return points.withColumn("own", _nearest(split.centres)["index"]).select(
         "country_code",
         F.get(numbers, own).alias("cluster"),
-        F.sqrt(_squared_distance(means, own)).alias("distance"),
+        F.sqrt(_squared_distance(split.means, own)).alias("distance"),
     )
 
 
-def _lloyd_step(
-    points: DataFrame, centres: np.ndarray, earlier: np.ndarray, clusters: int
-) -> tuple[np.ndarray, np.ndarray, list[str], int]:
-    """Assign the points to `centres`, adding the farthest point as one while clusters are lacking.
-
-    Returns the centres used, their clusters' means and least codes, and the number of points that
-    the `earlier` centres had assigned otherwise.
-    """
+def _assign(points: DataFrame, centres: np.ndarray, earlier: np.ndarray, clusters: int) -> _Split:
+    """Split the points among `centres`, adding the farthest point while clusters are lacking."""
     while True:
         summary = (
             points.withColumn("nearest", _nearest(centres))
@@ -81,7 +87,7 @@ def _lloyd_step(
         if len(groups) == clusters or squared <= NOISE**2:
             means = np.array([group.mean for group in groups])
             codes = [group.first_code for group in groups]
-            return centres, means, codes, sum(group.moved for group in groups)
+            return _Split(centres, means, codes, sum(group.moved for group in groups))
         centres = np.vstack([centres, farthest])
 
 

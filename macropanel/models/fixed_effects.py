@@ -47,9 +47,9 @@ def two_way_effects(rows: DataFrame) -> TwoWayFit:
         return _look_up(years, effects, year)
 
     countries = series.withColumn("effect", F.col("mean") - _mean("points.year", effect_of))
-    fitted = countries.select("country_code", "effect", F.inline("points")).select(
-        "country_code", "year", "value", (F.col("effect") + effect_of(F.col("year"))).alias("fitted")
-    )
+    both_effects = (F.col("effect") + effect_of(F.col("year"))).alias("fitted")
+    points = countries.select("country_code", "effect", F.inline("points"))
+    fitted = points.select("country_code", "year", "value", both_effects)
     by_year = small_table(rows.sparkSession, zip(years, effects.tolist(), strict=True), YEAR_EFFECT)
     return TwoWayFit(countries.select("country_code", "effect"), by_year, fitted)
 

@@ -33,7 +33,8 @@ def completed_panel(panel: DataFrame, economies: DataFrame, predictors: int = 8)
     """A `value` for every listed economy in every year of every indicator, and its `basis`."""
     members = by_code(economies.where(has_region()), "region", "income_group")
     members = checkpointed(members.fillna(UNRATED, ["income_group"]))
-    reported = join_lookup(panel.select(*FIGURE_KEY, "value"), members, ["country_code"], "left_semi")
+    figures = panel.select(*FIGURE_KEY, "value")
+    reported = join_lookup(figures, members, ["country_code"], "left_semi")
     scales = _scales(reported)
     to_scale = F.when(F.col("logged"), F.ln("value")).otherwise(F.col("value"))
     scaled = scales.join(reported).withColumn("scaled", to_scale)
@@ -60,7 +61,7 @@ def _scales(reported: DataFrame) -> Lookup:
         F.max("year").alias("last_year"),
         F.count("*").alias("figures"),
     )
-    return Lookup(checkpointed(per_indicator), ["indicator_id"])
+    return Lookup.stored(per_indicator, ["indicator_id"])
 
 
 def _yearly_swings(scaled: DataFrame) -> Lookup:
@@ -68,7 +69,7 @@ def _yearly_swings(scaled: DataFrame) -> Lookup:
     key = ["indicator_id", "year"]
     deviation = F.col("scaled") - F.avg("scaled").over(Window.partitionBy(*BY_SERIES))
     years = scaled.select(*key, deviation.alias("deviation")).groupBy(*key)
-    return Lookup(checkpointed(years.agg(F.zeroifnull(F.avg("deviation")).alias("swing"))), key)
+    return Lookup.stored(years.agg(F.zeroifnull(F.avg("deviation")).alias("swing")), key)
 
 
 def _expected_standings(
@@ -92,8 +93,8 @@ def _expected_standings(
     sums = product_sums(cases, "indicator_id", list(features), "gap")
     models = {indicator_id: ridge(sums[indicator_id]) for indicator_id in sums}
     corrected = with_prediction(cases, "indicator_id", list(features), models, "correction")
-    expected = F.col("peer_standing") + F.col("correction")
-    return corrected.select(*SERIES_KEY, "region", "reported", "standing", expected.alias("expected"))
+    expected = (F.col("peer_standing") + F.col("correction")).alias("expected")
+    return corrected.select(*SERIES_KEY, "region", "reported", "standing", expected)
 
 
 def _peer_standings(everyone: DataFrame) -> DataFrame:
@@ -122,11 +123,10 @@ def _peer_standings(everyone: DataFrame) -> DataFrame:
         offset, noise = F.col("offset"), F.col("noise")
         excess = F.sum(n * (offset * offset - noise)).over(world) / F.sum(n).over(world)
         signal = F.greatest(excess, F.lit(0.0))
-        groups = (
-            groups.withColumn("offset", F.try_divide(F.sum(n * (F.col("mean") - so_far)).over(level), size))
-            .withColumn("noise", F.try_divide("scatter", size))
-            .withColumn("peer_standing", so_far + F.zeroifnull(F.try_divide(offset * signal, signal + noise)))
-        )
+        mean_offset = F.try_divide(F.sum(n * (F.col("mean") - so_far)).over(level), size)
+        move = F.zeroifnull(F.try_divide(offset * signal, signal + noise))
+        groups = groups.withColumns({"offset": mean_offset, "noise": F.try_divide("scatter", size)})
+        groups = groups.withColumn("peer_standing", so_far + move)
     return checkpointed(groups.select(*_PEER_GROUP, "peer_standing"))
 
 

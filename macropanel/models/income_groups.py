@@ -83,8 +83,9 @@ def predict(countries: DataFrame, models: DataFrame) -> DataFrame:
     evidence = _evidence(countries).withColumn("held_out", F.coalesce("fold", F.lit(NO_FOLD)))
     own = ["country_code", "income_group", "fold"]
     score = F.sum(F.col("option.base") + F.col("option.slope") * F.col("level"))
+    scorers = models.select(key, "groups")
     return (
-        join_lookup(evidence.select(*own, "level", key), models.select(key, "groups"), ["feature"], "left")
+        join_lookup(evidence.select(*own, "level", key), scorers, ["feature"], "left")
         .select(*own, "level", F.explode_outer("groups").alias("option"))
         .groupBy(*own, F.col("option.income_group").alias("candidate"))
         .agg(F.round(score, 8).alias("score"))
@@ -104,5 +105,6 @@ def accuracy_by_fold(predictions: DataFrame) -> DataFrame:
 
 def _evidence(countries: DataFrame) -> DataFrame:
     """A row for each of a country's levels, and one with a null indicator for the prior."""
-    with_prior = F.array_append("levels", F.struct(F.lit(None).cast("string").alias("indicator_id"), F.lit(0.0).alias("level")))
+    prior = F.struct(F.lit(None).cast("string").alias("indicator_id"), F.lit(0.0).alias("level"))
+    with_prior = F.array_append("levels", prior)
     return countries.select("country_code", "income_group", "fold", F.inline(with_prior))

@@ -1,4 +1,4 @@
-"""The two numerical routines that Spark has no expression for. They run in tasks, on Arrow batches."""
+"""Two numerical routines that Spark has no expression for. Tasks run them on Arrow batches."""
 
 from __future__ import annotations
 

@@ -49,8 +49,9 @@ def closest_peers(profiles: Profiles, peers: int = 5, curves: int = 4, seed: int
     return (
         finds.groupBy("country_code")
         .agg(best.alias("best"))
-        .select("country_code", F.posexplode("best"))
-        .select("country_code", (F.col("pos") + 1).alias("position"), "col.peer_code", "col.distance")
+        .select("country_code", F.posexplode("best").alias("index", "peer"))
+        .withColumn("position", F.col("index") + 1)
+        .select("country_code", "position", "peer.peer_code", "peer.distance")
     )
 
 
@@ -76,6 +77,7 @@ def _with_interleaved(rows: DataFrame, name: str, numbers: list[Column]) -> Data
     parts = [f"{name}_{at}" for at in range(len(numbers))]
     rows = rows.withColumns(dict(zip(parts, numbers, strict=True)))
     for shift, mask in _SPREAD_STEPS:
-        rows = rows.withColumns({p: F.expr(f"({p} | shiftleft({p}, {shift})) & {mask}") for p in parts})
+        spread = {part: F.expr(f"({part} | shiftleft({part}, {shift})) & {mask}") for part in parts}
+        rows = rows.withColumns(spread)
     merged = reduce(add, (F.shiftleft(part, at) for at, part in enumerate(parts)))
     return rows.withColumn(name, merged).drop(*parts)

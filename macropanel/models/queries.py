@@ -51,7 +51,7 @@ def growth_unemployment_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def country_year_effects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Unemployment fitted as a country effect plus a year effect; both sets of effects are stored."""
+    """Unemployment fitted as a country effect plus a year effect; the effects are stored."""
     fit = two_way_effects(without_aggregates(read_panel(spark, data_dir), UNEMPLOYMENT))
     folder = new_folder(spark, "unemployment-effects")
     write_result(fit.country_effects, f"{folder}/country_effects")
@@ -67,8 +67,9 @@ def next_year_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def income_group_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A cross-validated income group for each rated economy, and a proposal for each unrated one."""
-    countries = income_groups.labelled_levels(*read_tables(spark, data_dir, "stored_panel", "economies"))
+    """A cross-validated income group for rated economies, and a proposal for unrated ones."""
+    panel, economies = read_tables(spark, data_dir, "stored_panel", "economies")
+    countries = income_groups.labelled_levels(panel, economies)
     models = income_groups.fit(countries)
     folder = new_folder(spark, "income-groups")
     write_result(models.where(F.col("held_out") == income_groups.NO_FOLD), f"{folder}/model")

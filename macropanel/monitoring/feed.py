@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import string
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from macropanel.functions.numbers import is_finite, is_reported
@@ -92,14 +92,16 @@ def most_polled(observations: DataFrame, one_in: int = 1000) -> DataFrame:
     hashed = series.withColumn("hash", F.xxhash64(*series.columns))
     candidates = hashed.freqItems(["hash"], max(1 / (2 * one_in), 1e-4)).first()[0]
     candidate = F.when(F.col("hash").isin(candidates), F.struct(*series.columns))
+    counts = checkpointed(
+        hashed.groupBy(candidate.alias("series")).agg(F.count("*").alias("rows_estimate"))
+    )
+    total_rows = counts.agg(F.sum("rows_estimate")).scalar().alias("total_rows")
     return (
-        hashed.groupBy(candidate.alias("series"))
-        .agg(F.count("*").alias("rows_estimate"))
-        .withColumn("total_rows", F.sum("rows_estimate").over(Window.partitionBy()))
-        .where(F.col("series").isNotNull() & (F.col("rows_estimate") * one_in >= F.col("total_rows")))
-        .select("series.*", "rows_estimate", "total_rows")
+        counts.where(F.col("series").isNotNull())
+        .select("series.*", "rows_estimate", total_rows)
+        .where(F.col("rows_estimate") * one_in >= F.col("total_rows"))
     )
 
 
-def _indicator_id():
+def _indicator_id() -> Column:
     return F.col("indicator.id").alias("indicator_id")

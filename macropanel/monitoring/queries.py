@@ -20,7 +20,8 @@ PUBLICATION_DAYS = tuple(date(year, 1, 1) for year in range(2023, 2027))
 
 def extract_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw periods that the source delivered for each registered indicator."""
-    return feed.delivered_periods(*read_tables(spark, data_dir, "observations", "indicator_registry"))
+    observations, registry = read_tables(spark, data_dir, "observations", "indicator_registry")
+    return feed.delivered_periods(observations, registry)
 
 
 def unmatched_codes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,7 +59,8 @@ def revision_size(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reconcile_stored_with_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """The figures that the stored tables lack, hold in a stale version, or hold alone."""
-    return revisions.differences_from_source(read_panel(spark, data_dir), _versions(spark, data_dir))
+    panel = read_panel(spark, data_dir)
+    return revisions.differences_from_source(panel, _versions(spark, data_dir))
 
 
 def gdp_ranking_as_of(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -35,9 +35,8 @@ from macropanel.schemas import BY_FIGURE, FIGURE_KEY, TABLE_KEY
 def latest_records(observations: DataFrame) -> DataFrame:
     """The source's last word on each raw record. `withdrawn` marks a number that was taken back."""
     key = ["indicator_id", "countryiso3code", "date"]
-    rows = observations.withColumns(
-        {"indicator_id": F.col("indicator.id"), "value": F.when(is_reported("value"), F.col("value"))}
-    )
+    number = F.when(is_reported("value"), F.col("value"))
+    rows = observations.withColumns({"indicator_id": F.col("indicator.id"), "value": number})
     for column in key:
         rows = rows.where(F.col(column) != "")
     withdrawn = F.col("newest.value").isNull() & (F.col("numbers") > 0)
@@ -66,7 +65,9 @@ def value_periods(versions: DataFrame) -> DataFrame:
 
 
 def _sightings(versions: DataFrame) -> DataFrame:
-    return versions.groupBy(*BY_FIGURE, "fetched_at").agg(F.max_by("value", "obs_id").alias("value"))
+    """One value for each time at which a figure was fetched: the last that was landed."""
+    value = F.max_by("value", "obs_id").alias("value")
+    return versions.groupBy(*BY_FIGURE, "fetched_at").agg(value)
 
 
 def _periods(sightings: DataFrame, window: SplitWindow) -> DataFrame:
@@ -104,9 +105,8 @@ def revision_sizes(versions: DataFrame) -> DataFrame:
         )
         .withColumn("sized", F.col("size").isNotNull())
     )
-    placed = with_window(
-        tallies, [*group, "sized"], F.col("size"), ["country_code"], place=position(), of=group_size()
-    )
+    measures = {"place": position(), "of": group_size()}
+    placed = with_window(tallies, [*group, "sized"], F.col("size"), ["country_code"], **measures)
     return placed.groupBy(*group).agg(
         *[F.sum(name).alias(name) for name in ("figures", "revised_up", "revised_down")],
         median_of("size", "place", "of").alias("median_size_pct"),
@@ -162,7 +162,8 @@ def rank_changes(stored: DataFrame, versions: DataFrame) -> DataFrame:
     """The yearly ranks of one indicator that change once its current figures are upserted."""
     ranked_value = F.when(has_region(), F.col("value"))
     old = stored.select(*TABLE_KEY, ranked_value.alias("old_value"))
-    new = current(versions, "value", "region").select(*TABLE_KEY, "obs_id", ranked_value.alias("new"))
+    batch = current(versions, "value", "region")
+    new = batch.select(*TABLE_KEY, "obs_id", ranked_value.alias("new"))
     new_value = F.when(F.col("obs_id").isNull(), F.col("old_value")).otherwise(F.col("new"))
     both = old.join(new, list(TABLE_KEY), "full")
     rows = checkpointed(both.select(*TABLE_KEY, "old_value", new_value.alias("new_value")))

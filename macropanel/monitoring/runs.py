@@ -65,15 +65,7 @@ def failures_by_cause(events: DataFrame) -> DataFrame:
 
 def stage_timings(events: DataFrame) -> DataFrame:
     """The mean, exact 95th percentile and maximum duration of each job's stages."""
-    timings = [
-        F.struct(
-            F.lit(stage).alias("stage"),
-            (logged_millis("logs", f"{stage} done") - logged_millis("logs", f"{stage} begun")).alias(
-                "ms"
-            ),
-        )
-        for stage in STAGES
-    ]
+    timings = [F.struct(F.lit(stage).alias("stage"), _duration(stage)) for stage in STAGES]
     group, ms, samples = ["job_name", "stage"], F.col("ms"), F.col("samples")
     texts = use_all_cores(events.where(F.col("logs").isNotNull()), *RUN_KEY)
     histogram = checkpointed(
@@ -133,5 +125,10 @@ def concurrent_runs(events: DataFrame) -> DataFrame:
     )
 
 
+def _duration(stage: str) -> Column:
+    begun, done = logged_millis("logs", f"{stage} begun"), logged_millis("logs", f"{stage} done")
+    return (done - begun).alias("ms")
+
+
 def _first_time(status: str) -> Column:
     return F.min(F.when(F.col("status") == status, F.col("logged_at")))

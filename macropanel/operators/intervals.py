@@ -11,7 +11,9 @@ from macropanel.runtime import checkpointed
 _BLOCK_BITS = 10
 
 
-def overlapping_pairs(intervals: DataFrame, group: str, key: str, start: str, end: str) -> DataFrame:
+def overlapping_pairs(
+    intervals: DataFrame, group: str, key: str, start: str, end: str
+) -> DataFrame:
     """The pairs of time intervals in a group that share a positive length, each pair once.
 
     Returns the columns of the interval that starts first, and the other's with the prefix `later_`.
@@ -48,5 +50,6 @@ def overlapping_pairs(intervals: DataFrame, group: str, key: str, start: str, en
         .repartition(group, "number", "block")
         .select(group, *interval, F.explode(partners).alias("number"))
     )
-    offered = numbered.select(group, "number", *[F.col(name).alias(f"later_{name}") for name in interval])
+    later = [F.col(name).alias(f"later_{name}") for name in interval]
+    offered = numbered.select(group, "number", *later)
     return wanted.join(offered, [group, "number"]).drop("number")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,9 +11,9 @@ from pyspark.sql import functions as F
 from macropanel import schemas
 from macropanel.functions.regions import has_region
 from macropanel.indicators import Indicator
-from macropanel.operators.skew import join_lookup
+from macropanel.operators.skew import Lookup
 from macropanel.operators.windows import Measure, group_mean, rank, with_window
-from macropanel.runtime import checkpointed
+from macropanel.runtime import in_background
 
 YEAR_GROUP = ("indicator_id", "year")
 REGION_GROUP = ("indicator_id", "region")
@@ -33,10 +34,13 @@ def largest_first(
     return with_window(rows, group, -F.col(value), ["country_code"], **measures)
 
 
+def group_means(rows: DataFrame, group: Sequence[str], name: str) -> Lookup:
+    """Each group's mean value, ready to be joined to the rows without shuffling them by group."""
+    return Lookup.stored(rows.groupBy(*group).agg(F.avg("value").alias(name)), group)
+
+
 def with_mean(rows: DataFrame, group: Sequence[str], name: str) -> DataFrame:
-    """Add each group's mean value, without shuffling the rows by group."""
-    means = checkpointed(rows.groupBy(*group).agg(F.avg("value").alias(name)))
-    return join_lookup(rows, means, group).select(*rows.columns, name)
+    return group_means(rows, group, name).join(rows).select(*rows.columns, name)
 
 
 def rank_panel(panel: DataFrame) -> DataFrame:
@@ -45,7 +49,9 @@ def rank_panel(panel: DataFrame) -> DataFrame:
     Rank 1 is the greatest value and ties run 1, 2, 2, 4. The two regional columns differ in
     span: `avg_by_region` pools all years, while `rank_by_region` compares within one year.
     """
-    rows = with_mean(without_aggregates(panel), REGION_GROUP, "avg_by_region")
+    rows = without_aggregates(panel)
+    regional = partial(group_means, rows, REGION_GROUP, "avg_by_region")
+    regional_means = in_background(panel.sparkSession, regional)
     ranked = largest_first(
         rows,
         YEAR_GROUP,
@@ -53,7 +59,7 @@ def rank_panel(panel: DataFrame) -> DataFrame:
         rank_by_year=rank(),
         rank_by_region=rank("region"),
     )
-    return ranked.select(*schemas.RANKED.names)
+    return regional_means.result().join(ranked).select(*schemas.RANKED.names)
 
 
 def published_names(indicator: Indicator) -> dict[str, str]:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Mapping, Sequence
-from functools import cached_property, reduce
+from functools import reduce
 from operator import add
 
 from pyspark.sql import Column, DataFrame
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
 from macropanel.functions.numbers import number_array
-from macropanel.runtime import BROADCAST_BYTES, HOT_GROUP_ROWS, setting, shuffle_width
+from macropanel.runtime import BROADCAST_BYTES, HOT_GROUP_ROWS, checkpointed, setting, shuffle_width
 
 _WORD_BYTES = 8
 _HASH_ENTRY_BYTES = 48
@@ -49,7 +49,8 @@ def spread_by(
         return rows.repartition(shuffle_width(spark), *keys)
     piece_rows = max(setting(spark, HOT_GROUP_ROWS), sum(hot.values()) / shuffle_width(spark)) / 2
     counts = number_array((math.ceil(size / piece_rows) for size in hot.values()), "int")
-    pieces = F.try_element_at(F.map_from_arrays(number_array(hot, "long"), counts), group_hash(keys))
+    pieces_by_hash = F.map_from_arrays(number_array(hot, "long"), counts)
+    pieces = F.try_element_at(pieces_by_hash, group_hash(keys))
     return rows.repartition(shuffle_width(spark), *keys, F.pmod(F.xxhash64(*row_key), pieces))
 
 
@@ -66,7 +67,7 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
 
 
 class Lookup:
-    """A table with one row per key, to join others to. It is measured once, on first use.
+    """A table with one row per key, to join others to. Its size is measured once.
 
     Within the broadcast limit it is broadcast. Beyond that it is shuffled, with the rows of each
     hot key salted over all tasks and that key's lookup row copied to meet them.
@@ -75,10 +76,12 @@ class Lookup:
     def __init__(self, table: DataFrame, keys: Sequence[str]):
         self.table = table
         self.keys = list(keys)
+        self.is_small = fits_broadcast(table)
 
-    @cached_property
-    def is_small(self) -> bool:
-        return fits_broadcast(self.table)
+    @classmethod
+    def stored(cls, table: DataFrame, keys: Sequence[str]) -> Lookup:
+        """For a table that is costly to compute: measuring and joining then read a checkpoint."""
+        return cls(checkpointed(table), keys)
 
     def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """Join `rows`, as the left side, by inner, left, left_semi or left_anti."""

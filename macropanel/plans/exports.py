@@ -26,7 +26,14 @@ from macropanel.plans.job import (
 from macropanel.runtime import checkpointed
 from macropanel.sinks.audit import Run
 from macropanel.sinks.loading import UPSERT, KeyCheck, check_keys, load
-from macropanel.sources.pages import BAD_BODY, decode, find_stops, is_complete, outline, pages_before
+from macropanel.sources.pages import (
+    BAD_BODY,
+    decode,
+    find_stops,
+    is_complete,
+    outline,
+    pages_before,
+)
 
 CUT_SHORT = schemas.struct(
     job_name=schemas.STRING,

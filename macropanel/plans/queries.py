@@ -35,7 +35,8 @@ MAIN_FIGURES = """
 
 def unemployment_first_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create the unemployment table from the saved pages, and return its ranked table."""
-    job = Refresh.from_file(spark, set_up_refresh(spark, data_dir, [UNEMPLOYMENT], start_empty=True))
+    settings = set_up_refresh(spark, data_dir, [UNEMPLOYMENT], start_empty=True)
+    job = Refresh.from_file(spark, settings)
     job.run()
     return job.warehouse.published(UNEMPLOYMENT)
 
@@ -86,7 +87,7 @@ def exports_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def catch_up_refresh(spark: SparkSession, data_dir: str, look_back_years: int = 2) -> DataFrame:
-    """Load all landed years past each mark and recheck the last stored ones, marking each change."""
+    """Load all landed years past each mark and recheck the last stored ones, marking changes."""
     ids = [indicator.id for indicator in read_registry(spark, data_dir)]
     warehouse = Warehouse.scratch(spark, "catch-up")
     warehouse.import_panel(read_panel(spark, data_dir), ids)
@@ -95,7 +96,7 @@ def catch_up_refresh(spark: SparkSession, data_dir: str, look_back_years: int =
 
 
 def apply_new_classification(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store all tables with the newest edition's regions; returns each row's change and new rank."""
+    """Store all tables with the newest edition's regions; returns the changes and new ranks."""
     warehouse = Warehouse.scratch(spark, "reclassified")
     edition = newest_edition(read_table(spark, data_dir, "class_lines"))
     updated = reclassify(warehouse, edition, read_panel(spark, data_dir))
@@ -146,7 +147,7 @@ def extract_full(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def extract_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A dry run: the raw records that each registered indicator's next incremental run would read."""
+    """A dry run: the raw records that each indicator's next incremental run would read."""
     return _extract(spark, data_dir, INCREMENTAL)
 
 

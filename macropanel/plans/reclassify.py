@@ -40,7 +40,9 @@ def with_new_regions(panel: DataFrame, edition: DataFrame) -> DataFrame:
     )
 
 
-def reclassify(warehouse: Warehouse, edition: DataFrame, panel: DataFrame | None = None) -> DataFrame:
+def reclassify(
+    warehouse: Warehouse, edition: DataFrame, panel: DataFrame | None = None
+) -> DataFrame:
     """Store the indicator tables with the edition's regions, and rebuild the ranked tables.
 
     The tables are updated in place, unless `panel` brings them from elsewhere. No row is added or

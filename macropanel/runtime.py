@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
 
@@ -100,3 +100,12 @@ def concurrently(
     with ThreadPoolExecutor(setting(spark, CONCURRENT_JOBS)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
         return [future.result() for future in futures]
+
+
+def in_background(spark: SparkSession, work: Callable[[], Result]) -> Future[Result]:
+    """Start Spark work whose result is needed only later. Its error surfaces with the result."""
+    pool = ThreadPoolExecutor(1)
+    try:
+        return pool.submit(inheritable_thread_target(spark)(work))
+    finally:
+        pool.shutdown(wait=False)

@@ -107,4 +107,5 @@ class AuditTrail:
         )
 
     def _append(self, events: list[tuple]) -> None:
-        self.table.append(small_table(self.spark, events, schemas.AUDIT))
+        if events:
+            self.table.append(small_table(self.spark, events, schemas.AUDIT))

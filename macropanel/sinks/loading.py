@@ -41,6 +41,8 @@ class KeyedTable(Protocol):
 
     def read(self) -> DataFrame: ...
 
+    def read_near(self, rows: DataFrame) -> DataFrame: ...
+
     def append(self, rows: DataFrame) -> None: ...
 
     def upsert(self, rows: DataFrame) -> None: ...
@@ -97,7 +99,7 @@ def load(
         raise BatchRefused("null_key")
     if check.repeated_keys:
         raise BatchRefused("repeated_key")
-    if method == INSERT and table.read().join(batch, list(table.keys), "left_semi").count():
+    if method == INSERT and table.read_near(batch).join(batch, list(table.keys), "semi").count():
         raise BatchRefused("key_exists")
     write(batch)
     return check.rows
@@ -159,7 +161,7 @@ def _try_load(table: KeyedTable, batch: Row, staged: DataFrame, check: KeyCheck)
     try:
         return APPLIED if load(table, rows, batch.load_method, check) else EMPTY
     except BatchRefused as refusal:
-        log.warning("batch %s for %s refused: %s", batch.batch_id, batch.indicator_id, refusal.reason)
+        log.warning("%s (batch %s for %s)", refusal, batch.batch_id, batch.indicator_id)
         return refusal.reason
 
 

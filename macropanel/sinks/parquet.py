@@ -69,7 +69,7 @@ class ParquetTable:
         `rows` is read more than once, so it should be stored or checkpointed.
         """
         rows = rows.select(*self.schema.names)
-        stored = self._partitions_of(rows)
+        stored = self.read_near(rows)
         if newer_by:
             rest = [name for name in self.schema.names if name not in (*self.keys, *newer_by)]
             newest = F.max(F.struct(*newer_by, *rest)).alias("newest")
@@ -93,8 +93,10 @@ class ParquetTable:
         self.replace_partitions(rows, cluster=not order_by)
         if old_files:
             left_over = old_files.intersection(self.read().inputFiles())
-            folders = sorted({unquote(posixpath.dirname(file)) for file in left_over})
-            concurrently(self.spark, self._empty, folders)
+            folders = {unquote(posixpath.dirname(file)) for file in left_over}
+            prefix = f"{self.partition_by[-1]}="
+            partitions = [f for f in folders if posixpath.basename(f).startswith(prefix)]
+            concurrently(self.spark, self._empty, partitions)
 
     def replace_partitions(self, rows: DataFrame, cluster: bool = True) -> None:
         """Replace the partitions that `rows` fall in, and leave the others.
@@ -108,8 +110,8 @@ class ParquetTable:
         writer = rows.write.option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.path, "overwrite", list(self.partition_by))
 
-    def _partitions_of(self, rows: DataFrame) -> DataFrame:
-        """The stored rows of the partitions that `rows` fall in."""
+    def read_near(self, rows: DataFrame) -> DataFrame:
+        """The stored rows that could share a key with `rows`: those of the same partitions."""
         stored = self.read()
         if not self.partition_by or not stored.inputFiles():
             return stored

@@ -45,7 +45,9 @@ def load_by_mode(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_queue(batches, staged, warehouse.indicators.only, control_totals=True)
 
 
-def load_database(spark: SparkSession, data_dir: str, database: Database | None = None) -> DataFrame:
+def load_database(
+    spark: SparkSession, data_dir: str, database: Database | None = None
+) -> DataFrame:
     """Apply every batch to keyed tables in `database`, and read the tables back from there.
 
     A missing table starts from its indicator's stored rows. By default a new database is created

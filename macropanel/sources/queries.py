@@ -27,7 +27,7 @@ def paged_scan(
     report = new_folder(spark, "request-stops")
     stops = write_result(pages.find_stops(pages.outline(saved)), report)
     if incomplete := stops.where(~pages.is_complete()).count():
-        log.warning("%d requests are incomplete; %s has the page each stopped at", incomplete, report)
+        log.warning("%d requests are incomplete; see their stop pages in %s", incomplete, report)
     return flatten(pages.decode(pages.pages_before(saved, stops.where(pages.is_complete()))))
 
 

@@ -7,7 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from macropanel.runtime import new_folder
 from macropanel.sources.tables import read_registry, read_table, table_path
 from macropanel.streaming.completion import RequestCompletion
-from macropanel.streaming.observations import ArrivalCounts, CleanAppend, LiveRefresh, RevisionAlerts
+from macropanel.streaming.observations import (
+    ArrivalCounts,
+    CleanAppend,
+    LiveRefresh,
+    RevisionAlerts,
+)
 from macropanel.streaming.watchdog import RunWatchdog
 
 

@@ -2,24 +2,24 @@ import os
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
 
-from macropanel.runtime import BROADCAST_BYTES, HOT_GROUP_ROWS, configured
+from macropanel.runtime import configured
+from macropanel.session import build_session
+from tests.helpers import AS_IF_HUGE
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    session = (
-        SparkSession.builder.master("local[*]")
-        .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.driver.memory", "4g")
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("catalog")))
+    settings = {
+        "spark.master": "local[*]",
+        "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "4g",
+        "spark.ui.showConsoleProgress": "false",
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         # Far from UTC, to show that no result depends on the session's time zone.
-        .config("spark.sql.session.timeZone", "Pacific/Chatham")
-        .getOrCreate()
-    )
+        "spark.sql.session.timeZone": "Pacific/Chatham",
+    }
+    session = build_session("tests", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 
@@ -31,8 +31,7 @@ def data_root() -> Path:
 
 @pytest.fixture
 def as_if_huge(spark):
-    """Make a few rows take the paths of very large ones: sliced windows and salted joins."""
-    with configured(spark, {HOT_GROUP_ROWS: 4, BROADCAST_BYTES: 0}):
+    with configured(spark, AS_IF_HUGE):
         yield
 
 

@@ -16,10 +16,14 @@ from pyspark.sql.types import StructType
 
 from macropanel import schemas
 from macropanel.indicators import GDP
+from macropanel.runtime import BROADCAST_BYTES, HOT_GROUP_ROWS
 from macropanel.sources.tables import TABLE_SCHEMAS
 
 EPOCH = datetime(2024, 1, 1, tzinfo=timezone.utc)
 
+# Settings under which a few rows take the paths of very many: sliced windows and salted joins.
+AS_IF_HUGE = {HOT_GROUP_ROWS: 4, BROADCAST_BYTES: 0}
+
 
 def at(seconds: float) -> datetime:
     return EPOCH + timedelta(seconds=seconds)

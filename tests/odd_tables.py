@@ -8,7 +8,7 @@ from __future__ import annotations
 import csv
 import io
 import math
-from itertools import count
+from itertools import product
 from random import Random
 
 from macropanel.functions.logtext import STAGES
@@ -18,7 +18,7 @@ from tests.helpers import at, event, figure, observation, record, reply, request
 MAIN_IDS = [indicator.id for indicator in MAIN_INDICATORS]
 ODD_IDS = ["", "007", "a/b=c %41*", "Ünï {x}", "it's \"so\""]
 CODES = [f"C{number:02d}" for number in range(14)] + ["", "c01", "C01 ", "Ω", "\U0001d538", "nan"]
-REGIONS = ["North", "North", "North", "South, \"far\"", "South, \"far\"", " East ", "", "nan", None]
+REGIONS = ["North", "North", "North", 'South, "far"', 'South, "far"', " East ", "", "nan", None]
 NAMES = ["Italy", "italy", "Australia", "A \"quoted\", name", "", None, "x" * 500]
 TIERS = ["Tier 1", "Tier 2", "unrated", "", None]
 DAY = 86_400
@@ -72,15 +72,13 @@ def _economies(random: Random) -> list[dict]:
 def _panel(random: Random) -> list[dict]:
     rows = []
     for indicator_id in MAIN_IDS + ODD_IDS[:-2] + ODD_IDS[-1:]:
-        first = 2009 if indicator_id in MAIN_IDS else 2017
-        years = range(first, random.choice([2020, 2021]))
+        years = range(2009 if indicator_id in MAIN_IDS else 2017, random.choice([2020, 2021]))
         for code in CODES:
-            region = random.choice(REGIONS)
-            for year in years:
-                if random.random() < 0.9:
-                    own = region if random.random() < 0.9 else random.choice(REGIONS)
-                    name = random.choice(NAMES)
-                    rows.append(figure(code, year, _value(random), own, indicator_id, country_name=name))
+            usual_region = random.choice(REGIONS)
+            for year in [year for year in years if random.random() < 0.9]:
+                region = usual_region if random.random() < 0.9 else random.choice(REGIONS)
+                row = figure(code, year, _value(random), region, indicator_id)
+                rows.append(row | {"country_name": random.choice(NAMES)})
     return rows
 
 
@@ -102,42 +100,49 @@ def _observations(random: Random) -> list[dict]:
     return rows + random.choices(rows, k=60)
 
 
+def _records(random: Random, indicator_id: str, year: int, codes: list[str]) -> list[dict]:
+    values = [random.choice([None, *[_value(random)] * 5]) for _ in codes]
+    records = [
+        record(code, year, value, indicator_id, random.choice(NAMES))
+        for code, value in zip(codes, values)
+    ]
+    return [*records, {"date": None, "value": 1, "unknown": [{"field": "\\"}]}]
+
+
 def _pages(random: Random) -> list[dict]:
     ends = [reply([]), reply(None), "[]", " [ {} ] ", '[{}, "none"]', "[{}, {}]"]
     faults = [None, (500, "oops"), (None, "[]"), (200, None), "", "[{}, [{}", "[] and more", "{}"]
-    rows, ids = [], count(1)
-    for indicator_id in MAIN_IDS + ODD_IDS:
-        for year in range(2019, 2024):
-            risky = indicator_id in ODD_IDS or year > 2021
-            for block in (CODES[:12], CODES[12:]):
-                records = [
-                    record(code, year, random.choice([None, *[_value(random)] * 5]), indicator_id, random.choice(NAMES))
-                    for code in block
-                ]
-                if risky and random.random() < 0.2:
-                    records.append({**records[1], "date": random.choice([str(year), "2018", "20Q1"])})
-                records.append({"date": None, "value": 1, "unknown": [{"field": "\\"}]})
-                bodies = [reply(records[at : at + 3], total=len(records)) for at in range(0, len(records), 3)]
-                bodies += [random.choice(ends), random.choice([None, None, bodies[0], "stray"])]
-                if risky and random.random() < 0.15:
-                    bodies[random.randrange(3)] = random.choice(faults)
-                elif indicator_id == EXPORTS.id:
-                    bodies[random.randrange(1, 4)] = random.choice(faults[:3])
-                rows += request(next(ids), year, *bodies, indicator_id=indicator_id)
+    requests = product(MAIN_IDS + ODD_IDS, range(2019, 2024), (CODES[:12], CODES[12:]))
+    rows = []
+    for request_id, (indicator_id, year, codes) in enumerate(requests):
+        risky = indicator_id in ODD_IDS or year > 2021
+        records = _records(random, indicator_id, year, codes)
+        if risky and random.random() < 0.2:
+            records.append(records[1] | {"date": random.choice([str(year), "2018", "20Q1"])})
+        total = len(records)
+        bodies = [reply(records[first : first + 3], total=total) for first in range(0, total, 3)]
+        bodies += [random.choice(ends), random.choice([None, None, bodies[0], "stray"])]
+        if risky and random.random() < 0.15:
+            bodies[random.randrange(3)] = random.choice(faults)
+        elif indicator_id == EXPORTS.id:
+            bodies[random.randrange(1, 4)] = random.choice(faults[:3])
+        rows += request(request_id, year, *bodies, indicator_id=indicator_id)
     return random.sample(rows, len(rows))
 
 
+def _class_line(random: Random) -> str:
+    choices = ([*NAMES, "#1", "a\\"], CODES, REGIONS, TIERS, ["lending"], ["surplus"])
+    fields = [random.choice(options) for options in choices[: random.randint(2, 6)]]
+    text, quoting = io.StringIO(), random.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
+    csv.writer(text, quoting=quoting, lineterminator="").writerow(fields)
+    return text.getvalue()
+
+
 def _class_lines(random: Random) -> list[dict]:
     rows = []
     for file_id, edition in enumerate([2022, 2022, 2023, 2025, 2025]):
-        lines = ["", "  ", ",,,,"]
-        for code in random.choices(CODES, k=14):
-            fields = [random.choice([*NAMES, "#1", "a\\"]), code, random.choice(REGIONS), random.choice(TIERS), "x", "y"]
-            text = io.StringIO()
-            quoting = random.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
-            csv.writer(text, quoting=quoting, lineterminator="").writerow(fields[: random.randint(2, 6)])
-            lines.append(text.getvalue())
-        lines = ["﻿Economy,Code,Region", *random.sample(lines, len(lines))]
+        lines = ["", "  ", ",,,,", *[_class_line(random) for _ in range(14)]]
+        lines = ["\ufeffEconomy,Code,Region", *random.sample(lines, len(lines))]
         for line_no, line in enumerate(lines, 1):
             rows.append({"file_id": file_id, "edition": edition, "line_no": line_no, "line": line})
     return random.sample(rows, len(rows))
@@ -168,7 +173,9 @@ def _events(random: Random) -> list[dict]:
             for status in random.choices(["start", "start", "fail", "fail", "success"], k=3):
                 second = begun + random.choice([0, 0, 30, 60, 60.000001, 95, 5000])
                 logs = random.choice([None, "", *[_log_text(random)] * 6])
-                events[job_name, run_id, status, second] = event(run_id, status, second, job_name, logs=logs)
+                events[job_name, run_id, status, second] = event(
+                    run_id, status, second, job_name, logs=logs
+                )
     return random.sample(list(events.values()), len(events))
 
 

@@ -24,7 +24,9 @@ def figures(request, spark, data_root):
     if request.param == "odd":
         return without_aggregates(panel_of(spark, odd_tables(2)["stored_panel"]))
     random = Random(0)
-    draws = [random.random, lambda: random.choice([100.0] * 9 + [random.gauss(100, 1)]), lambda: -1.0]
+    draws = [
+        random.random, lambda: random.choice([100.0] * 9 + [random.gauss(100, 1)]), lambda: -1.0
+    ]
     rows = [figure(str(n), year, draw()) for year, draw in enumerate(draws) for n in range(30_000)]
     return panel_of(spark, rows + [figure("alone", 2000, 1.0)])
 
@@ -61,8 +63,12 @@ def test_code_reach_from_sketches_that_were_made_separately(spark):
         for month, numbers in enumerate(months)
         for number in numbers
     ]
-    ignored = [observation(0, code, 2020, value) for code, value in (("", 1), (None, 1), ("X", math.nan))]
-    parts = [frame(spark, schemas.OBSERVATION, part) for part in (rows[:5000], rows[500:] + ignored)]
+    ignored = [
+        observation(0, code, 2020, value) for code, value in (("", 1), (None, 1), ("X", math.nan))
+    ]
+    parts = [
+        frame(spark, schemas.OBSERVATION, part) for part in (rows[:5000], rows[500:] + ignored)
+    ]
     earlier, later = map(feed.monthly_code_sketches, parts)
     reach = rows_of(feed.code_reach(earlier.union(later)), "codes_in_month", "codes_so_far")
     np.testing.assert_allclose(reach, [(3, 3), (898, 900), (20_000, 20_000)], rtol=0.03)

@@ -39,7 +39,8 @@ def test_zero_and_negative_values_stay_and_missing_ones_go(spark, economies):
 
 def test_only_four_ascii_digits_are_a_year(spark, economies):
     dates = ["0042", None, "", "2023Q1", "202", "20230", "2023\n", " 202", "+202", "２０２３"]
-    assert rows_of(cleaned(spark, economies, *[record("AAA", d, 1.0) for d in dates]), "year") == [(42,)]
+    found = rows_of(cleaned(spark, economies, *[record("AAA", d, 1.0) for d in dates]), "year")
+    assert found == [(42,)]
 
 
 def test_aggregates_stay_and_unlisted_codes_go(spark, economies):
@@ -51,7 +52,9 @@ def test_aggregates_stay_and_unlisted_codes_go(spark, economies):
 def test_every_observation_is_either_cleaned_or_rejected_whole(spark, economies):
     cases = [("AAA", 2020, 1.0), (None, None, None), (None, "x", math.nan), (None, "x", 1.0)]
     cases += [("", 2020, 1.0), ("BBB", 2020, 1.0)]
-    rows = frame(spark, schemas.OBSERVATION, [observation(n, *case) for n, case in enumerate(cases)])
+    rows = frame(
+        spark, schemas.OBSERVATION, [observation(n, *case) for n, case in enumerate(cases)]
+    )
     rejected = cleaning.rejected(rows, economies)
     reasons = ["no_date", "no_value", "bad_date", "no_code", "unknown_code"]
     assert rejected.columns == [*rows.columns, "reason"]

@@ -47,7 +47,8 @@ def settings(tmp_path):
 def test_refresh_materialize_and_query_the_tables(spark, settings, tmp_path, capsys):
     path, output = settings(), str(tmp_path / "output")
     assert main(["refresh", path, "--until-current"], spark) == SUCCEEDED
-    assert main(["materialize", path, str(tmp_path / "sql"), "--create-missing"], spark) == SUCCEEDED
+    sql_folder = str(tmp_path / "sql")
+    assert main(["materialize", path, sql_folder, "--create-missing"], spark) == SUCCEEDED
     leaders = "SELECT year, country_code FROM gdp_ranked WHERE rank_gdp_by_year <= :top"
     assert main(["sql", path, leaders, "--param", "top=1", "--output", output], spark) == SUCCEEDED
     assert rows_of(spark.read.parquet(output)) == [(2020, "BBB"), (2021, "BBB")]
@@ -62,7 +63,9 @@ def test_a_failed_run_shows_in_the_exit_status(spark, settings, tmp_path):
 
 
 def test_stream_then_query_the_tables(spark, settings, tmp_path, capsys):
-    write_rows(tmp_path / "landing/1.parquet", schemas.OBSERVATION, [observation(1, "AAA", 2020, 12.5)])
+    write_rows(
+        tmp_path / "landing/1.parquet", schemas.OBSERVATION, [observation(1, "AAA", 2020, 12.5)]
+    )
     assert main(["stream", settings(), str(tmp_path / "landing")], spark) == SUCCEEDED
     main(["sql", settings(), "SELECT value + gdp FROM gdp JOIN gdp_ranked USING (year)"], spark)
     assert "25.0" in capsys.readouterr().out
@@ -105,7 +108,9 @@ def test_the_example_settings_are_valid(spark):
 def test_credentials_come_from_the_environment_and_are_not_shown(spark, monkeypatch):
     # This password is made up for the test.
     monkeypatch.setenv("PANEL_TEST_PASSWORD", "made-up")
-    address = DatabaseSettings("jdbc:postgresql://db.example.org/x", password_env="PANEL_TEST_PASSWORD")
+    address = DatabaseSettings(
+        "jdbc:postgresql://db.example.org/x", password_env="PANEL_TEST_PASSWORD"
+    )
     database = address.connect(spark)
     assert database.properties == {"password": "made-up"}
     assert "made-up" not in repr(database)
@@ -113,7 +118,9 @@ def test_credentials_come_from_the_environment_and_are_not_shown(spark, monkeypa
 
 def session_like(master: str, conf: dict):
     chosen = []
-    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None, setCheckpointDir=chosen.append)
+    context = SimpleNamespace(
+        master=master, getCheckpointDir=lambda: None, setCheckpointDir=chosen.append
+    )
     return SimpleNamespace(conf=conf, sparkContext=context), chosen
 
 

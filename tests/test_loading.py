@@ -70,7 +70,9 @@ def test_a_refused_batch_changes_nothing(spark, table):
     fine = ("ZZZ", 2030, 1.0)
     cases = [("Upsert", [fine], "bad_method"), ("insert", [fine, STORED[0]], "key_exists")]
     for method in METHODS:
-        cases += [(method, [fine, fine], "repeated_key"), (method, [fine, (None, 1, 1.0)], "null_key")]
+        cases += [
+            (method, [fine, fine], "repeated_key"), (method, [fine, (None, 1, 1.0)], "null_key")
+        ]
     for method, rows, reason in cases:
         with pytest.raises(BatchRefused, match=reason):
             load(table, batch(spark, *rows), method)

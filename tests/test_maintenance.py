@@ -28,7 +28,9 @@ def warehouse(spark, tmp_path):
     return store
 
 
-@pytest.mark.parametrize("look_back, updated", [(0, []), (2, [2019, 2020]), (9, [2018, 2019, 2020])])
+@pytest.mark.parametrize(
+    "look_back, updated", [(0, []), (2, [2019, 2020]), (9, [2018, 2019, 2020])]
+)
 def test_catch_up_jumps_gaps_and_records_each_change_once(spark, warehouse, look_back, updated):
     landed = [observation(year, "AAA", year, 9.0) for year in (2018, 2019, 2020, 2024)]
     economies = frame(spark, schemas.ECONOMY, [{"code": "AAA", "region": "North"}])
@@ -46,16 +48,21 @@ def test_reclassifying_in_place_updates_regions_and_ranks(spark, warehouse):
     warehouse.rebuild_ranked()
     result = reclassify(warehouse, frame(spark, schemas.ECONOMY, [{"code": "AAA", "region": None}]))
     changes = result.select("country_code", "old_region", "region", "change").distinct()
-    assert rows_of(changes) == [("AAA", "North", None, "moved"), ("BBB", "South", "South", "unlisted")]
+    found = rows_of(changes)
+    assert found == [("AAA", "North", None, "moved"), ("BBB", "South", "South", "unlisted")]
     assert rows_of(warehouse.indicators.read(), "region") == [("South",)] + [(None,)] * 4
     assert rows_of(warehouse.ranked.read(), "indicator_id", "country_code") == [(CPI.id, "BBB")]
 
 
 def test_statements_take_parameters_and_need_not_return_rows(warehouse):
     def run(statement, **parameters):
-        return statements.run_statement(warehouse.indicators.read(), [GDP, CPI], statement, parameters)
+        return statements.run_statement(
+            warehouse.indicators.read(), [GDP, CPI], statement, parameters
+        )
 
-    assert run("CREATE OR REPLACE TEMP VIEW recent AS SELECT * FROM gdp WHERE year > 2018").isEmpty()
+    assert run(
+        "CREATE OR REPLACE TEMP VIEW recent AS SELECT * FROM gdp WHERE year > 2018"
+    ).isEmpty()
     assert rows_of(run('SELECT "value" FROM recent WHERE year < :y', y=2020)) == [(2.0,)]
     assert run("SELECT * FROM cpi WHERE country_code = :code", code="' OR '' = '").isEmpty()
 
@@ -73,12 +80,16 @@ def test_a_table_follows_its_own_file(spark, warehouse, tmp_path):
     (tmp_path / "cpi_ranked.sql").write_text(LOWEST_FIRST)
     statements.write_ranked_statements(spark, str(tmp_path), [GDP, CPI])
     for _ in range(2):
-        statements.materialize_ranked(warehouse, warehouse.indicators.read(), [GDP, CPI], str(tmp_path))
+        statements.materialize_ranked(
+            warehouse, warehouse.indicators.read(), [GDP, CPI], str(tmp_path)
+        )
     assert rows_of(warehouse.published(CPI), "cpi", "rank_cpi_by_year") == [(5.0, 1), (6.0, 2)]
     assert warehouse.published(GDP).count() == 3
 
 
-@pytest.mark.parametrize("text, error", [(None, FileNotFoundError), ("TABLE nowhere", AnalysisException)])
+@pytest.mark.parametrize(
+    "text, error", [(None, FileNotFoundError), ("TABLE nowhere", AnalysisException)]
+)
 def test_a_missing_or_faulty_file_leaves_all_tables(warehouse, tmp_path, text, error):
     warehouse.rebuild_ranked()
     before = rows_of(warehouse.ranked.read())
@@ -86,5 +97,7 @@ def test_a_missing_or_faulty_file_leaves_all_tables(warehouse, tmp_path, text, e
     if text:
         (tmp_path / "gdp_ranked.sql").write_text(text)
     with pytest.raises(error):
-        statements.materialize_ranked(warehouse, warehouse.indicators.read(), [CPI, GDP], str(tmp_path))
+        statements.materialize_ranked(
+            warehouse, warehouse.indicators.read(), [CPI, GDP], str(tmp_path)
+        )
     assert rows_of(warehouse.ranked.read()) == before

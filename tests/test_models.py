@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from macropanel import schemas
-from macropanel.indicators import GDP, INDUSTRIAL, MAIN_INDICATORS, UNEMPLOYMENT
+from macropanel.indicators import CPI, GDP, INDUSTRIAL, MAIN_INDICATORS, UNEMPLOYMENT
 from macropanel.models import forecast, income_groups, relations
 from macropanel.models.clusters import economic_types
 from macropanel.models.fixed_effects import two_way_effects
@@ -33,7 +33,9 @@ def economies(spark, data_root):
 
 @pytest.fixture(params=["given", "odd"])
 def panel(request, spark, given_panel):
-    return given_panel if request.param == "given" else panel_of(spark, odd_tables(3)["stored_panel"])
+    if request.param == "given":
+        return given_panel
+    return panel_of(spark, odd_tables(3)["stored_panel"])
 
 
 def cloud(shape: str) -> np.ndarray:
@@ -126,21 +128,28 @@ def test_clusters_do_not_depend_on_the_partitioning(given_panel):
 
 def test_trend_solves_the_penalised_least_squares_problem(panel):
     rows = without_aggregates(panel, GDP)
-    trends = {(code, year): rest for code, year, *rest in rows_of(trend_and_cycle(rows), "country_code", "year", "stretch_start", "trend", "cycle_ratio")}
+    result = rows_of(trend_and_cycle(rows).drop("indicator_id", "value"))
+    trends = {(code, year): rest for code, year, *rest in result}
     positive = rows.where("value > 0").orderBy("country_code", "year").toPandas()
     for (code, _), stretch in positive.groupby(["country_code", positive.year - positive.index]):
         if len(stretch) >= 5:
             identity = np.eye(len(stretch))
             second = np.diff(identity, 2, axis=0)
-            trend = np.exp(np.linalg.solve(identity + 100 * second.T @ second, np.log(stretch.value)))
+            trend = np.exp(
+                np.linalg.solve(identity + 100 * second.T @ second, np.log(stretch.value))
+            )
             expected = np.c_[np.full(len(trend), stretch.year.min()), trend, stretch.value / trend]
-            np.testing.assert_allclose([trends.pop((code, y)) for y in stretch.year], expected, 1e-9)
+            np.testing.assert_allclose(
+                [trends.pop((code, y)) for y in stretch.year], expected, 1e-9
+            )
     assert not trends
 
 
 def test_steady_growth_over_ten_thousand_years_has_no_cycle(spark):
     rows = panel_of(spark, series("AAA", 0, 1.01 ** np.arange(10_000)))
-    np.testing.assert_allclose(rows_of(trend_and_cycle(rows), "cycle_ratio"), np.ones((10_000, 1)), 1e-9)
+    np.testing.assert_allclose(
+        rows_of(trend_and_cycle(rows), "cycle_ratio"), np.ones((10_000, 1)), 1e-9
+    )
 
 
 def assert_least_squares_effects(rows):
@@ -167,7 +176,9 @@ def test_effects_of_a_barely_connected_panel(spark):
 
 
 def test_effects_of_a_constant_panel(spark):
-    assert_least_squares_effects(panel_of(spark, series("A", 0, [0.1] * 7) + series("B", 3, [0.1] * 9)))
+    assert_least_squares_effects(
+        panel_of(spark, series("A", 0, [0.1] * 7) + series("B", 3, [0.1] * 9))
+    )
 
 
 def test_components_equal_the_singular_vectors(given_panel):
@@ -193,13 +204,17 @@ def test_no_components_from_few_or_constant_points(spark, values):
 
 def test_a_fit_with_constant_inflation_is_not_unique(spark):
     random = np.random.default_rng(0)
-    values = {i.id: random.uniform(1, 9, 12) for i in MAIN_INDICATORS} | {"FP.CPI.TOTL": 1.02 ** np.arange(12)}
+    values = {i.id: random.uniform(1, 9, 12) for i in MAIN_INDICATORS}
+    values[CPI.id] = 1.02 ** np.arange(12)
     rows = [row for id_, v in values.items() for row in series("A", 2000, v, indicator_id=id_)]
-    assert rows_of(relations.unemployment_response(panel_of(spark, rows))) == [("North", 11, *[None] * 4)]
+    found = rows_of(relations.unemployment_response(panel_of(spark, rows)))
+    assert found == [("North", 11, *[None] * 4)]
 
 
 def test_forecasts_beat_no_change(given_panel):
-    errors = forecast.forecast_errors(forecast.forecasts(without_aggregates(given_panel, INDUSTRIAL)))
+    errors = forecast.forecast_errors(
+        forecast.forecasts(without_aggregates(given_panel, INDUSTRIAL))
+    )
     errors = errors.toPandas()
     assert len(errors) == 5
     assert errors.forecast_rmse.mean() < 0.9 * errors.last_value_rmse.mean()
@@ -207,7 +222,9 @@ def test_forecasts_beat_no_change(given_panel):
 
 def test_forecasts_never_look_at_their_own_year_or_later(panel):
     rows = without_aggregates(panel, INDUSTRIAL)
-    known = {(code, year): value for code, year, value in rows_of(rows, "country_code", "year", "value")}
+    known = {
+        (code, year): value for code, year, value in rows_of(rows, "country_code", "year", "value")
+    }
     last_year = max(year for _, year in known)
     predicted = forecast.forecasts(rows)
     assert rows_of(predicted.drop("forecast")) == [
@@ -243,16 +260,22 @@ def test_income_groups_beat_the_commonest_label(given_panel, economies, either_s
 def test_no_prediction_sees_a_label_of_its_own_fold(given_panel, economies):
     before = predict_groups(given_panel, economies).where("fold = 2")
     held_out = F.col("code").isin([code for (code,) in rows_of(before, "country_code")])
-    relabelled = economies.withColumn("income_group", F.when(held_out, "other").otherwise(F.col("income_group")))
+    relabelled = economies.withColumn(
+        "income_group", F.when(held_out, "other").otherwise(F.col("income_group"))
+    )
     after = predict_groups(given_panel, relabelled).where("fold = 2")
     assert rows_of(before.drop("income_group")) == rows_of(after.drop("income_group"))
 
 
 @pytest.mark.parametrize("label", [None, "Tier 1"])
 def test_prediction_from_one_label_or_none(spark, label):
-    listed = [{"code": "A", "region": "N", "income_group": label}, *[{"code": "B", "region": "N"}] * 2]
+    listed = [
+        {"code": "A", "region": "N", "income_group": label}, *[{"code": "B", "region": "N"}] * 2
+    ]
     listed += [{"code": "no figures", "region": "N"}, {"code": "WLD", "income_group": "Tier 9"}]
-    panel = panel_of(spark, [figure(code, 2020, -1.0, None) for code in ("A", "B", "WLD", "unlisted")])
+    panel = panel_of(
+        spark, [figure(code, 2020, -1.0, None) for code in ("A", "B", "WLD", "unlisted")]
+    )
     predictions = predict_groups(panel, frame(spark, schemas.ECONOMY, listed))
     assert rows_of(predictions, "country_code", "predicted_group") == [("A", None), ("B", label)]
 
@@ -265,17 +288,22 @@ def test_imputation_covers_everyone_and_keeps_what_was_reported(spark, either_si
         for row in tables["stored_panel"]
         if row["country_code"] in members
     }
-    listed = frame(spark, schemas.ECONOMY, [*tables["economies"], {"code": "NEW", "region": "Newland"}])
+    listed = frame(
+        spark, schemas.ECONOMY, [*tables["economies"], {"code": "NEW", "region": "Newland"}]
+    )
     completed = completed_panel(panel_of(spark, tables["stored_panel"]), listed)
     rows = rows_of(completed, *schemas.FIGURE_KEY, "value", "basis")
     years = {key[:2] for key in reported}
-    assert [row[:3] for row in rows] == sorted((*y, code) for y in years for code in members | {"NEW"})
+    assert [row[:3] for row in rows] == sorted(
+        (*y, code) for y in years for code in members | {"NEW"}
+    )
     assert {row[:3]: row[3] for row in rows if row[4] == "reported"} == reported
     assert np.isfinite([row[3] for row in rows]).all()
 
 
 def test_imputation_recovers_hidden_figures_better_than_the_yearly_median(given_panel, economies):
-    is_hidden = F.expr("pmod(hash(indicator_id, country_code), 8) = 0 OR pmod(hash(country_code, year), 10) = 0")
+    whole_series = F.pmod(F.hash("indicator_id", "country_code"), 8) == 0
+    is_hidden = whole_series | (F.pmod(F.hash("country_code", "year"), 10) == 0)
     completed = completed_panel(given_panel.where(~is_hidden), economies)
     truth = given_panel.where(is_hidden).select(*schemas.FIGURE_KEY, F.col("value").alias("truth"))
     medians = given_panel.groupBy("indicator_id", "year").agg(F.median("value").alias("median"))

@@ -1,4 +1,4 @@
-"""Reading saved pages and fetching live ones. All replies here are made up, some broken on purpose."""
+"""Reading saved pages and fetching live ones. The replies are made up, some broken on purpose."""
 
 import json
 
@@ -124,7 +124,9 @@ def test_live_extract_finds_the_end_whatever_the_header_says(spark, tmp_path):
             records = [record(f"C{page}", year, 1.0)] if page <= 5 else None
             (tmp_path / f"X-{year}-{page}").write_text(json.dumps([{"pages": page_count}, records]))
     client = PageClient(tmp_path.as_uri() + "/{indicator}-{year}-{page}", backoff_seconds=0)
-    landed = WebSource(client, str(tmp_path / "landed")).extract(spark, {"X": YearRange(2019, 2023)})
+    landed = WebSource(client, str(tmp_path / "landed")).extract(
+        spark, {"X": YearRange(2019, 2023)}
+    )
     outcomes = pages.summarize_requests(pages.outline(landed))
     assert rows_of(outcomes, "request_year", "stop_reason", "records") == [
         *[(year, "end", 5) for year in announced],

@@ -51,7 +51,9 @@ def test_ranking_shuffles_the_rows_once(spark, data_dir, plan_of):
 
 def test_the_requested_indicators_and_years_reach_the_scan(spark, data_dir, plan_of):
     saved = SavedPages(table_path(data_dir, "api_pages"))
-    plan = plan_of(saved.extract(spark, {GDP.id: YearRange(2022, 2022), "X": YearRange(2019, 2021)}))
+    plan = plan_of(
+        saved.extract(spark, {GDP.id: YearRange(2022, 2022), "X": YearRange(2019, 2021)})
+    )
     assert re.search(r"PushedFilters:.*EqualTo\(indicator_id,X\).*request_year,2019", plan)
 
 

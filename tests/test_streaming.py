@@ -6,7 +6,12 @@ from pyspark.errors import StreamingQueryException
 from macropanel import schemas
 from macropanel.indicators import GDP
 from macropanel.streaming.completion import RequestCompletion
-from macropanel.streaming.observations import ArrivalCounts, CleanAppend, LiveRefresh, RevisionAlerts
+from macropanel.streaming.observations import (
+    ArrivalCounts,
+    CleanAppend,
+    LiveRefresh,
+    RevisionAlerts,
+)
 from macropanel.streaming.watchdog import RunWatchdog
 from tests.helpers import at, event, frame, observation, record, request, rows_of, write_rows
 
@@ -15,7 +20,9 @@ DAY = 86_400
 
 @pytest.fixture
 def economies(spark):
-    listed = [{"code": "AAA", "region": "North"}, {"code": "BBB", "region": "North"}, {"code": "WLD"}]
+    listed = [
+        {"code": "AAA", "region": "North"}, {"code": "BBB", "region": "North"}, {"code": "WLD"}
+    ]
     return frame(spark, schemas.ECONOMY, listed)
 
 
@@ -83,7 +90,9 @@ def test_a_late_first_release_withdraws_an_alert(feed, economies):
 def test_late_rows_are_counted_on_the_day_of_their_fetch(feed):
     deliver = feed(ArrivalCounts, schemas.OBSERVATION)
     deliver(observation(1, "AAA", 2020, 1.0, 0, indicator=None, landed_at=at(DAY)))
-    job = deliver(observation(2, "AAA", 2020, None, DAY - 1, indicator=None, landed_at=at(900 * DAY)))
+    job = deliver(
+        observation(2, "AAA", 2020, None, DAY - 1, indicator=None, landed_at=at(900 * DAY))
+    )
     assert rows_of(job.result()) == [(at(0).date(), None, 2, 1, 1, at(900 * DAY))]
 
 
@@ -111,7 +120,9 @@ def test_ends_and_starts_find_each_other_in_any_order(feed):
 def test_a_replay_reads_every_row_once_in_several_batches(spark, tmp_path, file_count):
     events = [event(run_id, "start", 0) for run_id in range(70)]
     for number in range(file_count):
-        write_rows(tmp_path / f"table/a, b {number}.parquet", schemas.RUN_EVENT, events[number::file_count])
+        write_rows(
+            tmp_path / f"table/a, b {number}.parquet", schemas.RUN_EVENT, events[number::file_count]
+        )
     sizes = []
 
     class Counting(RunWatchdog):

@@ -28,7 +28,9 @@ def busiest_share(rows) -> float:
 
 
 def one_hot_group(spark, value: str):
-    return spark.range(0, 40_000, numPartitions=32).selectExpr("id", "'hot' AS group", f"{value} AS x")
+    return spark.range(0, 40_000, numPartitions=32).selectExpr(
+        "id", "'hot' AS group", f"{value} AS x"
+    )
 
 
 @settings(max_examples=8, deadline=None, derandomize=True, suppress_health_check=list(HealthCheck))
@@ -101,7 +103,8 @@ def test_a_window_is_exact_on_rows_that_it_was_not_fitted_to(spark, as_if_huge):
 def test_no_task_gets_a_hot_group(spark, value):
     with configured(spark, {HOT_GROUP_ROWS: 1000, **NO_COALESCING}):
         rows = one_hot_group(spark, value)
-        assert busiest_share(with_window(rows, ["group"], F.col("x"), ["id"], r=windows.rank())) < 0.3
+        ranked = with_window(rows, ["group"], F.col("x"), ["id"], rank=windows.rank())
+        assert busiest_share(ranked) < 0.3
 
 
 def test_a_hot_key_of_identical_rows_is_spread_in_a_shuffled_join(spark):
@@ -125,7 +128,8 @@ def test_lookup_joins_equal_plain_joins(spark, either_size, how):
     rows = frame(spark, ROW, [{"group": group} for group in groups]).drop("part")
     lookup = frame(spark, ROW, [{"group": g, "part": "p"} for g in ("a", "b", "c", None)])
     lookup = lookup.select("group", "part")
-    assert rows_of(join_lookup(rows, lookup, ["group"], how)) == rows_of(rows.join(lookup, "group", how))
+    found = rows_of(join_lookup(rows, lookup, ["group"], how))
+    assert found == rows_of(rows.join(lookup, "group", how))
 
 
 def test_the_broadcast_check_counts_bytes_not_rows(spark):
