@@ -11,7 +11,7 @@ from macropanel.functions.numbers import number_array
 from macropanel.operators.ranking import YEAR_GROUP
 from macropanel.operators.search import with_count_at_most
 from macropanel.operators.skew import join_lookup
-from macropanel.runtime import checkpointed
+from macropanel.runtime import checkpointed, one_wave
 
 # A summary misplaces a value by at most one row in this many.
 ACCURACY = 1000
@@ -25,7 +25,8 @@ def quantiles(rows: DataFrame, percents: Sequence[int] = (5, 25, 50, 75, 95)) ->
     estimates = F.percentile_approx("value", [percent / 100 for percent in percents], ACCURACY)
     labelled = F.arrays_zip(number_array(percents, "int"), "estimates")
     return (
-        rows.groupingSets([YEAR_GROUP, ["indicator_id"]], *YEAR_GROUP)
+        one_wave(rows)
+        .groupingSets([YEAR_GROUP, ["indicator_id"]], *YEAR_GROUP)
         .agg(F.count("*").alias("n"), estimates.alias("estimates"))
         .select(*YEAR_GROUP, "n", F.inline(labelled).alias("pct", "estimate"))
         .select(*YEAR_GROUP, "pct", "n", "estimate")
@@ -35,12 +36,9 @@ def quantiles(rows: DataFrame, percents: Sequence[int] = (5, 25, 50, 75, 95)) ->
 def year_ranks(rows: DataFrame) -> DataFrame:
     """Each figure's rank in its year, largest first, to within 1% of the year's countries."""
     shares = number_array((rung + 0.5) / _RUNGS for rung in range(_RUNGS))
-    ladders = checkpointed(
-        rows.groupBy(*YEAR_GROUP).agg(
-            F.count("*").alias("countries"),
-            F.percentile_approx("value", shares, ACCURACY).alias("ladder"),
-        )
-    )
+    ladder = F.percentile_approx("value", shares, ACCURACY).alias("ladder")
+    years = one_wave(rows).groupBy(*YEAR_GROUP)
+    ladders = checkpointed(years.agg(F.count("*").alias("countries"), ladder))
     with_ladder = join_lookup(rows, ladders, YEAR_GROUP)
     placed = with_count_at_most(with_ladder, "rungs", F.col("ladder"), F.col("value"), _RUNGS)
     countries, share_above = F.col("countries"), 1 - F.col("rungs") / _RUNGS

@@ -92,7 +92,7 @@ def scoreboard(rows: DataFrame, max_age: int = 2) -> DataFrame:
     )
     horizons = newest.groupBy("indicator_id").agg(F.max("year").alias("horizon"))
     aged = (
-        join_lookup(newest, horizons, ["indicator_id"])
+        join_lookup(newest, checkpointed(horizons), ["indicator_id"])
         .withColumn("years_old", F.col("horizon") - F.col("year"))
         .withColumn("fresh", F.col("years_old") <= max_age)
     )

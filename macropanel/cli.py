@@ -16,7 +16,7 @@ from macropanel.plans import statements
 from macropanel.plans.config import JobConfig, SettingsError
 from macropanel.plans.exports import ExportsRefresh
 from macropanel.plans.job import AuditedJob
-from macropanel.plans.refresh import Refresh
+from macropanel.plans.refresh import Refresh, progress_report
 from macropanel.session import build_session
 from macropanel.sinks.audit import Run
 from macropanel.sinks.parquet import write_result
@@ -47,9 +47,9 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> int:
     job = Refresh(spark, args.config)
     if not args.until_current:
         return _status(job.run())
-    progress = job.run_until_current()
-    progress.show(progress.count(), truncate=False)
-    return RUN_FAILED if progress.where("outcome = 'failed'").count() else SUCCEEDED
+    runs = job.run_until_current()
+    progress_report(spark, runs).show(len(runs), truncate=False)
+    return _status(runs)
 
 
 def _exports(spark: SparkSession, args: argparse.Namespace) -> int:

@@ -12,7 +12,7 @@ from macropanel.functions.periods import utc_month
 from macropanel.operators.cleaning import by_code
 from macropanel.operators.skew import join_lookup
 from macropanel.operators.versions import version
-from macropanel.runtime import checkpointed
+from macropanel.runtime import checkpointed, one_wave
 
 # 2 ** 14 registers give a standard error below 1%, in at most 16 kB.
 _SKETCH_BITS = 14
@@ -64,7 +64,7 @@ def monthly_code_sketches(observations: DataFrame) -> DataFrame:
     """
     named = F.col("indicator.id").isNotNull() & (F.col("countryiso3code") != "")
     return (
-        observations.where(named & is_finite("value"))
+        one_wave(observations.where(named & is_finite("value")))
         .groupBy(_indicator_id(), utc_month("fetched_at").alias("fetch_month"))
         .agg(F.hll_sketch_agg("countryiso3code", _SKETCH_BITS).alias("codes"))
     )
@@ -90,7 +90,7 @@ def most_polled(observations: DataFrame, one_in: int = 1000) -> DataFrame:
     """
     series = observations.select(_indicator_id(), "countryiso3code").dropna()
     hashed = series.withColumn("hash", F.xxhash64(*series.columns))
-    candidates = hashed.freqItems(["hash"], max(1 / (2 * one_in), 1e-4)).first()[0]
+    candidates = one_wave(hashed).freqItems(["hash"], max(1 / (2 * one_in), 1e-4)).first()[0]
     candidate = F.when(F.col("hash").isin(candidates), F.struct(*series.columns))
     counts = checkpointed(
         hashed.groupBy(candidate.alias("series")).agg(F.count("*").alias("rows_estimate"))

@@ -31,6 +31,7 @@ from macropanel.runtime import HOT_GROUP_ROWS, checkpointed, setting, shuffle_wi
 
 _ORDER, _LEVEL, _SLICE, _CELL = "_order", "_level", "_slice", "_cell"
 _FIRST, _LAST = Window.unboundedPreceding, Window.unboundedFollowing
+_DRAWS_PER_SLICE = 100
 
 
 @dataclass(frozen=True)
@@ -147,12 +148,14 @@ class SplitWindow:
         """A window over the same groups in another order, with slices that suit `rows`."""
         if not self.hot:
             return replace(self, order=order)
-        spark = rows.sparkSession
-        wanted = math.ceil(4 * sum(self.hot.values()) / setting(spark, HOT_GROUP_ROWS))
+        spark, hot_rows = rows.sparkSession, sum(self.hot.values())
+        wanted = math.ceil(4 * hot_rows / setting(spark, HOT_GROUP_ROWS))
         slices = min(wanted, 4 * shuffle_width(spark))
         shares = number_array(step / slices for step in range(1, slices))
-        cuts = rows.where(self.is_hot()).agg(F.percentile_approx(order, shares, 20 * slices))
-        return replace(self, order=order, cuts=tuple(cuts.first()[0] or [0] * slices))
+        # As in Spark's own range partitioning, a few values per slice suffice to place the cuts.
+        drawn = rows.where(self.is_hot()).sample(min(1.0, _DRAWS_PER_SLICE * slices / hot_rows), 0)
+        cuts = drawn.agg(F.percentile_approx(order, shares, 20 * slices)).first()[0]
+        return replace(self, order=order, cuts=tuple(cuts or [0] * slices))
 
     def apply(self, rows: DataFrame, **measures: Measure) -> DataFrame:
         """Add a column for each measure. With hot groups `rows` is read twice."""

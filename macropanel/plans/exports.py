@@ -80,6 +80,8 @@ class ExportsRefresh(AuditedJob):
             check = KeyCheck(*check_keys(batch, schemas.TABLE_KEY).first())
             if check.null_keys:
                 raise InvalidExtract("a record has no code, or a date that is not a year")
+            if check.repeated_keys:
+                raise InvalidExtract(f"{check.repeated_keys} keys are repeated")
         with stage("load", runs):
             for target in self._targets:
                 run.rows_loaded = load(target, batch, UPSERT, check)

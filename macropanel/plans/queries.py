@@ -14,8 +14,9 @@ from macropanel.plans import marks, statements
 from macropanel.plans.catch_up import catch_up
 from macropanel.plans.config import FULL, INCREMENTAL
 from macropanel.plans.exports import ExportsRefresh
+from macropanel.plans.job import raise_breakdowns
 from macropanel.plans.reclassify import reclassify
-from macropanel.plans.refresh import Refresh
+from macropanel.plans.refresh import Refresh, progress_report
 from macropanel.plans.workspace import EXPORTS_JOB, set_up_refresh, write_settings
 from macropanel.runtime import checkpointed
 from macropanel.sinks.warehouse import Warehouse
@@ -37,28 +38,28 @@ def unemployment_first_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create the unemployment table from the saved pages, and return its ranked table."""
     settings = set_up_refresh(spark, data_dir, [UNEMPLOYMENT], start_empty=True)
     job = Refresh.from_file(spark, settings)
-    job.run()
+    raise_breakdowns(job.run())
     return job.warehouse.published(UNEMPLOYMENT)
 
 
 def gdp_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the year after the stored GDP table's last, and return its ranked table."""
     job = Refresh.from_file(spark, set_up_refresh(spark, data_dir, [GDP]))
-    job.run()
+    raise_breakdowns(job.run())
     return job.warehouse.published(GDP)
 
 
 def cpi_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refetch the configured years over the stored price table, and return its ranked table."""
     job = Refresh.from_file(spark, set_up_refresh(spark, data_dir, [CPI], FULL))
-    job.run()
+    raise_breakdowns(job.run())
     return job.warehouse.published(CPI)
 
 
 def registry_refresh_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
     """One incremental run for every enabled indicator; returns all their ranked tables."""
     job = _registry_refresh(spark, data_dir)
-    job.run()
+    raise_breakdowns(job.run())
     return job.warehouse.ranked.read()
 
 
@@ -66,14 +67,18 @@ def audited_refresh_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same cycle on top of the existing audit trail; returns the audit rows that it adds."""
     job = _registry_refresh(spark, data_dir)
     job.warehouse.run_log.append(read_table(spark, data_dir, "run_log").to(schemas.AUDIT))
-    return job.audit.rows_of(job.run()).select(
+    runs = job.run()
+    raise_breakdowns(runs)
+    return job.audit.rows_of(runs).select(
         "job_name", "run_id", "status", "indicator_id", "rows_loaded", "logged_at", "config", "logs"
     )
 
 
 def refresh_until_current(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeat the cycle until no indicator advances; returns a line for each run."""
-    return _registry_refresh(spark, data_dir).run_until_current()
+    runs = _registry_refresh(spark, data_dir).run_until_current()
+    raise_breakdowns(runs)
+    return progress_report(spark, runs)
 
 
 def exports_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,7 +87,7 @@ def exports_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     settings = write_settings(warehouse, data_dir, EXPORTS_JOB, [EXPORTS], FULL)
     job = ExportsRefresh.from_file(spark, settings)
     job.table.overwrite(keep_countries(read_panel(spark, data_dir, EXPORTS), job.config.countries))
-    job.run()
+    raise_breakdowns(job.run())
     return job.table.read()
 
 

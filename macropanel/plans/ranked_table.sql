@@ -2,25 +2,29 @@
 --
 -- No window here spans a whole year of rows. Equal figures are counted first, the distinct ones
 -- are ranked inside narrow bands of value, and each band adds the rows of the bands above it.
+-- The salt spreads a much-tied figure, such as an index in its base year, over the final join.
 WITH economies AS (
-    SELECT indicator_id, year, country_code, country_name, region, value
+    SELECT indicator_id, year, country_code, country_name, region, value,
+           pmod(hash(country_code), 1024) AS salt
     FROM indicator_rows
     WHERE region <> 'nan'
 ),
 figures AS (
-    SELECT indicator_id, year, region, value, count(*) AS countries,
+    SELECT indicator_id, year, region, value, salt, count(*) AS countries,
            coalesce(floor(-256 * sign(value) * log1p(abs(value))), -1000000) AS band
     FROM economies
-    GROUP BY indicator_id, year, region, value
+    GROUP BY indicator_id, year, region, value, salt
 ),
 in_band AS (
-    SELECT indicator_id, year, region, band, value,
-           (sum(countries) OVER falling) - (sum(countries) OVER ties) AS ahead_in_year,
-           (sum(countries) OVER falling_in_region) - countries AS ahead_in_region
+    SELECT indicator_id, year, region, band, value, salt,
+           (sum(countries) OVER down) - (sum(countries) OVER ties) AS ahead_in_year,
+           (sum(countries) OVER down_region) - (sum(countries) OVER region_ties) AS ahead_in_region
     FROM figures
-    WINDOW falling AS (PARTITION BY band, year, indicator_id ORDER BY -value),
+    WINDOW down AS (PARTITION BY band, year, indicator_id ORDER BY -value),
            ties AS (PARTITION BY band, year, indicator_id ORDER BY -value RANGE CURRENT ROW),
-           falling_in_region AS (PARTITION BY band, year, indicator_id, region ORDER BY -value)
+           down_region AS (PARTITION BY band, year, indicator_id, region ORDER BY -value),
+           region_ties AS (PARTITION BY band, year, indicator_id, region ORDER BY -value
+                           RANGE CURRENT ROW)
 ),
 bands AS (
     SELECT indicator_id, year, region, band,
@@ -42,14 +46,14 @@ bands AS (
                                RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
 ),
 places AS (
-    SELECT indicator_id, year, region, value, avg_by_year, avg_by_region,
+    SELECT indicator_id, year, region, value, salt, avg_by_year, avg_by_region,
            1 + b.ahead_in_year + f.ahead_in_year AS rank_by_year,
            1 + b.ahead_in_region + f.ahead_in_region AS rank_by_region
     FROM in_band f
     JOIN bands b USING (indicator_id, year, region, band)
 )
-SELECT e.*, avg_by_year, avg_by_region, rank_by_year, rank_by_region
+SELECT e.* EXCEPT (salt), avg_by_year, avg_by_region, rank_by_year, rank_by_region
 FROM economies e
 JOIN places p
     ON e.value <=> p.value AND e.year = p.year AND e.region = p.region
-    AND e.indicator_id = p.indicator_id
+    AND e.indicator_id = p.indicator_id AND e.salt = p.salt

@@ -87,6 +87,16 @@ def use_all_cores(scan: DataFrame, *keys: str) -> DataFrame:
     return scan if 2 * scan.rdd.getNumPartitions() > cores else scan.repartition(cores, *keys)
 
 
+def one_wave(scan: DataFrame) -> DataFrame:
+    """Give a scan no more tasks than keep the cluster busy, ahead of an aggregation into sketches.
+
+    Every task emits a sketch per group, and one task has to merge them all. This bounds their
+    number by the cluster's size, where it would otherwise grow with the data.
+    """
+    spark = scan.sparkSession
+    return scan.coalesce(max(shuffle_width(spark), spark.sparkContext.defaultParallelism))
+
+
 def small_table(spark: SparkSession, rows: Iterable[tuple], schema: StructType) -> DataFrame:
     """A few control rows as a DataFrame whose size Spark knows and that needs no Python worker."""
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
@@ -94,10 +104,10 @@ def small_table(spark: SparkSession, rows: Iterable[tuple], schema: StructType)
 
 
 def concurrently(
-    spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]
+    spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item], serial: bool = False
 ) -> list[Result]:
     """Submit independent Spark work side by side, so that small jobs leave no core idle."""
-    with ThreadPoolExecutor(setting(spark, CONCURRENT_JOBS)) as pool:
+    with ThreadPoolExecutor(1 if serial else setting(spark, CONCURRENT_JOBS)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
         return [future.result() for future in futures]
 

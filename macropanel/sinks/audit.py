@@ -31,7 +31,7 @@ def next_run_ids(events: DataFrame) -> DataFrame:
     return events.groupBy("job_name").agg((F.max("run_id") + 1).alias("next_run_id"))
 
 
-@dataclass
+@dataclass(eq=False)
 class Run:
     """One attempt to refresh one indicator, with the log text that it has produced so far."""
 
@@ -40,6 +40,7 @@ class Run:
     indicator: Indicator
     years: YearRange | None = None
     rows_loaded: int = 0
+    table_rows: int | None = None
     error: Exception | None = None
     lines: list[str] = field(default_factory=list)
 

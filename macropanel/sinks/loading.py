@@ -110,12 +110,13 @@ def load_queue(
     staged: DataFrame,
     table_of: Callable[[str], KeyedTable],
     control_totals: bool = False,
+    serial: bool = False,
 ) -> DataFrame:
     """Apply the waiting batches and report what each did. A refusal does not stop the queue.
 
     One pass checks the keys of all batches. Each indicator's batches are then applied in order of
-    `batch_id`, and different indicators side by side. With `control_totals` the report has the
-    table's row count and sum of values after every batch, which costs a scan for each write.
+    `batch_id`, and different indicators side by side unless `serial`. With `control_totals` the
+    report has the table's row count and sum of values after every batch, at one scan per write.
     """
     spark = staged.sparkSession
     checked = check_keys(staged, schemas.TABLE_KEY, "batch_id").join(batches, "batch_id", "semi")
@@ -134,7 +135,7 @@ def load_queue(
             report.append((batch.batch_id, indicator_id, outcome, check.rows, *totals))
         return report
 
-    reports = concurrently(spark, work_off, queues)
+    reports = concurrently(spark, work_off, queues, serial)
     return small_table(spark, [line for report in reports for line in report], LOAD_REPORT)
 
 

@@ -43,8 +43,7 @@ class ParquetTable:
 
     def read(self) -> DataFrame:
         """The rows as they are now, in the declared schema. A missing table has none."""
-        folders = [self.path] if self.scope is None else map(self._folder, self.scope)
-        present = [folder for folder in folders if files.exists(self.spark, folder)]
+        present = self._present_folders()
         if not present:
             return small_table(self.spark, [], self.schema)
         rows = self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*present)
@@ -52,6 +51,14 @@ class ParquetTable:
         texts = [c for c in self.partition_by if isinstance(self.schema[c].dataType, StringType)]
         return rows.fillna("", texts).select(*self.schema.names)
 
+    def read_near(self, rows: DataFrame) -> DataFrame:
+        """The stored rows that could share a key with `rows`: those of the same partitions."""
+        stored = self.read()
+        if not self.partition_by or not self._present_folders():
+            return stored
+        partition = F.xxhash64(*self.partition_by)
+        return stored.where(partition.isin(rows.agg(F.collect_set(partition)).first()[0]))
+
     def append(self, rows: DataFrame) -> None:
         """Add rows with new keys."""
         clustered = self._clustered(rows)
@@ -110,14 +117,6 @@ class ParquetTable:
         writer = rows.write.option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.path, "overwrite", list(self.partition_by))
 
-    def read_near(self, rows: DataFrame) -> DataFrame:
-        """The stored rows that could share a key with `rows`: those of the same partitions."""
-        stored = self.read()
-        if not self.partition_by or not stored.inputFiles():
-            return stored
-        partition = F.xxhash64(*self.partition_by)
-        return stored.where(partition.isin(rows.agg(F.collect_set(partition)).first()[0]))
-
     def _clustered(self, rows: DataFrame, sized_like: DataFrame | None = None) -> DataFrame:
         """Gather each partition's rows into one file, or into several if the partition is large.
 
@@ -133,6 +132,10 @@ class ParquetTable:
         nothing = small_table(self.spark, [], self.schema).drop(*self.partition_by)
         nothing.write.parquet(folder, "overwrite")
 
+    def _present_folders(self) -> list[str]:
+        folders = [self.path] if self.scope is None else map(self._folder, self.scope)
+        return [folder for folder in folders if files.exists(self.spark, folder)]
+
     def _folder(self, value: str) -> str:
         name = _ESCAPED.sub(lambda match: f"%{ord(match[0]):02X}", value) or _EMPTY_PARTITION
         return f"{self.path}/{self.partition_by[0]}={name}"

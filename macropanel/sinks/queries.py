@@ -67,10 +67,12 @@ def load_database(
         if not database.has_table(table.name):
             table.append(panel.where(F.col("indicator_id") == indicator_id))
 
-    concurrently(spark, create_if_missing, indicator_ids)
-    load_queue(batches, staged, table_of)
+    serial = database.dialect.one_table_at_a_time
+    concurrently(spark, create_if_missing, indicator_ids, serial)
+    load_queue(batches, staged, table_of, serial=serial)
+    tables = concurrently(spark, JdbcTable.read, map(table_of, indicator_ids))
     rows = small_table(spark, [], schemas.PANEL)
-    for table in concurrently(spark, JdbcTable.read, map(table_of, indicator_ids)):
+    for table in tables:
         rows = rows.union(table)
     return rows
 
