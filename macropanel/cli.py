@@ -10,12 +10,15 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from macropanel import catalog
+from macropanel import catalog, schemas
 from macropanel.monitoring import runs as run_reports
+from macropanel.operators.versions import usable
 from macropanel.plans import statements
+from macropanel.plans.catch_up import catch_up
 from macropanel.plans.config import JobConfig, SettingsError
 from macropanel.plans.exports import ExportsRefresh
 from macropanel.plans.job import AuditedJob
+from macropanel.plans.reclassify import reclassify
 from macropanel.plans.refresh import Refresh, progress_report
 from macropanel.session import build_session
 from macropanel.sinks.audit import Run
@@ -57,11 +60,27 @@ def _exports(spark: SparkSession, args: argparse.Namespace) -> int:
     return _status(ExportsRefresh(spark, args.config).run())
 
 
+def _catch_up(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Merge landed observations in: all years past each mark, and the last stored ones again."""
+    config = args.config
+    warehouse, ids = Warehouse(spark, config.warehouse), config.indicator_ids
+    observations = spark.read.schema(schemas.OBSERVATION).parquet(args.landing)
+    versions = usable(observations, _economies(spark, config))
+    catch_up(warehouse, versions, ids, args.look_back, config.years.first)
+    warehouse.rebuild_ranked(ids)
+    return SUCCEEDED
+
+
+def _reclassify(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Give all stored rows the regions of the configured classification file."""
+    reclassify(Warehouse(spark, args.config.warehouse), _economies(spark, args.config))
+    return SUCCEEDED
+
+
 def _stream(spark: SparkSession, args: argparse.Namespace) -> int:
     """Keep the tables current as files of observations land."""
     config = args.config
-    economies = read_lookup(spark, config.required_classification_path())
-    job = LiveRefresh(spark, config.warehouse, economies, [i.id for i in config.indicators])
+    job = LiveRefresh(spark, config.warehouse, _economies(spark, config), config.indicator_ids)
     job.start(args.landing, args.every).awaitTermination()
     return SUCCEEDED
 
@@ -100,6 +119,10 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> int:
     return _deliver(catalog.queries()[args.name](spark, args.data_dir), args)
 
 
+def _economies(spark: SparkSession, config: JobConfig) -> DataFrame:
+    return read_lookup(spark, config.required_classification_path())
+
+
 def _status(runs: Sequence[Run]) -> int:
     return RUN_FAILED if any(run.failed for run in runs) else SUCCEEDED
 
@@ -124,6 +147,8 @@ def _parameter(text: str) -> tuple[str, object]:
 def _parser() -> argparse.ArgumentParser:
     settings = argparse.ArgumentParser(add_help=False)
     settings.add_argument("settings", help="the job's YAML or JSON settings file")
+    landing = argparse.ArgumentParser(add_help=False)
+    landing.add_argument("landing", help="the folder in which Parquet files of observations land")
     result = argparse.ArgumentParser(add_help=False)
     result.add_argument("--output", help="write the whole result to this new Parquet folder")
     result.add_argument("--show", type=int, default=20, help="rows to print otherwise")
@@ -139,8 +164,10 @@ def _parser() -> argparse.ArgumentParser:
     refresh = command("refresh", _refresh, settings)
     refresh.add_argument("--until-current", action="store_true", help="repeat while years arrive")
     command("exports", _exports, settings)
-    stream = command("stream", _stream, settings)
-    stream.add_argument("landing", help="the folder in which Parquet files of observations land")
+    catching_up = command("catch-up", _catch_up, settings, landing)
+    catching_up.add_argument("--look-back", type=int, default=2, help="stored years to recheck")
+    command("reclassify", _reclassify, settings)
+    stream = command("stream", _stream, settings, landing)
     stream.add_argument("--every", help="keep running at this interval, such as '5 minutes'")
     sql = command("sql", _sql, settings, result)
     sql.add_argument("statement")

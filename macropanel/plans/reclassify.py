@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from macropanel.functions.regions import region_or_null
+from macropanel.operators.cleaning import by_code
 from macropanel.operators.skew import join_lookup
 from macropanel.runtime import checkpointed
 from macropanel.sinks.warehouse import Warehouse
@@ -20,11 +21,13 @@ def with_new_regions(panel: DataFrame, edition: DataFrame) -> DataFrame:
 
     A code that the edition does not list keeps its region.
     """
-    listed = edition.select(
-        F.col("code").alias("country_code"),
-        region_or_null().alias("listed_region"),
-        F.lit(True).alias("listed"),
+    listed = checkpointed(
+        by_code(edition, "region").select(
+            "country_code", region_or_null().alias("listed_region"), F.lit(True).alias("listed")
+        )
     )
+    if conflicts := listed.groupBy("country_code").count().where("count > 1").count():
+        raise ValueError(f"the classification puts {conflicts} codes in more than one region")
     unlisted = F.col("listed").isNull()
     change = (
         F.when(unlisted, "unlisted")
@@ -33,7 +36,7 @@ def with_new_regions(panel: DataFrame, edition: DataFrame) -> DataFrame:
     )
     region = F.when(unlisted, F.col("old_region")).otherwise(F.col("listed_region"))
     return (
-        join_lookup(panel, checkpointed(listed), ["country_code"], "left")
+        join_lookup(panel, listed, ["country_code"], "left")
         .withColumn("old_region", region_or_null())
         .withColumns({"region": region, "change": change})
         .select(*panel.columns, "old_region", "change")

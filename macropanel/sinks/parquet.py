@@ -38,7 +38,7 @@ class ParquetTable:
     scope: tuple[str, ...] | None = None
 
     def only(self, *values: str) -> ParquetTable:
-        """The part with these values of the first partition column. No other folder is touched."""
+        """The part with these values of the first partition column, for rows that belong to it."""
         return replace(self, scope=values)
 
     def read(self) -> DataFrame:

@@ -11,6 +11,7 @@ from macropanel.cli import BAD_SETTINGS, RUN_FAILED, SUCCEEDED, main
 from macropanel.indicators import CPI, GDP, UNEMPLOYMENT
 from macropanel.plans.config import DatabaseSettings, JobConfig
 from macropanel.runtime import shared_folder
+from macropanel.sinks.warehouse import Warehouse
 from macropanel.sources.web import WebSource
 from tests.helpers import event, observation, record, reply, rows_of, write_rows, write_tables
 
@@ -71,6 +72,17 @@ def test_stream_then_query_the_tables(spark, settings, tmp_path, capsys):
     assert "25.0" in capsys.readouterr().out
 
 
+def test_catch_up_and_reclassify(spark, settings, tmp_path):
+    landing = tmp_path / "landing"
+    write_rows(landing / "1.parquet", schemas.OBSERVATION, [observation(1, "AAA", 2024, 12.5)])
+    ranked = Warehouse(spark, str(tmp_path / "warehouse")).ranked
+    assert main(["catch-up", settings(), str(landing)], spark) == SUCCEEDED
+    assert rows_of(ranked.read(), "year", "region") == [(2024, "North")]
+    (tmp_path / "lookup.csv").write_text("Economy,Code,Region\nA,AAA,West\n")
+    assert main(["reclassify", settings()], spark) == SUCCEEDED
+    assert rows_of(ranked.read(), "year", "region") == [(2024, "West")]
+
+
 def test_a_named_query(spark, tmp_path, capsys):
     data_dir = write_tables(tmp_path, run_log=[event(41, "start", 0)])
     assert main(["query", "next_run_id", data_dir], spark) == SUCCEEDED

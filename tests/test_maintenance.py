@@ -54,6 +54,13 @@ def test_reclassifying_in_place_updates_regions_and_ranks(spark, warehouse):
     assert rows_of(warehouse.ranked.read(), "indicator_id", "country_code") == [(CPI.id, "BBB")]
 
 
+def test_an_edition_that_contradicts_itself_is_refused(spark, warehouse):
+    edition = [{"code": "AAA", "region": region} for region in ("East", "West")]
+    with pytest.raises(ValueError, match="more than one region"):
+        reclassify(warehouse, frame(spark, schemas.ECONOMY, edition))
+    assert warehouse.indicators.read().count() == 5
+
+
 def test_statements_take_parameters_and_need_not_return_rows(warehouse):
     def run(statement, **parameters):
         return statements.run_statement(
