@@ -1,9 +1,9 @@
 """Each country's closest peers, found by sorting and not by comparing all pairs.
 
-Points that are close in space are mostly close along a Z-order curve. The points are sorted along
-several randomly turned and shifted curves, each is compared with its neighbours on every curve,
-and the best finds are merged (Liao, Lopez and Leutenegger, "High Dimensional Similarity Search
-with Space Filling Curves", 2001). The work per country is constant however the points crowd.
+Points that are close in space are mostly close along a Z-order curve. Comparing each point with
+its neighbours on a few randomly turned and shifted curves finds good peers (Liao, Lopez and
+Leutenegger, "High Dimensional Similarity Search with Space Filling Curves", 2001). The true ones
+can be no further away than those, so a search of that small ball makes the answer exact.
 """
 
 from __future__ import annotations
@@ -13,14 +13,17 @@ from functools import partial, reduce
 from operator import add
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from macropanel.functions.numbers import NOISE
 from macropanel.models.kernels import nearest_along_curve
 from macropanel.models.profiles import AXES, Profiles
-from macropanel.runtime import shuffle_width
+from macropanel.operators.skew import Lookup
+from macropanel.runtime import checkpointed, shuffle_width
 
 _BITS = 21
+_CURVES = 3
 _POINTS_PER_TASK = 20_000
 
 # Shifts and masks that move 21 bits to every third place of a 64-bit number.
@@ -33,38 +36,86 @@ _SPREAD_STEPS = (
 )
 
 
-def closest_peers(profiles: Profiles, peers: int = 5, curves: int = 4, seed: int = 0) -> DataFrame:
-    """`peers` other countries for each, with true distances. More `curves` miss fewer near ones."""
+def closest_peers(profiles: Profiles, peers: int = 5) -> DataFrame:
+    """The `peers` nearest other countries of each, numbered by distance and then by code."""
+    found = checkpointed(_near_on_curves(profiles, peers).join(profiles.points, "country_code"))
+    radius = F.array_max("best")["distance"]
+    # Among points closer together than the curves can tell apart, any are as near as any others.
+    settled = radius <= max(NOISE, 4 * _extent(profiles) / 2 ** (2 * _BITS))
+    balls = found.where(~settled).select("country_code", *AXES, (radius + NOISE).alias("radius"))
+    coinciding = found.where(settled).select("country_code", F.inline("best"))
+    nearest_first = Window.partitionBy("country_code").orderBy("distance", "peer_code")
+    return (
+        _inside(balls, profiles.points)
+        .unionByName(coinciding)
+        .withColumn("position", F.row_number().over(nearest_first))
+        .where(F.col("position") <= peers)
+        .select("country_code", "position", "peer_code", "distance")
+    )
+
+
+def _near_on_curves(profiles: Profiles, peers: int) -> DataFrame:
+    """Each country's `best` finds on all curves, as structs of `distance` and `peer_code`."""
     order = ["curve", "coarse", "fine", "country_code"]
-    tasks = 1 + curves * profiles.countries // _POINTS_PER_TASK
-    search = partial(nearest_along_curve, axes=list(AXES), peers=peers, reach=5 * peers)
+    tasks = 1 + _CURVES * profiles.countries // _POINTS_PER_TASK
+    search = partial(nearest_along_curve, axes=list(AXES), peers=peers, reach=3 * peers)
     finds = (
-        _on_curves(profiles, curves, np.random.default_rng(seed))
+        _on_curves(profiles)
         .repartitionByRange(min(tasks, shuffle_width(profiles.points.sparkSession)), *order)
         .sortWithinPartitions(*order)
         .select("curve", "country_code", *AXES)
         .mapInArrow(search, "country_code string, peer_code string, distance double")
     )
     best = F.slice(F.sort_array(F.collect_set(F.struct("distance", "peer_code"))), 1, peers)
+    return finds.groupBy("country_code").agg(best.alias("best"))
+
+
+def _inside(balls: DataFrame, points: DataFrame) -> DataFrame:
+    """The other points within each ball.
+
+    A ball is filed under the cells that it touches in a grid of about its own size, at most eight.
+    Every point then looks up its cell in each grid in use. Since a ball holds few other centres,
+    few balls of one size can share a cell, however many points do.
+    """
+    radius, side = F.col("radius"), F.pow(2.0, "level")
+    cell = ["level", *[f"{axis}_cell" for axis in AXES]]
+    filed = balls.withColumn("level", F.ceil(F.log2(2 * radius)))
+    for axis in AXES:
+        low, high = F.floor((F.col(axis) - radius) / side), F.floor((F.col(axis) + radius) / side)
+        filed = filed.withColumn(f"{axis}_cell", F.explode(F.sequence(low, high)))
+    in_cell = F.collect_list(F.struct(*balls.columns)).alias("balls")
+    grids = Lookup.stored(filed.groupBy(*cell).agg(in_cell), cell)
+
+    levels = grids.table.agg(F.collect_set("level")).first()[0]
+    probes = points.withColumn("level", F.explode(F.lit(levels).cast("array<long>"))).withColumns(
+        {f"{axis}_cell": F.floor(F.col(axis) / side) for axis in AXES}
+    )
+    gaps = [F.col(axis) - F.col(f"ball.{axis}") for axis in AXES]
     return (
-        finds.groupBy("country_code")
-        .agg(best.alias("best"))
-        .select("country_code", F.posexplode("best").alias("index", "peer"))
-        .withColumn("position", F.col("index") + 1)
-        .select("country_code", "position", "peer.peer_code", "peer.distance")
+        grids.join(probes)
+        .select(F.col("country_code").alias("peer_code"), *AXES, F.explode("balls").alias("ball"))
+        .withColumn("distance", F.sqrt(reduce(add, (gap * gap for gap in gaps))))
+        .where(F.col("distance") <= F.col("ball.radius"))
+        .select("ball.country_code", "peer_code", "distance")
+        .where(F.col("country_code") != F.col("peer_code"))
     )
 
 
-def _on_curves(profiles: Profiles, curves: int, random: np.random.Generator) -> DataFrame:
+def _extent(profiles: Profiles) -> float:
+    """Four times the furthest that a standardised point can lie from the origin."""
+    return 4 * math.sqrt(len(AXES) * max(profiles.countries, 1))
+
+
+def _on_curves(profiles: Profiles) -> DataFrame:
     """Each point once per curve, with its place there as the two numbers `coarse` and `fine`."""
-    # No standardised point lies further out than this, so all fall inside the unit cube.
-    radius = math.sqrt(len(AXES) * max(profiles.countries, 1))
+    random = np.random.default_rng(0)
 
     def grid_line(direction: np.ndarray) -> Column:
         along = reduce(add, (F.col(a) * float(w) for a, w in zip(AXES, direction, strict=True)))
-        return F.floor((along / (4 * radius) + random.uniform(0.25, 0.75)) * 2.0 ** (2 * _BITS))
+        in_unit_cube = along / _extent(profiles) + random.uniform(0.25, 0.75)
+        return F.floor(in_unit_cube * 2.0 ** (2 * _BITS))
 
-    turns = [np.linalg.qr(random.normal(size=(len(AXES), len(AXES)))).Q for _ in range(curves)]
+    turns = [np.linalg.qr(random.normal(size=(len(AXES), len(AXES)))).Q for _ in range(_CURVES)]
     cells = F.array(*[F.array(*map(grid_line, turn)) for turn in turns])
     rows = profiles.points.select("*", F.posexplode(cells).alias("curve", "cell"))
     for name, shift in (("coarse", _BITS), ("fine", 0)):

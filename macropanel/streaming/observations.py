@@ -139,7 +139,7 @@ class RevisionAlerts(StreamJob):
         moved = figures.where(movement > self.threshold * F.abs("first_value") + NOISE)
         raised = self.regions.join(moved, "left_semi")
         standing = self.alerts.read().join(figures, list(schemas.FIGURE_KEY), "left_anti")
-        self.alerts.overwrite(standing.unionByName(raised))
+        self.alerts.overwrite(checkpointed(standing.unionByName(raised)))
 
     def result(self) -> DataFrame:
         return self.alerts.read()

@@ -80,7 +80,7 @@ def distances(points, others):
     return np.linalg.norm(points[:, None] - others, axis=2)
 
 
-def test_peers_are_nearly_always_the_true_nearest(spark, profiled):
+def test_peers_are_the_true_nearest(spark, profiled):
     profiles, points = profiled
     with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 333}):
         peers = closest_peers(profiles).toPandas().sort_values(["country_code", "position"])
@@ -91,8 +91,7 @@ def test_peers_are_nearly_always_the_true_nearest(spark, profiled):
     assert (own != other).all() and not peers.duplicated(["country_code", "peer_code"]).any()
     assert peers.equals(peers.sort_values(["country_code", "distance", "peer_code"]))
     np.testing.assert_allclose(peers.distance, apart[own, other], atol=1e-12)
-    near_enough = peers.distance <= np.sort(apart)[own, wanted] + 1e-12
-    assert near_enough.sum() >= 0.97 * len(peers)
+    np.testing.assert_allclose(peers.distance, np.sort(apart)[own, peers.position], atol=1e-12)
 
 
 def best_of_many_k_means(points, clusters):
