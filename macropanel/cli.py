@@ -18,6 +18,7 @@ from macropanel.plans.catch_up import catch_up
 from macropanel.plans.config import JobConfig, SettingsError
 from macropanel.plans.exports import ExportsRefresh
 from macropanel.plans.job import AuditedJob
+from macropanel.plans.landing import land_observations
 from macropanel.plans.reclassify import reclassify
 from macropanel.plans.refresh import Refresh, progress_report
 from macropanel.session import build_session
@@ -60,6 +61,14 @@ def _exports(spark: SparkSession, args: argparse.Namespace) -> int:
     return _status(ExportsRefresh(spark, args.config).run())
 
 
+def _land(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Fetch the configured years of every indicator and append them to the observations."""
+    config = args.config
+    pages = config.source.extract(spark, dict.fromkeys(config.indicator_ids, config.years))
+    print(f"{land_observations(pages, args.landing).count()} observations landed")
+    return SUCCEEDED
+
+
 def _catch_up(spark: SparkSession, args: argparse.Namespace) -> int:
     """Merge landed observations in: all years past each mark, and the last stored ones again."""
     config = args.config
@@ -164,6 +173,7 @@ def _parser() -> argparse.ArgumentParser:
     refresh = command("refresh", _refresh, settings)
     refresh.add_argument("--until-current", action="store_true", help="repeat while years arrive")
     command("exports", _exports, settings)
+    command("land", _land, settings, landing)
     catching_up = command("catch-up", _catch_up, settings, landing)
     catching_up.add_argument("--look-back", type=int, default=2, help="stored years to recheck")
     command("reclassify", _reclassify, settings)

@@ -1,12 +1,12 @@
-"""Where the stored tables are thin or have holes."""
+"""Where the stored tables are thin, have holes or label a country in more than one way."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from macropanel.functions.numbers import is_finite
-from macropanel.functions.regions import has_region
+from macropanel.functions.regions import has_region, region_or_null
 from macropanel.operators.cleaning import by_code, tidy
 from macropanel.operators.series import by_year
 from macropanel.operators.skew import join_lookup
@@ -53,3 +53,28 @@ def gaps(panel: DataFrame, observations: DataFrame) -> DataFrame:
             F.count("landed").cast("int").alias("fillable_years"),
         )
     )
+
+
+def label_changes(panel: DataFrame) -> DataFrame:
+    """The years in which a code's name or region changes, and in how many indicators' series.
+
+    Rows keep the labels of the day that they were loaded, so a report that groups by name or by
+    region counts such a country twice. Rows that lack the label are passed over.
+    """
+    earlier = by_year().rowsBetween(Window.unboundedPreceding, -1)
+    labels = {"country_name": F.col("country_name"), "region": region_or_null()}
+    compared = [
+        F.struct(
+            F.lit(attribute).alias("attribute"),
+            F.last(label, ignorenulls=True).over(earlier).alias("old_label"),
+            label.alias("new_label"),
+        )
+        for attribute, label in labels.items()
+    ]
+    return (
+        panel.select("country_code", "year", F.array(*compared).alias("compared"))
+        .select("country_code", "year", F.inline("compared"))
+        .where(F.col("old_label") != F.col("new_label"))
+        .groupBy("country_code", "year", "attribute", "old_label", "new_label")
+        .agg(F.count("*").alias("indicators"))
+    )

@@ -57,6 +57,11 @@ def revision_size(spark: SparkSession, data_dir: str) -> DataFrame:
     return revisions.revision_sizes(_versions(spark, data_dir))
 
 
+def release_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long after a year's end each indicator's figures first appeared."""
+    return revisions.first_release_delays(_versions(spark, data_dir))
+
+
 def reconcile_stored_with_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """The figures that the stored tables lack, hold in a stale version, or hold alone."""
     panel = read_panel(spark, data_dir)
@@ -85,6 +90,11 @@ def series_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return coverage.gaps(*read_tables(spark, data_dir, "stored_panel", "observations"))
 
 
+def country_label_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The codes whose stored name or region changes from one year to a later one."""
+    return coverage.label_changes(read_panel(spark, data_dir))
+
+
 def run_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per audited run, with its indicator, outcome and duration."""
     return runs.runs(read_table(spark, data_dir, "run_log"))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from macropanel.functions.numbers import is_reported
 from macropanel.functions.periods import utc_day
 from macropanel.functions.regions import has_region
+from macropanel.operators.percentiles import distributions, percentile
 from macropanel.operators.ranking import largest_first
 from macropanel.operators.skew import join_lookup
 from macropanel.operators.versions import current, first_and_last, version
@@ -114,6 +115,23 @@ def revision_sizes(versions: DataFrame) -> DataFrame:
     )
 
 
+def first_release_delays(versions: DataFrame) -> DataFrame:
+    """The days from a year's end until its first, half, nine tenths and all figures were seen.
+
+    An incremental run loads a year as soon as it has any figure and never returns to it, so the
+    spread between these tells how long a look-back has to be.
+    """
+    delay = F.date_diff(utc_day("fetched_at"), F.make_date("year", F.lit(12), F.lit(31)))
+    figures = versions.groupBy(*BY_FIGURE).agg(F.min(delay).alias("days"))
+    return distributions(figures, ["indicator_id", "year"], "days").agg(
+        F.sum("count").alias("figures"),
+        F.min("days").alias("days_to_first"),
+        percentile("days", 50).alias("days_to_half"),
+        percentile("days", 90).alias("days_to_nine_tenths"),
+        F.max("days").alias("days_to_last"),
+    )
+
+
 def differences_from_source(panel: DataFrame, versions: DataFrame) -> DataFrame:
     """The keys on which the stored tables and the source's current figures disagree."""
     marks = checkpointed(panel.groupBy("indicator_id").agg(F.max("year").alias("max_year")))

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from macropanel.functions.logtext import STAGES, logged_cause, logged_indicator, logged_millis
 from macropanel.functions.periods import MICROS_PER_SECOND, micros_between
 from macropanel.operators.intervals import overlapping_pairs
-from macropanel.operators.windows import SplitWindow, group_total, running_sum, with_window
-from macropanel.runtime import checkpointed, use_all_cores
+from macropanel.operators.percentiles import distributions, percentile
+from macropanel.operators.windows import SplitWindow, running_sum
+from macropanel.runtime import use_all_cores
 from macropanel.sinks.audit import FAIL, START, SUCCESS
 
 RUN_KEY = ("job_name", "run_id")
@@ -66,21 +67,13 @@ def failures_by_cause(events: DataFrame) -> DataFrame:
 def stage_timings(events: DataFrame) -> DataFrame:
     """The mean, exact 95th percentile and maximum duration of each job's stages."""
     timings = [F.struct(F.lit(stage).alias("stage"), _duration(stage)) for stage in STAGES]
-    group, ms, samples = ["job_name", "stage"], F.col("ms"), F.col("samples")
+    ms, count = F.col("ms"), F.col("count")
     texts = use_all_cores(events.where(F.col("logs").isNotNull()), *RUN_KEY)
-    histogram = checkpointed(
-        texts.select("job_name", F.inline(F.array(*timings)))
-        .where(ms >= 0)
-        .groupBy(*group, "ms")
-        .agg(F.count("*").alias("samples"))
-    )
-    cumulated = with_window(
-        histogram, group, ms, ["ms"], up_to=running_sum("samples"), of=group_total("samples")
-    )
-    return cumulated.groupBy(*group).agg(
-        F.sum(samples).alias("samples"),
-        (F.sum(ms.cast("double") * samples) / F.sum(samples)).alias("mean_ms"),
-        F.min(F.when(100 * F.col("up_to") >= 95 * F.col("of"), ms)).alias("p95_ms"),
+    samples = texts.select("job_name", F.inline(F.array(*timings))).where(ms >= 0)
+    return distributions(samples, ["job_name", "stage"], "ms").agg(
+        F.sum(count).alias("samples"),
+        (F.sum(ms.cast("double") * count) / F.sum(count)).alias("mean_ms"),
+        percentile("ms", 95).alias("p95_ms"),
         F.max(ms).alias("max_ms"),
     )
 

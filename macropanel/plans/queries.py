@@ -15,10 +15,11 @@ from macropanel.plans.catch_up import catch_up
 from macropanel.plans.config import FULL, INCREMENTAL
 from macropanel.plans.exports import ExportsRefresh
 from macropanel.plans.job import raise_breakdowns
+from macropanel.plans.landing import land_observations
 from macropanel.plans.reclassify import reclassify
 from macropanel.plans.refresh import Refresh, progress_report
 from macropanel.plans.workspace import EXPORTS_JOB, set_up_refresh, write_settings
-from macropanel.runtime import checkpointed
+from macropanel.runtime import checkpointed, new_folder
 from macropanel.sinks.warehouse import Warehouse
 from macropanel.sources import pages
 from macropanel.sources.classification import newest_edition
@@ -100,6 +101,12 @@ def catch_up_refresh(spark: SparkSession, data_dir: str, look_back_years: int =
     return catch_up(warehouse, versions, ids, look_back_years)
 
 
+def land_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the records of all complete requests as consecutively numbered observations."""
+    saved = pages.SavedPages(table_path(data_dir, "api_pages")).read(spark)
+    return flatten(land_observations(saved, new_folder(spark, "observations"))).drop("landed_at")
+
+
 def apply_new_classification(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store all tables with the newest edition's regions; returns the changes and new ranks."""
     warehouse = Warehouse.scratch(spark, "reclassified")

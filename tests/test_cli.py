@@ -83,6 +83,13 @@ def test_catch_up_and_reclassify(spark, settings, tmp_path):
     assert rows_of(ranked.read(), "year", "region") == [(2024, "West")]
 
 
+def test_landing_numbers_go_on_from_run_to_run(spark, settings, tmp_path):
+    landing = str(tmp_path / "landing")
+    assert [main(["land", settings(), landing], spark) for _ in range(2)] == [SUCCEEDED] * 2
+    landed = rows_of(spark.read.parquet(landing), "obs_id", "countryiso3code")
+    assert landed == [(1, "AAA"), (2, "BBB"), (3, "AAA"), (4, "BBB")]
+
+
 def test_a_named_query(spark, tmp_path, capsys):
     data_dir = write_tables(tmp_path, run_log=[event(41, "start", 0)])
     assert main(["query", "next_run_id", data_dir], spark) == SUCCEEDED
