@@ -57,8 +57,7 @@ def completed_panel(panel: DataFrame, economies: DataFrame, predictors: int = 8)
 def _scales(reported: DataFrame) -> Lookup:
     per_indicator = reported.groupBy("indicator_id").agg(
         (F.count_if(F.col("value") > 0) >= _POSITIVE_SHARE * F.count("*")).alias("logged"),
-        F.min("year").alias("first_year"),
-        F.max("year").alias("last_year"),
+        F.sort_array(F.collect_set("year")).alias("years"),
         F.count("*").alias("figures"),
     )
     return Lookup.stored(per_indicator, ["indicator_id"])
@@ -134,13 +133,12 @@ def _all_years(series: DataFrame) -> DataFrame:
     """A row per series and year, with the reported points at or `before` it and `after` it."""
     reported, at = F.col("reported"), F.col("at")
     segments = F.sequence(F.lit(0), F.zeroifnull(F.array_size(reported)))
-    since = F.coalesce("before.year", "first_year")
-    until = F.coalesce(F.col("after.year") - 1, "last_year")
+    since = F.coalesce(F.array_position("years", F.col("before.year")), F.lit(1))
+    until = F.coalesce(F.array_position("years", F.col("after.year")), F.size("years") + 1)
     return (
         series.withColumn("at", F.explode(segments))
         .withColumns({"before": F.get(reported, at - 1), "after": F.get(reported, at)})
-        .where(since <= until)
-        .withColumn("year", F.explode(F.sequence(since, until)))
+        .withColumn("year", F.explode(F.slice("years", since, until - since)))
     )
 
 
