@@ -2,49 +2,121 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from macropanel.functions.numbers import NOISE, pearson, spread
+from macropanel.analysis import moments
+from macropanel.functions.numbers import NOISE, pearson, snap_to_zero, spread
 from macropanel.indicators import Indicator
 from macropanel.operators.series import year_before
-from macropanel.operators.windows import SplitWindow, mean_rank
-from macropanel.runtime import checkpointed
+from macropanel.operators.skew import join_lookup
+from macropanel.operators.windows import SplitWindow
+from macropanel.runtime import checkpointed, shuffle_width
 from macropanel.schemas import TABLE_KEY
 
+# Send that module's code along with the tasks, so executors need not have this package.
+cloudpickle.register_pickle_by_value(moments)
+
+# The most balances that one task holds in memory while it sums their products.
+_BALANCES_PER_BLOCK = 1 << 23
+
+_BALANCES = "point long, number int, value double, balances array<double>"
+_MOMENTS = """
+    a long, b long, points long, mean_a double, mean_b double,
+    value_aa double, value_ab double, value_bb double,
+    rank_aa double, rank_ab double, rank_bb double
+"""
+
 
 def pairwise_correlations(rows: DataFrame, min_points: int = 3) -> DataFrame:
     """Pearson and Spearman correlation of every two indicators, over the points that they share.
 
-    Spearman's ranks differ from pair to pair, so a country's figures of one year are paired up.
-    That fan-out is bounded by the number of indicators and does not grow with the countries.
+    A point is a country and year. Spearman's ranks differ from pair to pair, but a single pass
+    over an indicator's sorted figures gives their ranks for all its partners. So each figure stays
+    one row, and pairs of indicators exist only as sums over blocks of points.
     """
-    # Numbering the indicators makes a pair one integer, which is cheap to shuffle and to sort by.
     names = sorted(rows.agg(F.collect_set("indicator_id")).first()[0])
     known = F.lit(names).cast("array<string>")
-    number = F.array_position(known, F.col("indicator_id")) - 1
+    number = (F.array_position(known, F.col("indicator_id")) - 1).cast("int")
     figures = rows.select("country_code", "year", number.alias("number"), "value")
-    first, second = F.col("a.number"), F.col("b.number")
+    block_points = max(1, _BALANCES_PER_BLOCK // max(1, len(names)) ** 2)
+    blocks = checkpointed(
+        _with_balances(figures)
+        .withColumn("block", F.expr(f"point div {block_points}"))
+        .groupBy("block")
+        .applyInArrow(moments.pair_moments, _MOMENTS)
+    )
+    measures = _merged(blocks).where(F.col("points") >= min_points)
+    labels = [F.get(known, F.col(side).cast("int")).alias(f"indicator_{side}") for side in "ab"]
+    return measures.select(*labels, "points", "pearson", "spearman")
+
+
+def _with_balances(figures: DataFrame) -> DataFrame:
+    """Each figure with the number of its `point` and its `moments.rank_balances`."""
+    reported = F.sort_array(F.collect_list(F.struct("number", "value")))
     points = checkpointed(
-        figures.alias("a")
-        .join(figures.alias("b").hint("merge"), ["country_code", "year"])
-        .where(first < second)
-        .select(first * len(names) + second, F.xxhash64(*TABLE_KEY), "a.value", "b.value")
-        .toDF("pair", "point", "a", "b")
+        figures.repartition(shuffle_width(figures.sparkSession), "country_code", "year")
+        .groupBy("country_code", "year")
+        .agg(reported.alias("reported"))
+        .where(F.size("reported") > 1)
+        .select(F.monotonically_increasing_id().alias("point"), "reported")
     )
-    by_a = SplitWindow.fitted_to(points, ["pair"], F.col("a"), ["point"])
-    by_b = by_a.reordered(points, F.col("b"))
-    ranked = by_b.apply(by_a.apply(points, rank_a=mean_rank()), rank_b=mean_rank())
-    both_vary = (spread("a") > 0) & (spread("b") > 0)
-    measures = ranked.groupBy("pair").agg(
-        F.count("*").alias("points"),
-        F.when(both_vary, pearson("a", "b")).alias("pearson"),
-        F.when(both_vary, pearson("rank_a", "rank_b")).alias("spearman"),
+    shared = points.select("point", F.col("reported.number").alias("present"), F.inline("reported"))
+    window = SplitWindow.fitted_to(figures, ["number"], F.col("value"), ["point"])
+    sliced = window.with_slices(shared, "level", "slice")
+    elsewhere = _balances_of_slices(sliced.where(window.is_hot()))
+    slices = sliced.groupBy("number", "slice").cogroup(elsewhere.groupBy("number", "slice"))
+    return slices.applyInArrow(moments.rank_balances, _BALANCES)
+
+
+def _balances_of_slices(sliced: DataFrame) -> DataFrame:
+    """Per slice and `partner`: the shared points in lower levels minus those in higher ones."""
+    cell = ["number", "level", "slice"]
+    levels = Window.partitionBy("number", "partner").orderBy("level")
+    first, last = Window.unboundedPreceding, Window.unboundedFollowing
+
+    def points_up_to(offset: int) -> Column:
+        return F.zeroifnull(F.sum("points").over(levels.rangeBetween(first, offset)))
+
+    balance = points_up_to(-1) - (points_up_to(last) - points_up_to(0))
+    return (
+        sliced.groupBy(*cell, "present")
+        .count()
+        .withColumn("partner", F.explode("present"))
+        .groupBy(*cell, "partner")
+        .agg(F.sum("count").alias("points"))
+        .select("number", "slice", "partner", balance.alias("balance"))
     )
-    return measures.where(F.col("points") >= min_points).select(
-        F.get(known, (F.col("pair") / len(names)).cast("int")).alias("indicator_a"),
-        F.get(known, (F.col("pair") % len(names)).cast("int")).alias("indicator_b"),
-        *measures.columns[1:],
+
+
+def _merged(blocks: DataFrame) -> DataFrame:
+    """Each pair's correlations from its blocks' moments, recentred on the overall means."""
+    points, sides = F.col("points"), ["a", "b"]
+    means = [(F.sum(points * F.col(f"mean_{s}")) / F.sum(points)).alias(f"all_{s}") for s in sides]
+    gap = {side: F.col(f"mean_{side}") - F.col(f"all_{side}") for side in sides}
+
+    def of_values(x: str, y: str) -> Column:
+        return F.sum(F.col(f"value_{x}{y}") + points * gap[x] * gap[y])
+
+    def of_ranks(x: str, y: str) -> Column:
+        return F.sum(f"rank_{x}{y}")
+
+    def correlation(products: Callable[[str, str], Column]) -> Column:
+        scale = F.sqrt(products("a", "a")) * F.sqrt(products("b", "b"))
+        both_vary = (of_ranks("a", "a") > 0) & (of_ranks("b", "b") > 0)
+        return F.when(both_vary, snap_to_zero(F.try_divide(products("a", "b"), scale)))
+
+    return (
+        join_lookup(blocks, blocks.groupBy(*sides).agg(*means), sides)
+        .groupBy(*sides)
+        .agg(
+            F.sum(points).alias("points"),
+            correlation(of_values).alias("pearson"),
+            correlation(of_ranks).alias("spearman"),
+        )
     )
 
 

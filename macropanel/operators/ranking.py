@@ -12,7 +12,7 @@ from macropanel import schemas
 from macropanel.functions.regions import has_region
 from macropanel.indicators import Indicator
 from macropanel.operators.skew import Lookup
-from macropanel.operators.windows import Measure, group_mean, rank, with_window
+from macropanel.operators.windows import Measure, SplitWindow, group_mean, rank
 from macropanel.runtime import in_background
 
 YEAR_GROUP = ("indicator_id", "year")
@@ -27,11 +27,16 @@ def without_aggregates(panel: DataFrame, *indicators: Indicator) -> DataFrame:
     return rows
 
 
+def falling_window(rows: DataFrame, group: Sequence[str], value: str = "value") -> SplitWindow:
+    """A window over each group's countries, ordered by falling `value` with nulls first."""
+    return SplitWindow.fitted_to(rows, group, -F.col(value), ["country_code"])
+
+
 def largest_first(
     rows: DataFrame, group: Sequence[str], value: str = "value", **measures: Measure
 ) -> DataFrame:
-    """Add window measures over each group's countries, ordered by falling `value`."""
-    return with_window(rows, group, -F.col(value), ["country_code"], **measures)
+    """Add measures over the `falling_window` of `rows`."""
+    return falling_window(rows, group, value).apply(rows, **measures)
 
 
 def group_means(rows: DataFrame, group: Sequence[str], name: str) -> Lookup:
@@ -52,9 +57,10 @@ def rank_panel(panel: DataFrame) -> DataFrame:
     rows = without_aggregates(panel)
     regional = partial(group_means, rows, REGION_GROUP, "avg_by_region")
     regional_means = in_background(panel.sparkSession, regional)
-    ranked = largest_first(
-        rows,
-        YEAR_GROUP,
+    window = falling_window(rows, YEAR_GROUP)
+    ranked = window.apply(
+        # One shuffle into ranges of whole years serves the window and the stored table's order.
+        rows if window.hot else rows.repartitionByRange(*YEAR_GROUP),
         avg_by_year=group_mean("value"),
         rank_by_year=rank(),
         rank_by_region=rank("region"),

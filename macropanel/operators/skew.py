@@ -17,6 +17,9 @@ from macropanel.runtime import BROADCAST_BYTES, HOT_GROUP_ROWS, checkpointed, se
 _WORD_BYTES = 8
 _HASH_ENTRY_BYTES = 48
 
+# A group at the limit is seen this often in a draw, which gives its size to within about 3%.
+_DRAWS_AT_LIMIT = 1000
+
 
 def group_hash(keys: Sequence[str]) -> Column:
     """A 64-bit stand-in for the key. A collision only makes a small group count as hot."""
@@ -24,20 +27,24 @@ def group_hash(keys: Sequence[str]) -> Column:
 
 
 def hot_groups(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
-    """Row counts, by `group_hash`, of the groups that are too large for one task.
+    """Estimated row counts, by `group_hash`, of the groups that are too large for one task.
 
-    Only the largest are listed, four for each shuffle partition. Any other group holds less
-    than a quarter of an average task's rows, so it cannot hold up a stage.
+    They only steer how work is shared out, so a thin draw of the keys is counted and the many
+    small groups are never shuffled. Only the largest are listed, four for each shuffle partition.
+    Any other group holds less than a quarter of an average task's rows and cannot hold up a stage.
     """
     spark = rows.sparkSession
+    limit = setting(spark, HOT_GROUP_ROWS)
+    share = _DRAWS_AT_LIMIT / max(limit, _DRAWS_AT_LIMIT)
     largest = (
-        rows.groupBy(group_hash(keys).alias("hash"))
+        rows.sample(share, seed=0)
+        .groupBy(group_hash(keys).alias("hash"))
         .count()
-        .where(F.col("count") > setting(spark, HOT_GROUP_ROWS))
+        .where(F.col("count") > limit * share)
         .orderBy(F.desc("count"))
         .take(4 * shuffle_width(spark))
     )
-    return {group["hash"]: group["count"] for group in largest}
+    return {group["hash"]: round(group["count"] / share) for group in largest}
 
 
 def spread_by(

@@ -183,6 +183,16 @@ class SplitWindow:
         """Whether a row belongs to a group that gets sliced."""
         return group_hash(self.group).isin(list(self.hot))
 
+    def with_slices(self, rows: DataFrame, level: str, slice_: str) -> DataFrame:
+        """Add each row's level and slice under these names, for work that is no `Measure`.
+
+        Levels rise with the order, and tied rows share one. A group that is not hot is one slice.
+        """
+        if not self.hot:
+            return rows.withColumns(dict.fromkeys((level, slice_), F.lit(0).cast("long")))
+        sliced = self._slice(rows.withColumn(_ORDER, self.order)).drop(_ORDER)
+        return sliced.withColumnsRenamed({_LEVEL: level, _SLICE: slice_})
+
     def _local(self, measures: dict[str, Measure], *split: str) -> dict[str, Column]:
         return {
             name: measure.local(

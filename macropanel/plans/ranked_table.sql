@@ -1,59 +1,41 @@
 -- Each economy's figure with the yearly and regional means and ranks; aggregates are left out.
 --
--- No window here spans a whole year of rows. Equal figures are counted first, the distinct ones
--- are ranked inside narrow bands of value, and each band adds the rows of the bands above it.
--- The salt spreads a much-tied figure, such as an index in its base year, over the final join.
+-- `indicator_rows` cuts a year that is too large for one task into bands of value. `band` rises as
+-- the value falls, and equal values share it. `piece` is a task's share of one band. Rows are
+-- ranked inside their piece, and each piece adds the rows of the bands ahead of it.
 WITH economies AS (
-    SELECT indicator_id, year, country_code, country_name, region, value,
-           pmod(hash(country_code), 1024) AS salt
-    FROM indicator_rows
-    WHERE region <> 'nan'
+    SELECT * FROM indicator_rows WHERE region <> 'nan'
 ),
-figures AS (
-    SELECT indicator_id, year, region, value, salt, count(*) AS countries,
-           coalesce(floor(-256 * sign(value) * log1p(abs(value))), -1000000) AS band
+in_piece AS (
+    SELECT *,
+           rank() OVER (PARTITION BY year, piece, indicator_id
+                        ORDER BY value DESC NULLS FIRST) AS place_in_year,
+           rank() OVER (PARTITION BY year, piece, indicator_id, region
+                        ORDER BY value DESC NULLS FIRST) AS place_in_region
     FROM economies
-    GROUP BY indicator_id, year, region, value, salt
 ),
-in_band AS (
-    SELECT indicator_id, year, region, band, value, salt,
-           (sum(countries) OVER down) - (sum(countries) OVER ties) AS ahead_in_year,
-           (sum(countries) OVER down_region) - (sum(countries) OVER region_ties) AS ahead_in_region
-    FROM figures
-    WINDOW down AS (PARTITION BY band, year, indicator_id ORDER BY -value),
-           ties AS (PARTITION BY band, year, indicator_id ORDER BY -value RANGE CURRENT ROW),
-           down_region AS (PARTITION BY band, year, indicator_id, region ORDER BY -value),
-           region_ties AS (PARTITION BY band, year, indicator_id, region ORDER BY -value
-                           RANGE CURRENT ROW)
+totals AS (
+    SELECT indicator_id, year, region, band, piece,
+           count(*) AS countries, sum(value) AS total, count(value) AS numbers
+    FROM economies
+    GROUP BY indicator_id, year, region, band, piece
 ),
-bands AS (
-    SELECT indicator_id, year, region, band,
-           coalesce(sum(countries) OVER above, 0) AS ahead_in_year,
-           coalesce(sum(countries) OVER above_in_region, 0) AS ahead_in_region,
+around_piece AS (
+    SELECT indicator_id, year, region, piece,
+           coalesce(sum(countries) OVER ahead, 0) AS ahead_in_year,
+           coalesce(sum(countries) OVER ahead_of_region, 0) AS ahead_in_region,
            try_divide(sum(total) OVER whole_year, sum(numbers) OVER whole_year) AS avg_by_year,
            try_divide(sum(total) OVER whole_region, sum(numbers) OVER whole_region) AS avg_by_region
-    FROM (
-        SELECT indicator_id, year, region, band, sum(countries) AS countries,
-               sum(countries * value) AS total, sum(nvl2(value, countries, 0)) AS numbers
-        FROM figures
-        GROUP BY indicator_id, year, region, band
-    )
+    FROM totals
     WINDOW whole_year AS (PARTITION BY year, indicator_id),
            whole_region AS (PARTITION BY region, indicator_id),
-           above AS (PARTITION BY year, indicator_id ORDER BY band
+           ahead AS (PARTITION BY year, indicator_id ORDER BY band
                      RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING),
-           above_in_region AS (PARTITION BY year, indicator_id, region ORDER BY band
+           ahead_of_region AS (PARTITION BY year, indicator_id, region ORDER BY band
                                RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
-),
-places AS (
-    SELECT indicator_id, year, region, value, salt, avg_by_year, avg_by_region,
-           1 + b.ahead_in_year + f.ahead_in_year AS rank_by_year,
-           1 + b.ahead_in_region + f.ahead_in_region AS rank_by_region
-    FROM in_band f
-    JOIN bands b USING (indicator_id, year, region, band)
 )
-SELECT e.* EXCEPT (salt), avg_by_year, avg_by_region, rank_by_year, rank_by_region
-FROM economies e
-JOIN places p
-    ON e.value <=> p.value AND e.year = p.year AND e.region = p.region
-    AND e.indicator_id = p.indicator_id AND e.salt = p.salt
+SELECT indicator_id, year, country_code, country_name, region, value, avg_by_year, avg_by_region,
+       ahead_in_year + place_in_year AS rank_by_year,
+       ahead_in_region + place_in_region AS rank_by_region
+FROM in_piece
+JOIN around_piece USING (year, piece, indicator_id, region)
