@@ -25,7 +25,7 @@ _BALANCES_PER_BLOCK = 1 << 23
 
 _BALANCES = "point long, number int, value double, balances array<double>"
 _MOMENTS = """
-    a long, b long, points long, mean_a double, mean_b double,
+    a long, b long, points long, mean_a double, mean_b double, rest_a double, rest_b double,
     value_aa double, value_ab double, value_bb double,
     rank_aa double, rank_ab double, rank_bb double
 """
@@ -99,7 +99,8 @@ def _merged(blocks: DataFrame) -> DataFrame:
     gap = {side: F.col(f"mean_{side}") - F.col(f"all_{side}") for side in sides}
 
     def of_values(x: str, y: str) -> Column:
-        return F.sum(F.col(f"value_{x}{y}") + points * gap[x] * gap[y])
+        rests = gap[x] * F.col(f"rest_{y}") + gap[y] * F.col(f"rest_{x}")
+        return F.sum(F.col(f"value_{x}{y}") + points * gap[x] * gap[y] + rests)
 
     def of_ranks(x: str, y: str) -> Column:
         return F.sum(f"rank_{x}{y}")

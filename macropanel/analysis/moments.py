@@ -27,7 +27,10 @@ def rank_balances(figures: pa.Table, elsewhere: pa.Table) -> pa.Table:
 
 
 def pair_moments(figures: pa.Table) -> pa.Table:
-    """The count, means and centred sums of products of every two indicators, over whole points."""
+    """The count, means and centred sums of products of every two indicators, over whole points.
+
+    `rest_a` and `rest_b` sum the deviations from the means, which only rounding keeps from zero.
+    """
     figures = figures.sort_by([("point", "ascending"), ("number", "ascending")])
     points, numbers, values = (figures[name].to_numpy() for name in ("point", "number", "value"))
     lists = figures["balances"].combine_chunks()
@@ -45,14 +48,15 @@ def pair_moments(figures: pa.Table) -> pa.Table:
     def total(terms: np.ndarray) -> np.ndarray:
         return np.bincount(pair, terms).astype("float64")
 
+    def products(kind: str, x: np.ndarray, y: np.ndarray) -> dict[str, np.ndarray]:
+        return {f"{kind}_aa": total(x * x), f"{kind}_ab": total(x * y), f"{kind}_bb": total(y * y)}
+
     counts = np.bincount(pair)
     mean_a, mean_b = total(values[a]) / counts, total(values[b]) / counts
-    moments = {"a": codes // width, "b": codes % width, "points": counts}
-    moments |= {"mean_a": mean_a, "mean_b": mean_b}
-    for kind, x, y in (
-        ("value", values[a] - mean_a[pair], values[b] - mean_b[pair]),
-        ("rank", balances[starts[a] + b - first], balances[starts[b] + a - first]),
-    ):
-        moments |= {f"{kind}_aa": total(x * x), f"{kind}_ab": total(x * y)}
-        moments[f"{kind}_bb"] = total(y * y)
-    return pa.table(moments)
+    off_a, off_b = values[a] - mean_a[pair], values[b] - mean_b[pair]
+    return pa.table(
+        {"a": codes // width, "b": codes % width, "points": counts}
+        | {"mean_a": mean_a, "mean_b": mean_b, "rest_a": total(off_a), "rest_b": total(off_b)}
+        | products("value", off_a, off_b)
+        | products("rank", balances[starts[a] + b - first], balances[starts[b] + a - first])
+    )

@@ -7,19 +7,18 @@ import json
 import logging
 import sys
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from macropanel import catalog, schemas
 from macropanel.monitoring import runs as run_reports
-from macropanel.operators.versions import usable
 from macropanel.plans import statements
-from macropanel.plans.catch_up import catch_up
 from macropanel.plans.config import JobConfig, SettingsError
 from macropanel.plans.exports import ExportsRefresh
 from macropanel.plans.job import AuditedJob
 from macropanel.plans.landing import land_observations
-from macropanel.plans.reclassify import reclassify
+from macropanel.plans.maintenance import Maintenance
 from macropanel.plans.refresh import Refresh, progress_report
 from macropanel.session import build_session
 from macropanel.sinks.audit import Run
@@ -71,25 +70,27 @@ def _land(spark: SparkSession, args: argparse.Namespace) -> int:
 
 def _catch_up(spark: SparkSession, args: argparse.Namespace) -> int:
     """Merge landed observations in: all years past each mark, and the last stored ones again."""
-    config = args.config
-    warehouse, ids = Warehouse(spark, config.warehouse), config.indicator_ids
-    observations = spark.read.schema(schemas.OBSERVATION).parquet(args.landing)
-    versions = usable(observations, _economies(spark, config))
-    catch_up(warehouse, versions, ids, args.look_back, config.years.first)
-    warehouse.rebuild_ranked(ids)
-    return SUCCEEDED
+    job = Maintenance(spark, args.config)
+    return _status(job.catch_up(_landed(spark, args), args.look_back))
+
+
+def _backfill(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Fill the years missing inside the stored series from the landed observations."""
+    return _status(Maintenance(spark, args.config).backfill(_landed(spark, args)))
 
 
 def _reclassify(spark: SparkSession, args: argparse.Namespace) -> int:
-    """Give all stored rows the regions of the configured classification file."""
-    reclassify(Warehouse(spark, args.config.warehouse), _economies(spark, args.config))
-    return SUCCEEDED
+    """Give the stored rows the regions of the configured classification file."""
+    return _status(Maintenance(spark, args.config).reclassify())
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> int:
     """Keep the tables current as files of observations land."""
     config = args.config
-    job = LiveRefresh(spark, config.warehouse, _economies(spark, config), config.indicator_ids)
+    if config.database or config.sql_folder:
+        raise SettingsError("a stream keeps no database and reads no sql_folder")
+    economies = read_lookup(spark, config.required_classification_path())
+    job = LiveRefresh(spark, config.warehouse, economies, config.indicator_ids)
     job.start(args.landing, args.every).awaitTermination()
     return SUCCEEDED
 
@@ -109,12 +110,10 @@ def _sql(spark: SparkSession, args: argparse.Namespace) -> int:
 
 def _materialize(spark: SparkSession, args: argparse.Namespace) -> int:
     """Rebuild each ranked table from the SQL file that is named after it."""
-    warehouse, indicators = Warehouse(spark, args.config.warehouse), args.config.indicators
+    config = replace(args.config, sql_folder=args.sql_folder)
     if args.create_missing:
-        statements.write_ranked_statements(spark, args.sql_folder, indicators)
-    panel = warehouse.indicators.read()
-    statements.materialize_ranked(warehouse, panel, indicators, args.sql_folder)
-    return SUCCEEDED
+        statements.write_ranked_statements(spark, args.sql_folder, config.indicators)
+    return _status(Maintenance(spark, config).republish())
 
 
 def _runs(spark: SparkSession, args: argparse.Namespace) -> int:
@@ -128,8 +127,8 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> int:
     return _deliver(catalog.queries()[args.name](spark, args.data_dir), args)
 
 
-def _economies(spark: SparkSession, config: JobConfig) -> DataFrame:
-    return read_lookup(spark, config.required_classification_path())
+def _landed(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    return spark.read.schema(schemas.OBSERVATION).parquet(args.landing)
 
 
 def _status(runs: Sequence[Run]) -> int:
@@ -176,6 +175,7 @@ def _parser() -> argparse.ArgumentParser:
     command("land", _land, settings, landing)
     catching_up = command("catch-up", _catch_up, settings, landing)
     catching_up.add_argument("--look-back", type=int, default=2, help="stored years to recheck")
+    command("backfill", _backfill, settings, landing)
     command("reclassify", _reclassify, settings)
     stream = command("stream", _stream, settings, landing)
     stream.add_argument("--every", help="keep running at this interval, such as '5 minutes'")

@@ -1,4 +1,6 @@
-"""Telling economies from aggregates such as "World", which have no region."""
+"""Economies and their codes, as against aggregates such as "World", which have no region."""
+
+import string
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -17,3 +19,8 @@ def has_region(region: str = "region") -> Column:
 
 def region_or_null(region: str = "region") -> Column:
     return F.when(has_region(region), F.col(region))
+
+
+def normalized_code(code: str) -> Column:
+    """What a mistyped code probably means: no outer spaces, and a to z in upper case."""
+    return F.translate(F.trim(code), string.ascii_lowercase, string.ascii_uppercase)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from macropanel.functions.numbers import is_finite
 from macropanel.functions.regions import has_region, region_or_null
 from macropanel.operators.cleaning import by_code, tidy
-from macropanel.operators.series import by_year
+from macropanel.operators.series import by_year, missing_years
 from macropanel.operators.skew import join_lookup
 from macropanel.runtime import checkpointed
 from macropanel.schemas import FIGURE_KEY, SERIES_KEY
@@ -38,16 +38,11 @@ def regional_coverage(panel: DataFrame, economies: DataFrame) -> DataFrame:
 
 def gaps(panel: DataFrame, observations: DataFrame) -> DataFrame:
     """The runs of years missing inside each series, and how many the landed data could fill."""
-    holes = panel.select(
-        *SERIES_KEY,
-        (F.lag("year").over(by_year()) + 1).alias("gap_from"),
-        (F.col("year") - 1).alias("gap_to"),
-    ).where(F.col("gap_from") <= F.col("gap_to"))
     landed = tidy(observations.where(is_finite("value"))).select(*FIGURE_KEY).dropna().distinct()
     return (
-        holes.withColumn("year", F.explode(F.sequence("gap_from", "gap_to")))
+        missing_years(panel)
         .join(landed.withColumn("landed", F.lit(True)), list(FIGURE_KEY), "left")
-        .groupBy(*holes.columns)
+        .groupBy(*SERIES_KEY, "gap_from", "gap_to")
         .agg(
             F.count("*").cast("int").alias("missing_years"),
             F.count("landed").cast("int").alias("fillable_years"),

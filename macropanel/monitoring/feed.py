@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-import string
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from macropanel.functions.numbers import is_finite, is_reported
 from macropanel.functions.periods import utc_month
+from macropanel.functions.regions import normalized_code
 from macropanel.operators.cleaning import by_code
 from macropanel.operators.skew import join_lookup
 from macropanel.operators.versions import version
@@ -43,7 +42,7 @@ def codes_without_economy(observations: DataFrame, economies: DataFrame) -> Data
         F.min("fetched_at").alias("first_seen"),
         F.max(version("country.value")).alias("newest"),
     )
-    tidied = F.translate(F.trim(code), string.ascii_lowercase, string.ascii_uppercase)
+    is_meant = normalized_code(code) == F.col("suggested_code")
     return (
         per_indicator.groupBy(code)
         .agg(
@@ -53,7 +52,7 @@ def codes_without_economy(observations: DataFrame, economies: DataFrame) -> Data
             F.max("newest")["fetched_at"].alias("last_seen"),
             F.max("newest")["value"].alias("last_name"),
         )
-        .join(listed.toDF("suggested_code"), tidied == F.col("suggested_code"), "left")
+        .join(listed.toDF("suggested_code"), is_meant, "left")
     )
 
 

@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from macropanel.functions.numbers import is_reported
 from macropanel.functions.periods import is_year, year_of
+from macropanel.functions.regions import normalized_code
 from macropanel.operators.skew import Lookup, join_lookup
 
 # The record fields that the panel keeps, and their names in it.
@@ -112,3 +113,17 @@ def rejected(observations: DataFrame, economies: DataFrame) -> DataFrame:
         .select(*observations.columns, reason.alias("reason"))
         .where(F.col("reason").isNotNull())
     )
+
+
+def readmitted(quarantined: DataFrame, economies: DataFrame) -> DataFrame:
+    """The `rejected` observations whose only fault was a code that `economies` can now resolve.
+
+    A code is taken as it is if the classification has come to list it, and else without its outer
+    spaces and in upper case. Each observation comes once, with the `code_as_sent`.
+    """
+    code = "countryiso3code"
+    codes = Lookup(by_code(economies).toDF(code).withColumn("listed", F.lit(True)), [code])
+    unknown = quarantined.where(F.col("reason") == "unknown_code").drop("reason")
+    resolved = F.when(F.col("listed"), F.col(code)).otherwise(normalized_code(code))
+    mended = codes.join(unknown, "left").withColumns({"code_as_sent": F.col(code), code: resolved})
+    return codes.join(mended.drop("listed"), "left_semi").dropDuplicates(["obs_id"])

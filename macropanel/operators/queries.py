@@ -41,13 +41,19 @@ def clean_exports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the observations that cleaning loses, whole and by reason, and list them."""
-    rejected = cleaning.rejected(*read_tables(spark, data_dir, "observations", "economies"))
-    stored = write_result(rejected, new_folder(spark, "quarantine"), "reason")
+    stored = _quarantine(spark, data_dir)
     indicator_id = F.col("indicator.id").alias("indicator_id")
     records = stored.groupBy("obs_id", "reason", indicator_id, "countryiso3code", "date")
     return records.agg(F.count("*").alias("copies"))
 
 
+def replay_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The panel rows that the quarantine gives back once padded and lower-case codes are mended."""
+    economies = read_table(spark, data_dir, "economies")
+    mended = cleaning.readmitted(_quarantine(spark, data_dir), economies)
+    return cleaning.add_region(cleaning.tidy(mended, "obs_id", "code_as_sent"), economies)
+
+
 def gdp_ranked(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the ranked table of GDP."""
     return _publish(spark, data_dir, GDP)
@@ -142,6 +148,11 @@ def _observations(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "observations")
 
 
+def _quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    rejected = cleaning.rejected(*read_tables(spark, data_dir, "observations", "economies"))
+    return write_result(rejected, new_folder(spark, "quarantine"), "reason")
+
+
 def _publish(spark: SparkSession, data_dir: str, indicator: Indicator) -> DataFrame:
     warehouse = Warehouse.scratch(spark, indicator.ranked_name)
     ranked = ranking.rank_panel(read_panel(spark, data_dir, indicator))

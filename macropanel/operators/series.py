@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from macropanel.indicators import Indicator
-from macropanel.schemas import BY_SERIES
+from macropanel.schemas import BY_SERIES, SERIES_KEY
 
 
 def by_year(series: Sequence[str] = BY_SERIES) -> WindowSpec:
@@ -35,6 +35,16 @@ def stretches(rows: DataFrame) -> DataFrame:
     )
 
 
+def missing_years(rows: DataFrame) -> DataFrame:
+    """One row per `year` that lies inside a series and has no figure, with the ends of its gap."""
+    gaps = rows.select(
+        *SERIES_KEY,
+        (F.lag("year").over(by_year()) + 1).alias("gap_from"),
+        (F.col("year") - 1).alias("gap_to"),
+    ).where(F.col("gap_from") <= F.col("gap_to"))
+    return gaps.withColumn("year", F.explode(F.sequence("gap_from", "gap_to")))
+
+
 def value_of(indicator: Indicator, column: str = "value") -> Column:
     """The column in this indicator's rows, and null in the others."""
     return F.when(F.col("indicator_id") == indicator.id, F.col(column))

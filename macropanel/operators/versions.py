@@ -16,6 +16,9 @@ from macropanel.schemas import BY_FIGURE, FIGURE_KEY
 
 VERSION_ORDER = ("fetched_at", "obs_id")
 
+# The panel's columns in which two versions of a figure can differ.
+DETAILS = ("country_name", "indicator_value", "value", "region")
+
 
 def version(*columns: str | Column) -> Column:
     """A struct that sorts in version order and brings `columns` along."""

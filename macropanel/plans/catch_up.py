@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from macropanel import schemas
 from macropanel.functions.regions import region_or_null
 from macropanel.indicators import FIRST_LOAD_YEARS
-from macropanel.operators.skew import join_lookup
-from macropanel.operators.versions import current
+from macropanel.operators.skew import Lookup
+from macropanel.operators.versions import DETAILS, current
 from macropanel.plans.marks import stored_marks
 from macropanel.runtime import checkpointed, small_table
 from macropanel.sinks.parquet import ParquetTable
@@ -26,7 +26,6 @@ CHANGE = schemas.struct(
     schemas.PANEL, action=schemas.STRING, old_value=schemas.DOUBLE, changed_at=schemas.TIMESTAMP
 )
 
-_COMPARED = ("country_name", "indicator_value", "value", "region")
 _START = schemas.struct(indicator_id=schemas.STRING, from_year=schemas.INT)
 
 
@@ -35,6 +34,47 @@ def change_table(warehouse: Warehouse) -> ParquetTable:
     return warehouse.table("changes", CHANGE)
 
 
+class LookBack:
+    """The years that a catch-up reaches: each table's last `years` stored ones and all after them.
+
+    A table without rows is reached from `first_year` on.
+    """
+
+    def __init__(
+        self, stored: DataFrame, indicator_ids: Sequence[str], years: int, first_year: int
+    ):
+        from_year = dict.fromkeys(indicator_ids, first_year)
+        for mark in stored_marks(stored).collect():
+            from_year[mark.indicator_id] = mark.max_year + 1 - years
+        starts = small_table(stored.sparkSession, from_year.items(), _START)
+        self._starts = Lookup(starts, ["indicator_id"])
+
+    def compare(self, stored: DataFrame, versions: DataFrame) -> DataFrame:
+        """The final rows of the years in reach, with the `action` due and the `old_value`."""
+        batch = current(self._part(versions, in_reach=True), *DETAILS)
+        return checkpointed(_merge(self._part(stored, in_reach=True), batch))
+
+    def earlier(self, stored: DataFrame) -> DataFrame:
+        """The rows of the years out of reach, marked as kept."""
+        kept = {"action": F.lit("kept"), "old_value": F.col("value")}
+        return self._part(stored, in_reach=False).withColumns(kept)
+
+    def _part(self, rows: DataFrame, in_reach: bool) -> DataFrame:
+        reached = F.col("year") >= F.col("from_year")
+        part = self._starts.join(rows).where(reached == in_reach)
+        return part.withColumn("region", region_or_null())
+
+
+def record_changes(warehouse: Warehouse, compared: DataFrame) -> DataFrame:
+    """Append the inserted and updated rows to the change table, and return them for the upsert.
+
+    In that order no change goes unrecorded: after a stop in between, a rerun finds it again.
+    """
+    changed = compared.where(F.col("action").isin("inserted", "updated"))
+    change_table(warehouse).append(changed.withColumn("changed_at", F.current_timestamp()))
+    return changed
+
+
 def catch_up(
     warehouse: Warehouse,
     versions: DataFrame,
@@ -49,25 +89,10 @@ def catch_up(
     """
     table = warehouse.indicators.only(*indicator_ids)
     stored = table.read()
-    from_year = dict.fromkeys(indicator_ids, first_year)
-    for mark in stored_marks(stored).collect():
-        from_year[mark.indicator_id] = mark.max_year + 1 - look_back_years
-    starts = small_table(warehouse.spark, from_year.items(), _START)
-    in_reach = F.col("year") >= F.col("from_year")
-
-    def with_start(rows: DataFrame) -> DataFrame:
-        return join_lookup(rows, starts, ["indicator_id"]).withColumn("region", region_or_null())
-
-    batch = current(with_start(versions).where(in_reach), *_COMPARED)
-    merged = checkpointed(_merge(with_start(stored).where(in_reach), batch))
-    changed = merged.where(F.col("action").isin("inserted", "updated"))
-    # Changes are recorded first: after a stop in between, a rerun finds them again.
-    change_table(warehouse).append(changed.withColumn("changed_at", F.current_timestamp()))
-    table.upsert(changed)
-
-    untouched = {"action": F.lit("kept"), "old_value": F.col("value")}
-    earlier = with_start(table.read()).where(~in_reach).withColumns(untouched)
-    return merged.unionByName(earlier.select(*merged.columns))
+    reach = LookBack(stored, indicator_ids, look_back_years, first_year)
+    compared = reach.compare(stored, versions)
+    table.upsert(record_changes(warehouse, compared))
+    return compared.unionByName(reach.earlier(table.read()).select(*compared.columns))
 
 
 def _merge(stored: DataFrame, batch: DataFrame) -> DataFrame:
@@ -80,8 +105,8 @@ def _merge(stored: DataFrame, batch: DataFrame) -> DataFrame:
         .otherwise("updated")
     )
     return (
-        stored.select(*key, F.struct(*_COMPARED).alias("old"))
-        .join(batch.select(*key, F.struct(*_COMPARED).alias("new")), key, "full")
+        stored.select(*key, F.struct(*DETAILS).alias("old"))
+        .join(batch.select(*key, F.struct(*DETAILS).alias("new")), key, "full")
         .withColumns({"final": F.coalesce(new, old), "action": action, "old_value": old["value"]})
         .select(*key, "final.*", "action", "old_value")
         .select(*schemas.PANEL.names, "action", "old_value")

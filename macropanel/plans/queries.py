@@ -16,6 +16,7 @@ from macropanel.plans.config import FULL, INCREMENTAL
 from macropanel.plans.exports import ExportsRefresh
 from macropanel.plans.job import raise_breakdowns
 from macropanel.plans.landing import land_observations
+from macropanel.plans.maintenance import Maintenance
 from macropanel.plans.reclassify import reclassify
 from macropanel.plans.refresh import Refresh, progress_report
 from macropanel.plans.workspace import EXPORTS_JOB, set_up_refresh, write_settings
@@ -101,6 +102,14 @@ def catch_up_refresh(spark: SparkSession, data_dir: str, look_back_years: int =
     return catch_up(warehouse, versions, ids, look_back_years)
 
 
+def backfill_series_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill the holes in the enabled indicators' series from landed data; returns their rankings."""
+    settings = set_up_refresh(spark, data_dir, read_registry(spark, data_dir))
+    job = Maintenance.from_file(spark, settings)
+    raise_breakdowns(job.backfill(read_table(spark, data_dir, "observations")))
+    return job.warehouse.ranked.read()
+
+
 def land_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the records of all complete requests as consecutively numbered observations."""
     saved = pages.SavedPages(table_path(data_dir, "api_pages")).read(spark)

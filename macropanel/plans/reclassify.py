@@ -15,6 +15,8 @@ from macropanel.operators.skew import join_lookup
 from macropanel.runtime import checkpointed
 from macropanel.sinks.warehouse import Warehouse
 
+MOVED = "moved"
+
 
 def with_new_regions(panel: DataFrame, edition: DataFrame) -> DataFrame:
     """Each row with the edition's `region`, its `old_region`, and the `change` between them.
@@ -32,7 +34,7 @@ def with_new_regions(panel: DataFrame, edition: DataFrame) -> DataFrame:
     change = (
         F.when(unlisted, "unlisted")
         .when(F.col("listed_region").eqNullSafe(F.col("old_region")), "same")
-        .otherwise("moved")
+        .otherwise(MOVED)
     )
     region = F.when(unlisted, F.col("old_region")).otherwise(F.col("listed_region"))
     return (
@@ -56,7 +58,7 @@ def reclassify(
     if panel is None:
         # The old regions are about to be replaced, and the result still tells of them.
         updated = checkpointed(updated)
-        warehouse.indicators.upsert(updated.where(F.col("change") == "moved"))
+        warehouse.indicators.upsert(updated.where(F.col("change") == MOVED))
     else:
         warehouse.import_panel(updated)
     warehouse.rebuild_ranked()

@@ -138,8 +138,10 @@ class RevisionAlerts(StreamJob):
         movement = F.abs(F.col("last_value") - F.col("first_value"))
         moved = figures.where(movement > self.threshold * F.abs("first_value") + NOISE)
         raised = self.regions.join(moved, "left_semi")
-        standing = self.alerts.read().join(figures, list(schemas.FIGURE_KEY), "left_anti")
-        self.alerts.overwrite(checkpointed(standing.unionByName(raised)))
+        years = figures.agg(F.collect_set("year")).first()[0]
+        touched = self.alerts.only(*map(str, years))
+        standing = touched.read().join(figures, list(schemas.FIGURE_KEY), "left_anti")
+        touched.overwrite(checkpointed(standing.unionByName(raised)))
 
     def result(self) -> DataFrame:
         return self.alerts.read()

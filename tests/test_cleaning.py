@@ -66,3 +66,14 @@ def test_dates_that_are_not_years_are_reported(spark, tmp_path, caplog):
     rows = [observation(n, "AAA", date, 1.0) for n, date in enumerate(["2020Q1", "", None, 2020])]
     clean_and_enrich(spark, write_tables(tmp_path, observations=rows))
     assert "2 observations are left out" in caplog.text
+
+
+def test_the_quarantine_gives_back_mended_and_newly_listed_codes(spark, either_size, economies):
+    codes = {1: " aaa ", 2: "new", 3: "???", 4: "AAA"}
+    sent = [observation(obs_id, code, 2020, 1.0) for obs_id, code in codes.items()]
+    sent += [sent[0], observation(5, "aaa", "2020Q1", 1.0), observation(6, "aaa", 2020, None)]
+    quarantined = cleaning.rejected(frame(spark, schemas.OBSERVATION, sent), economies)
+    extended = economies.union(frame(spark, schemas.ECONOMY, [{"code": "new"}, {"code": "NEW"}]))
+    back = cleaning.readmitted(quarantined, extended)
+    found = rows_of(back, "obs_id", "code_as_sent", "countryiso3code")
+    assert found == [(1, " aaa ", "AAA"), (2, "new", "new")]

@@ -13,7 +13,17 @@ from macropanel.plans.config import DatabaseSettings, JobConfig
 from macropanel.runtime import shared_folder
 from macropanel.sinks.warehouse import Warehouse
 from macropanel.sources.web import WebSource
-from tests.helpers import event, observation, record, reply, rows_of, write_rows, write_tables
+from tests.helpers import (
+    event,
+    observation,
+    panel_of,
+    record,
+    reply,
+    rows_of,
+    series,
+    write_rows,
+    write_tables,
+)
 
 EXAMPLES = Path(__file__).parents[1] / "examples"
 
@@ -83,6 +93,19 @@ def test_catch_up_and_reclassify(spark, settings, tmp_path):
     assert rows_of(ranked.read(), "year", "region") == [(2024, "West")]
 
 
+def test_backfill_adds_a_year_that_landed_late(spark, settings, tmp_path):
+    landing, warehouse = tmp_path / "landing", Warehouse(spark, str(tmp_path / "warehouse"))
+    warehouse.import_panel(panel_of(spark, series("AAA", 2010, [1.0, None, 3.0])))
+    write_rows(landing / "1.parquet", schemas.OBSERVATION, [observation(1, "AAA", 2011, 2.0)])
+    assert main(["backfill", settings(), str(landing)], spark) == SUCCEEDED
+    assert rows_of(warehouse.ranked.read(), "value") == [(1.0,), (2.0,), (3.0,)]
+
+
+def test_a_stream_refuses_a_database_that_it_would_leave_behind(spark, settings, tmp_path):
+    path = settings(database={"url": "jdbc:postgresql://db.example.org/x"})
+    assert main(["stream", path, str(tmp_path)], spark) == BAD_SETTINGS
+
+
 def test_landing_numbers_go_on_from_run_to_run(spark, settings, tmp_path):
     landing = str(tmp_path / "landing")
     assert [main(["land", settings(), landing], spark) for _ in range(2)] == [SUCCEEDED] * 2

@@ -1,5 +1,7 @@
 """Catching up, reclassifying and building tables from SQL files."""
 
+from dataclasses import replace
+
 import pytest
 from pyspark.errors import AnalysisException
 
@@ -9,8 +11,12 @@ from macropanel.operators.ranking import rank_panel
 from macropanel.operators.versions import usable
 from macropanel.plans import statements
 from macropanel.plans.catch_up import catch_up, change_table
+from macropanel.plans.config import DatabaseSettings, JobConfig
+from macropanel.plans.maintenance import Maintenance
 from macropanel.plans.reclassify import reclassify
+from macropanel.sinks.jdbc import Database
 from macropanel.sinks.warehouse import Warehouse
+from macropanel.sources.pages import SavedPages
 from tests.helpers import assert_same_rows, figure, frame, observation, panel_of, rows_of, series
 
 LOWEST_FIRST = """
@@ -28,6 +34,18 @@ def warehouse(spark, tmp_path):
     return store
 
 
+@pytest.fixture
+def config(warehouse, tmp_path):
+    lookup = tmp_path / "lookup.csv"
+    lookup.write_text("Economy,Code,Region\nAvalon,AAA,West\nBorealia,BBB,South\n")
+    source = SavedPages(str(tmp_path / "never read"))
+    return JobConfig("job", warehouse.root, source, (GDP, CPI), classification_path=str(lookup))
+
+
+def loaded(runs):
+    return [run.error or run.rows_loaded for run in runs]
+
+
 @pytest.mark.parametrize(
     "look_back, updated", [(0, []), (2, [2019, 2020]), (9, [2018, 2019, 2020])]
 )
@@ -74,7 +92,7 @@ def test_statements_take_parameters_and_need_not_return_rows(warehouse):
     assert run("SELECT * FROM cpi WHERE country_code = :code", code="' OR '' = '").isEmpty()
 
 
-def test_the_standard_statement_gives_the_standard_ranking(spark, warehouse, tmp_path):
+def test_the_standard_statement_gives_the_standard_ranking(spark, either_size, warehouse, tmp_path):
     values = [None, None, 0.0, -0.0, -5.0, 1e-300, 100.0, 100.0, 100.000001, 1e15]
     rows = [figure(f"C{n}{r}", 2020, v, r) for n, v in enumerate(values) for r in ("N", "S", "nan")]
     panel = panel_of(spark, rows)
@@ -108,3 +126,36 @@ def test_a_missing_or_faulty_file_leaves_all_tables(warehouse, tmp_path, text, e
             warehouse, warehouse.indicators.read(), [CPI, GDP], str(tmp_path)
         )
     assert rows_of(warehouse.ranked.read()) == before
+
+
+def test_a_backfill_fills_only_the_holes_and_takes_the_newest_version(spark, warehouse, config):
+    warehouse.indicators.append(panel_of(spark, series("BBB", 2016, [1.0, None, None, None, 5.0])))
+    landed = [observation(year, "BBB", year, 7.0) for year in (2015, 2016, 2017, 2019, 2021)]
+    landed += [observation(1, "BBB", 2017, 8.0, 10), observation(2, "BBB", 2018, None)]
+    job, observations = Maintenance(spark, config), frame(spark, schemas.OBSERVATION, landed)
+    assert [loaded(job.backfill(observations)) for _ in range(2)] == [[2, 0], [0, 0]]
+    filled = rows_of(warehouse.published(GDP).where("country_code = 'BBB'"), "year", "gdp")
+    assert filled == [(2016, 1.0), (2017, 8.0), (2019, 7.0), (2020, 5.0)]
+
+
+def test_corrections_are_audited_and_reach_the_database(spark, warehouse, config, tmp_path):
+    database = Database.embedded(spark, str(tmp_path / "db"))
+    job = Maintenance(spark, replace(config, database=DatabaseSettings(database.url)))
+    landed = frame(spark, schemas.OBSERVATION, [observation(1, "AAA", 2024, 9.0)])
+    assert loaded(job.reclassify()) == [3, 1]
+    assert loaded(job.catch_up(landed)) == [1, 0]
+    for name in ("gdp", "gdp_ranked"):
+        copied = rows_of(database.query(f'SELECT * FROM "{name}"'), "year", "region")
+        assert copied == [(year, "West") for year in (2018, 2019, 2020, 2024)]
+    ends = warehouse.run_log.read().where("status = 'success'")
+    assert rows_of(ends, "run_id", "rows_loaded") == [(1, 3), (2, 1), (3, 1), (4, 0)]
+
+
+def test_a_job_ranks_by_its_sql_files_and_a_missing_one_fails_alone(
+    spark, warehouse, config, tmp_path
+):
+    with_gdp = LOWEST_FIRST.replace("FROM cpi", "FROM cpi SEMI JOIN gdp USING (country_code)")
+    (tmp_path / "cpi_ranked.sql").write_text(with_gdp)
+    gdp_run, cpi_run = Maintenance(spark, replace(config, sql_folder=str(tmp_path))).republish()
+    assert isinstance(gdp_run.error, FileNotFoundError) and not cpi_run.failed
+    assert rows_of(warehouse.ranked.read(), "indicator_id", "country_code") == [(CPI.id, "AAA")]

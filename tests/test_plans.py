@@ -49,6 +49,11 @@ def test_ranking_shuffles_the_rows_once(spark, data_dir, plan_of):
     assert shuffles(plan_of(rank_panel(read_panel(spark, data_dir)))) == 1
 
 
+def test_the_stored_order_of_a_ranking_costs_no_further_shuffle(spark, data_dir, plan_of):
+    ranked = rank_panel(read_panel(spark, data_dir))
+    assert shuffles(plan_of(ranked.orderBy("indicator_id", "year", "country_code"))) == 1
+
+
 def test_the_requested_indicators_and_years_reach_the_scan(spark, data_dir, plan_of):
     saved = SavedPages(table_path(data_dir, "api_pages"))
     plan = plan_of(

@@ -87,6 +87,15 @@ def test_a_late_first_release_withdraws_an_alert(feed, economies):
     assert deliver(observation(3, "AAA", 2020, 108.0, 5)).result().isEmpty()
 
 
+def test_alerts_of_years_outside_a_batch_are_not_rewritten(feed, economies):
+    deliver = feed(RevisionAlerts, schemas.OBSERVATION, economies)
+    job = deliver(observation(1, "AAA", 2020, 1.0), observation(2, "AAA", 2020, 2.0))
+    files = set(job.result().inputFiles())
+    job = deliver(observation(3, "AAA", 2021, 1.0), observation(4, "AAA", 2021, 2.0))
+    assert files < set(job.result().inputFiles())
+    assert rows_of(job.result(), "year") == [(2020,), (2021,)]
+
+
 def test_late_rows_are_counted_on_the_day_of_their_fetch(feed):
     deliver = feed(ArrivalCounts, schemas.OBSERVATION)
     deliver(observation(1, "AAA", 2020, 1.0, 0, indicator=None, landed_at=at(DAY)))

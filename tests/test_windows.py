@@ -116,6 +116,11 @@ def test_a_hot_key_of_identical_rows_is_spread_in_a_shuffled_join(spark):
         assert busiest_share(joined) < 0.3
 
 
+def test_hot_groups_are_found_and_sized_from_a_thin_draw(spark):
+    rows = spark.range(900_000).selectExpr("if(id % 3 = 0, -1, id) AS key")
+    assert list(hot_groups(rows, ["key"]).values()) == [pytest.approx(300_000, rel=0.1)]
+
+
 def test_a_hot_partition_is_written_by_many_tasks(spark):
     rows = one_hot_group(spark, "1")
     with configured(spark, {HOT_GROUP_ROWS: 1000}):
