@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
 from pyspark import cloudpickle
@@ -20,10 +21,13 @@ from macropanel.schemas import TABLE_KEY
 # Send that module's code along with the tasks, so executors need not have this package.
 cloudpickle.register_pickle_by_value(moments)
 
-# The most balances that one task holds in memory while it sums their products.
+# The balances that a task holds in memory at a time, if every point has every indicator.
 _BALANCES_PER_BLOCK = 1 << 23
 
-_BALANCES = "point long, number int, value double, balances array<double>"
+_BUNDLE = """
+    block long, number int, level long, slice long,
+    figures array<struct<point long, value double, {}>>
+"""
 _MOMENTS = """
     a long, b long, points long, mean_a double, mean_b double, rest_a double, rest_b double,
     value_aa double, value_ab double, value_bb double,
@@ -34,45 +38,36 @@ _MOMENTS = """
 def pairwise_correlations(rows: DataFrame, min_points: int = 3) -> DataFrame:
     """Pearson and Spearman correlation of every two indicators, over the points that they share.
 
-    A point is a country and year. Spearman's ranks differ from pair to pair, but a single pass
-    over an indicator's sorted figures gives their ranks for all its partners. So each figure stays
-    one row, and pairs of indicators exist only as sums over blocks of points.
+    A point is a country and year. Spearman's ranks differ from pair to pair, but one sort of an
+    indicator's figures gives their ranks for all its partners. So the figures are never joined to
+    each other, and pairs of indicators leave a task only as sums over a block of points.
     """
-    names = sorted(rows.agg(F.collect_set("indicator_id")).first()[0])
-    known = F.lit(names).cast("array<string>")
+    sizes = dict(rows.groupBy("indicator_id").count().collect())
+    known = F.lit(sorted(sizes)).cast("array<string>")
     number = (F.array_position(known, F.col("indicator_id")) - 1).cast("int")
-    figures = rows.select("country_code", "year", number.alias("number"), "value")
-    block_points = max(1, _BALANCES_PER_BLOCK // max(1, len(names)) ** 2)
-    blocks = checkpointed(
-        _with_balances(figures)
-        .withColumn("block", F.expr(f"point div {block_points}"))
-        .groupBy("block")
-        .applyInArrow(moments.pair_moments, _MOMENTS)
-    )
+    needed = math.ceil(sum(sizes.values()) * len(sizes) / _BALANCES_PER_BLOCK)
+    block = F.pmod(F.xxhash64(*TABLE_KEY), max(needed, 4 * shuffle_width(rows.sparkSession)))
+    figures = rows.select(*TABLE_KEY, number.alias("number"), "value", block.alias("block"))
+    by_block = _with_balances(figures).groupBy("block")
+    blocks = checkpointed(by_block.applyInArrow(moments.pair_moments, _MOMENTS))
     measures = _merged(blocks).where(F.col("points") >= min_points)
     labels = [F.get(known, F.col(side).cast("int")).alias(f"indicator_{side}") for side in "ab"]
     return measures.select(*labels, "points", "pearson", "spearman")
 
 
 def _with_balances(figures: DataFrame) -> DataFrame:
-    """Each figure with the number of its `point` and its `moments.rank_balances`."""
-    reported = F.sort_array(F.collect_list(F.struct("number", "value")))
-    points = checkpointed(
-        figures.repartition(shuffle_width(figures.sparkSession), "country_code", "year")
-        .groupBy("country_code", "year")
-        .agg(reported.alias("reported"))
-        .where(F.size("reported") > 1)
-        .select(F.monotonically_increasing_id().alias("point"), "reported")
-    )
-    shared = points.select("point", F.col("reported.number").alias("present"), F.inline("reported"))
-    window = SplitWindow.fitted_to(figures, ["number"], F.col("value"), ["point"])
-    sliced = window.with_slices(shared, "level", "slice")
-    elsewhere = _balances_of_slices(sliced.where(window.is_hot()))
-    slices = sliced.groupBy("number", "slice").cogroup(elsewhere.groupBy("number", "slice"))
-    return slices.applyInArrow(moments.rank_balances, _BALANCES)
-
-
-def _balances_of_slices(sliced: DataFrame) -> DataFrame:
+    """The bundles of `moments.with_balances`. A large indicator is ranked in slices."""
+    window = SplitWindow.fitted_to(figures, ["number"], F.col("value"), ["block"])
+    by_block = window.with_slices(figures, "level", "slice").groupBy("block")
+    bundles = by_block.applyInArrow(moments.with_partners, _BUNDLE.format("present array<int>"))
+    if window.hot:
+        bundles = checkpointed(bundles)
+    elsewhere = _balances_of_slices(bundles.where(window.is_hot()))
+    slices = bundles.groupBy("number", "slice").cogroup(elsewhere.groupBy("number", "slice"))
+    return slices.applyInArrow(moments.with_balances, _BUNDLE.format("balances array<double>"))
+
+
+def _balances_of_slices(bundles: DataFrame) -> DataFrame:
     """Per slice and `partner`: the shared points in lower levels minus those in higher ones."""
     cell = ["number", "level", "slice"]
     levels = Window.partitionBy("number", "partner").orderBy("level")
@@ -83,11 +78,9 @@ def _balances_of_slices(sliced: DataFrame) -> DataFrame:
 
     balance = points_up_to(-1) - (points_up_to(last) - points_up_to(0))
     return (
-        sliced.groupBy(*cell, "present")
-        .count()
-        .withColumn("partner", F.explode("present"))
+        bundles.select(*cell, F.explode(F.flatten("figures.present")).alias("partner"))
         .groupBy(*cell, "partner")
-        .agg(F.sum("count").alias("points"))
+        .agg(F.count("*").alias("points"))
         .select("number", "slice", "partner", balance.alias("balance"))
     )
 

@@ -2,6 +2,9 @@
 
 A *point* is a country and year. A figure's *balance* among some points is the number of lesser
 figures there minus the number of greater ones: twice its mean rank, centred on zero.
+
+Figures are grouped by *block* of points, then by slice of an indicator, then by block again. Those
+of one block and slice travel together, as a single row of arrays: a *bundle*.
 """
 
 from __future__ import annotations
@@ -10,40 +13,57 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 
+BUNDLE_KEY = ["block", "number", "level", "slice"]
+
+
+def with_partners(block: pa.Table) -> pa.Table:
+    """Bundle a block's figures, each with the numbers of the indicators `present` at its point."""
+    countries = block["country_code"].combine_chunks().dictionary_encode().indices.to_numpy()
+    points, _ = pd.factorize((countries.astype("int64") << 32) + block["year"].to_numpy())
+    numbers = block["number"].to_numpy()
+    offsets = np.r_[0, np.bincount(points).cumsum()]
+    present = pa.ListArray.from_arrays(offsets, numbers[np.lexsort((numbers, points))])
+    figures = pa.table({"point": points, "value": block["value"], "present": present.take(points)})
+
+    slices = block["slice"].to_numpy()
+    order = np.lexsort((slices, numbers))
+    edges = _run_edges(numbers[order], slices[order])
+    return _bundled(block.take(order[edges[:-1]]), edges, figures.take(order))
 
-def rank_balances(figures: pa.Table, elsewhere: pa.Table) -> pa.Table:
-    """For each indicator `present` at a figure's point, its balance among that indicator's points.
 
-    `figures` are one slice of one indicator. `elsewhere` has what its other slices add.
+def with_balances(bundles: pa.Table, elsewhere: pa.Table) -> pa.Table:
+    """For each indicator present at a figure's point, its balance among that indicator's points.
+
+    `bundles` make up one slice of one indicator. `elsewhere` has what its other slices add.
     """
-    present = figures["present"].combine_chunks()
+    lists = bundles["figures"].combine_chunks()
+    points, values, present = lists.flatten().flatten()
     partners = present.flatten().to_numpy()
-    shared = figures["value"].take(present.value_parent_indices()).to_pandas().groupby(partners)
-    in_slice = 2 * shared.rank() - shared.transform("size") - 1
-    added = pd.Series(elsewhere["balance"].to_numpy(), elsewhere["partner"].to_numpy())
-    balances = in_slice.to_numpy() + added.reindex(partners, fill_value=0).to_numpy()
-    lists = pa.ListArray.from_arrays(present.offsets, balances)
-    return figures.select(["point", "number", "value"]).append_column("balances", lists)
+    distinct, places = np.unique(values.to_numpy(), return_inverse=True)
+    standing = partners * np.int64(len(distinct)) + places[present.value_parent_indices()]
+    order = np.argsort(standing)
+
+    added = pd.Series(elsewhere["balance"].to_numpy(), elsewhere["partner"].to_numpy(), "float64")
+    balances = added.reindex(range(partners.max() + 1), fill_value=0).to_numpy()[partners]
+    balances[order] += _twice_mid_run(standing[order]) - _twice_mid_run(partners[order])
+    per_figure = pa.ListArray.from_arrays(present.offsets, balances)
+    figures = pa.table({"point": points, "value": values, "balances": per_figure})
+    return _bundled(bundles, lists.offsets, figures)
 
 
-def pair_moments(figures: pa.Table) -> pa.Table:
-    """The count, means and centred sums of products of every two indicators, over whole points.
+def pair_moments(bundles: pa.Table) -> pa.Table:
+    """The count, means and centred sums of products of every two indicators in a block.
 
     `rest_a` and `rest_b` sum the deviations from the means, which only rounding keeps from zero.
     """
-    figures = figures.sort_by([("point", "ascending"), ("number", "ascending")])
-    points, numbers, values = (figures[name].to_numpy() for name in ("point", "number", "value"))
-    lists = figures["balances"].combine_chunks()
-    starts, balances = lists.offsets.to_numpy(), lists.values.to_numpy()
-    # A point's figures and each of their lists are in one order, so a list's entry k belongs to
-    # the point's figure k.
-    own = lists.value_parent_indices().to_numpy()
-    first = np.searchsorted(points, points)[own]
-    other = first + np.arange(len(own)) - starts[own]
-    a, b, first = (index[own < other] for index in (own, other, first))
-
-    width = int(numbers.max()) + 1
-    pair, codes = pd.factorize(numbers[a].astype("int64") * width + numbers[b])
+    lists = bundles["figures"].combine_chunks()
+    points, values, per_figure = lists.flatten().flatten()
+    points, values = points.to_numpy(), values.to_numpy()
+    numbers = bundles["number"].to_numpy()[lists.value_parent_indices()].astype("int64")
+    starts, balances = per_figure.offsets.to_numpy(), per_figure.values.to_numpy()
+    a, b, place_a, place_b = _companions(points, numbers)
+    width = numbers.max() + 1
+    pair, codes = pd.factorize(numbers[a] * width + numbers[b])
 
     def total(terms: np.ndarray) -> np.ndarray:
         return np.bincount(pair, terms).astype("float64")
@@ -58,5 +78,33 @@ def pair_moments(figures: pa.Table) -> pa.Table:
         {"a": codes // width, "b": codes % width, "points": counts}
         | {"mean_a": mean_a, "mean_b": mean_b, "rest_a": total(off_a), "rest_b": total(off_b)}
         | products("value", off_a, off_b)
-        | products("rank", balances[starts[a] + b - first], balances[starts[b] + a - first])
+        | products("rank", balances[starts[a] + place_b], balances[starts[b] + place_a])
     )
+
+
+def _companions(points: np.ndarray, numbers: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Indices of the figures that share a point, lesser number first, and their places there."""
+    order = np.lexsort((numbers, points))
+    edges = _run_edges(points[order])
+    first = np.repeat(edges[:-1], np.diff(edges))
+    place = np.arange(len(order)) - first
+    later = np.repeat(np.arange(len(order)), place)
+    earlier_place = np.arange(len(later)) - np.repeat(place.cumsum() - place, place)
+    return order[first[later] + earlier_place], order[later], earlier_place, place[later]
+
+
+def _bundled(keys: pa.Table, offsets: np.ndarray | pa.Array, figures: pa.Table) -> pa.Table:
+    lists = pa.ListArray.from_arrays(offsets, figures.to_struct_array().combine_chunks())
+    return keys.select(BUNDLE_KEY).append_column("figures", lists)
+
+
+def _run_edges(*columns: np.ndarray) -> np.ndarray:
+    """Where each run of rows that are equal in all `columns` begins, and where the last ends."""
+    changes = np.any([column[1:] != column[:-1] for column in columns], axis=0)
+    return np.flatnonzero(np.r_[True, changes, True])
+
+
+def _twice_mid_run(column: np.ndarray) -> np.ndarray:
+    """For each entry, the beginning plus the end of its run of equal entries."""
+    edges = _run_edges(column)
+    return np.repeat(edges[:-1] + edges[1:], np.diff(edges))

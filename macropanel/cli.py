@@ -12,9 +12,10 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from macropanel import catalog, schemas
+from macropanel.indicators import YearRange
 from macropanel.monitoring import runs as run_reports
 from macropanel.plans import statements
-from macropanel.plans.config import JobConfig, SettingsError
+from macropanel.plans.config import FULL, JobConfig, SettingsError
 from macropanel.plans.exports import ExportsRefresh
 from macropanel.plans.job import AuditedJob
 from macropanel.plans.landing import land_observations
@@ -47,10 +48,12 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> int:
     """Bring the configured indicators' tables and ranked tables up to date."""
-    job = Refresh(spark, args.config)
+    config = replace(args.config, extract_type=FULL, years=args.full) if args.full else args.config
+    indicators = config.indicators_of(args.only)
+    job = Refresh(spark, config)
     if not args.until_current:
-        return _status(job.run())
-    runs = job.run_until_current()
+        return _status(job.run(indicators))
+    runs = job.run_until_current(indicators)
     progress_report(spark, runs).show(len(runs), truncate=False)
     return _status(runs)
 
@@ -170,7 +173,10 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     refresh = command("refresh", _refresh, settings)
-    refresh.add_argument("--until-current", action="store_true", help="repeat while years arrive")
+    refresh.add_argument("--only", nargs="+", default=[], metavar="TABLE", help="skip the others")
+    span = refresh.add_mutually_exclusive_group()
+    span.add_argument("--until-current", action="store_true", help="repeat while years arrive")
+    span.add_argument("--full", type=YearRange.parse, metavar="FIRST:LAST", help="refetch years")
     command("exports", _exports, settings)
     command("land", _land, settings, landing)
     catching_up = command("catch-up", _catch_up, settings, landing)

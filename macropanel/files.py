@@ -3,12 +3,19 @@
 from __future__ import annotations
 
 from contextlib import closing
+from functools import cache
 
 from pyspark.sql import SparkSession
 
 
+@cache
+def _path_class(jvm):
+    """Finding a Java class costs a failed class lookup for each part of its name."""
+    return jvm.org.apache.hadoop.fs.Path
+
+
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = _path_class(spark._jvm)(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import math
+from collections import Counter
 from collections.abc import Mapping, Sequence
 from functools import reduce
 from operator import add
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
@@ -16,6 +17,7 @@ from macropanel.runtime import BROADCAST_BYTES, HOT_GROUP_ROWS, checkpointed, se
 
 _WORD_BYTES = 8
 _HASH_ENTRY_BYTES = 48
+_HOT_PER_TASK = 4
 
 # A group at the limit is seen this often in a draw, which gives its size to within about 3%.
 _DRAWS_AT_LIMIT = 1000
@@ -42,11 +44,18 @@ def hot_groups(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
         .count()
         .where(F.col("count") > limit * share)
         .orderBy(F.desc("count"))
-        .take(4 * shuffle_width(spark))
+        .take(_HOT_PER_TASK * shuffle_width(spark))
     )
     return {group["hash"]: round(group["count"] / share) for group in largest}
 
 
+def hot_among(spark: SparkSession, sizes: Mapping[int, int]) -> dict[int, int]:
+    """The `hot_groups`, where the sizes of all groups are known already."""
+    limit = setting(spark, HOT_GROUP_ROWS)
+    largest = Counter(sizes).most_common(_HOT_PER_TASK * shuffle_width(spark))
+    return {group: size for group, size in largest if size > limit}
+
+
 def spread_by(
     rows: DataFrame, keys: Sequence[str], row_key: Sequence[str], hot: Mapping[int, int]
 ) -> DataFrame:

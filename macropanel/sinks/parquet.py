@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import posixpath
 import re
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
+from typing import NamedTuple
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from macropanel import files
-from macropanel.operators.skew import hot_groups, spread_by
+from macropanel.operators.skew import group_hash, hot_among, hot_groups, spread_by
 from macropanel.runtime import concurrently, small_table
 
 # The characters that Spark percent-encodes in a partition folder's name, and its name for "".
@@ -21,6 +22,14 @@ _ESCAPED = re.compile(r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]""")
 _EMPTY_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
+class _Touched(NamedTuple):
+    """A partition that incoming rows fall in: its folder, its `group_hash` and their number."""
+
+    folder: str
+    hash: int
+    rows: int
+
+
 @dataclass(frozen=True)
 class ParquetTable:
     """Rows with unique `keys`, in folders by `partition_by`.
@@ -43,21 +52,12 @@ class ParquetTable:
 
     def read(self) -> DataFrame:
         """The rows as they are now, in the declared schema. A missing table has none."""
-        present = self._present_folders()
-        if not present:
-            return small_table(self.spark, [], self.schema)
-        rows = self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*present)
-        # A folder name cannot tell empty text from null, and partition values are never null.
-        texts = [c for c in self.partition_by if isinstance(self.schema[c].dataType, StringType)]
-        return rows.fillna("", texts).select(*self.schema.names)
+        folders = [self.path] if self.scope is None else map(self._folder, self.scope)
+        return self._read(self._present(folders))
 
     def read_near(self, rows: DataFrame) -> DataFrame:
-        """The stored rows that could share a key with `rows`: those of the same partitions."""
-        stored = self.read()
-        if not self.partition_by or not self._present_folders():
-            return stored
-        partition = F.xxhash64(*self.partition_by)
-        return stored.where(partition.isin(rows.agg(F.collect_set(partition)).first()[0]))
+        """The stored rows that could share a key with `rows`. No other partition is even listed."""
+        return self._read(self._present(part.folder for part in self._touched(rows)))
 
     def append(self, rows: DataFrame) -> None:
         """Add rows with new keys."""
@@ -76,17 +76,25 @@ class ParquetTable:
         `rows` is read more than once, so it should be stored or checkpointed.
         """
         rows = rows.select(*self.schema.names)
-        stored = self.read_near(rows)
+        touched = self._touched(rows)
+        present = self._present(part.folder for part in touched)
+        stored = self._read(present)
         if newer_by:
             rest = [name for name in self.schema.names if name not in (*self.keys, *newer_by)]
             newest = F.max(F.struct(*newer_by, *rest)).alias("newest")
             versions = stored.unionByName(rows).groupBy(*self.keys)
             merged = versions.agg(newest).select(*self.keys, "newest.*")
-        else:
+        elif present:
             incoming = rows.select(*[F.col(key).alias(f"_new_{key}") for key in self.keys])
             same_key = [F.col(key).eqNullSafe(F.col(f"_new_{key}")) for key in self.keys]
             merged = stored.join(incoming, same_key, "left_anti").unionByName(rows)
-        self.replace_partitions(self._clustered(merged, stored.unionByName(rows)), cluster=False)
+        else:
+            merged = rows
+        if present:
+            hot = hot_groups(stored.unionByName(rows), self.partition_by)
+        else:
+            hot = hot_among(self.spark, {part.hash: part.rows for part in touched})
+        self.replace_partitions(self._clustered(merged, hot), cluster=False)
 
     def overwrite(self, rows: DataFrame, order_by: Sequence[str] = ()) -> None:
         """Make the table hold exactly `rows`, sorted across its files if `order_by` is given.
@@ -117,28 +125,47 @@ class ParquetTable:
         writer = rows.write.option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.path, "overwrite", list(self.partition_by))
 
-    def _clustered(self, rows: DataFrame, sized_like: DataFrame | None = None) -> DataFrame:
-        """Gather each partition's rows into one file, or into several if the partition is large.
+    def _clustered(self, rows: DataFrame, hot: Mapping[int, int] | None = None) -> DataFrame:
+        """Gather each partition's rows into one file, or into several if the partition is `hot`.
 
-        `sized_like` stands in for `rows` in measuring the partitions, where it is cheaper to read.
+        Unless they are given, the hot partitions are measured on `rows`.
         """
         rows = rows.select(*self.schema.names)
         if not self.partition_by:
             return rows.hint("rebalance")
-        hot = hot_groups(rows if sized_like is None else sized_like, self.partition_by)
+        if hot is None:
+            hot = hot_groups(rows, self.partition_by)
         return spread_by(rows, self.partition_by, self.keys or self.schema.names, hot)
 
     def _empty(self, folder: str) -> None:
         nothing = small_table(self.spark, [], self.schema).drop(*self.partition_by)
         nothing.write.parquet(folder, "overwrite")
 
-    def _present_folders(self) -> list[str]:
-        folders = [self.path] if self.scope is None else map(self._folder, self.scope)
+    def _read(self, folders: Sequence[str]) -> DataFrame:
+        if not folders:
+            return small_table(self.spark, [], self.schema)
+        rows = self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*folders)
+        # A folder name cannot tell empty text from null, and partition values are never null.
+        texts = [c for c in self.partition_by if isinstance(self.schema[c].dataType, StringType)]
+        return rows.fillna("", texts).select(*self.schema.names)
+
+    def _touched(self, rows: DataFrame) -> list[_Touched]:
+        names = [F.col(column).cast("string") for column in self.partition_by]
+        sizes = rows.groupBy(*self.partition_by).count()
+        found = sizes.select(group_hash(self.partition_by), "count", *names).collect()
+        return [_Touched(self._folder(*values), hash_, size) for hash_, size, *values in found]
+
+    def _present(self, folders: Iterable[str]) -> list[str]:
         return [folder for folder in folders if files.exists(self.spark, folder)]
 
-    def _folder(self, value: str) -> str:
-        name = _ESCAPED.sub(lambda match: f"%{ord(match[0]):02X}", value) or _EMPTY_PARTITION
-        return f"{self.path}/{self.partition_by[0]}={name}"
+    def _folder(self, *values: str) -> str:
+        """The folder for these values of the leading partition columns."""
+        levels = zip(self.partition_by, map(_folder_name, values), strict=False)
+        return "/".join([self.path, *map("=".join, levels)])
+
+
+def _folder_name(value: str) -> str:
+    return _ESCAPED.sub(lambda match: f"%{ord(match[0]):02X}", value) or _EMPTY_PARTITION
 
 
 def write_result(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:

@@ -65,7 +65,16 @@ def test_refresh_materialize_and_query_the_tables(spark, settings, tmp_path, cap
     assert rows_of(spark.read.parquet(output)) == [(2020, "BBB"), (2021, "BBB")]
     assert main(["exports", path], spark) == SUCCEEDED
     assert main(["runs", path], spark) == SUCCEEDED
-    assert capsys.readouterr().out.count("success") == 4
+    # Three refresh runs, the rebuild from SQL files and the exports run.
+    assert capsys.readouterr().out.count("success") == 5
+
+
+def test_one_table_can_be_refetched_without_editing_the_settings(spark, settings, tmp_path):
+    path = settings(table_names={CPI.id: "cpi", GDP.id: "gdp"})
+    assert main(["refresh", path, "--only", "gpd"], spark) == BAD_SETTINGS
+    assert main(["refresh", path, "--only", "gdp", "--full", "2021:2021"], spark) == SUCCEEDED
+    stored = Warehouse(spark, str(tmp_path / "warehouse")).indicators.read()
+    assert rows_of(stored, "indicator_id", "year") == [(GDP.id, 2021)] * 2
 
 
 def test_a_failed_run_shows_in_the_exit_status(spark, settings, tmp_path):

@@ -133,6 +133,18 @@ def test_writes_touch_only_their_own_partitions(spark, tmp_path):
     assert len(other_year) == len(other_table) == 1
 
 
+@pytest.mark.parametrize("indicator_id", ["", "a b/c=%20*?", "{x,y}[é]"])
+def test_an_upsert_finds_its_partitions_whatever_their_names(
+    spark, either_size, tmp_path, indicator_id
+):
+    table = Warehouse(spark, str(tmp_path)).indicators
+    table.upsert(batch(spark, *[(*row, indicator_id) for row in STORED]))
+    revised = batch(spark, ("AAA", 2021, 9.0, "North", indicator_id))
+    assert all("year=2021" in file for file in table.read_near(revised).inputFiles())
+    table.upsert(revised)
+    assert content(table) == [STORED[0], ("AAA", 2021, 9.0, "North"), STORED[2]]
+
+
 def test_a_result_never_replaces_an_existing_folder(spark, tmp_path):
     with pytest.raises(PySparkException, match="PATH_ALREADY_EXISTS"):
         write_result(spark.range(1), str(tmp_path))
