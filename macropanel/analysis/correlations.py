@@ -24,6 +24,9 @@ cloudpickle.register_pickle_by_value(moments)
 # The balances that a task holds in memory at a time, if every point has every indicator.
 _BALANCES_PER_BLOCK = 1 << 23
 
+# A slice is ranked in memory and cannot spill, so even a narrow shuffle may use this many.
+_SLICES_ALLOWED = 4096
+
 _BUNDLE = """
     block long, number int, level long, slice long,
     figures array<struct<point long, value double, {}>>
@@ -57,7 +60,8 @@ def pairwise_correlations(rows: DataFrame, min_points: int = 3) -> DataFrame:
 
 def _with_balances(figures: DataFrame) -> DataFrame:
     """The bundles of `moments.with_balances`. A large indicator is ranked in slices."""
-    window = SplitWindow.fitted_to(figures, ["number"], F.col("value"), ["block"])
+    most_slices = max(_SLICES_ALLOWED, 4 * shuffle_width(figures.sparkSession))
+    window = SplitWindow.fitted_to(figures, ["number"], F.col("value"), ["block"], most_slices)
     by_block = window.with_slices(figures, "level", "slice").groupBy("block")
     bundles = by_block.applyInArrow(moments.with_partners, _BUNDLE.format("present array<int>"))
     if window.hot:

@@ -138,24 +138,31 @@ class SplitWindow:
 
     @classmethod
     def fitted_to(
-        cls, rows: DataFrame, group: Sequence[str], order: Column, row_key: Sequence[str]
+        cls,
+        rows: DataFrame,
+        group: Sequence[str],
+        order: Column,
+        row_key: Sequence[str],
+        most_slices: int | None = None,
     ) -> SplitWindow:
-        """Choose slices that suit `rows`. The window is exact on any other rows too."""
+        """Choose slices that suit `rows`. The window is exact on any other rows too.
+
+        `most_slices` is by default four for each shuffle partition, enough to balance the tasks.
+        """
         window = cls(tuple(group), order, tuple(row_key), hot_groups(rows, group))
-        return window.reordered(rows, order)
+        if not window.hot:
+            return window
+        return replace(window, cuts=window._quantiles(rows, most_slices))
 
-    def reordered(self, rows: DataFrame, order: Column) -> SplitWindow:
-        """A window over the same groups in another order, with slices that suit `rows`."""
-        if not self.hot:
-            return replace(self, order=order)
+    def _quantiles(self, rows: DataFrame, most_slices: int | None) -> tuple[float, ...]:
         spark, hot_rows = rows.sparkSession, sum(self.hot.values())
         wanted = math.ceil(4 * hot_rows / setting(spark, HOT_GROUP_ROWS))
-        slices = min(wanted, 4 * shuffle_width(spark))
+        slices = min(wanted, most_slices or 4 * shuffle_width(spark))
         shares = number_array(step / slices for step in range(1, slices))
         # As in Spark's own range partitioning, a few values per slice suffice to place the cuts.
         drawn = rows.where(self.is_hot()).sample(min(1.0, _DRAWS_PER_SLICE * slices / hot_rows), 0)
-        cuts = drawn.agg(F.percentile_approx(order, shares, 20 * slices)).first()[0]
-        return replace(self, order=order, cuts=tuple(cuts or [0] * slices))
+        cuts = drawn.agg(F.percentile_approx(self.order, shares, 20 * slices)).first()[0]
+        return tuple(cuts or [0] * slices)
 
     def apply(self, rows: DataFrame, **measures: Measure) -> DataFrame:
         """Add a column for each measure. With hot groups `rows` is read twice."""
