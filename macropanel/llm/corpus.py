@@ -3,18 +3,15 @@
 from __future__ import annotations
 
 import pickle
-import string
 from dataclasses import dataclass
 
 from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from macropanel.operators.skew import Lookup
 from macropanel.runtime import new_folder, use_all_cores
 
-# A word is a run of anything but ASCII white space.
-WORD = r"[^\x20\x09-\x0D]+"
-
 _LEVELS_PER_DOUBLING = 8
 
 
@@ -30,14 +27,26 @@ def spread_texts(documents: DataFrame) -> DataFrame:
 
 
 def document_key() -> Column:
-    """Tells documents apart even where ids are null or repeated. Only repeated rows share it."""
+    """A column `document` that tells rows apart even where ids are null or repeated.
+
+    Only rows with the same id and text share it. It sorts by id, with null ids last.
+    """
+    doc_id = F.col("doc_id").cast("long")
     text_hash = F.xxhash64(F.coalesce(F.col("text").cast("string"), F.lit("")))
-    return F.struct(F.col("doc_id").cast("long").alias("doc_id"), text_hash.alias("text_hash"))
+    fields = doc_id.isNull().alias("unnamed"), doc_id.alias("doc_id"), text_hash.alias("text_hash")
+    return F.struct(*fields).alias("document")
+
+
+def keyed_rows(documents: DataFrame) -> DataFrame:
+    """The `document_key` beside each whole `row`, whose column names can then clash with nothing."""
+    return documents.select(document_key(), F.struct("*").alias("row"))
 
 
-def ascii_lower(text: Column) -> Column:
-    """A to Z in lower case, and every other character as it is."""
-    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+def with_findings(documents: DataFrame, findings: DataFrame) -> DataFrame:
+    """Each row's `doc_id` beside what `findings`, one row per `document_key`, says about it."""
+    lookup = Lookup(stored(findings, "findings"), ["document"])
+    found = lookup.join(documents.select(document_key()), "left")
+    return found.select("document.doc_id", *findings.drop("document").columns)
 
 
 def is_held_out(folds: int) -> Column:

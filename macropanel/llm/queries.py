@@ -10,7 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from macropanel.llm import settings
+from macropanel.llm.decontamination import flag_contaminated
+from macropanel.llm.embedding_dedup import embedding_groups
 from macropanel.llm.packing import pack_by_retrieval
+from macropanel.llm.simhash import simhash_groups
 from macropanel.llm.tables import read_table
 from macropanel.llm.token_counts import count_tokens
 from macropanel.llm.token_files import read_token_files, write_token_files
@@ -44,3 +47,21 @@ def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
     write_token_files(read_table(spark, data_dir, "documents"), path, tokenizer, settings.END_ID)
     checksum = F.crc32("ids").alias("ids_crc32")
     return read_token_files(spark, path).select("doc_id", "start", "n_tokens", checksum)
+
+
+def simhash_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's SimHash, in hexadecimal, and the smallest id among its near duplicates."""
+    documents = read_table(spark, data_dir, "documents")
+    groups = simhash_groups(documents, settings.SIMHASH_SHINGLE_WORDS, settings.SIMHASH_DISTANCE)
+    return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector's number of near duplicates under its label, and the one of its group to keep."""
+    return embedding_groups(read_table(spark, data_dir, "embeddings"), settings.MIN_COSINE)
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds a benchmark item, and if so, which and where."""
+    benchmark = read_table(spark, data_dir, "benchmark")
+    return flag_contaminated(read_table(spark, data_dir, "documents"), benchmark)

@@ -13,6 +13,8 @@ LANGUAGE_MODEL_FOLDS = 10
 
 MIN_QUALITY = 0.3
 MIN_COSINE = 0.93
+SIMHASH_SHINGLE_WORDS = 4
+SIMHASH_DISTANCE = 4
 
 # As (verdict, host, path).
 URL_RULES = (
