@@ -60,6 +60,22 @@ def scrambled(keys: np.ndarray) -> np.ndarray:
     return mixed ^ (mixed >> 31)
 
 
+def row_hashes(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each row of a ragged array of bytes."""
+    place = np.arange(len(data)) - np.repeat(offsets[:-1], np.diff(offsets))
+    return row_sums(scrambled((place + 1) << 8 | data), offsets, np.uint64)
+
+
+def places_in(known: pa.Array, distinct: pa.Array) -> np.ndarray:
+    """Where each of a few `distinct` values lies among many `known` ones, or -1."""
+    # Hashing the few is cheaper than hashing the many.
+    asked = pc.index_in(known, value_set=distinct).fill_null(-1).to_numpy()
+    found = np.flatnonzero(asked >= 0)
+    places = np.full(len(distinct), -1)
+    places[asked[found]] = found
+    return places
+
+
 def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of some texts and their offsets. A null text is empty."""
     texts = texts.cast(pa.large_binary()).fill_null(b"")

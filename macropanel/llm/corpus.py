@@ -3,16 +3,24 @@
 from __future__ import annotations
 
 import pickle
+from collections.abc import Iterator
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from macropanel.llm.arrays import binary_rows
 from macropanel.operators.skew import Lookup
 from macropanel.runtime import new_folder, use_all_cores
 
+STRIPE = "first long, values binary"
+
+_STRIPE_LENGTH = 1 << 13
 _LEVELS_PER_DOUBLING = 8
+_BYTES_PER_COUNT = 16
 
 
 def texts_of(documents: DataFrame) -> DataFrame:
@@ -66,18 +74,43 @@ def stored(rows: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def most_frequent(counts: DataFrame, column: str, limit: int) -> DataFrame:
-    """At most `limit` rows with the highest positive counts in `column`. Ties stay or go together.
+def most_frequent(counts: DataFrame, column: str, max_bytes: int) -> DataFrame:
+    """The rows with the highest positive counts in `column` whose `word`s fit in `max_bytes`.
 
-    The cut comes from a histogram of a few hundred levels, so no task has to sort the table.
+    The cut comes from a histogram of a few hundred levels, so no task has to sort the table, and
+    equal counts stay or go together.
     """
     level = F.floor(F.log2(column) * _LEVELS_PER_DOUBLING)
-    histogram = counts.where(F.col(column) > 0).groupBy(level).count().collect()
-    for height, rows in sorted(histogram, reverse=True):
-        limit -= rows
-        if limit < 0:
+    histogram = counts.groupBy(level).agg(F.sum(F.octet_length("word") + _BYTES_PER_COUNT)).collect()
+    for height, size in sorted(histogram, reverse=True):
+        max_bytes -= size
+        if max_bytes < 0:
             return counts.where(level > height)
-    return counts.where(F.col(column) > 0)
+    return counts
+
+
+def stripes_of(vector: np.ndarray) -> pa.RecordBatch:
+    """A task's contribution to a `vector_sum`, as rows of `STRIPE`."""
+    offsets = np.append(np.arange(0, vector.size, _STRIPE_LENGTH), vector.size)
+    values = binary_rows(np.ascontiguousarray(vector, float).ravel(), offsets)
+    return pa.record_batch({"first": offsets[:-1], "values": values})
+
+
+def vector_sum(stripes: DataFrame, length: int) -> np.ndarray:
+    """Add up the tasks' vectors stripe by stripe, so that only their total is collected."""
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = 0.0
+        for batch in batches:
+            total = sum((np.frombuffer(row.as_buffer()) for row in batch["values"]), total)
+            first = batch["first"][:1]
+        yield pa.record_batch({"first": first, "values": [total.tobytes()]})
+
+    vector = np.zeros(length)
+    totals = stripes.groupBy("first").applyInArrow(add, STRIPE).toArrow()
+    for first, values in zip(totals["first"].to_numpy(), totals["values"], strict=True):
+        vector[first : first + _STRIPE_LENGTH] = np.frombuffer(values.as_buffer())
+    return vector
 
 
 def share(spark: SparkSession, model: object) -> Broadcast:

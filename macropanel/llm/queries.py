@@ -10,17 +10,73 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from macropanel.llm import settings
+from macropanel.llm.corpus import is_held_out, spread_texts
 from macropanel.llm.decontamination import flag_contaminated
 from macropanel.llm.embedding_dedup import embedding_groups
+from macropanel.llm.licenses import scan_licenses
+from macropanel.llm.lm_scoring import score_documents
 from macropanel.llm.packing import pack_by_retrieval
+from macropanel.llm.quality import fit_classifier
+from macropanel.llm.segmentation import fit_segmenter
 from macropanel.llm.simhash import simhash_groups
-from macropanel.llm.tables import read_table
+from macropanel.llm.tables import read_table, training_labels
 from macropanel.llm.token_counts import count_tokens
 from macropanel.llm.token_files import read_token_files, write_token_files
 from macropanel.llm.tokenizer import Tokenizer
+from macropanel.llm.url_filter import BLOCK_WORDS, judge_urls, visible_text
 from macropanel.runtime import new_folder
 
 
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow or block every page's URL. The words for splitting names come from the pages' text."""
+    pages = read_table(spark, data_dir, "pages")
+    segmenter = fit_segmenter(pages.select(visible_text(F.col("html")).alias("text")), BLOCK_WORDS)
+    verdicts = judge_urls(pages, settings.URL_RULES, segmenter)
+    return verdicts.withColumns({name: F.array_join(name, " ") for name in ("host_words", "path_words")})
+
+
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The known licence, if any, that governs each document."""
+    found = scan_licenses(read_table(spark, data_dir, "documents"))
+    return found.withColumn("licenses", F.array_join("licenses", " "))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is to be good, learnt from the labels that are not held out."""
+    documents = read_table(spark, data_dir, "documents")
+    model = fit_classifier(documents, training_labels(spark, data_dir))
+    scored = spread_texts(documents).select(
+        "doc_id",
+        is_held_out(settings.QUALITY_FOLDS).alias("held_out"),
+        model.score(spark, F.col("text")).alias("score"),
+    )
+    return scored.withColumn("predicted", (F.col("score") >= settings.MIN_QUALITY).cast("int"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's probability under a context-mixing model and a word unigram baseline."""
+    documents = read_table(spark, data_dir, "documents")
+    return score_documents(documents, is_held_out(settings.LANGUAGE_MODEL_FOLDS))
+
+
+def simhash_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's SimHash, in hexadecimal, and the smallest id among its near duplicates."""
+    documents = read_table(spark, data_dir, "documents")
+    groups = simhash_groups(documents, settings.SIMHASH_SHINGLE_WORDS, settings.SIMHASH_DISTANCE)
+    return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector's number of near duplicates under its label, and the one of its group to keep."""
+    return embedding_groups(read_table(spark, data_dir, "embeddings"), settings.MIN_COSINE)
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds a benchmark item, and if so, which and where."""
+    benchmark = read_table(spark, data_dir, "benchmark")
+    return flag_contaminated(read_table(spark, data_dir, "documents"), benchmark)
+
+
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's size in bytes and tokens, counted through a cache that starts empty."""
     tokenizer = Tokenizer.from_file(settings.COUNTING_TOKENIZER)
@@ -47,21 +103,3 @@ def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
     write_token_files(read_table(spark, data_dir, "documents"), path, tokenizer, settings.END_ID)
     checksum = F.crc32("ids").alias("ids_crc32")
     return read_token_files(spark, path).select("doc_id", "start", "n_tokens", checksum)
-
-
-def simhash_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's SimHash, in hexadecimal, and the smallest id among its near duplicates."""
-    documents = read_table(spark, data_dir, "documents")
-    groups = simhash_groups(documents, settings.SIMHASH_SHINGLE_WORDS, settings.SIMHASH_DISTANCE)
-    return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
-
-
-def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every vector's number of near duplicates under its label, and the one of its group to keep."""
-    return embedding_groups(read_table(spark, data_dir, "embeddings"), settings.MIN_COSINE)
-
-
-def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each document holds a benchmark item, and if so, which and where."""
-    benchmark = read_table(spark, data_dir, "benchmark")
-    return flag_contaminated(read_table(spark, data_dir, "documents"), benchmark)

@@ -1,5 +1,7 @@
 """The production settings that the named queries and the corpus pipeline share."""
 
+from macropanel.llm.url_filter import Rule
+
 COUNTING_TOKENIZER = "byte_bpe_50k.json"
 TOKEN_LIMIT = 512
 
@@ -16,10 +18,9 @@ MIN_COSINE = 0.93
 SIMHASH_SHINGLE_WORDS = 4
 SIMHASH_DISTANCE = 4
 
-# As (verdict, host, path).
 URL_RULES = (
-    ("block", "net", "/"),
-    ("allow", "example.net", "/en/"),
-    ("block", "example.com", "/de/"),
-    ("allow", "org", "/fr/"),
+    Rule("block", "net", "/"),
+    Rule("allow", "example.net", "/en/"),
+    Rule("block", "example.com", "/de/"),
+    Rule("allow", "org", "/fr/"),
 )

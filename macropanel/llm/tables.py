@@ -1,20 +1,26 @@
-"""The corpus tables of a data folder, each a Parquet file or folder named `<table>.parquet`."""
+"""The corpus tables of a data folder, each a Parquet file or folder named `<table>.parquet`.
+
+documents    doc_id, text, and any other columns, which filters pass on
+labels       doc_id, quality (0 or 1), for some of the documents
+benchmark    item_id, text
+pages        page_id, url, html
+embeddings   vec_id, embedding (array of floats), label
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from macropanel.llm.corpus import is_held_out
+from macropanel.llm.settings import QUALITY_FOLDS
 from macropanel.sources.tables import table_path
 
-# The columns that the queries expect. A table may have more.
-TABLE_SCHEMAS = {
-    "documents": "doc_id long, text string, lang string, source string, n_chars long",
-    "labels": "doc_id long, quality int, toxic int",
-    "benchmark": "item_id long, text string",
-    "pages": "page_id long, url string, html string",
-    "embeddings": "vec_id long, embedding array<float>, label int",
-}
-
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
+
+
+def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quality `label` by `doc_id`, without the documents that are held out."""
+    labels = read_table(spark, data_dir, "labels")
+    return labels.where(~is_held_out(QUALITY_FOLDS)).selectExpr("doc_id", "quality AS label")

@@ -23,7 +23,15 @@ import pyarrow.compute as pc
 import sentencepiece
 import tokenizers
 
-from macropanel.llm.arrays import binary_rows, offsets_of, row_sums, spans, text_slices, utf8
+from macropanel.llm.arrays import (
+    binary_rows,
+    offsets_of,
+    places_in,
+    row_sums,
+    spans,
+    text_slices,
+    utf8,
+)
 
 _REMEMBERED_BYTES = 32 << 20
 _LIBRARY_CALL_BYTES = 256 << 10
@@ -137,7 +145,7 @@ class Tokenizer:
 
     def _recall(self, chunks: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of some distinct chunks, one after another, and how many each has."""
-        places = self._memory.find(chunks)
+        places = places_in(self._memory.chunks, chunks)
         unknown = np.flatnonzero(places < 0)
         plain = self._are_plain_words(chunks.take(unknown))
         for which, ask in ((unknown[plain], self._word_ids), (unknown[~plain], self._text_ids)):
@@ -190,15 +198,6 @@ class _Memory:
         self.offsets = np.zeros(1, np.int64)
         self.uses = np.zeros(0, np.int32)
 
-    def find(self, chunks: pa.Array) -> np.ndarray:
-        """The place of each distinct chunk, or -1."""
-        # Hashing the few that are asked for is cheaper than hashing all that are known.
-        asked = pc.index_in(self.chunks, value_set=chunks).fill_null(-1).to_numpy()
-        known = np.flatnonzero(asked >= 0)
-        places = np.full(len(chunks), -1)
-        places[asked[known]] = known
-        return places
-
     def add(self, chunks: pa.Array, ids: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         first = len(self.chunks)
         self.chunks = pa.concat_arrays([self.chunks, chunks])
