@@ -18,8 +18,8 @@ def roots(links: DataFrame) -> DataFrame:
     """
     edges = _distinct_edges(links, F.col("node"), F.col("other"))
     while not _is_star_forest(edges):
-        parents = _parents(edges, "low")
-        lifted = parents.join(edges, "left").select("high", F.coalesce("parent", "low").alias("low"))
+        lifted = _parents(edges, "low").join(edges, "left")
+        lifted = lifted.select("high", F.coalesce("parent", "low").alias("low"))
         gathered = _parents(lifted, "high").join(lifted)
         moved = F.when(F.col("low") == F.col("parent"), F.col("high")).otherwise(F.col("low"))
         edges = _distinct_edges(gathered, moved, F.col("parent"))
@@ -56,5 +56,5 @@ def _parents(edges: DataFrame, key: str) -> Lookup:
 def _is_star_forest(edges: DataFrame) -> bool:
     """Whether every node with a smaller neighbour has no other neighbour."""
     ends = edges.select(F.posexplode(F.array("low", "high")).alias("is_high", "node"))
-    nodes = ends.groupBy("node").agg(F.max("is_high").alias("is_high"), F.count("*").alias("degree"))
-    return nodes.where("is_high = 1 AND degree > 1").isEmpty()
+    unsettled = (F.max("is_high") == 1) & (F.count("*") > 1)
+    return ends.groupBy("node").agg(unsettled.alias("unsettled")).where("unsettled").isEmpty()

@@ -134,14 +134,15 @@ class MixingModel:
     def taught(self, lessons: np.ndarray) -> MixingModel:
         """Move each weight as the learners did, in proportion to the evidence that each had."""
         size = len(self.predictors.orders)
-        evidence, moves, outcomes = np.split(lessons, self.weights.size * np.array([size, size + 1]))
+        cuts = self.weights.size * size, self.weights.size * (size + 1)
+        evidence, moves, outcomes = np.split(lessons, cuts)
         evidence = evidence.reshape(_GATES, size, size) + 1e-6 * np.eye(size)
         weights = self.weights + np.linalg.solve(evidence, moves.reshape(_GATES, size, 1))[..., 0]
         error, curvature = outcomes.reshape(2, _MAP_CELLS)
         refinements = (error / (curvature + _INERTIA)).clip(-1, 1)
         return replace(self, weights=weights, refinements=refinements)
 
-    def _opinions(self, grams: np.ndarray, leave_out: bool = False) -> tuple[np.ndarray, np.ndarray]:
+    def _opinions(self, grams: np.ndarray, leave_out: bool = False) -> tuple[np.ndarray, ...]:
         """The log-odds by (predictor, gram, bit), and the gates by (gram, bit).
 
         While learning, the occurrence being predicted is left out of the counters, so that the

@@ -46,7 +46,7 @@ def document_key() -> Column:
 
 
 def keyed_rows(documents: DataFrame) -> DataFrame:
-    """The `document_key` beside each whole `row`, whose column names can then clash with nothing."""
+    """The `document_key` beside each whole `row`, whose column names then cannot clash."""
     return documents.select(document_key(), F.struct("*").alias("row"))
 
 
@@ -81,8 +81,8 @@ def most_frequent(counts: DataFrame, column: str, max_bytes: int) -> DataFrame:
     equal counts stay or go together.
     """
     level = F.floor(F.log2(column) * _LEVELS_PER_DOUBLING)
-    histogram = counts.groupBy(level).agg(F.sum(F.octet_length("word") + _BYTES_PER_COUNT)).collect()
-    for height, size in sorted(histogram, reverse=True):
+    histogram = counts.groupBy(level).agg(F.sum(F.octet_length("word") + _BYTES_PER_COUNT))
+    for height, size in sorted(histogram.collect(), reverse=True):
         max_bytes -= size
         if max_bytes < 0:
             return counts.where(level > height)

@@ -52,7 +52,7 @@ class LeakSearch:
         if self.shingle_words <= _STEP:
             raise ValueError(f"a shingle must have more than {_STEP} words")
         if not (0 < self.min_similarity <= 1 and self.radius >= 0):
-            raise ValueError("min_similarity must be above 0 and at most 1, and radius not negative")
+            raise ValueError("min_similarity must lie in (0, 1], and radius must not be negative")
 
     @property
     def flips(self) -> list[int]:
@@ -117,7 +117,7 @@ def window_fingerprints(texts: DataFrame, sizes: Sequence[int], stride: int) ->
     kept, votes, ones = rows.columns, ["0L"] * 8, f"{_LOW_BIT_OF_EACH_BYTE}L"
     for size in range(_STEP, max(sizes) + 1, _STEP):
         added = {f"hash_{at}": f"get(hashes, start + {at})" for at in range(size - _STEP, size)}
-        rows = rows.selectExpr("*", *(f"coalesce({at}, 0L) AS {name}" for name, at in added.items()))
+        rows = rows.selectExpr("*", *map("coalesce({}, 0L) AS {}".format, added.values(), added))
         sums = [
             " + ".join([earlier, *(f"(shiftright({name}, {bit}) & {ones})" for name in added)])
             for bit, earlier in enumerate(votes)
@@ -130,18 +130,18 @@ def window_fingerprints(texts: DataFrame, sizes: Sequence[int], stride: int) ->
             f"shiftleft(shiftright({counters} + {bias}L, 6) & {ones}, {bit})"
             for bit, counters in enumerate(votes)
         )
-        # Exploding one value ends the generated Java method, which keeps it small enough to compile.
+        # Exploding one value starts a new Java method. A huge one would never be JIT-compiled.
         rows = rows.selectExpr("*", f"explode(array({majority})) AS fingerprint_{size}")
         kept = [*kept, f"fingerprint_{size}"]
 
-    fingerprints = F.array(*(f"fingerprint_{size}" for size in sizes))
-    windows = rows.select(*texts.columns, "start", F.posexplode(fingerprints).alias("nth", "fingerprint"))
+    fingerprints = F.posexplode(F.array(*(f"fingerprint_{size}" for size in sizes)))
+    windows = rows.select(*texts.columns, "start", fingerprints.alias("nth", "fingerprint"))
     sized = windows.withColumn("size", F.get(number_array(sizes, "int"), "nth")).drop("nth")
     return sized.where("start + size <= size(hashes)")
 
 
 def within_radius(windows: DataFrame, indexed: DataFrame, search: LeakSearch) -> DataFrame:
-    """Pair `windows` with all `indexed` ones whose `item_fingerprint` is near and `item_size` equal.
+    """Pair `windows` with all `indexed` ones of equal `item_size` and near `item_fingerprint`.
 
     `indexed` is broadcast, so the caller bounds it. A pair comes once for each block that finds it.
     """
@@ -152,7 +152,7 @@ def within_radius(windows: DataFrame, indexed: DataFrame, search: LeakSearch) ->
     )
     probes = windows.withColumn("block", _block_keys("size", "fingerprint"))
     distance = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("item_fingerprint")))
-    return probes.join(F.broadcast(variants), "block").where(distance <= search.radius).drop("block")
+    return probes.join(F.broadcast(variants), "block").where(distance <= search.radius)
 
 
 def _leaks(documents: DataFrame, benchmark: DataFrame, search: LeakSearch) -> DataFrame:
@@ -182,7 +182,8 @@ def _items(benchmark: DataFrame, search: LeakSearch) -> DataFrame:
     Wherever a long enough run of its words begins, one strided window must fit inside that run.
     """
     overlap = search.shingle_words - 1
-    run = F.greatest(F.floor((F.size("words") - overlap) * search.min_similarity), F.lit(1)) + overlap
+    shingles = F.floor((F.size("words") - overlap) * search.min_similarity)
+    run = F.greatest(shingles, F.lit(1)) + overlap
     stride = F.least(run - _STEP, F.lit(_STEP))
     size = F.least(F.floor((run - stride) / _STEP) * _STEP, F.lit(_LARGEST_WINDOW))
     distinct = benchmark.select("item_id", _words(F.col("text"))).distinct()
@@ -253,7 +254,8 @@ def _hashes(words: Column) -> Column:
     """A hash for each word. Short words are common, so they are hashed with the next one."""
 
     def feature(word: Column, place: Column) -> Column:
-        return F.xxhash64(word, F.when(F.octet_length(word) <= _SHORT_WORD, F.get(words, place + 1)))
+        is_short = F.octet_length(word) <= _SHORT_WORD
+        return F.xxhash64(word, F.when(is_short, F.get(words, place + 1)))
 
     return F.transform(words, feature).alias("hashes")
 

@@ -67,9 +67,9 @@ def embedding_groups(
         .join(degrees, "node", "left")
         .select("content", "leader", F.expr("coalesce(n_links, 0) + copies - 1 AS n_links"))
     )
-    rows = vectors.select("vec_id", "content")
+    rows = Lookup(stored(outcomes, "outcomes"), ["content"]).join(vectors, "left")
     component = F.coalesce("leader", "vec_id")
-    return Lookup(stored(outcomes, "outcomes"), ["content"]).join(rows, "left").select(
+    return rows.select(
         "vec_id",
         F.coalesce("n_links", F.lit(0)).alias("n_links"),
         component.alias("component_id"),
@@ -104,7 +104,8 @@ def _entries(classes: DataFrame, hashing: LatticeHash) -> DataFrame:
                 offsets = np.arange(rows.num_rows + 1) * hashing.tables
                 keys = hashing.keys(matrix / norms[:, None])
                 for name, table in zip(("buckets", "cells"), keys, strict=True):
-                    rows = rows.append_column(name, pa.ListArray.from_arrays(offsets, table.ravel()))
+                    lists = pa.ListArray.from_arrays(offsets, table.ravel())
+                    rows = rows.append_column(name, lists)
                 yield rows
 
     schema = f"{vectors.schema.toDDL()}, buckets array<long>, cells array<long>"
@@ -119,7 +120,7 @@ def _entries(classes: DataFrame, hashing: LatticeHash) -> DataFrame:
 
 
 def _search(tiles: DataFrame, min_cosine: float) -> DataFrame:
-    """For each tile's linked classes: `node`, its `n_links` there, and an `other` that spans them."""
+    """Each tile's linked classes: `node`, its `n_links` there, and an `other` that spans them."""
     steps = probe_steps()
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -128,7 +129,8 @@ def _search(tiles: DataFrame, min_cosine: float) -> DataFrame:
             n_links, roots = np.zeros(len(nodes), np.int64), np.arange(len(nodes))
             for tile in np.flatnonzero(np.diff(offsets) > 1):
                 start, end = offsets[tile : tile + 2]
-                for left, right in _links(rows[start:end], middles[tile] - start, steps, min_cosine):
+                middle = middles[tile] - start
+                for left, right in _links(rows[start:end], middle, steps, min_cosine):
                     left, right = start + left, start + right
                     np.add.at(n_links, left, copies[right])
                     np.add.at(n_links, right, copies[left])

@@ -70,7 +70,7 @@ _SCOPES = ("text", "paragraph", "line")
 
 
 def scan_licenses(documents: DataFrame, known: DataFrame | None = None) -> DataFrame:
-    """Each row's `doc_id`, the `license` that governs it, its `category`, `scope` and all `licenses`.
+    """Each row's `doc_id`, governing `license` with its `category` and `scope`, and `licenses`.
 
     `known` has a row (`license`, `category`, `text`) per wording, and defaults to `known_licenses`.
     `scope` says whether the whole text, a paragraph or a line matched. Of several licences the most
@@ -78,24 +78,8 @@ def scan_licenses(documents: DataFrame, known: DataFrame | None = None) -> DataF
     alone. Null, empty and unmatched texts get nulls and no `licenses`. Repeated rows and rows
     without an id each get their row.
     """
-    known = known_licenses(documents.sparkSession) if known is None else known
-    wordings = _canonical_lines(known.where("license IS NOT NULL"), "license", "category")
-    digests = wordings.select("license", "category", _digest(_whole(F.col("lines"))))
-    catalog = stored(digests.where("digest IS NOT NULL").distinct(), "license-digests")
-    meanings = catalog.groupBy("digest").agg(
-        F.collect_set(F.struct("license", "category")).alias("meanings")
-    )
-
-    lines = F.col("lines")
-    marked = F.transform(_without_headings(lines), lambda line: F.coalesce(F.nullif(line, F.lit("")), F.lit(" ")))
-    paragraphs = F.split(F.array_join(marked, ""), " ")
-    units = (
-        _canonical_lines(spread_texts(documents), document_key())
-        .select("document", F.posexplode(F.array(F.array(_whole(lines)), paragraphs, lines)))
-        .select("document", F.col("pos").alias("scope"), F.explode("col").alias("unit"))
-        .select("document", "scope", _digest(F.col("unit")))
-    )
-    matches = Lookup(meanings, ["digest"]).join(units).select("*", F.inline("meanings"))
+    catalog = _catalog(known_licenses(documents.sparkSession) if known is None else known)
+    matches = catalog.join(_unit_digests(documents)).select("*", F.inline("meanings"))
 
     # An unknown category counts as more restrictive than all known ones.
     freedom = F.array_position(F.array(*map(F.lit, reversed(CATEGORIES))), F.col("category"))
@@ -109,6 +93,27 @@ def scan_licenses(documents: DataFrame, known: DataFrame | None = None) -> DataF
     return with_findings(documents, findings).select("doc_id", "governing.*", licenses)
 
 
+def _catalog(known: DataFrame) -> Lookup:
+    """For each `digest`, the `meanings` of the known wordings that have it."""
+    wordings = _canonical_lines(known.where("license IS NOT NULL"), "license", "category")
+    digests = wordings.select("license", "category", _digest(_whole(F.col("lines"))))
+    meanings = F.collect_set(F.struct("license", "category")).alias("meanings")
+    return Lookup(stored(digests.groupBy("digest").agg(meanings), "license-digests"), ["digest"])
+
+
+def _unit_digests(documents: DataFrame) -> DataFrame:
+    """The `digest` of each `document`'s text, paragraphs and lines, with the `scope`'s number."""
+    lines = F.col("lines")
+    marked = F.transform(_without_headings(lines), lambda x: F.when(x == "", " ").otherwise(x))
+    paragraphs = F.split(F.array_join(marked, ""), " ")
+    return (
+        _canonical_lines(spread_texts(documents), document_key())
+        .select("document", F.posexplode(F.array(F.array(_whole(lines)), paragraphs, lines)))
+        .select("document", F.col("pos").alias("scope"), F.explode("col").alias("unit"))
+        .select("document", "scope", _digest(F.col("unit")))
+    )
+
+
 def _canonical_lines(texts: DataFrame, *keys: Column | str) -> DataFrame:
     """`keys` beside the `lines` of `text`, each reduced to its canonical letters and digits."""
     preferred = F.create_map(*map(F.lit, chain.from_iterable(_SPELLINGS.items())))

@@ -28,6 +28,7 @@ from macropanel.llm.arrays import (
 )
 from macropanel.llm.corpus import share, texts_of
 from macropanel.llm.tokenizer import Chunks, Tokenizer
+from macropanel.operators.skew import group_hash, hot_groups
 
 _PIECE = """doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long,
     ids binary"""
@@ -57,16 +58,14 @@ def pack_by_retrieval(
     """
     if window < 1:
         raise ValueError("window must hold at least one token")
-    texts = texts_of(documents)
-    total = texts.agg(F.sum(F.octet_length("text") + F.lit(ROW_BYTES).cast("long"))).first()[0]
-    shards = max(math.ceil((total or 0) / shard_bytes), 1)
     shared = share(documents.sparkSession, tokenizer)
 
-    def pack(key: tuple[pa.Scalar, ...], rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def pack(
+        key: tuple[pa.Scalar, ...], rows: Iterator[pa.RecordBatch]
+    ) -> Iterator[pa.RecordBatch]:
         sequence = key[0].as_py() << _SEQUENCE_BITS
-        # A shard far above its share, as under a flood of one row, is indexed in several parts.
+        # A shard far above its share is indexed in several parts.
         for batch in text_batches(rows, 3 * shard_bytes // 2):
-            batch = batch.sort_by([("doc_id", "ascending"), ("text", "ascending")])
             chunks = shared.value.split(batch["text"])
             ids, offsets = shared.value.encode(chunks, end_id)
             terms = _words(chunks) if shared.value.cuts_words else (ids, offsets)
@@ -74,8 +73,7 @@ def pack_by_retrieval(
             yield _pieces(batch["doc_id"], ids, offsets, order, window, sequence)
             sequence += math.ceil(len(ids) / window)
 
-    dealt = texts.withColumn("shard", F.pmod(F.xxhash64("doc_id", "text"), F.lit(shards)))
-    return dealt.groupBy("shard").applyInArrow(pack, _PIECE)
+    return _in_shards(texts_of(documents), shard_bytes).groupBy("shard").applyInArrow(pack, _PIECE)
 
 
 class Bm25Index:
@@ -130,6 +128,16 @@ def fill_order(index: Bm25Index, lengths: np.ndarray, window: int, query_terms:
     return np.array(order)
 
 
+def _in_shards(texts: DataFrame, shard_bytes: int) -> DataFrame:
+    """Deal the rows by hash into sorted shards. A flood of one id is also split by its origin."""
+    total = texts.agg(F.sum(F.octet_length("text") + F.lit(ROW_BYTES).cast("long"))).first()[0]
+    shards = max(math.ceil((total or 0) / shard_bytes), 1)
+    floods = group_hash(["doc_id"]).isin(list(hot_groups(texts, ["doc_id"])))
+    draw = F.xxhash64("doc_id", "text", F.when(floods, F.spark_partition_id()))
+    dealt = texts.withColumn("shard", F.pmod(draw, F.lit(shards))).repartition("shard")
+    return dealt.sortWithinPartitions("shard", "doc_id", "text")
+
+
 def _words(chunks: Chunks) -> tuple[np.ndarray, np.ndarray]:
     """The tokenizer's chunks as terms, whatever their case and the space before them."""
     bare = pc.ascii_lower(pc.ascii_trim_whitespace(chunks.distinct.view(pa.string())))

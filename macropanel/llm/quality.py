@@ -84,7 +84,8 @@ class NeighbourVote:
         least = np.partition(cosines, place, axis=1)[:, [place]] - 1e-12
         text, voter = np.nonzero(cosines >= least)
         weight = np.exp((cosines[text, voter] - cosines.max(axis=1)[text]) / self.temperature)
-        return has_words * np.bincount(text, weight * self.labels[voter]) / np.bincount(text, weight)
+        in_favour = np.bincount(text, weight * self.labels[voter])
+        return has_words * in_favour / np.bincount(text, weight)
 
 
 def fit_classifier(
@@ -161,7 +162,7 @@ def _term_rarity(texts: DataFrame) -> np.ndarray:
     return 1 + np.log((1 + tally[-1]) / (1 + tally[:-1]))
 
 
-def _labelled_terms(texts: DataFrame, labels: DataFrame, limit: int) -> tuple[np.ndarray, np.ndarray]:
+def _labelled_terms(texts: DataFrame, labels: DataFrame, limit: int) -> tuple[np.ndarray, ...]:
     """The term counts and labels of at most `limit` labelled documents."""
     marks = (
         labels.where(F.col("label").isin(0, 1))

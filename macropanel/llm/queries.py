@@ -26,13 +26,53 @@ from macropanel.llm.tokenizer import Tokenizer
 from macropanel.llm.url_filter import BLOCK_WORDS, judge_urls, visible_text
 from macropanel.runtime import new_folder
 
+# DuckDB statements of the columns that plain SQL can state. The tests hold the queries to them.
+URL_RULINGS_SQL = """
+    WITH rules(verdict, rule_host, rule_path) AS (
+        VALUES ('block', 'net', '/'), ('allow', 'example.net', '/en/'),
+               ('block', 'example.com', '/de/'), ('allow', 'org', '/fr/')
+    ),
+    urls AS (
+        SELECT row_number() OVER () AS line, page_id,
+               translate(regexp_extract(coalesce(url, ''), '://([^/?#]*)', 1),
+                         'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS host,
+               regexp_extract(coalesce(url, ''), '://[^/?#]*([^?#]*)', 1) AS path
+        FROM pages
+    )
+    SELECT page_id, host, path,
+           arg_max(rule_host || rule_path, length(rule_host || rule_path)) AS rule,
+           arg_max(verdict, length(rule_host || rule_path)) AS verdict
+    FROM urls
+    LEFT JOIN rules ON ends_with('.' || host, '.' || rule_host) AND starts_with(path, rule_path)
+    GROUP BY line, page_id, host, path
+"""
+UNIGRAM_SCORES_SQL = r"""
+    WITH tokens AS (
+        SELECT line, doc_id, held_out, unnest(list_append(words, '')) AS token
+        FROM (
+            SELECT row_number() OVER () AS line, doc_id, held_out, regexp_extract_all(
+                translate(coalesce(text, ''),
+                          'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+                '[^\x20\x09-\x0D]+') AS words
+            FROM documents_with_folds
+        )
+    ),
+    counts AS (SELECT token, count(*) AS c FROM tokens WHERE NOT held_out GROUP BY token),
+    totals AS (SELECT coalesce(sum(c), 0)::BIGINT AS n, count(*) AS v FROM counts)
+    SELECT doc_id, held_out, count(*) AS n_tokens, count(c) AS n_known, n AS train_tokens,
+           sum(log10((coalesce(c, 0) + 0.1) / (n + 0.1 * (v + 1)))) AS base_score
+    FROM tokens LEFT JOIN counts USING (token), totals
+    GROUP BY line, doc_id, held_out, n
+"""
+
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block every page's URL. The words for splitting names come from the pages' text."""
     pages = read_table(spark, data_dir, "pages")
     segmenter = fit_segmenter(pages.select(visible_text(F.col("html")).alias("text")), BLOCK_WORDS)
     verdicts = judge_urls(pages, settings.URL_RULES, segmenter)
-    return verdicts.withColumns({name: F.array_join(name, " ") for name in ("host_words", "path_words")})
+    as_text = {name: F.array_join(name, " ") for name in ("host_words", "path_words")}
+    return verdicts.withColumns(as_text)
 
 
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,7 +107,7 @@ def simhash_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every vector's number of near duplicates under its label, and the one of its group to keep."""
+    """Every vector's number of near duplicates under its label, and which one to keep."""
     return embedding_groups(read_table(spark, data_dir, "embeddings"), settings.MIN_COSINE)
 
 

@@ -59,9 +59,9 @@ def drop_near_duplicates(
     The smallest id stays. Among rows that share it a hash of the text decides, and of rows equal
     in both id and text any one stays.
     """
-    grouped = _groups(documents, shingle_words, max_distance, block_rows).where("leader IS NOT NULL")
+    groups = _groups(documents, shingle_words, max_distance, block_rows)
     leads = (F.col("document") == F.col("leader")).alias("leads")
-    tally = grouped.groupBy("document", leads).count()
+    tally = groups.where("leader IS NOT NULL").groupBy("document", leads).count()
     surplus = stored(tally.where("NOT leads OR count > 1"), "surplus")
 
     rows = keyed_rows(documents)
@@ -117,7 +117,7 @@ class Ring:
         return min(max(-(-bits * self.segments // _BITS), 2), self.segments - self.radius)
 
     def keys(self, length: int) -> list[tuple[int, int]]:
-        """As (start, mask), every way in which a chain's first `length` identical segments can lie."""
+        """As (start, mask), each way that a chain's first `length` identical segments can lie."""
         layouts = [
             steps
             for steps in combinations(range(min(2 * length, self.segments)), length)
@@ -136,7 +136,7 @@ class Ring:
 
 
 def near_links(fingerprints: DataFrame, ring: Ring, key_length: int, block_rows: int) -> DataFrame:
-    """Links (`node`, `other`) that connect the distinct fingerprints in `node` as all near pairs do."""
+    """Few links (`node`, `other`) that connect the distinct `node`s just as all near pairs do."""
     keys = ", ".join(
         f"struct({start}Y AS start, {np.uint64(mask).view(np.int64)}L AS mask)"
         for start, mask in ring.keys(key_length)
@@ -164,7 +164,9 @@ def near_links(fingerprints: DataFrame, ring: Ring, key_length: int, block_rows:
     return tiles.mapInArrow(spanning_links, "node long, other long")
 
 
-def _groups(documents: DataFrame, shingle_words: int, max_distance: int, block_rows: int) -> DataFrame:
+def _groups(
+    documents: DataFrame, shingle_words: int, max_distance: int, block_rows: int
+) -> DataFrame:
     """Each row's `document`, `fingerprint` and `leader`, which is null if the row stands alone."""
     if shingle_words < 1:
         raise ValueError("a shingle has at least one word")
@@ -172,8 +174,8 @@ def _groups(documents: DataFrame, shingle_words: int, max_distance: int, block_r
     node = fingerprint(F.col("text"), shingle_words).alias("node")
     rows = stored(spread_texts(documents).select(document_key(), node), "fingerprints")
     # Copies collapse here, so the search meets each fingerprint once.
-    classes = rows.groupBy("node").agg(F.min("document").alias("first"), F.count("*").alias("copies"))
-    classes = stored(classes, "classes")
+    summary = F.min("document").alias("first"), F.count("*").alias("copies")
+    classes = stored(rows.groupBy("node").agg(*summary), "classes")
     links = near_links(classes, ring, ring.key_length(classes.count()), block_rows)
     led = Lookup(leaders(classes, links), ["node"]).join(rows, "left")
     return led.withColumnRenamed("node", "fingerprint")
@@ -188,7 +190,7 @@ def _fingerprints(texts: pa.Array, shingle_words: int) -> np.ndarray:
     after = np.minimum(first + shingle_words, words.offsets[1:][text])
     places = map(slice, words.bounds[first].tolist(), (words.bounds[after] - 1).tolist())
     shingles = map(words.data.tobytes().__getitem__, places)
-    hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(_HASH_SEED)), "<u8", len(text))
+    hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(_HASH_SEED)), "<u8")
 
     # Counting each byte's values per text, and then their bits, takes 8 passes instead of 64.
     votes = [
@@ -199,7 +201,7 @@ def _fingerprints(texts: pa.Array, shingle_words: int) -> np.ndarray:
     return np.packbits(majority, axis=1, bitorder="little").view("<i8").ravel()
 
 
-def _tile_pairs(offsets: np.ndarray, middles: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _tile_pairs(offsets: np.ndarray, middles: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
     """The pairs of rows to compare, across many small tiles at once."""
     tile, row = owners(offsets), np.arange(offsets[-1])
     middle, end = middles[tile], offsets[1:][tile]

@@ -16,17 +16,17 @@ from pyspark.sql.types import BinaryType, LongType, StructType
 
 from macropanel import files
 from macropanel.llm.arrays import text_batches
-from macropanel.llm.corpus import share, stored, texts_of
+from macropanel.llm.corpus import share, spread_texts, stored, texts_of
 from macropanel.llm.tokenizer import Tokenizer
 from macropanel.operators.skew import Lookup, broadcast_if_small
-from macropanel.runtime import small_table, use_all_cores
+from macropanel.runtime import small_table
 
 _ENTRY = StructType().add("digest", BinaryType()).add("n_tokens", LongType())
 _BATCH_BYTES = 8 << 20
 
 
 def count_tokens(documents: DataFrame, tokenizer: Tokenizer, cache_path: str) -> DataFrame:
-    """`doc_id`, `n_bytes` and `n_tokens` for each row, adding the texts not met before to the cache.
+    """`doc_id`, `n_bytes` and `n_tokens` for each row. New texts are added to the cache.
 
     A null text counts as the empty one, with no bytes and no tokens. Repeated rows and rows
     without an id each get their row. Of a group of copies only the one with the smallest id is
@@ -43,7 +43,7 @@ def count_tokens(documents: DataFrame, tokenizer: Tokenizer, cache_path: str) ->
     first_copies = keys.groupBy("digest").agg(F.min(copy).alias("copy"))
     misses = stored(first_copies.join(_entries(spark, folder), "digest", "left_anti"), "misses")
     if not misses.isEmpty():
-        texts = use_all_cores(texts_of(documents), "doc_id").select("text", digest, copy.alias("copy"))
+        texts = spread_texts(documents).select("text", digest, copy.alias("copy"))
         unseen = texts.join(broadcast_if_small(misses), ["digest", "copy"], "left_semi")
         _encode(unseen.select("digest", "text"), tokenizer).write.mode("append").parquet(folder)
 

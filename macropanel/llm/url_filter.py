@@ -1,4 +1,4 @@
-"""Judging URLs: by explicit rules first, and else by naive Bayes over the words in host and path."""
+"""Judging URLs: by explicit rules, or else by naive Bayes over the words in host and path."""
 
 from __future__ import annotations
 
@@ -124,7 +124,8 @@ class NaiveBayes:
         tally = F.count_if(label), F.count_if(~label)
         positive_rows, negative_rows = rows.agg(*tally).first()
         features = rows.withColumn("feature", F.explode(_features(words)))
-        seen, positive, negative = map(np.asarray, features.groupBy("feature").agg(*tally).toArrow())
+        counts = features.groupBy("feature").agg(*tally).toArrow()
+        seen, positive, negative = map(np.asarray, counts.columns)
         positive_share = (positive.sum() + 1) / (positive.sum() + negative.sum() + 2)
         odds = np.zeros(_FEATURES)
         odds[seen] = np.log1p(positive / positive_share) - np.log1p(negative / (1 - positive_share))
