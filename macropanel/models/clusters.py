@@ -8,7 +8,6 @@ over all points, one aggregation each, finish the job.
 
 from __future__ import annotations
 
-import logging
 from dataclasses import dataclass
 from functools import reduce
 from operator import add
@@ -20,8 +19,6 @@ from pyspark.sql import functions as F
 from macropanel.functions.numbers import NOISE, number_array
 from macropanel.models.profiles import AXES, Profiles
 
-log = logging.getLogger(__name__)
-
 _CELLS_PER_DEVIATION = 3
 _RESTARTS = 20
 _MAX_ITERATIONS = 200
@@ -38,12 +35,17 @@ class _Split:
 
 
 def economic_types(
-    profiles: Profiles, clusters: int = 5, unsettled_share: float = 0.005, seed: int = 0
+    profiles: Profiles,
+    clusters: int = 5,
+    unsettled_share: float = 0.005,
+    seed: int = 0,
+    max_iterations: int = _MAX_ITERATIONS,
 ) -> DataFrame:
     """Each country's `cluster`, numbered by least country code, and `distance` from its mean.
 
     Iteration stops once at most `unsettled_share` of the countries have a nearer mean than their
-    own. There are fewer clusters only if there are fewer distinct profiles.
+    own; if `max_iterations` do not get there, it raises. There are fewer clusters only if there
+    are fewer distinct profiles.
     """
     points = profiles.points
     if not profiles.countries:
@@ -51,13 +53,13 @@ def economic_types(
         return points.select("country_code").withColumns(unused)
     centres = _starting_centres(points, clusters, np.random.default_rng(seed))
     split = _assign(points, centres, centres, clusters)
-    for _ in range(_MAX_ITERATIONS):
+    for _ in range(max_iterations):
         refined = _assign(points, split.means, split.centres, clusters)
         if refined.moved <= unsettled_share * profiles.countries:
             break
         split = refined
     else:
-        log.warning("k-means still moved %d countries in its last iteration", split.moved)
+        raise RuntimeError(f"k-means has not settled after {max_iterations} iterations")
 
     numbers = number_array(map(sorted(split.first_codes).index, split.first_codes), "int")
     own = F.col("own")

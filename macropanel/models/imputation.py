@@ -1,10 +1,10 @@
 """Estimating the figures that economies did not report, so that means and ranks cover them all.
 
-A figure is modelled as the year's worldwide swing plus the country's own standing, on a log scale
-unless the indicator takes both signs. Where the country reported other years, its standing is
-interpolated from those. Where it never reported the indicator, it gets the standing of its peers
-(same income group and region), corrected by a regression on how it differs from them in the most
-widely reported other indicators.
+A figure is modelled as the year's worldwide swing plus the country's own standing, on an asinh
+scale, which is logarithmic for large figures and takes every sign. Where the country reported
+other years, its standing is interpolated from those. Where it never reported the indicator, it
+gets the standing of its peers (same income group and region), corrected by a ridge regression on
+how it differs from them in all other indicators.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from macropanel.functions.regions import UNRATED, has_region
-from macropanel.models.least_squares import product_sums, ridge, with_prediction
+from macropanel.models.least_squares import each_on_the_others
 from macropanel.operators.cleaning import by_code
 from macropanel.operators.skew import Lookup, join_lookup
 from macropanel.runtime import checkpointed
@@ -24,20 +24,17 @@ from macropanel.schemas import BY_SERIES, FIGURE_KEY, SERIES_KEY
 REPORTED, OWN_YEARS, PEERS = "reported", "own_years", "peers"
 
 _PEER_GROUP = ("indicator_id", "income_group", "region")
+_WIDEST_LOG_RANGE = 30
 
-# An indicator with this share of positive figures is a level; its others are taken for errors.
-_POSITIVE_SHARE = 0.99
 
-
-def completed_panel(panel: DataFrame, economies: DataFrame, predictors: int = 8) -> DataFrame:
+def completed_panel(panel: DataFrame, economies: DataFrame) -> DataFrame:
     """A `value` for every listed economy in every year of every indicator, and its `basis`."""
     members = by_code(economies.where(has_region()), "region", "income_group")
     members = checkpointed(members.fillna(UNRATED, ["income_group"]))
     figures = panel.select(*FIGURE_KEY, "value")
     reported = join_lookup(figures, members, ["country_code"], "left_semi")
     scales = _scales(reported)
-    to_scale = F.when(F.col("logged"), F.ln("value")).otherwise(F.col("value"))
-    scaled = scales.join(reported).withColumn("scaled", to_scale)
+    scaled = scales.join(reported).withColumn("scaled", F.asinh(F.col("value") / F.col("unit")))
     swings = _yearly_swings(scaled)
     series = checkpointed(
         swings.join(scaled)
@@ -48,17 +45,24 @@ def completed_panel(panel: DataFrame, economies: DataFrame, predictors: int = 8)
             F.sort_array(F.collect_list(F.struct("year", "value", "standing"))).alias("reported"),
         )
     )
-    widest_first = sorted(scales.table.collect(), key=lambda row: (-row.figures, row.indicator_id))
-    indicator_ids = [row.indicator_id for row in widest_first]
-    expected = _expected_standings(series, members, indicator_ids, predictors)
+    indicator_ids = sorted(row.indicator_id for row in scales.table.collect())
+    expected = _expected_standings(series, members, indicator_ids)
     return _fill(swings.join(_all_years(scales.join(expected))))
 
 
 def _scales(reported: DataFrame) -> Lookup:
+    """Each indicator's `years`, and its `unit`, above which ratios matter more than differences.
+
+    It lies below most figures of a level, which has one sign, and moves smoothly to above most
+    figures as the signs get mixed, as in a rate of growth.
+    """
+    magnitude, one_sided = F.ln(F.abs("value")), F.avg(F.signum("value")) ** 8
+    unit = F.exp(F.avg(magnitude) + (2 - 4 * one_sided) * F.stddev_pop(magnitude))
+    # The second bound keeps the greatest figure finite in that unit.
+    unit = F.greatest(unit, F.exp(F.max(magnitude) - _WIDEST_LOG_RANGE))
     per_indicator = reported.groupBy("indicator_id").agg(
-        (F.count_if(F.col("value") > 0) >= _POSITIVE_SHARE * F.count("*")).alias("logged"),
+        F.coalesce(F.nullifzero(unit), F.lit(1.0)).alias("unit"),
         F.sort_array(F.collect_set("year")).alias("years"),
-        F.count("*").alias("figures"),
     )
     return Lookup.stored(per_indicator, ["indicator_id"])
 
@@ -72,28 +76,23 @@ def _yearly_swings(scaled: DataFrame) -> Lookup:
 
 
 def _expected_standings(
-    series: DataFrame, members: DataFrame, indicator_ids: Sequence[str], predictors: int
+    series: DataFrame, members: DataFrame, indicator_ids: Sequence[str]
 ) -> DataFrame:
     """Every member's series, reported or not, with the standing `expected` from other evidence."""
     all_ids = F.lit(list(indicator_ids)).cast("array<string>")
-    wanted = members.withColumn("indicator_id", F.explode(all_ids))
+    wanted = members.select("*", F.posexplode(all_ids).alias("place", "indicator_id"))
     everyone = wanted.join(series, list(BY_SERIES), "left")
-    gap, country = F.col("gap"), Window.partitionBy("country_code")
-    features = {}
-    for at, predictor in enumerate(indicator_ids[:predictors]):
-        is_predictor = F.col("indicator_id") == predictor
-        elsewhere = F.when(~is_predictor, F.max(F.when(is_predictor, gap)).over(country))
-        features[f"gap_{at}"] = F.zeroifnull(elsewhere)
-    cases = checkpointed(
-        join_lookup(everyone, _peer_standings(everyone), _PEER_GROUP)
-        .withColumn("gap", F.col("standing") - F.col("peer_standing"))
-        .withColumns(features)
+    cases = checkpointed(join_lookup(everyone, _peer_standings(everyone), _PEER_GROUP))
+
+    gap = F.struct("place", (F.col("standing") - F.col("peer_standing")).alias("gap"))
+    gaps = F.sort_array(F.collect_list(gap))["gap"].alias("gaps")
+    countries = checkpointed(cases.groupBy("country_code").agg(gaps))
+    models = Lookup.stored(each_on_the_others(countries, "gaps"), ["place"])
+    effects = F.zip_with("gaps", "slopes", lambda gap, slope: F.zeroifnull(gap) * slope)
+    expected = F.aggregate(effects, F.col("peer_standing") + F.col("intercept"), lambda a, b: a + b)
+    return models.join(cases.join(countries, "country_code")).select(
+        *SERIES_KEY, "region", "reported", "standing", expected.alias("expected")
     )
-    sums = product_sums(cases, "indicator_id", list(features), "gap")
-    models = {indicator_id: ridge(sums[indicator_id]) for indicator_id in sums}
-    corrected = with_prediction(cases, "indicator_id", list(features), models, "correction")
-    expected = (F.col("peer_standing") + F.col("correction")).alias("expected")
-    return corrected.select(*SERIES_KEY, "region", "reported", "standing", expected)
 
 
 def _peer_standings(everyone: DataFrame) -> DataFrame:
@@ -149,10 +148,6 @@ def _fill(cells: DataFrame) -> DataFrame:
     own = F.coalesce(between, before.standing, after.standing, F.col("standing"))
     estimate = F.col("swing") + F.coalesce(own, F.col("expected"))
     is_reported = year == before.year
-    value = (
-        F.when(is_reported, before.value)
-        .when(F.col("logged"), F.exp(estimate))
-        .otherwise(estimate)
-    )
+    value = F.when(is_reported, before.value).otherwise(F.sinh(estimate) * F.col("unit"))
     basis = F.when(is_reported, REPORTED).when(own.isNotNull(), OWN_YEARS).otherwise(PEERS)
     return cells.select(*FIGURE_KEY, "region", value.alias("value"), basis.alias("basis"))

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Hashable, Mapping, Sequence
+import sys
+from collections.abc import Hashable, Iterator, Mapping, Sequence
 from functools import reduce
 from operator import add
 
 import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
@@ -15,6 +18,9 @@ from macropanel import schemas
 from macropanel.operators.skew import join_lookup
 from macropanel.runtime import small_table
 
+# Send the code of `ridge` along with the tasks, so executors need not have this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 _PENALTIES = np.logspace(4, -4, 17)
 
 
@@ -33,12 +39,16 @@ def product_sums(
     return matrices
 
 
-def ridge(sums: np.ndarray) -> list[float]:
-    """The intercept and slopes, shrunk by as much as generalised cross-validation favours."""
+def ridge(sums: np.ndarray, spreads: np.ndarray | float = 0.0) -> list[float]:
+    """The intercept and slopes, shrunk by as much as generalised cross-validation favours.
+
+    `spreads` are the features' variances where the model will be used, if those may be greater.
+    """
     count, means = sums[0, 0], sums[0, 1:] / sums[0, 0]
     covariance = sums[1:, 1:] / count - np.outer(means, means)
+    variances = np.maximum(np.diag(covariance)[:-1], spreads)
     # The second term keeps a constant feature, whose variance is noise, from getting a slope.
-    scales = np.sqrt(np.diag(covariance)[:-1] + 1e-9 * (means[:-1] ** 2 + 1e-9))
+    scales = np.sqrt(variances + 1e-9 * (means[:-1] ** 2 + 1e-9))
     strengths, directions = np.linalg.eigh(covariance[:-1, :-1] / np.outer(scales, scales))
     pulls = directions.T @ (covariance[:-1, -1] / scales)
 
@@ -52,6 +62,36 @@ def ridge(sums: np.ndarray) -> list[float]:
     return [float(means[-1] - slopes @ means[:-1]), *slopes.tolist()]
 
 
+def each_on_the_others(rows: DataFrame, vector: str) -> DataFrame:
+    """For each `place` of an array column, a `ridge` model (`intercept`, `slopes`) of that entry.
+
+    It is fitted to the rows where the entry is known, on all other entries with unknown ones as 0.
+    """
+    squares = rows.select(F.posexplode(vector)).groupBy("pos").agg(F.avg(F.col("col") ** 2))
+    spreads = np.array([square or 0.0 for _, square in sorted(squares.collect())])
+
+    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            entries = np.asarray(batch[vector].flatten()).reshape(batch.num_rows, -1)
+            for place, target in enumerate(entries.T):
+                terms = np.c_[np.ones(len(target)), np.nan_to_num(entries), target]
+                terms[:, 1 + place] = 0
+                if len(known := terms[~np.isnan(target)]):
+                    yield pa.record_batch({"place": [place], "sums": [(known.T @ known).ravel()]})
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = 0.0
+        for batch in batches:
+            place = batch["place"][:1]
+            sums = sum((part.values.to_numpy() for part in batch["sums"]), sums)
+        intercept, *slopes = ridge(sums.reshape(len(spreads) + 2, -1), spreads)
+        yield pa.record_batch({"place": place, "intercept": [intercept], "slopes": [slopes]})
+
+    parts = rows.select(vector).mapInArrow(partial_sums, "place long, sums array<double>")
+    model = "place long, intercept double, slopes array<double>"
+    return parts.groupBy("place").applyInArrow(fit, model)
+
+
 def with_prediction(
     rows: DataFrame,
     group: str,

@@ -37,11 +37,13 @@ _SPREAD_STEPS = (
 
 
 def closest_peers(profiles: Profiles, peers: int = 5) -> DataFrame:
-    """The `peers` nearest other countries of each, numbered by distance and then by code."""
+    """The `peers` nearest other countries of each, numbered by distance and then by code.
+
+    Profiles within `NOISE` of each other count as the same, so among those any may be chosen.
+    """
     found = checkpointed(_near_on_curves(profiles, peers).join(profiles.points, "country_code"))
     radius = F.array_max("best")["distance"]
-    # Among points closer together than the curves can tell apart, any are as near as any others.
-    settled = radius <= max(NOISE, 4 * _extent(profiles) / 2 ** (2 * _BITS))
+    settled = radius <= NOISE
     balls = found.where(~settled).select("country_code", *AXES, (radius + NOISE).alias("radius"))
     coinciding = found.where(settled).select("country_code", F.inline("best"))
     nearest_first = Window.partitionBy("country_code").orderBy("distance", "peer_code")

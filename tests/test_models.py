@@ -315,3 +315,36 @@ def test_imputation_recovers_hidden_figures_better_than_the_yearly_median(given_
     ratios = {basis: model / baseline for basis, model, baseline in errors.collect()}
     assert ratios.keys() == {"own_years", "peers"}
     assert ratios["own_years"] < 0.6 and ratios["peers"] < 0.9
+
+
+def imputed(spark, rows, indicator_id, code, year):
+    listed = [{"code": code, "region": "North"} for code in {row["country_code"] for row in rows}]
+    completed = completed_panel(panel_of(spark, rows), frame(spark, schemas.ECONOMY, listed))
+    figures = {row[:3]: row[3] for row in rows_of(completed, *schemas.FIGURE_KEY, "value")}
+    return figures[indicator_id, year, code]
+
+
+def test_even_the_least_reported_indicator_serves_as_evidence(spark):
+    values = np.exp(np.random.default_rng(0).normal(3, 1, (11, 100))).tolist()
+    rows = [
+        figure(f"C{country}", 2020, value, indicator_id=f"common {number}")
+        for number, of_indicator in enumerate(values)
+        for country, value in enumerate(of_indicator)
+    ]
+    rows += [figure(f"C{n}", 2020, 2 * values[0][n], indicator_id="rare") for n in range(80)]
+    rows.append(figure("NEW", 2020, 400.0, indicator_id="rare"))
+    # A typical country has about 20.
+    assert imputed(spark, rows, "common 0", "NEW", 2020) == pytest.approx(200, rel=0.25)
+
+
+@pytest.mark.parametrize("others", [50, 100, 400])
+def test_a_negative_series_stays_negative_among_any_number_of_positive_ones(spark, others):
+    rows = [row for n in range(others) for row in series(f"C{n}", 2019, [5.0 + n % 3] * 3)]
+    rows += series("NEG", 2019, [-4.0, None, -4.0])
+    assert imputed(spark, rows, rows[0]["indicator_id"], "NEG", 2020) == pytest.approx(-4)
+
+
+def test_clusters_that_have_not_settled_are_not_returned(given_panel):
+    profiles = country_profiles(without_aggregates(given_panel))
+    with pytest.raises(RuntimeError, match="not settled"):
+        economic_types(profiles, clusters=12, unsettled_share=0, max_iterations=1)
