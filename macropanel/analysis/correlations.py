@@ -14,7 +14,7 @@ from macropanel.functions.numbers import NOISE, pearson, snap_to_zero, spread
 from macropanel.indicators import Indicator
 from macropanel.operators.series import year_before
 from macropanel.operators.skew import join_lookup
-from macropanel.operators.windows import SplitWindow
+from macropanel.operators.windows import mean_rank, rank, with_window
 from macropanel.runtime import checkpointed, shuffle_width
 from macropanel.schemas import TABLE_KEY
 
@@ -24,9 +24,6 @@ cloudpickle.register_pickle_by_value(moments)
 # The balances that a task holds in memory at a time, if every point has every indicator.
 _BALANCES_PER_BLOCK = 1 << 23
 
-# A slice is ranked in memory and cannot spill, so even a narrow shuffle may use this many.
-_SLICES_ALLOWED = 4096
-
 _BUNDLE = """
     block long, number int, level long, slice long,
     figures array<struct<point long, value double, {}>>
@@ -51,22 +48,39 @@ def pairwise_correlations(rows: DataFrame, min_points: int = 3) -> DataFrame:
     needed = math.ceil(sum(sizes.values()) * len(sizes) / _BALANCES_PER_BLOCK)
     block = F.pmod(F.xxhash64(*TABLE_KEY), max(needed, 4 * shuffle_width(rows.sparkSession)))
     figures = rows.select(*TABLE_KEY, number.alias("number"), "value", block.alias("block"))
-    by_block = _with_balances(figures).groupBy("block")
+    slice_rows = math.ceil(_BALANCES_PER_BLOCK / max(len(sizes), 1))
+    is_large = max(sizes.values(), default=0) > slice_rows
+    by_block = _with_balances(figures, slice_rows if is_large else None).groupBy("block")
     blocks = checkpointed(by_block.applyInArrow(moments.pair_moments, _MOMENTS))
     measures = _merged(blocks).where(F.col("points") >= min_points)
     labels = [F.get(known, F.col(side).cast("int")).alias(f"indicator_{side}") for side in "ab"]
     return measures.select(*labels, "points", "pearson", "spearman")
 
 
-def _with_balances(figures: DataFrame) -> DataFrame:
-    """The bundles of `moments.with_balances`. A large indicator is ranked in slices."""
-    most_slices = max(_SLICES_ALLOWED, 4 * shuffle_width(figures.sparkSession))
-    window = SplitWindow.fitted_to(figures, ["number"], F.col("value"), ["block"], most_slices)
-    by_block = window.with_slices(figures, "level", "slice").groupBy("block")
+def in_slices(figures: DataFrame, slice_rows: int) -> DataFrame:
+    """Cut each indicator into `slice`s of about twice `slice_rows` at most, however large it is.
+
+    The cuts follow exact ranks, from windows that can spill. `level` rises with the value, and
+    equal values share it. A value with more rows than a slice has a level of several slices.
+    """
+    ranked = with_window(
+        figures, ["number"], F.col("value"), TABLE_KEY, first=rank(), middle=mean_rank()
+    )
+    stretch = F.floor((F.col("first") - 1) / slice_rows)
+    shares = F.floor((2 * (F.col("middle") - F.col("first")) + 1) / slice_rows)
+    level = 2 * stretch + (shares > 0).cast("long")
+    salt = F.pmod(F.xxhash64("number", *TABLE_KEY), F.greatest(shares, F.lit(1)))
+    return ranked.select(*figures.columns, level.alias("level"), (level + 2 * salt).alias("slice"))
+
+
+def _with_balances(figures: DataFrame, slice_rows: int | None) -> DataFrame:
+    """The bundles of `moments.with_balances`. Without `slice_rows` each indicator is one slice."""
+    whole = figures.withColumns(dict.fromkeys(("level", "slice"), F.lit(0).cast("long")))
+    by_block = (in_slices(figures, slice_rows) if slice_rows else whole).groupBy("block")
     bundles = by_block.applyInArrow(moments.with_partners, _BUNDLE.format("present array<int>"))
-    if window.hot:
+    if slice_rows:
         bundles = checkpointed(bundles)
-    elsewhere = _balances_of_slices(bundles.where(window.is_hot()))
+    elsewhere = _balances_of_slices(bundles.where(F.lit(slice_rows is not None)))
     slices = bundles.groupBy("number", "slice").cogroup(elsewhere.groupBy("number", "slice"))
     return slices.applyInArrow(moments.with_balances, _BUNDLE.format("balances array<double>"))
 

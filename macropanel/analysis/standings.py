@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from macropanel.functions.numbers import snap_to_zero
 from macropanel.operators.ranking import YEAR_GROUP, largest_first
 from macropanel.operators.series import by_year, year_before
-from macropanel.operators.skew import join_lookup
+from macropanel.operators.skew import Lookup, join_lookup
 from macropanel.operators.windows import (
     SplitWindow,
     group_size,
@@ -23,22 +23,34 @@ from macropanel.operators.windows import (
     with_window,
 )
 from macropanel.runtime import checkpointed
-from macropanel.schemas import BY_SERIES, SERIES_KEY
+from macropanel.schemas import BY_SERIES, SERIES_KEY, TABLE_KEY
 
 
 def leaders(rows: DataFrame, top: int = 10) -> DataFrame:
-    """Each year's `top` ranks, ties included, with the share of the total and last year's rank."""
-    ranked = largest_first(rows, ["year"], rank=rank(), total=group_total("value"))
-    return ranked.select(
-        "year",
-        "country_code",
-        "country_name",
-        "region",
-        "value",
-        "rank",
-        F.try_divide("value", "total").alias("share"),
-        year_before("rank", ["country_code"]).alias("previous_rank"),
-    ).where(F.col("rank") <= top)
+    """Each year's `top` ranks, ties included, with the share of the total and last year's rank.
+
+    Only the leaders, and the rows that stood at or above one of them a year before, are shuffled.
+    """
+    key, value = list(TABLE_KEY), F.col("value")
+    tops = checkpointed(top_ranks(rows, top))
+    ahead = tops.select((F.col("year") - 1).alias("year"), "country_code", F.lit(1).alias("leads"))
+    years = join_lookup(rows, ahead, key, "left").groupBy("year")
+    summary = F.sum(value).alias("total"), F.min(value * F.col("leads")).alias("lowest")
+    yearly = Lookup.stored(years.agg(*summary), ["year"])
+
+    contenders = yearly.join(rows).where(value >= F.col("lowest")).select(*key, "value")
+    before = largest_first(contenders, ["year"], previous_rank=rank())
+    before = before.select((F.col("year") + 1).alias("year"), "country_code", "previous_rank")
+    share = F.try_divide("value", "total").alias("share")
+    joined = yearly.join(tops).join(before, key, "left")
+    return joined.select(*tops.columns, share, "previous_rank")
+
+
+def top_ranks(rows: DataFrame, top: int) -> DataFrame:
+    """The rows with each year's `top` ranks. Spark trims every task's rows before the shuffle."""
+    place = F.rank().over(Window.partitionBy("year").orderBy(F.desc("value")))
+    ranked = rows.select(*TABLE_KEY, "country_name", "region", "value", place.alias("rank"))
+    return ranked.where(F.col("rank") <= top).withColumn("rank", F.col("rank").cast("long"))
 
 
 def movers(rows: DataFrame, years: int = 5, top: int = 10) -> DataFrame:

@@ -50,3 +50,15 @@ def test_each_pair_is_correlated_over_its_own_points(
 def test_indicators_that_never_meet_give_no_pair(spark):
     rows = [figure(f"{name}{n}", 2020, n, indicator_id=name) for name in "AB" for n in range(5)]
     assert correlations.pairwise_correlations(panel_of(spark, rows)).isEmpty()
+
+
+def test_no_slice_outgrows_its_bound_however_many_indicators_are_large(spark, as_if_huge):
+    # There are more indicators than the list of hot groups holds, and half of each is one value.
+    figures = spark.range(40 * 400).selectExpr(
+        "2020 AS year",
+        "string(id) AS country_code",
+        "int(id % 40) AS number",
+        "double(if(id < 8000, 12000, id)) AS value",
+    )
+    sizes = correlations.in_slices(figures, 25).groupBy("number", "slice").count().collect()
+    assert max(row["count"] for row in sizes) <= 50
