@@ -18,14 +18,14 @@ from macropanel.plans import statements
 from macropanel.plans.config import FULL, JobConfig, SettingsError
 from macropanel.plans.exports import ExportsRefresh
 from macropanel.plans.job import AuditedJob
-from macropanel.plans.landing import land_observations
+from macropanel.plans.landing import Landing
 from macropanel.plans.maintenance import Maintenance
 from macropanel.plans.refresh import Refresh, progress_report
 from macropanel.session import build_session
 from macropanel.sinks.audit import Run
 from macropanel.sinks.parquet import write_result
 from macropanel.sinks.warehouse import Warehouse
-from macropanel.sources.classification import read_lookup
+from macropanel.sources.classification import LookupRefused, import_lookup, read_lookup
 from macropanel.streaming.observations import LiveRefresh
 
 SUCCEEDED, RUN_FAILED, BAD_SETTINGS = 0, 1, 2
@@ -41,7 +41,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         if "settings" in args:
             args.config = JobConfig.from_file(spark, args.settings)
         return args.action(spark, args)
-    except (SettingsError, FileNotFoundError) as error:
+    except (SettingsError, LookupRefused, FileNotFoundError) as error:
         print(f"macropanel: {error}", file=sys.stderr)
         return BAD_SETTINGS
 
@@ -65,10 +65,7 @@ def _exports(spark: SparkSession, args: argparse.Namespace) -> int:
 
 def _land(spark: SparkSession, args: argparse.Namespace) -> int:
     """Fetch the configured years of every indicator and append them to the observations."""
-    config = args.config
-    pages = config.source.extract(spark, dict.fromkeys(config.indicator_ids, config.years))
-    print(f"{land_observations(pages, args.landing).count()} observations landed")
-    return SUCCEEDED
+    return _status(Landing(spark, args.config).run(args.landing))
 
 
 def _catch_up(spark: SparkSession, args: argparse.Namespace) -> int:
@@ -101,13 +98,11 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> int:
 def _sql(spark: SparkSession, args: argparse.Namespace) -> int:
     """Run a statement over the stored tables, such as gdp and gdp_ranked."""
     warehouse = Warehouse(spark, args.config.warehouse)
-    result = statements.run_statement(
-        warehouse.indicators.read(),
-        args.config.indicators,
-        args.statement,
-        dict(args.param),
-        warehouse.ranked.read(),
-    )
+    indicators = args.config.indicators
+    others = {indicator.ranked_name: warehouse.published(indicator) for indicator in indicators}
+    others |= {name: warehouse.sql_table(name) for name in args.table}
+    panel, parameters = warehouse.indicators.read(), dict(args.param)
+    result = statements.run_statement(panel, indicators, args.statement, parameters, others)
     return _deliver(result, args)
 
 
@@ -119,10 +114,26 @@ def _materialize(spark: SparkSession, args: argparse.Namespace) -> int:
     return _status(Maintenance(spark, config).republish())
 
 
+def _build(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Build tables of any shape, in order, from the SQL files that are named after them."""
+    warehouse = Warehouse(spark, args.config.warehouse)
+    panel, readable = warehouse.indicators.read(), args.config.indicators
+    statements.materialize_tables(warehouse, panel, args.tables, args.sql_folder, readable)
+    return SUCCEEDED
+
+
+def _import_lookup(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Store the region of each code from classification files of any column layout."""
+    print(f"{import_lookup(spark, args.files, args.target).count()} codes stored")
+    return SUCCEEDED
+
+
 def _runs(spark: SparkSession, args: argparse.Namespace) -> int:
-    """List the audited runs, newest first."""
-    history = run_reports.runs(AuditedJob(spark, args.config).audit.table.read())
-    return _deliver(history.orderBy("started_at", "run_id", ascending=False), args)
+    """List the audited runs, newest first, or those that met a second writer."""
+    events = AuditedJob(spark, args.config).audit.table.read()
+    if args.overlaps:
+        return _deliver(run_reports.concurrent_runs(events, across_cycles=True), args)
+    return _deliver(run_reports.runs(events).orderBy("started_at", "run_id", ascending=False), args)
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> int:
@@ -188,10 +199,18 @@ def _parser() -> argparse.ArgumentParser:
     sql = command("sql", _sql, settings, result)
     sql.add_argument("statement")
     sql.add_argument("--param", type=_parameter, action="append", default=[], metavar="NAME=VALUE")
+    sql.add_argument("--table", action="append", default=[], help="also read this built table")
     materialize = command("materialize", _materialize, settings)
     materialize.add_argument("sql_folder")
     materialize.add_argument("--create-missing", action="store_true", help="add standard files")
-    command("runs", _runs, settings, result)
+    build = command("build", _build, settings)
+    build.add_argument("sql_folder")
+    build.add_argument("tables", nargs="+")
+    lookup = command("import-lookup", _import_lookup)
+    lookup.add_argument("files", help="a CSV file or folder with the columns Code and Region")
+    lookup.add_argument("target", help="a new Parquet folder")
+    runs = command("runs", _runs, settings, result)
+    runs.add_argument("--overlaps", action="store_true", help="only runs of overlapping cycles")
     query = command("query", _query, result)
     names = sorted(catalog.queries())
     query.add_argument("name", choices=names, metavar="name", help="%(choices)s")

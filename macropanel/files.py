@@ -24,6 +24,20 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes in a file, or in all files below a folder."""
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
+def some_parquet_file(spark: SparkSession, folder: str) -> str | None:
+    """The path of any one Parquet file in a folder, or None if there is none."""
+    file_system, location = _locate(spark, folder)
+    listing = file_system.listStatus(location) if file_system.exists(location) else []
+    names = (status.getPath().getName() for status in listing)
+    return next((f"{folder}/{name}" for name in names if name.endswith(".parquet")), None)
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a UTF-8 file; raises FileNotFoundError if there is none."""
     file_system, location = _locate(spark, path)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from macropanel.indicators import GDP
-from macropanel.monitoring import coverage, feed, revisions, runs
+from macropanel.monitoring import coverage, feed, revisions, runs, settings
 from macropanel.operators.versions import usable
 from macropanel.runtime import new_folder
 from macropanel.sinks.audit import next_run_ids
@@ -125,5 +125,10 @@ def overlapping_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return runs.concurrent_runs(read_table(spark, data_dir, "run_log"))
 
 
+def settings_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which settings each job used from when to when, and how its runs fared under them."""
+    return settings.setting_stretches(read_table(spark, data_dir, "run_log"))
+
+
 def _versions(spark: SparkSession, data_dir: str, *keep: str) -> DataFrame:
     return usable(*read_tables(spark, data_dir, "observations", "economies"), *keep)

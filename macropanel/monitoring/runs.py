@@ -104,20 +104,35 @@ def failure_streaks(events: DataFrame, at_least: int = 2) -> DataFrame:
     )
 
 
-def concurrent_runs(events: DataFrame) -> DataFrame:
-    """Pairs of one job's runs that were active at the same time, against the one-writer rule."""
-    spans = events.groupBy(*RUN_KEY).agg(
-        F.min("logged_at").alias("since"), F.max("logged_at").alias("until")
-    )
-    return overlapping_pairs(spans, "job_name", "run_id", "since", "until").select(
+def concurrent_runs(events: DataFrame, across_cycles: bool = False) -> DataFrame:
+    """Pairs of one job's runs that were active at the same time, against the one-writer rule.
+
+    The runs of one cycle are meant to go side by side. `across_cycles` leaves those pairs out, by
+    the column `cycle_id`; a run without one is a cycle of its own.
+    """
+    cycle = F.col("run_id").cast("string")
+    if across_cycles:
+        cycle = F.coalesce("cycle_id", cycle)
+        # Cycles that meet no other go first, so a healthy trail forms no pair at all.
+        met = _overlaps(events, cycle).selectExpr("job_name", "explode(array(key, later_key)) key")
+        events = events.withColumn("key", cycle).join(met, ["job_name", "key"], "left_semi")
+    pairs = _overlaps(events, F.struct("run_id", cycle.alias("cycle")))
+    return pairs.where(F.col("key.cycle") != F.col("later_key.cycle")).select(
         "job_name",
-        F.least("run_id", "later_run_id").alias("run_a"),
-        F.greatest("run_id", "later_run_id").alias("run_b"),
+        F.least("key.run_id", "later_key.run_id").alias("run_a"),
+        F.greatest("key.run_id", "later_key.run_id").alias("run_b"),
         F.col("later_since").alias("overlap_from"),
         F.least("until", "later_until").alias("overlap_to"),
     )
 
 
+def _overlaps(events: DataFrame, key: Column) -> DataFrame:
+    spans = events.groupBy("job_name", key.alias("key")).agg(
+        F.min("logged_at").alias("since"), F.max("logged_at").alias("until")
+    )
+    return overlapping_pairs(spans, "job_name", "key", "since", "until")
+
+
 def _duration(stage: str) -> Column:
     begun, done = logged_millis("logs", f"{stage} begun"), logged_millis("logs", f"{stage} done")
     return (done - begun).alias("ms")

@@ -155,6 +155,6 @@ def _quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _publish(spark: SparkSession, data_dir: str, indicator: Indicator) -> DataFrame:
     warehouse = Warehouse.scratch(spark, indicator.ranked_name)
-    ranked = ranking.rank_panel(read_panel(spark, data_dir, indicator))
-    warehouse.ranked.only(indicator.id).overwrite(ranked, order_by=schemas.TABLE_KEY)
+    ranked = ranking.rank_panel(read_panel(spark, data_dir, indicator), ordered=True)
+    warehouse.ranked.only(indicator.id).overwrite(ranked, cluster=False)
     return warehouse.published(indicator)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from macropanel import schemas
 from macropanel.functions.regions import has_region
 from macropanel.indicators import Indicator
+from macropanel.operators.ordering import in_key_order
 from macropanel.operators.skew import Lookup
 from macropanel.operators.windows import Measure, SplitWindow, group_mean, rank
 from macropanel.runtime import in_background
@@ -48,11 +49,12 @@ def with_mean(rows: DataFrame, group: Sequence[str], name: str) -> DataFrame:
     return group_means(rows, group, name).join(rows).select(*rows.columns, name)
 
 
-def rank_panel(panel: DataFrame) -> DataFrame:
+def rank_panel(panel: DataFrame, ordered: bool = False) -> DataFrame:
     """The ranked table of every indicator in `panel`. Aggregates are left out of everything.
 
     Rank 1 is the greatest value and ties run 1, 2, 2, 4. The two regional columns differ in
-    span: `avg_by_region` pools all years, while `rank_by_region` compares within one year.
+    span: `avg_by_region` pools all years, while `rank_by_region` compares within one year. If
+    `ordered`, the rows come by indicator, year and code.
     """
     rows = without_aggregates(panel)
     regional = partial(group_means, rows, REGION_GROUP, "avg_by_region")
@@ -65,7 +67,11 @@ def rank_panel(panel: DataFrame) -> DataFrame:
         rank_by_year=rank(),
         rank_by_region=rank("region"),
     )
-    return regional_means.result().join(ranked).select(*schemas.RANKED.names)
+    ranked = regional_means.result().join(ranked).select(*schemas.RANKED.names)
+    if not ordered:
+        return ranked
+    key = schemas.FIGURE_KEY
+    return in_key_order(ranked, key, like=rows) if window.hot else ranked.orderBy(*key)
 
 
 def published_names(indicator: Indicator) -> dict[str, str]:

@@ -28,15 +28,16 @@ def group_hash(keys: Sequence[str]) -> Column:
     return F.xxhash64(F.lit(0), *keys)
 
 
-def hot_groups(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
+def hot_groups(rows: DataFrame, keys: Sequence[str], row_weight: int = 1) -> dict[int, int]:
     """Estimated row counts, by `group_hash`, of the groups that are too large for one task.
 
     They only steer how work is shared out, so a thin draw of the keys is counted and the many
     small groups are never shuffled. Only the largest are listed, four for each shuffle partition.
     Any other group holds less than a quarter of an average task's rows and cannot hold up a stage.
+    `row_weight` is the number of ordinary rows whose bytes one of these may have.
     """
     spark = rows.sparkSession
-    limit = setting(spark, HOT_GROUP_ROWS)
+    limit = setting(spark, HOT_GROUP_ROWS) / row_weight
     share = _DRAWS_AT_LIMIT / max(limit, _DRAWS_AT_LIMIT)
     largest = (
         rows.sample(share, seed=0)
@@ -99,11 +100,14 @@ class Lookup:
         """For a table that is costly to compute: measuring and joining then read a checkpoint."""
         return cls(checkpointed(table), keys)
 
-    def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
-        """Join `rows`, as the left side, by inner, left, left_semi or left_anti."""
+    def join(self, rows: DataFrame, how: str = "inner", row_weight: int = 1) -> DataFrame:
+        """Join `rows`, as the left side, by inner, left, left_semi or left_anti.
+
+        `row_weight` is as in `hot_groups`. A stream's keys cannot be measured and are not salted.
+        """
         if self.is_small:
             return rows.join(F.broadcast(self.table), self.keys, how)
-        hot = hot_groups(rows, self.keys)
+        hot = {} if rows.isStreaming else hot_groups(rows, self.keys, row_weight)
         if not hot:
             return rows.join(self.table, self.keys, how)
 

@@ -7,18 +7,18 @@ rechecks the last few stored ones.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from macropanel import schemas
 from macropanel.functions.regions import region_or_null
 from macropanel.indicators import FIRST_LOAD_YEARS
-from macropanel.operators.skew import Lookup
-from macropanel.operators.versions import DETAILS, current
+from macropanel.operators.versions import DETAILS, current, usable
 from macropanel.plans.marks import stored_marks
-from macropanel.runtime import checkpointed, small_table
+from macropanel.runtime import checkpointed
 from macropanel.sinks.parquet import ParquetTable
 from macropanel.sinks.warehouse import Warehouse
 
@@ -26,8 +26,6 @@ CHANGE = schemas.struct(
     schemas.PANEL, action=schemas.STRING, old_value=schemas.DOUBLE, changed_at=schemas.TIMESTAMP
 )
 
-_START = schemas.struct(indicator_id=schemas.STRING, from_year=schemas.INT)
-
 
 def change_table(warehouse: Warehouse) -> ParquetTable:
     """Every row that a catch-up has inserted or updated, with the value that it replaced."""
@@ -46,23 +44,36 @@ class LookBack:
         from_year = dict.fromkeys(indicator_ids, first_year)
         for mark in stored_marks(stored).collect():
             from_year[mark.indicator_id] = mark.max_year + 1 - years
-        starts = small_table(stored.sparkSession, from_year.items(), _START)
-        self._starts = Lookup(starts, ["indicator_id"])
-
-    def compare(self, stored: DataFrame, versions: DataFrame) -> DataFrame:
-        """The final rows of the years in reach, with the `action` due and the `old_value`."""
-        batch = current(self._part(versions, in_reach=True), *DETAILS)
-        return checkpointed(_merge(self._part(stored, in_reach=True), batch))
+        self._ids_by_start = defaultdict(list)
+        for indicator_id, start in from_year.items():
+            self._ids_by_start[start].append(indicator_id)
+
+    def compare(
+        self, stored: DataFrame, observations: DataFrame, economies: DataFrame
+    ) -> DataFrame:
+        """The final rows of the years in reach, with the `action` due and the `old_value`.
+
+        The bounds are literals, so they reach the scans of both tables.
+        """
+        in_reach = self._own_years("indicator_id", lambda start: F.col("year") >= start)
+        # Four-digit years sort as text just as they do as numbers.
+        recent = self._own_years("indicator.id", lambda start: F.col("date") >= f"{start:04d}")
+        batch = current(usable(observations.where(recent), economies).where(in_reach), *DETAILS)
+        sides = stored.where(in_reach), batch
+        return _merge(*(side.withColumn("region", region_or_null()) for side in sides))
 
     def earlier(self, stored: DataFrame) -> DataFrame:
         """The rows of the years out of reach, marked as kept."""
-        kept = {"action": F.lit("kept"), "old_value": F.col("value")}
-        return self._part(stored, in_reach=False).withColumns(kept)
+        rows = stored.where(self._own_years("indicator_id", lambda start: F.col("year") < start))
+        kept = {"action": F.lit("kept"), "old_value": F.col("value"), "region": region_or_null()}
+        return rows.withColumns(kept)
 
-    def _part(self, rows: DataFrame, in_reach: bool) -> DataFrame:
-        reached = F.col("year") >= F.col("from_year")
-        part = self._starts.join(rows).where(reached == in_reach)
-        return part.withColumn("region", region_or_null())
+    def _own_years(self, id_column: str, holds: Callable[[int], Column]) -> Column:
+        """Whether a row's indicator is caught up, and `holds` for the start of its reach."""
+        wanted = F.lit(False)
+        for start, ids in self._ids_by_start.items():
+            wanted |= F.col(id_column).isin(ids) & holds(start)
+        return wanted
 
 
 def record_changes(warehouse: Warehouse, compared: DataFrame) -> DataFrame:
@@ -77,12 +88,13 @@ def record_changes(warehouse: Warehouse, compared: DataFrame) -> DataFrame:
 
 def catch_up(
     warehouse: Warehouse,
-    versions: DataFrame,
+    observations: DataFrame,
+    economies: DataFrame,
     indicator_ids: Sequence[str],
     look_back_years: int = 2,
     first_year: int = FIRST_LOAD_YEARS.first,
 ) -> DataFrame:
-    """Merge the current figures among the usable `versions` into the indicators' tables.
+    """Merge the current figures among the usable `observations` into the indicators' tables.
 
     The last `look_back_years` stored years are rechecked, and a table without rows starts at
     `first_year`. Returns all final rows with the `action` taken and the `old_value`.
@@ -90,7 +102,7 @@ def catch_up(
     table = warehouse.indicators.only(*indicator_ids)
     stored = table.read()
     reach = LookBack(stored, indicator_ids, look_back_years, first_year)
-    compared = reach.compare(stored, versions)
+    compared = checkpointed(reach.compare(stored, observations, economies))
     table.upsert(record_changes(warehouse, compared))
     return compared.unionByName(reach.earlier(table.read()).select(*compared.columns))
 

@@ -11,7 +11,6 @@ import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from macropanel import schemas
 from macropanel.operators.cleaning import keep_countries, tidy
@@ -29,19 +28,10 @@ from macropanel.sinks.loading import UPSERT, KeyCheck, check_keys, load
 from macropanel.sources.pages import (
     BAD_BODY,
     decode,
+    delivered_pages,
     find_stops,
     is_complete,
     outline,
-    pages_before,
-)
-
-CUT_SHORT = schemas.struct(
-    job_name=schemas.STRING,
-    run_id=schemas.LONG,
-    request_id=schemas.LONG,
-    request_year=schemas.INT,
-    stop_page=schemas.INT,
-    stop_reason=schemas.STRING,
 )
 
 
@@ -56,10 +46,11 @@ class ExportsRefresh(AuditedJob):
         self.table = self.warehouse.table(
             f"selections/{name}", schemas.EXPORT, schemas.TABLE_KEY, ("year",)
         )
-        self.cut_short = self.warehouse.table("cut_short_requests", CUT_SHORT)
         self._targets = [self.table]
         if self.database:
-            self._targets.append(self.database.table(name, schemas.EXPORT, schemas.TABLE_KEY))
+            # The refresh may keep the indicator's full table under the plain name.
+            copy = self.database.table(f"{name}_selection", schemas.EXPORT, schemas.TABLE_KEY)
+            self._targets.append(copy)
 
     def run(self) -> list[Run]:
         runs = self.audit.start(self.config.indicators)
@@ -75,7 +66,7 @@ class ExportsRefresh(AuditedJob):
             stops = checkpointed(find_stops(outline(pages)))
             self._report_cut_short(run, stops.where(~is_complete()))
         with stage("transform", runs):
-            records = decode(pages_before(pages, stops))
+            records = decode(delivered_pages(pages, stops, partial=True))
             batch = checkpointed(keep_countries(tidy(records), self.config.countries))
             check = KeyCheck(*check_keys(batch, schemas.TABLE_KEY).first())
             if check.null_keys:
@@ -90,8 +81,7 @@ class ExportsRefresh(AuditedJob):
         reasons = dict(stops.groupBy("stop_reason").count().collect())
         if not reasons:
             return
-        owner = {"job_name": F.lit(run.job_name), "run_id": F.lit(run.run_id).cast("long")}
-        self.cut_short.append(stops.withColumns(owner))
+        self.record_cut_short([run], stops)
         run.note(f"requests cut short, by reason: {reasons}", logging.WARNING)
         if BAD_BODY in reasons:
             raise IncompleteExtract(f"{reasons[BAD_BODY]} replies with status 200 are not JSON")

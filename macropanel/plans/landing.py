@@ -2,26 +2,73 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from macropanel import schemas
 from macropanel.operators.skew import Lookup
 from macropanel.operators.windows import running_sum, with_window
+from macropanel.plans.extract import incomplete_indicators
+from macropanel.plans.job import AuditedJob, stage
 from macropanel.runtime import checkpointed
+from macropanel.sinks.audit import Run
 from macropanel.sinks.parquet import ParquetTable
-from macropanel.sources.pages import decode, find_stops, is_complete, outline, pages_before
+from macropanel.sources.pages import DATA, decode, delivered_pages, find_stops, is_complete, outline
+
+
+class Landed(NamedTuple):
+    """The `observations` added, their number by requested indicator, and the requests left out."""
+
+    observations: DataFrame
+    records: dict[str, int]
+    cut_short: DataFrame
+
+
+class Landing(AuditedJob):
+    """Fetch the configured years of every indicator, and append them to the observations."""
+
+    def run(self, folder: str) -> list[Run]:
+        """One run per indicator. An incomplete request fails it, though the complete ones land."""
+        runs = self.audit.start(self.config.indicators)
+        try:
+            self._fetch_and_land(runs, folder)
+        except Exception as error:
+            # An append cannot be tried again for some of the runs, so all share the outcome.
+            for run in runs:
+                run.abort(error)
+        self.audit.finish(runs)
+        return runs
+
+    def _fetch_and_land(self, runs: Sequence[Run], folder: str) -> None:
+        with stage("extract", runs):
+            years = dict.fromkeys(self.config.indicator_ids, self.config.years)
+            pages = self.config.source.extract(self.spark, years)
+        with stage("load", runs):
+            landed = land_observations(pages, folder)
+            if refused := incomplete_indicators(landed.cut_short):
+                self.record_cut_short(runs, landed.cut_short)
+            for run in runs:
+                run.rows_loaded = landed.records.get(run.indicator.id, 0)
+                run.note(f"{run.rows_loaded} observations landed")
+                if run.indicator.id in refused:
+                    run.abort(refused[run.indicator.id])
 
 
-def land_observations(pages: DataFrame, folder: str) -> DataFrame:
-    """Append the records of all complete requests to `folder`, and return the rows added.
+def land_observations(pages: DataFrame, folder: str) -> Landed:
+    """Append the records of all complete requests to `folder`.
 
     Their `obs_id` goes on from the folder's highest without gaps, in order of request, page and
     position. Only the pages' record counts are summed up for that; no record is sorted.
     """
     table = ParquetTable(pages.sparkSession, folder, schemas.OBSERVATION, ("obs_id",))
     last_id = table.read().agg(F.max("obs_id")).first()[0] or 0
-    numbered = _records_before(pages).join(pages)
+    outlined = checkpointed(outline(pages).drop("announced"))
+    stops = checkpointed(find_stops(outlined))
+    counted = delivered_pages(outlined.where(F.col("kind") == DATA), stops)
+    numbered = _records_before(counted).join(pages)
     records = decode(numbered, "fetched_at", "records_before").withColumns(
         {
             "obs_id": F.col("records_before") + F.col("position") + last_id,
@@ -29,13 +76,13 @@ def land_observations(pages: DataFrame, folder: str) -> DataFrame:
         }
     )
     records.select(*table.schema.names).write.parquet(folder, "append")
-    return table.read().where(F.col("obs_id") > last_id)
+    totals = dict(counted.groupBy("indicator_id").agg(F.sum("records")).collect())
+    added = table.read().where(F.col("obs_id") > last_id)
+    return Landed(added, totals, stops.where(~is_complete()))
 
 
-def _records_before(pages: DataFrame) -> Lookup:
-    """For each data page of a complete request, the number of records on all earlier ones."""
-    outlined = checkpointed(outline(pages))
-    counted = pages_before(outlined, checkpointed(find_stops(outlined).where(is_complete())))
+def _records_before(counted: DataFrame) -> Lookup:
+    """For each of these outlined data pages, the number of records on all earlier ones."""
     totals = checkpointed(counted.groupBy("request_id").agg(F.sum("records").alias("total")))
     requests = with_window(
         totals, [], F.col("request_id"), ["request_id"], end=running_sum("total")

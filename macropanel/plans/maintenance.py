@@ -28,12 +28,14 @@ class Maintenance(PublishingJob):
 
     def catch_up(self, observations: DataFrame, look_back_years: int = 2) -> list[Run]:
         """Take in all landed years past each mark, and revisions of the last stored ones."""
-        versions = usable(observations, self._economies())
+        self.refuse_streamed_tables()
+        economies = self._economies()
 
         def changes(runs: Sequence[Run]) -> DataFrame:
             stored, ids = self.stored(runs), indicator_ids(runs)
             reach = LookBack(stored, ids, look_back_years, self.config.years.first)
-            return record_changes(self.warehouse, reach.compare(stored, versions))
+            compared = checkpointed(reach.compare(stored, observations, economies))
+            return record_changes(self.warehouse, compared)
 
         return self._correct(changes)
 

@@ -2,30 +2,39 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from macropanel import schemas
 from macropanel.indicators import CPI, EXPORTS, FIRST_LOAD_YEARS, GDP, MAIN_INDICATORS, UNEMPLOYMENT
 from macropanel.operators.cleaning import flatten, keep_countries
-from macropanel.operators.versions import usable
+from macropanel.operators.skew import join_lookup
 from macropanel.plans import marks, statements
 from macropanel.plans.catch_up import catch_up
-from macropanel.plans.config import FULL, INCREMENTAL
+from macropanel.plans.config import FULL, INCREMENTAL, DatabaseSettings
+from macropanel.plans.database_cycle import ranked_in_database, set_up_database_refresh
 from macropanel.plans.exports import ExportsRefresh
+from macropanel.plans.extract import whole_indicators
 from macropanel.plans.job import raise_breakdowns
 from macropanel.plans.landing import land_observations
 from macropanel.plans.maintenance import Maintenance
 from macropanel.plans.reclassify import reclassify
 from macropanel.plans.refresh import Refresh, progress_report
 from macropanel.plans.workspace import EXPORTS_JOB, set_up_refresh, write_settings
-from macropanel.runtime import checkpointed, new_folder
-from macropanel.sinks.warehouse import Warehouse
+from macropanel.runtime import new_folder
+from macropanel.sinks.audit import START
+from macropanel.sinks.jdbc import Database
+from macropanel.sinks.parquet import write_result
+from macropanel.sinks.warehouse import AUDIT_TABLE, Warehouse
 from macropanel.sources import pages
 from macropanel.sources.classification import newest_edition
 from macropanel.sources.tables import read_panel, read_registry, read_table, read_tables, table_path
 
+log = logging.getLogger(__name__)
+
 MAIN_FIGURES = """
     SELECT g.year, g.country_code, g.country_name, g.region,
            g.value AS gdp, c.value AS cpi, u.value AS unemployment
@@ -76,6 +85,28 @@ def audited_refresh_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def database_refresh_cycle(
+    spark: SparkSession,
+    data_dir: str,
+    database: DatabaseSettings | None = None,
+    audit_database: DatabaseSettings | None = None,
+    audit_table: str = AUDIT_TABLE,
+) -> DataFrame:
+    """The cycle with all tables in a database; returns the ranked rows with their run's outcome.
+
+    By default a new database is created inside this process, which only a local session can use.
+    """
+    if database is None:
+        database = DatabaseSettings(Database.embedded(spark, new_folder(spark, "database")).url)
+    audit_database = audit_database or database
+    job = set_up_database_refresh(spark, data_dir, database, audit_database, audit_table)
+    runs = job.run()
+    raise_breakdowns(runs)
+    ends = job.audit.rows_of(runs).where(F.col("status") != START)
+    outcomes = ends.select("indicator_id", "run_id", "status")
+    return join_lookup(ranked_in_database(job), outcomes, ["indicator_id"])
+
+
 def refresh_until_current(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeat the cycle until no indicator advances; returns a line for each run."""
     runs = _registry_refresh(spark, data_dir).run_until_current()
@@ -98,8 +129,8 @@ def catch_up_refresh(spark: SparkSession, data_dir: str, look_back_years: int =
     ids = [indicator.id for indicator in read_registry(spark, data_dir)]
     warehouse = Warehouse.scratch(spark, "catch-up")
     warehouse.import_panel(read_panel(spark, data_dir), ids)
-    versions = usable(*read_tables(spark, data_dir, "observations", "economies"))
-    return catch_up(warehouse, versions, ids, look_back_years)
+    observations, economies = read_tables(spark, data_dir, "observations", "economies")
+    return catch_up(warehouse, observations, economies, ids, look_back_years)
 
 
 def backfill_series_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,9 +142,13 @@ def backfill_series_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def land_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the records of all complete requests as consecutively numbered observations."""
+    """Store all complete requests' records as numbered observations, and report the others."""
     saved = pages.SavedPages(table_path(data_dir, "api_pages")).read(spark)
-    return flatten(land_observations(saved, new_folder(spark, "observations"))).drop("landed_at")
+    landed = land_observations(saved, new_folder(spark, "observations"))
+    report = new_folder(spark, "request-stops")
+    if incomplete := write_result(landed.cut_short, report).count():
+        log.warning("%d requests are incomplete; see their stop pages in %s", incomplete, report)
+    return flatten(landed.observations).drop("landed_at")
 
 
 def apply_new_classification(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -184,5 +219,7 @@ def _extract(spark: SparkSession, data_dir: str, extract_type: str) -> DataFrame
         for indicator in read_registry(spark, data_dir, enabled_only=False)
     }
     saved = pages.SavedPages(table_path(data_dir, "api_pages")).extract(spark, wanted)
-    complete = checkpointed(pages.find_stops(pages.outline(saved)).where(pages.is_complete()))
-    return flatten(pages.decode(pages.pages_before(saved, complete)))
+    records, refused = whole_indicators(saved)
+    for indicator_id, error in sorted(refused.items()):
+        log.warning("the run of %s would read nothing: %s", indicator_id, error)
+    return flatten(records.drop("requested_id"))

@@ -1,3 +1,5 @@
+-- mode: shared
+--
 -- Each economy's figure with the yearly and regional means and ranks; aggregates are left out.
 --
 -- `indicator_rows` cuts a year that is too large for one task into bands of value. `band` rises as

@@ -1,6 +1,2 @@
-WITH
--- include sources._pages
-SELECT * EXCLUDE (requested_id, request_year, stop_reason)
-FROM delivered
-WHERE stop_reason = 'end' AND request_year BETWEEN 2019 AND 2021
-    AND requested_id IN (SELECT indicator_id FROM indicator_registry)
+WITH wanted AS (SELECT indicator_id, 2019 AS first_year, 2021 AS last_year FROM indicator_registry),
+-- include plans._whole_extracts

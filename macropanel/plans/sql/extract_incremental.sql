@@ -1,8 +1,4 @@
-WITH
--- include sources._pages
-, chosen AS (FROM indicator_registry),
+WITH chosen AS (FROM indicator_registry),
 -- include plans._next_requests
-SELECT d.* EXCLUDE (requested_id, request_year, stop_reason)
-FROM delivered d
-JOIN next_requests n ON n.indicator_id = requested_id AND request_year BETWEEN first_year AND last_year
-WHERE stop_reason = 'end'
+, wanted AS (FROM next_requests),
+-- include plans._whole_extracts

@@ -53,6 +53,8 @@ PAGE = struct(
     body=STRING,
 )
 
+PAGE_ATTEMPT = struct(PAGE, attempt=INT)
+
 # In the order of the classification file's columns.
 ECONOMY = struct(
     economy=STRING, code=STRING, region=STRING, income_group=STRING, lending_category=STRING
@@ -74,6 +76,9 @@ EXPORT = struct(
 
 PANEL = struct(EXPORT, region=STRING)
 
+# A table that a stream feeds also keeps which version of each figure it holds.
+VERSIONED_PANEL = struct(subset(OBSERVATION, "obs_id", "fetched_at"), PANEL)
+
 RANKED = struct(
     indicator_id=STRING,
     year=INT,
@@ -103,7 +108,8 @@ RUN_EVENT = struct(
     job_name=STRING, run_id=LONG, logged_at=TIMESTAMP, status=STRING, config=STRING, logs=STRING
 )
 
-AUDIT = struct(RUN_EVENT, indicator_id=STRING, rows_loaded=LONG)
+# The runs that one call of a job makes side by side share a `cycle_id`.
+AUDIT = struct(RUN_EVENT, indicator_id=STRING, rows_loaded=LONG, cycle_id=STRING)
 
 # The key of one indicator's table, of a figure among all indicators, and of a time series.
 TABLE_KEY = ("year", "country_code")

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import json
 import logging
+import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
@@ -38,6 +39,7 @@ class Run:
     job_name: str
     run_id: int
     indicator: Indicator
+    cycle_id: str
     years: YearRange | None = None
     rows_loaded: int = 0
     table_rows: int | None = None
@@ -73,10 +75,10 @@ class AuditTrail:
         """One more than the job's highest run id; 1 if it has never run."""
         return dict(next_run_ids(self._events()).collect()).get(self.job_name, 1)
 
-    def start(self, indicators: Sequence[Indicator]) -> list[Run]:
-        """Open a run for each indicator, under consecutive ids."""
-        ids = enumerate(indicators, self.next_run_id())
-        runs = [Run(self.job_name, run_id, indicator) for run_id, indicator in ids]
+    def start(self, indicators: Sequence[Indicator], cycle_id: str | None = None) -> list[Run]:
+        """Open a run for each indicator, under consecutive ids, in a new cycle or a given one."""
+        ids, cycle_id = enumerate(indicators, self.next_run_id()), cycle_id or uuid.uuid4().hex
+        runs = [Run(self.job_name, run_id, indicator, cycle_id) for run_id, indicator in ids]
         for run in runs:
             run.note(f"{logtext.OPENED}{run.indicator.id}")
         self._append([self._event(run, START) for run in runs])
@@ -105,6 +107,7 @@ class AuditTrail:
             None if status == START else "".join(run.lines),
             run.indicator.id,
             run.rows_loaded if status == SUCCESS else None,
+            run.cycle_id,
         )
 
     def _append(self, events: list[tuple]) -> None:

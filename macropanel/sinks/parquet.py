@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
-from macropanel import files
+from macropanel import files, schemas
 from macropanel.operators.skew import group_hash, hot_among, hot_groups, spread_by
 from macropanel.runtime import concurrently, small_table
 
@@ -21,6 +21,9 @@ from macropanel.runtime import concurrently, small_table
 _ESCAPED = re.compile(r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]""")
 _EMPTY_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# A low guess at a stored row's size. It only steers how many tasks rewrite a partition.
+_STORED_ROW_BYTES = 16
+
 
 class _Touched(NamedTuple):
     """A partition that incoming rows fall in: its folder, its `group_hash` and their number."""
@@ -55,6 +58,15 @@ class ParquetTable:
         folders = [self.path] if self.scope is None else map(self._folder, self.scope)
         return self._read(self._present(folders))
 
+    def as_stored(self) -> DataFrame:
+        """The rows of an `only` part, with whatever columns its files have."""
+        if not (folders := self._present(map(self._folder, self.scope))):
+            return self.read()
+        own = self.spark.read.parquet(*folders).schema
+        outer = schemas.subset(self.schema, self.partition_by[0])
+        rows = self.spark.read.schema(schemas.struct(own, outer)).option("basePath", self.path)
+        return rows.parquet(*folders).fillna("", outer.names)
+
     def read_near(self, rows: DataFrame) -> DataFrame:
         """The stored rows that could share a key with `rows`. No other partition is even listed."""
         return self._read(self._present(part.folder for part in self._touched(rows)))
@@ -90,28 +102,40 @@ class ParquetTable:
             merged = stored.join(incoming, same_key, "left_anti").unionByName(rows)
         else:
             merged = rows
-        if present:
-            hot = hot_groups(stored.unionByName(rows), self.partition_by)
-        else:
-            hot = hot_among(self.spark, {part.hash: part.rows for part in touched})
+        sizes = {folder: files.size(self.spark, folder) // _STORED_ROW_BYTES for folder in present}
+        hot = hot_among(self.spark, {p.hash: p.rows + sizes.get(p.folder, 0) for p in touched})
         self.replace_partitions(self._clustered(merged, hot), cluster=False)
 
-    def overwrite(self, rows: DataFrame, order_by: Sequence[str] = ()) -> None:
-        """Make the table hold exactly `rows`, sorted across its files if `order_by` is given.
+    def overwrite(self, rows: DataFrame, cluster: bool = True) -> None:
+        """Make the table hold exactly `rows`. With `cluster=False` they keep their order.
 
         The new rows are put in place first and the partitions that they did not reach are
         emptied afterwards, so there is no moment at which the table is gone.
         """
-        old_files = set(self.read().inputFiles())
-        if order_by:
-            rows = rows.orderBy(*self.partition_by, *order_by)
-        self.replace_partitions(rows, cluster=not order_by)
-        if old_files:
-            left_over = old_files.intersection(self.read().inputFiles())
-            folders = {unquote(posixpath.dirname(file)) for file in left_over}
-            prefix = f"{self.partition_by[-1]}="
-            partitions = [f for f in folders if posixpath.basename(f).startswith(prefix)]
-            concurrently(self.spark, self._empty, partitions)
+        witnesses = self._one_file_per_partition()
+        self.replace_partitions(rows, cluster)
+        left_over = map(posixpath.dirname, self._present(witnesses))
+        prefix = f"{self.partition_by[-1]}="
+        partitions = [f for f in left_over if posixpath.basename(f).startswith(prefix)]
+        concurrently(self.spark, self._empty, partitions)
+
+    def reshape(self, rows: DataFrame) -> None:
+        """Make an `only` part hold exactly `rows`, with their columns in place of the declared.
+
+        The table must have a single partition column, which `rows` need not bring if the part is
+        one partition. A partition without rows keeps the columns.
+        """
+        (outer,) = self.partition_by
+        if outer not in rows.columns:
+            (value,) = self.scope
+            rows = rows.withColumn(outer, F.lit(value))
+        folders = map(self._folder, self.scope)
+        old_files = {folder: files.some_parquet_file(self.spark, folder) for folder in folders}
+        self._write_over(rows)
+        for folder, old_file in old_files.items():
+            is_stale = old_file and files.exists(self.spark, old_file)
+            if is_stale or not files.exists(self.spark, folder):
+                rows.drop(outer).limit(0).write.parquet(folder, "overwrite")
 
     def replace_partitions(self, rows: DataFrame, cluster: bool = True) -> None:
         """Replace the partitions that `rows` fall in, and leave the others.
@@ -121,10 +145,18 @@ class ParquetTable:
         if not self.partition_by:
             # Spark clears an unpartitioned target before it computes what goes there.
             raise ValueError(f"{self.path} has no partitions, so it can only be appended to")
-        rows = self._clustered(rows) if cluster else rows.select(*self.schema.names)
+        self._write_over(self._clustered(rows) if cluster else rows.select(*self.schema.names))
+
+    def _write_over(self, rows: DataFrame) -> None:
         writer = rows.write.option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.path, "overwrite", list(self.partition_by))
 
+    def _one_file_per_partition(self) -> list[str]:
+        """A partition is replaced whole, so if this file is still there later, all of it is."""
+        named = self.read().select(*self.partition_by, F.input_file_name().alias("_file"))
+        firsts = named.distinct().groupBy(*self.partition_by).agg(F.min("_file").alias("_file"))
+        return [unquote(row["_file"]) for row in firsts.collect()]
+
     def _clustered(self, rows: DataFrame, hot: Mapping[int, int] | None = None) -> DataFrame:
         """Gather each partition's rows into one file, or into several if the partition is `hot`.
 

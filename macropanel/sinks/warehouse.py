@@ -2,7 +2,9 @@
 
     indicators/indicator_id=ID/year=YYYY/    one indicator's table, a folder for each year
     ranked/indicator_id=ID/                  its ranked table, sorted by year and country code
+    tables/_table=NAME/                      a table that an analyst's SQL file defines
     run_log/                                 the audit trail
+    _streamed                                present once a stream has fed the indicator tables
 
 Keeping all indicators below one root lets a single Spark job refresh any number of them.
 """
@@ -16,31 +18,41 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from macropanel import schemas
+from macropanel import files, schemas
 from macropanel.indicators import Indicator
 from macropanel.operators.ranking import as_published, rank_panel
 from macropanel.runtime import new_folder
 from macropanel.sinks.audit import AUDIT_KEY
 from macropanel.sinks.parquet import ParquetTable
 
+AUDIT_TABLE = "run_log"
+
 
 @dataclass(frozen=True)
 class Warehouse:
-    """The tables below `root`. `panel_schema` may extend the panel's seven columns."""
+    """The tables below `root`."""
 
     spark: SparkSession
     root: str
-    panel_schema: StructType = schemas.PANEL
 
     @classmethod
     def scratch(cls, spark: SparkSession, label: str) -> Warehouse:
         """An empty warehouse in the session's shared folder."""
         return cls(spark, new_folder(spark, label))
 
+    @property
+    def is_streamed(self) -> bool:
+        """Whether each stored figure carries its version, which every rewrite must then keep."""
+        return files.exists(self.spark, f"{self.root}/_streamed")
+
+    def mark_streamed(self) -> None:
+        if not self.is_streamed:
+            files.create_text(self.spark, f"{self.root}/_streamed", "")
+
     @property
     def indicators(self) -> ParquetTable:
-        partition_by = ("indicator_id", "year")
-        return self.table("indicators", self.panel_schema, schemas.BY_FIGURE, partition_by)
+        schema = schemas.VERSIONED_PANEL if self.is_streamed else schemas.PANEL
+        return self.table("indicators", schema, schemas.BY_FIGURE, ("indicator_id", "year"))
 
     @property
     def ranked(self) -> ParquetTable:
@@ -48,7 +60,15 @@ class Warehouse:
 
     @property
     def run_log(self) -> ParquetTable:
-        return self.table("run_log", schemas.AUDIT, AUDIT_KEY)
+        return self.table(AUDIT_TABLE, schemas.AUDIT, AUDIT_KEY)
+
+    @property
+    def sql_tables(self) -> ParquetTable:
+        """A partition for each table that a SQL file defines. They have no column in common."""
+        return self.table("tables", schemas.struct(_table=schemas.STRING), (), ("_table",))
+
+    def sql_table(self, name: str) -> DataFrame:
+        return self.sql_tables.only(name).as_stored().drop("_table")
 
     def table(
         self,
@@ -73,8 +93,8 @@ class Warehouse:
         source, target = self.indicators, self.ranked
         if indicator_ids is not None:
             source, target = source.only(*indicator_ids), target.only(*indicator_ids)
-        target.overwrite(rank_panel(source.read()), order_by=schemas.TABLE_KEY)
+        target.overwrite(rank_panel(source.read(), ordered=True), cluster=False)
 
     def published(self, indicator: Indicator) -> DataFrame:
         """The table `<name>_ranked`, with its measure columns named after the indicator."""
-        return as_published(self.ranked.only(indicator.id).read(), indicator)
+        return as_published(self.ranked.only(indicator.id).as_stored(), indicator)

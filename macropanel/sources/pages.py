@@ -18,7 +18,7 @@ from pyspark.sql.types import ArrayType
 
 from macropanel import schemas
 from macropanel.indicators import YearRange
-from macropanel.operators.skew import join_lookup
+from macropanel.operators.skew import Lookup, join_lookup
 from macropanel.runtime import checkpointed, use_all_cores
 
 HTTP_OK = 200
@@ -28,7 +28,14 @@ DATA, END, BAD_STATUS, BAD_BODY, MISSING = "data", "end", "status", "bad_body",
 
 REQUEST = tuple(schemas.REQUEST.names)
 
+# A page may hold as many bytes as this many ordinary rows.
+PAGE_WEIGHT = 1000
+
 _END_OF_BODY = "end of body"
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_OPENING = r"^\s*+\[\s*+"
+# The usual way for a reply to begin: an object with none inside it, and then a comma.
+_PLAIN_HEADER = _OPENING + r'\{(?:[^{}"]++|"(?:[^"\\]++|\\.)*+")*+\}\s*+,\s*+'
 
 
 @dataclass(frozen=True)
@@ -48,39 +55,45 @@ class SavedPages:
 
     def extract(self, spark: SparkSession, years: Mapping[str, YearRange]) -> DataFrame:
         """In one scan, the pages of several indicators, each for a range of its own."""
-        ids_by_range = defaultdict(list)
-        for indicator_id, span in years.items():
-            ids_by_range[span].append(indicator_id)
-        wanted = F.lit(False)
-        for span, ids in ids_by_range.items():
-            wanted |= F.col("indicator_id").isin(ids) & _asks_for(span)
-        return self._scan(spark, wanted)
+        return self._scan(spark, asks_for_any(years))
 
     def _scan(self, spark: SparkSession, wanted: Column) -> DataFrame:
         pages = spark.read.schema(schemas.PAGE).parquet(self.path).where(wanted)
         return use_all_cores(pages, "request_id", "page")
 
 
+def asks_for_any(years: Mapping[str, YearRange]) -> Column:
+    """Whether a page's request is for one of these indicators, in that indicator's range."""
+    ids_by_range = defaultdict(list)
+    for indicator_id, span in years.items():
+        ids_by_range[span].append(indicator_id)
+    wanted = F.lit(False)
+    for span, ids in ids_by_range.items():
+        wanted |= F.col("indicator_id").isin(ids) & _asks_for(span)
+    return wanted
+
+
 def outline(pages: DataFrame, *keep: str) -> DataFrame:
     """Each page's `kind`, number of `records` and `announced` total, in place of its body."""
     # Spark's parser stops after the first JSON value. A marker behind the body is only reached
     # if nothing trails it.
-    parsed = F.try_parse_json(F.concat(F.lit("["), "body", F.lit(f',"{_END_OF_BODY}"]')))
-    is_array = F.try_variant_get("parsed", "$[0]", "array<variant>").isNotNull()
-    is_whole = F.try_variant_get("parsed", "$[1]", "string").eqNullSafe(_END_OF_BODY)
-    records = F.array_size(F.try_variant_get("parsed", "$[0][1]", "array<variant>"))
+    marked = F.concat(F.lit("["), "body", F.lit(f',"{_END_OF_BODY}"]'))
+    is_whole = F.get(F.from_json(marked, "array<string>", _STRICT_JSON), 1).eqNullSafe(_END_OF_BODY)
     kind = (
         F.when(~F.col("status").eqNullSafe(HTTP_OK), BAD_STATUS)
-        .when(~(is_array & is_whole), BAD_BODY)
-        .when(F.col("records") > 0, DATA)
+        .when(~(F.col("body").rlike(_OPENING) & is_whole), BAD_BODY)
+        .when(_has_records(), DATA)
         .otherwise(END)
     )
-    announced = F.try_variant_get("parsed", "$[0][0].total", "bigint")
-    return (
-        pages.withColumn("parsed", parsed)
-        .withColumn("records", records)
-        .withColumns({"kind": kind, "announced": announced})
-        .select(*REQUEST, "page", "fetched_at", "kind", "records", "announced", *keep)
+    header = F.from_json(F.regexp_replace("body", _OPENING, ""), "total bigint")
+    return pages.select(
+        *REQUEST,
+        "page",
+        "fetched_at",
+        kind.alias("kind"),
+        F.json_array_length(_record_list()).alias("records"),
+        header["total"].alias("announced"),
+        *keep,
     )
 
 
@@ -93,6 +106,7 @@ def find_stops(outlined: DataFrame) -> DataFrame:
     """Per request, the first page number that is not a data page, and what it is instead.
 
     Page 1 is called for, and so is the page after each data page. Those with no row are missing.
+    `has_strays` tells whether any page was saved beyond the stop.
     """
     no_kind = F.lit(None).cast("string").alias("kind")
     page = F.col("page").cast("long")
@@ -112,6 +126,7 @@ def find_stops(outlined: DataFrame) -> DataFrame:
         .agg(
             F.min("page").cast("int").alias("stop_page"),
             F.min_by("kind", "page").alias("stop_reason"),
+            (F.count("*") > 1).alias("has_strays"),
         )
     )
 
@@ -142,15 +157,37 @@ def summarize_requests(outlined: DataFrame) -> DataFrame:
 
 def decode(pages: DataFrame, *keep: str | Column) -> DataFrame:
     """One row per record, with its request, page and `position` there, and the columns `keep`."""
-    records = F.from_json(F.get_json_object("body", "$[1]"), ArrayType(schemas.RECORD))
+    records = F.from_json(_record_list(), ArrayType(schemas.RECORD))
     exploded = pages.select("request_id", "page", *keep, F.posexplode(records))
     return exploded.select(*exploded.columns[:-2], (F.col("pos") + 1).alias("position"), "col.*")
 
 
-def pages_before(pages: DataFrame, stops: DataFrame) -> DataFrame:
-    """The data pages that precede the stop of each request in `stops`."""
-    joined = join_lookup(pages, stops.select("request_id", "stop_page"), ["request_id"])
-    return joined.where(F.col("page") < F.col("stop_page")).drop("stop_page")
+def delivered_pages(pages: DataFrame, stops: DataFrame, partial: bool = False) -> DataFrame:
+    """The pages of the complete requests, up to their end pages, which hold no records.
+
+    With `partial`, also the pages that the other requests delivered before they stopped. Only the
+    exceptions among the `stops` are joined, so no body is shuffled while those fit a broadcast.
+    """
+    unread_from = F.when(is_complete() | F.lit(partial), F.col("stop_page")).otherwise(1)
+    exceptions = stops.where(~is_complete() | F.col("has_strays"))
+    cuts = Lookup(exceptions.select("request_id", unread_from.alias("cut")), ["request_id"])
+    joined = cuts.join(pages, "left", PAGE_WEIGHT)
+    return joined.where(F.col("cut").isNull() | (F.col("page") < F.col("cut"))).drop("cut")
+
+
+def _has_records() -> Column:
+    """Whether a sound body's second element is a list with something in it."""
+    body = F.col("body")
+    return F.when(body.rlike(_PLAIN_HEADER), body.rlike(_PLAIN_HEADER + r"\[\s*+[^\]]")).otherwise(
+        F.get_json_object(body, "$[1][0]").isNotNull()
+    )
+
+
+def _record_list() -> Column:
+    """Text that begins with a sound body's records, if any. A plain header is cut off unparsed."""
+    body = F.col("body")
+    second = F.when(body.rlike(_PLAIN_HEADER), F.regexp_replace(body, _PLAIN_HEADER, ""))
+    return F.when(_has_records(), second.otherwise(F.get_json_object(body, "$[1]")))
 
 
 def _asks_for(years: YearRange) -> Column:

@@ -6,12 +6,14 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from macropanel.indicators import YearRange
+from macropanel.indicators import FIRST_LOAD_YEARS, YearRange
 from macropanel.operators.cleaning import flatten
 from macropanel.runtime import checkpointed, new_folder
 from macropanel.sinks.parquet import write_result
 from macropanel.sources import classification, pages
-from macropanel.sources.tables import read_table, table_path
+from macropanel.sources.attempts import RecordedCrawl
+from macropanel.sources.tables import read_registry, read_table, table_path
+from macropanel.sources.web import WebSource
 
 log = logging.getLogger(__name__)
 
@@ -28,14 +30,14 @@ def paged_scan(
     stops = write_result(pages.find_stops(pages.outline(saved)), report)
     if incomplete := stops.where(~pages.is_complete()).count():
         log.warning("%d requests are incomplete; see their stop pages in %s", incomplete, report)
-    return flatten(pages.decode(pages.pages_before(saved, stops.where(pages.is_complete()))))
+    return flatten(pages.decode(pages.delivered_pages(saved, stops)))
 
 
 def paged_scan_checked(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flat records that each request delivered before it stopped, for whatever reason."""
     saved = _saved(data_dir).read(spark)
     stops = checkpointed(pages.find_stops(pages.outline(saved)))
-    return flatten(pages.decode(pages.pages_before(saved, stops)))
+    return flatten(pages.decode(pages.delivered_pages(saved, stops, partial=True)))
 
 
 def decode_pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,6 +52,23 @@ def request_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return pages.summarize_requests(outlined).drop("stopped_at")
 
 
+def live_source_extract(
+    spark: SparkSession,
+    data_dir: str,
+    source: WebSource | RecordedCrawl | None = None,
+    years: YearRange = FIRST_LOAD_YEARS,
+) -> DataFrame:
+    """Land every registered indicator's replies for `years`, after retries; sum up each request.
+
+    Pass a `WebSource` to call the live service. By default the folder's recorded crawl is read.
+    """
+    source = source or RecordedCrawl(table_path(data_dir, "page_attempts"))
+    indicators = read_registry(spark, data_dir, enabled_only=False)
+    replies = source.extract(spark, {indicator.id: years for indicator in indicators})
+    landed = write_result(replies, new_folder(spark, "landed-pages"))
+    return pages.summarize_requests(checkpointed(pages.outline(landed))).drop("stopped_at")
+
+
 def classification_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of all editions of the classification, read from CSV files."""
     folder = new_folder(spark, "classification")

@@ -10,6 +10,7 @@ from macropanel.indicators import Indicator
 
 TABLE_SCHEMAS = {
     "api_pages": schemas.PAGE,
+    "page_attempts": schemas.PAGE_ATTEMPT,
     "observations": schemas.OBSERVATION,
     "economies": schemas.ECONOMY,
     "class_lines": schemas.CLASS_LINE,

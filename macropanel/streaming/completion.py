@@ -36,8 +36,8 @@ class RequestCompletion(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.seen = BatchLog(self.store, "pages_seen", OUTLINE)
-        self.released = BatchLog(self.store, "released_requests", RELEASE)
+        self.seen = BatchLog(self.store, "pages_seen", OUTLINE, F.col("request_id"))
+        self.released = BatchLog(self.store, "released_requests", RELEASE, F.col("request_id"))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return outline(stream)
@@ -46,10 +46,11 @@ class RequestCompletion(StreamJob):
         arrived = self.seen.put(batch, batch_id)
         # Request ids rise with time, so this range lets the scans skip most older files.
         lowest, highest = arrived.agg(F.min("request_id"), F.max("request_id")).first()
-        in_range = F.col("request_id").between(F.lit(lowest), F.lit(highest))
-        done = self.released.read(before=batch_id).where(in_range)
+        in_range = F.col("request_id") <= F.lit(highest)
+        done = self.released.since(lowest, before=batch_id).where(in_range)
         waiting = arrived.select("request_id").distinct().join(done, "request_id", "left_anti")
-        pages = join_lookup(self.seen.read().where(in_range), checkpointed(waiting), ["request_id"])
+        seen = self.seen.since(lowest, before=batch_id + 1).where(in_range)
+        pages = join_lookup(seen, checkpointed(waiting), ["request_id"])
         complete = summarize_requests(checkpointed(pages.distinct())).where(is_complete())
         self.released.put(
             complete.select(

@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
+import json
 import math
 import posixpath
 import re
 from abc import ABC, abstractmethod
+from bisect import bisect_left
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from macropanel import schemas
+from macropanel import files, schemas
 from macropanel.runtime import configured, new_folder
 from macropanel.sinks.warehouse import Warehouse
 
@@ -97,22 +99,50 @@ class StreamJob(ABC):
 
 
 class BatchLog:
-    """An append-only table with a partition for each batch, which a repeated batch replaces."""
+    """An append-only table with a partition for each batch, which a repeated batch replaces.
 
-    def __init__(self, store: Warehouse, name: str, schema: StructType):
+    `mark` is an integer of each row that tends to rise with time. Each batch notes the highest
+    mark so far, so a reader finds by bisection how far back to look and lists no older folder.
+    """
+
+    def __init__(self, store: Warehouse, name: str, schema: StructType, mark: Column):
         stamped = schemas.struct(schema, batch_id=schemas.LONG)
         self._table = store.table(name, stamped, partition_by=("batch_id",))
+        self._mark = mark
 
     def put(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Store a batch's rows, and return them as stored."""
         stamped = rows.withColumn("batch_id", F.lit(batch_id).cast("long"))
         self._table.replace_partitions(stamped, cluster=False)
-        return self._table.only(str(batch_id)).read().drop("batch_id")
-
-    def read(self, before: int | None = None) -> DataFrame:
-        """The rows of all batches, or of those `before` a batch id."""
-        rows = self._table.read()
-        return (rows if before is None else rows.where(F.col("batch_id") < before)).drop("batch_id")
+        stored = self._table.only(str(batch_id)).read().drop("batch_id")
+        if not files.exists(self._table.spark, self._note(batch_id)):
+            earlier = self._highest_until(batch_id - 1) if batch_id else -math.inf
+            unnoted, earlier = (stored, earlier) if earlier < math.inf else (self.read(), -math.inf)
+            (own,) = unnoted.agg(F.max(self._mark)).first()
+            highest = earlier if own is None else max(earlier, own)
+            files.create_text(self._table.spark, self._note(batch_id), json.dumps([highest]))
+        return stored
+
+    def read(self) -> DataFrame:
+        """The rows of all batches."""
+        return self._table.read().drop("batch_id")
+
+    def since(self, lowest: int | None, before: int) -> DataFrame:
+        """The rows marked `lowest` or more in the batches `before` an id. None asks for no row."""
+        batches = range(0 if lowest is None else before)
+        recent = batches[bisect_left(batches, lowest, key=self._highest_until) :]
+        rows = self._table.only(*map(str, recent)).read()
+        return rows.where(self._mark >= F.lit(lowest)).drop("batch_id")
+
+    def _highest_until(self, batch_id: int) -> float:
+        """The highest mark up to a batch. If its note is missing or cut short, it could be any."""
+        try:
+            return json.loads(files.read_text(self._table.spark, self._note(batch_id)))[0]
+        except (FileNotFoundError, ValueError):
+            return math.inf
+
+    def _note(self, batch_id: int) -> str:
+        return f"{self._table.path}/_highest/{batch_id}.json"
 
 
 def _any_of(names: list[str]) -> str:

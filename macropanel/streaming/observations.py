@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +21,6 @@ _VERSION = schemas.subset(schemas.OBSERVATION, "obs_id", "fetched_at")
 _PANEL_FIELDS = ("indicator", "country", "countryiso3code", "date", "value")
 
 VERSIONED_RECORD = schemas.struct(_VERSION, schemas.subset(schemas.RECORD, *_PANEL_FIELDS))
-VERSIONED_PANEL = schemas.struct(_VERSION, schemas.PANEL)
 
 ALERT = schemas.struct(
     indicator_id=schemas.STRING,
@@ -57,7 +55,6 @@ class LiveRefresh(StreamJob):
         self, spark: SparkSession, folder: str, economies: DataFrame, indicator_ids: Sequence[str]
     ):
         super().__init__(spark, folder)
-        self.store = replace(self.store, panel_schema=VERSIONED_PANEL)
         self.regions = region_lookup(economies)
         self.indicator_ids = list(indicator_ids)
 
@@ -68,6 +65,7 @@ class LiveRefresh(StreamJob):
         versions = checkpointed(self.regions.join(batch))
         touched = versions.agg(F.collect_set("indicator_id")).first()[0]
         if touched:
+            self.store.mark_streamed()
             self.store.indicators.only(*touched).upsert(versions, newer_by=VERSION_ORDER)
             self.store.rebuild_ranked(touched)
 
@@ -86,7 +84,8 @@ class CleanAppend(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, economies: DataFrame):
         super().__init__(spark, folder)
         self.regions = region_lookup(economies)
-        self.rows = BatchLog(self.store, "clean_observations", VERSIONED_PANEL)
+        schema = schemas.VERSIONED_PANEL
+        self.rows = BatchLog(self.store, "clean_observations", schema, F.col("obs_id"))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return well_formed(stream)
@@ -105,7 +104,7 @@ class CleanAppend(StreamJob):
         block = F.shiftright("obs_id", _ID_BLOCK_BITS).alias("block")
         blocks = checkpointed(batch.groupBy(block).agg(F.min("obs_id").alias("lowest")))
         lowest = blocks.agg(F.min("lowest")).first()[0]
-        recent = self.rows.read(before=batch_id).where(F.col("obs_id") >= F.lit(lowest))
+        recent = self.rows.since(lowest, before=batch_id)
         return join_lookup(recent.select("obs_id", block), blocks, ["block"], "left_semi")
 
     def result(self) -> DataFrame:
@@ -115,7 +114,7 @@ class CleanAppend(StreamJob):
 class RevisionAlerts(StreamJob):
     """Lists the figures that have moved by more than `threshold` since their first release.
 
-    The state is two versions per figure, so a batch touches only the figures that it mentions.
+    The state is two versions per figure of a listed code. A batch touches only those it mentions.
     """
 
     schema = VERSIONED_RECORD
@@ -130,14 +129,13 @@ class RevisionAlerts(StreamJob):
         self.alerts = self.store.table("alerts", ALERT, schemas.FIGURE_KEY, ("year",))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return first_and_last(well_formed(stream))
+        return first_and_last(self.regions.join(well_formed(stream), "left_semi"))
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         ends = [f"{end}.{field}" for field in ("value", "fetched_at") for end in ("first", "last")]
         figures = checkpointed(batch.select(*schemas.FIGURE_KEY, *ends).toDF(*ALERT.names))
         movement = F.abs(F.col("last_value") - F.col("first_value"))
-        moved = figures.where(movement > self.threshold * F.abs("first_value") + NOISE)
-        raised = self.regions.join(moved, "left_semi")
+        raised = figures.where(movement > self.threshold * F.abs("first_value") + NOISE)
         years = figures.agg(F.collect_set("year")).first()[0]
         touched = self.alerts.only(*map(str, years))
         standing = touched.read().join(figures, list(schemas.FIGURE_KEY), "left_anti")

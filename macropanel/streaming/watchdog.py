@@ -62,7 +62,7 @@ class RunWatchdog(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, deadline_seconds: int = 60):
         super().__init__(spark, folder)
         self.deadline_seconds = deadline_seconds
-        self.events = BatchLog(self.store, "events_seen", EVENT)
+        self.events = BatchLog(self.store, "events_seen", EVENT, F.unix_micros("logged_at"))
         key = (*RUN_KEY, "started_at")
         self.states = self.store.table("run_states", RUN_STATE, key, ("start_month",))
 
@@ -76,7 +76,8 @@ class RunWatchdog(StreamJob):
         first_start, last_start, last_end = (
             F.timestamp_micros(F.lit(at)) for at in (earliest - deadline, latest, latest + deadline)
         )
-        nearby = self.events.read().where(F.col("logged_at").between(first_start, last_end))
+        recent = self.events.since(earliest - deadline, before=batch_id + 1)
+        nearby = recent.where(F.col("logged_at").between(first_start, last_end))
         relevant = join_lookup(nearby, arrived.select(*RUN_KEY).distinct(), RUN_KEY).distinct()
         states = (
             match_ends(relevant, self.deadline_seconds)

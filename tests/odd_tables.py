@@ -36,7 +36,8 @@ def odd_tables(seed: int) -> dict[str, list[dict]]:
         "class_lines": _class_lines(random),
         "load_batches": batches,
         "staged_rows": staged,
-        "run_log": _events(random),
+        "run_log": _with_settings(_events(random), random),
+        "page_attempts": _attempts(random),
     }
 
 
@@ -130,6 +131,28 @@ def _pages(random: Random) -> list[dict]:
     return random.sample(rows, len(rows))
 
 
+def _attempts(random: Random) -> list[dict]:
+    faults = [(503, ""), (429, ""), (404, "gone"), (206, "[]"), (200, "[{}, [{}"), (None, None)]
+    rows = []
+    for page in _pages(random):
+        replies = random.choices(faults, k=random.choice([0, 0, 0, 0, 1, 2, 6]))
+        replies += [(page["status"], page["body"]), (200, "[]")][: random.randint(1, 2)]
+        for attempt, (status, body) in enumerate(replies, random.randint(1, 2)):
+            rows.append(page | {"attempt": attempt, "status": status, "body": body})
+    return random.sample(rows, len(rows))
+
+
+def _with_settings(events: list[dict], random: Random) -> list[dict]:
+    configs = [
+        *(None, "null", '"text"', '[{"range": "in a list"}]', "{}"),
+        *['{"range": "2019:2021", "": ""}', ' { "" : "" , "range" : "2019\\u003a2021" } '] * 4,
+        '{"range": "first", "path": "a\\"b\\\\", "range": "last"}',
+        '{"range": "replaced", "range": 7, "path": {"range": "nested"}, "flag": true, "n": null}',
+        '{"range": "7", "path": "{}", "flag": "true"}',
+    ]
+    return [row | {"config": random.choice(configs)} for row in events]
+
+
 def _class_line(random: Random) -> str:
     choices = ([*NAMES, "#1", "a\\"], CODES, REGIONS, TIERS, ["lending"], ["surplus"])
     fields = [random.choice(options) for options in choices[: random.randint(2, 6)]]

@@ -91,6 +91,52 @@ def test_stream_then_query_the_tables(spark, settings, tmp_path, capsys):
     assert "25.0" in capsys.readouterr().out
 
 
+def test_no_command_lets_an_older_version_into_a_streamed_table(spark, settings, tmp_path):
+    path, landing, late = settings(), tmp_path / "landing", tmp_path / "late"
+
+    def stream(name, *landed):
+        write_rows(landing / f"{name}.parquet", schemas.OBSERVATION, list(landed))
+        assert main(["stream", path, str(landing)], spark) == SUCCEEDED
+
+    newer = [("AAA", 2020), ("BBB", 2020), ("AAA", 2022)]
+    stream("first", *(observation(n, *key, 2.0, second=60) for n, key in enumerate(newer)))
+    (tmp_path / "lookup.csv").write_text("Code,Region\nAAA,North\nBBB,West\n")
+    write_rows(late / "1.parquet", schemas.OBSERVATION, [observation(7, "AAA", 2021, 2.0, 60)])
+    assert main(["reclassify", path], spark) == SUCCEEDED
+    assert main(["backfill", path, str(late)], spark) == SUCCEEDED
+    assert main(["refresh", path], spark) == BAD_SETTINGS
+    assert main(["catch-up", path, str(late)], spark) == BAD_SETTINGS
+
+    stream("older", *(observation(9, *key, 999.0) for key in [*newer, ("AAA", 2021)]))
+    stored = Warehouse(spark, str(tmp_path / "warehouse")).indicators.read()
+    assert rows_of(stored, "region", "value") == [("North", 2.0)] * 3 + [("West", 2.0)]
+
+
+def test_a_request_that_cannot_be_landed_is_reported_and_audited(spark, settings, tmp_path):
+    (tmp_path / "2020-2.json").write_text("made up for the test: not JSON")
+    assert main(["land", settings(), str(tmp_path / "landing")], spark) == RUN_FAILED
+    stops = spark.read.parquet(str(tmp_path / "warehouse" / "cut_short_requests"))
+    assert rows_of(stops, "run_id", "stop_page", "stop_reason") == [(1, 2, "bad_body")]
+    events = Warehouse(spark, str(tmp_path / "warehouse")).run_log.read()
+    assert rows_of(events, "run_id", "status") == [(1, "fail"), (1, "start")]
+
+
+def test_build_the_example_tables_and_query_them(spark, settings, tmp_path):
+    rows = series("AAA", 2020, [1.0]) + series("BBB", 2020, [4.5])
+    Warehouse(spark, str(tmp_path / "warehouse")).import_panel(panel_of(spark, rows))
+    tables, output = ["region_summary", "leader_gaps"], str(tmp_path / "output")
+    assert main(["build", settings(), str(EXAMPLES / "sql"), *tables], spark) == SUCCEEDED
+    gaps = ["SELECT leader, gap FROM leader_gaps", "--table", "leader_gaps", "--output", output]
+    assert main(["sql", settings(), *gaps], spark.newSession()) == SUCCEEDED
+    assert rows_of(spark.read.parquet(output)) == [("BBB", 0.0), ("BBB", 3.5)]
+
+
+def test_import_the_example_lookup(spark, tmp_path, capsys):
+    command = ["import-lookup", str(EXAMPLES / "classification.csv"), str(tmp_path / "lookup")]
+    assert main(command, spark) == SUCCEEDED
+    assert "8 codes stored" in capsys.readouterr().out
+
+
 def test_catch_up_and_reclassify(spark, settings, tmp_path):
     landing = tmp_path / "landing"
     write_rows(landing / "1.parquet", schemas.OBSERVATION, [observation(1, "AAA", 2024, 12.5)])

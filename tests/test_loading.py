@@ -92,6 +92,46 @@ def test_a_write_that_dies_changes_nothing(spark, table):
     assert content(table) == STORED
 
 
+def test_a_write_that_dies_with_files_staged_changes_nothing(spark, tmp_path):
+    @F.udf("double", useArrow=False)
+    def dies_once_staged(value):
+        if any(tmp_path.glob("indicators/.spark-staging*/**/*.parquet")):
+            raise RuntimeError("stopped with files staged")
+        return value
+
+    table = Warehouse(spark, str(tmp_path)).indicators.only(GDP.id)
+    table.append(batch(spark, *STORED))
+    # There are more tasks than cores, so the last ones start after the first have written.
+    rows = spark.range(100, numPartitions=3 * spark.sparkContext.defaultParallelism).select(
+        F.lit(GDP.id).alias("indicator_id"),
+        F.lit(2021).alias("year"),
+        F.col("id").cast("string").alias("country_code"),
+        dies_once_staged(F.col("id").cast("double")).alias("value"),
+    )
+    with pytest.raises(Exception, match="stopped with files staged"):
+        table.overwrite(rows.to(schemas.PANEL), cluster=False)
+    assert content(table) == STORED
+
+
+def test_a_large_year_is_read_from_the_database_by_several_tasks(spark, database, as_if_huge):
+    rows = [(f"C'{n // 2:02d}{' ' * (n % 2)}", 2020, 1.0) for n in range(38)]
+    rows += [("ZZZ", 2019, 1.0), ("AAA", 2021, 1.0)]
+    table = database.table("one large year", schemas.PANEL, schemas.TABLE_KEY)
+    table.append(batch(spark, *rows))
+    assert rows_of(table.read(), "country_code", "year", "value") == sorted(rows)
+    tasks = table.read().groupBy(F.spark_partition_id()).count().collect()
+    assert len(tasks) == 4 and max(task["count"] for task in tasks) <= 11
+
+
+def test_a_database_table_gains_the_columns_declared_since(spark, database):
+    older = database.table("older", schemas.EXPORT, schemas.TABLE_KEY)
+    older.append(batch(spark, ("A", 2020, 1.0)))
+    table = database.table("older", schemas.PANEL, schemas.TABLE_KEY)
+    assert rows_of(table.read(), "country_code", "region") == [("A", None)]
+    table.append(batch(spark, ("B", 2020, 1.0)))
+    assert rows_of(table.read(), "country_code", "region") == [("A", None), ("B", "North")]
+
+
 def test_rows_staged_twice_by_a_retried_task_are_loaded_once(spark, database, monkeypatch):
     fill, doubled = JdbcTable._fill, [True, False]
 

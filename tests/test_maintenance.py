@@ -8,7 +8,6 @@ from pyspark.errors import AnalysisException
 from macropanel import schemas
 from macropanel.indicators import CPI, GDP
 from macropanel.operators.ranking import rank_panel
-from macropanel.operators.versions import usable
 from macropanel.plans import statements
 from macropanel.plans.catch_up import catch_up, change_table
 from macropanel.plans.config import DatabaseSettings, JobConfig
@@ -20,8 +19,8 @@ from macropanel.sources.pages import SavedPages
 from tests.helpers import assert_same_rows, figure, frame, observation, panel_of, rows_of, series
 
 LOWEST_FIRST = """
-    SELECT year, country_code, country_name, region, value AS "cpi", 0, 0,
-           row_number() OVER (PARTITION BY year ORDER BY value), 1
+    SELECT year, country_code, country_name, region, value AS "cpi",
+           row_number() OVER (PARTITION BY year ORDER BY value) AS rank_cpi_by_year
     FROM cpi;
 """
 
@@ -52,9 +51,9 @@ def loaded(runs):
 def test_catch_up_jumps_gaps_and_records_each_change_once(spark, warehouse, look_back, updated):
     landed = [observation(year, "AAA", year, 9.0) for year in (2018, 2019, 2020, 2024)]
     economies = frame(spark, schemas.ECONOMY, [{"code": "AAA", "region": "North"}])
-    versions = usable(frame(spark, schemas.OBSERVATION, landed), economies)
+    observations = frame(spark, schemas.OBSERVATION, landed)
     for _ in range(2):
-        catch_up(warehouse, versions, [GDP.id], look_back)
+        catch_up(warehouse, observations, economies, [GDP.id], look_back)
     changes = rows_of(change_table(warehouse).read(), "year", "action")
     assert changes == [(year, "updated") for year in updated] + [(2024, "inserted")]
     stored = warehouse.indicators.only(GDP.id).read()
@@ -128,6 +127,39 @@ def test_a_missing_or_faulty_file_leaves_all_tables(warehouse, tmp_path, text, e
     assert rows_of(warehouse.ranked.read()) == before
 
 
+def test_a_ranked_file_may_reorder_add_and_omit_columns(spark, warehouse, config, tmp_path):
+    database = Database.embedded(spark, str(tmp_path / "db"))
+    config = replace(config, indicators=(CPI,), database=DatabaseSettings(database.url))
+    Maintenance(spark, config).republish()
+    (tmp_path / "cpi_ranked.sql").write_text("""
+        -- Unlike the standard file, this one does not read indicator_rows.
+        SELECT rank() OVER (ORDER BY value DESC) AS rank_cpi_by_year, value > 5 AS "is high",
+               avg(value) OVER () AS avg_cpi_by_region, country_code
+        FROM cpi
+    """)
+    assert loaded(Maintenance(spark, replace(config, sql_folder=str(tmp_path))).republish()) == [0]
+    for table in (warehouse.published(CPI), database.query('SELECT * FROM "cpi_ranked"')):
+        assert table.columns == ["rank_cpi_by_year", "is high", "avg_cpi_by_region", "country_code"]
+        assert rows_of(table) == [(1, True, 5.5, "BBB"), (2, False, 5.5, "AAA")]
+    assert rows_of(warehouse.ranked.read(), "rank_by_year", "value") == [(1, None), (2, None)]
+
+
+def test_a_table_of_any_shape_is_replaced_whole_or_not_at_all(warehouse, tmp_path):
+    def build(statement):
+        (tmp_path / "mine.sql").write_text(statement)
+        panel = warehouse.indicators.read()
+        statements.materialize_tables(warehouse, panel, ["mine"], str(tmp_path), [GDP])
+        return warehouse.sql_table("mine").dtypes, rows_of(warehouse.sql_table("mine"))
+
+    assert build("SELECT count(*) AS n FROM stored_panel") == ([("n", "bigint")], [(5,)])
+    assert build("SELECT 'x' AS a, n + 1 AS b FROM mine")[1] == [("x", 6)]
+    for faulty in ("SELECT 1 / (value - 3) AS fails_late FROM gdp", "SELEKT 1"):
+        with pytest.raises(Exception, match="DIVIDE_BY_ZERO|PARSE_SYNTAX_ERROR"):
+            build(faulty)
+        assert rows_of(warehouse.sql_table("mine")) == [("x", 6)]
+    assert build("SELECT year FROM gdp WHERE value < 0") == ([("year", "int")], [])
+
+
 def test_a_backfill_fills_only_the_holes_and_takes_the_newest_version(spark, warehouse, config):
     warehouse.indicators.append(panel_of(spark, series("BBB", 2016, [1.0, None, None, None, 5.0])))
     landed = [observation(year, "BBB", year, 7.0) for year in (2015, 2016, 2017, 2019, 2021)]

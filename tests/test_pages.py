@@ -17,6 +17,12 @@ ONE, TWO = [record("AAA", 2020, 1.0)], [record("BBB", 2020, 2.0)]
 KINDS = {
     reply(ONE): "data",
     ' [ {} ,\n [ { } ] , "more" ] ': "data",
+    '[{"page": 1, "page": 1}, [{"note": 1, "note": 2}]]': "data",
+    '[{"more": {"a": "}, ["}}, [{}]]': "data",
+    '[{"text": "\\"}, [{"}, []]': "end",
+    '[null, "[1]"]': "end",
+    "[{}, [ ]]": "end",
+    "[NaN, [{}]]": "bad_body",
     "[{}, []]": "end",
     "[{}, null]": "end",
     "[{}]": "end",
@@ -41,6 +47,22 @@ def test_kinds_of_page(spark):
     assert dict(rows_of(outlined, "body", "kind")) == KINDS
 
 
+def test_only_an_integer_total_is_announced(spark):
+    totals = {"12": 12, "12.7": None, '"12"': None, "true": None, "null": None, "[12]": None}
+    bodies = {f'[{{"total": {text}}}, [{{}}]]': total for text, total in totals.items()}
+    bodies['[[{"total": 3}], [{}]]'] = None
+    outlined = pages.outline(frame(spark, schemas.PAGE, request(1, 2020, *bodies)), "body")
+    assert dict(rows_of(outlined, "body", "announced")) == bodies
+
+
+def test_records_come_from_data_pages_only_and_a_repeated_key_counts_last(spark):
+    sound = [body for body, kind in KINDS.items() if kind != "bad_body"]
+    saved = frame(spark, schemas.PAGE, request(1, 2020, *sound, '[{}, [{"value": 1, "value": 2}]]'))
+    *counted, (_, last_value) = rows_of(pages.decode(saved), "page", "value")
+    assert [sound[page - 1] for page, _ in counted] == [b for b in sound if KINDS[b] == "data"]
+    assert last_value == 2
+
+
 @pytest.fixture(scope="module")
 def saved(tmp_path_factory):
     requests = [

@@ -3,14 +3,18 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
-from macropanel import catalog
+from macropanel import catalog, schemas
+from macropanel.analysis.standings import top_ranks
 from macropanel.indicators import GDP, YearRange
 from macropanel.operators.ranking import rank_panel
-from macropanel.runtime import BROADCAST_BYTES, configured
+from macropanel.plans.catch_up import LookBack
+from macropanel.runtime import BROADCAST_BYTES, checkpointed, configured
 from macropanel.sinks.warehouse import Warehouse
-from macropanel.sources.pages import SavedPages
-from macropanel.sources.tables import read_panel, table_path
+from macropanel.sources.pages import SavedPages, delivered_pages, find_stops, outline
+from macropanel.sources.tables import read_panel, read_tables, table_path
+from tests.helpers import record, request, write_rows
 
 QUERIES = catalog.queries()
 
@@ -54,6 +58,39 @@ def test_the_stored_order_of_a_ranking_costs_no_further_shuffle(spark, data_dir,
     assert shuffles(plan_of(ranked.orderBy("indicator_id", "year", "country_code"))) == 1
 
 
+def test_a_sliced_ranking_is_ordered_without_sampling_its_result(
+    spark, as_if_huge, data_dir, plan_of
+):
+    ranked = rank_panel(read_panel(spark, data_dir), ordered=True)
+    assert "rangepartitioning" not in plan_of(ranked)
+    keys = ranked.select(*schemas.FIGURE_KEY, F.spark_partition_id()).collect()
+    assert keys == sorted(keys) and keys[-1][-1] > 1
+
+
+def test_page_bodies_stay_put_while_few_requests_are_broken(spark, plan_of, tmp_path):
+    saved = [page for n in range(200) for page in request(n, 2020, [record("A", 2020, 1.0)], [])]
+    pages = spark.read.parquet(write_rows(tmp_path / "pages.parquet", schemas.PAGE, saved[:-1]))
+    with configured(spark, {BROADCAST_BYTES: 500, "spark.sql.autoBroadcastJoinThreshold": -1}):
+        delivered = delivered_pages(pages, checkpointed(find_stops(outline(pages))))
+        assert shuffles(plan_of(delivered)) == 0
+    assert delivered.select("request_id").distinct().count() == 199
+
+
+def test_a_catch_up_reads_only_the_years_in_reach(spark, data_dir, plan_of, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path))
+    warehouse.import_panel(read_panel(spark, data_dir, GDP).where("year <= 2020"))
+    stored = warehouse.indicators.read()
+    landed = read_tables(spark, data_dir, "observations", "economies")
+    plan = plan_of(LookBack(stored, [GDP.id], 2, 2000).compare(stored, *landed))
+    assert re.search(r"PartitionFilters:.*year#\d+ >= 2019", plan)
+    assert re.search(r"PushedFilters:.*EqualTo\(indicator.id.*GreaterThanOrEqual\(date,2019", plan)
+
+
+def test_the_leaders_are_trimmed_before_their_shuffle(spark, data_dir, plan_of):
+    plan = plan_of(top_ranks(read_panel(spark, data_dir), 10))
+    assert re.search(r"rank\(.*\), 10, Partial", plan)
+
+
 def test_the_requested_indicators_and_years_reach_the_scan(spark, data_dir, plan_of):
     saved = SavedPages(table_path(data_dir, "api_pages"))
     plan = plan_of(

@@ -2,10 +2,13 @@
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from macropanel import schemas
 from macropanel.indicators import GDP
+from macropanel.sinks.warehouse import Warehouse
 from macropanel.streaming.completion import RequestCompletion
+from macropanel.streaming.job import BatchLog
 from macropanel.streaming.observations import (
     ArrivalCounts,
     CleanAppend,
@@ -96,6 +99,25 @@ def test_alerts_of_years_outside_a_batch_are_not_rewritten(feed, economies):
     assert rows_of(job.result(), "year") == [(2020,), (2021,)]
 
 
+def test_unlisted_codes_never_enter_the_alerts_state(spark, economies, tmp_path):
+    landed = [observation(1, "AAA", 2020, 1.0), observation(2, "???", 2020, 1.0)]
+    job = RevisionAlerts(spark, str(tmp_path), economies)
+    assert rows_of(job.prepare(frame(spark, schemas.OBSERVATION, landed)), "country_code") == [
+        ("AAA",)
+    ]
+
+
+def test_a_batch_log_lists_only_the_batches_that_can_matter(spark, tmp_path):
+    schema = schemas.struct(id=schemas.LONG)
+    log = BatchLog(Warehouse(spark, str(tmp_path)), "log", schema, F.col("id"))
+    for batch_id, ids in enumerate([[], [1, 2], [5], [3], [8]]):
+        log.put(frame(spark, schema, [{"id": id_} for id_ in ids]), batch_id)
+    recent = log.since(3, before=4)
+    assert rows_of(recent) == [(3,), (5,)]
+    assert {file.split("/")[-2] for file in recent.inputFiles()} == {"batch_id=2", "batch_id=3"}
+    assert log.since(9, before=5).inputFiles() == [] and log.since(None, before=5).isEmpty()
+
+
 def test_late_rows_are_counted_on_the_day_of_their_fetch(feed):
     deliver = feed(ArrivalCounts, schemas.OBSERVATION)
     deliver(observation(1, "AAA", 2020, 1.0, 0, indicator=None, landed_at=at(DAY)))
