@@ -112,6 +112,8 @@ def text_batches(batches: Iterable[pa.RecordBatch], max_bytes: int) -> Iterator[
         ends, start = offsets_of(_weights(batch["text"])), 0
         while (end := int(np.searchsorted(ends, ends[start] + room))) <= batch.num_rows:
             yield pa.concat_batches([*held, batch[start:end]])
+            # Arrow would keep what the last batch's work freed, out of numpy's reach.
+            pa.default_memory_pool().release_unused()
             held, room, start = [], max_bytes, end
         if start < batch.num_rows:
             held.append(batch[start:])

@@ -32,6 +32,7 @@ _MAP_CELLS = 256 * _KNOTS
 # How many decisions' worth of evidence it takes to move a weight, and how far one step may go.
 _INERTIA, _MAX_STEP = 20.0, 0.25
 _LEARNING_BATCH, _SCORING_BATCH = 512, 4096
+_CACHE_BITS = 20
 _PLACES = np.arange(8)
 
 
@@ -86,7 +87,7 @@ class MixingModel:
     def untrained(cls, predictors: Predictors, counters: np.ndarray) -> MixingModel:
         """A model that averages its predictors and refines nothing."""
         weights = np.full((_GATES, len(predictors.orders)), 1 / len(predictors.orders))
-        return cls(predictors, counters.astype(np.float32), weights, np.zeros(_MAP_CELLS))
+        return cls(predictors, np.asarray(counters, np.float32), weights, np.zeros(_MAP_CELLS))
 
     def costs(self, grams: np.ndarray) -> np.ndarray:
         """The bits that it takes to code the last byte of each gram."""
@@ -159,6 +160,21 @@ class MixingModel:
         return np.log((ones + _PSEUDO_COUNT) / (zeros + _PSEUDO_COUNT)), gates
 
 
+class CostCache:
+    """A model's costs, with the latest gram of each hash slot remembered."""
+
+    def __init__(self, model: MixingModel):
+        self.model = model
+        self._grams, self._costs = np.full(1 << _CACHE_BITS, -1), np.zeros(1 << _CACHE_BITS)
+
+    def costs(self, grams: np.ndarray) -> np.ndarray:
+        slots = (scrambled(grams) >> 64 - _CACHE_BITS).astype(np.int64)
+        costs, new = self._costs[slots], np.flatnonzero(self._grams[slots] != grams)
+        costs[new] = self.model.costs(grams[new])
+        self._grams[slots[new]], self._costs[slots[new]] = grams[new], costs[new]
+        return costs
+
+
 def _bits(grams: np.ndarray) -> np.ndarray:
     return grams[:, None] >> 7 - _PLACES & 1
 

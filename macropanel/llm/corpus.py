@@ -12,7 +12,6 @@ from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from macropanel.llm.arrays import binary_rows
 from macropanel.operators.skew import Lookup
 from macropanel.runtime import new_folder, use_all_cores
 
@@ -89,27 +88,27 @@ def most_frequent(counts: DataFrame, column: str, max_bytes: int) -> DataFrame:
     return counts
 
 
-def stripes_of(vector: np.ndarray) -> pa.RecordBatch:
+def stripes_of(vector: np.ndarray) -> Iterator[pa.RecordBatch]:
     """A task's contribution to a `vector_sum`, as rows of `STRIPE`."""
-    offsets = np.append(np.arange(0, vector.size, _STRIPE_LENGTH), vector.size)
-    values = binary_rows(np.ascontiguousarray(vector, float).ravel(), offsets)
-    return pa.record_batch({"first": offsets[:-1], "values": values})
+    for first in range(0, vector.size, _STRIPE_LENGTH):
+        values = vector.ravel()[first : first + _STRIPE_LENGTH].astype(float)
+        yield pa.record_batch({"first": [first], "values": [values.tobytes()]})
 
 
-def vector_sum(stripes: DataFrame, length: int) -> np.ndarray:
-    """Add up the tasks' vectors stripe by stripe, so that only their total is collected."""
+def vector_sum(stripes: DataFrame, length: int, dtype: type = float) -> np.ndarray:
+    """Add up the tasks' vectors stripe by stripe. Only their total is collected, as `dtype`."""
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = 0.0
         for batch in batches:
             total = sum((np.frombuffer(row.as_buffer()) for row in batch["values"]), total)
             first = batch["first"][:1]
-        yield pa.record_batch({"first": first, "values": [total.tobytes()]})
+        yield pa.record_batch({"first": first, "values": [total.astype(dtype).tobytes()]})
 
-    vector = np.zeros(length)
+    vector = np.zeros(length, dtype)
     totals = stripes.groupBy("first").applyInArrow(add, STRIPE).toArrow()
     for first, values in zip(totals["first"].to_numpy(), totals["values"], strict=True):
-        vector[first : first + _STRIPE_LENGTH] = np.frombuffer(values.as_buffer())
+        vector[first : first + _STRIPE_LENGTH] = np.frombuffer(values.as_buffer(), dtype)
     return vector
 
 

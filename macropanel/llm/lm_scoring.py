@@ -14,6 +14,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -22,13 +23,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from macropanel.llm.arrays import offsets_of, places_in, row_sums, text_batches, text_slices
-from macropanel.llm.context_mixing import MixingModel, Predictors, byte_grams
+from macropanel.llm.context_mixing import CostCache, MixingModel, Predictors, byte_grams
 from macropanel.llm.corpus import STRIPE, most_frequent, share, stored, stripes_of, vector_sum
 from macropanel.llm.words import Words
 from macropanel.runtime import use_all_cores
 
 _SMOOTHING = 0.1
-_BATCH_BYTES, _TALLY_BYTES = 4 << 20, 16 << 20
+_BATCH_BYTES = 2 << 20
+_BATCHES_PER_TALLY = 6
 _GRAMS_PER_SHARD = 200_000
 _SLOTS_PER_GRAM, _MIN_SLOT_BITS = 16, 12
 
@@ -100,12 +102,11 @@ def fit_mixing_model(texts: DataFrame, orders: tuple[int, ...], max_slot_bits: i
     """Learn from every byte of `texts`. The result does not depend on how they are partitioned."""
 
     def count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_batches(batches, _TALLY_BYTES):
-            tallies = []
-            for part in text_slices(batch["text"], _BATCH_BYTES):
-                grams, _ = byte_grams(_words(part), max(orders))
-                tallies.append(pa.table(np.unique(grams, return_counts=True), ["gram", "times"]))
-            yield from _summed(tallies, "gram")
+        def tally(batch: pa.RecordBatch) -> pa.Table:
+            grams, _ = byte_grams(_words(batch["text"]), max(orders))
+            return pa.table(np.unique(grams, return_counts=True), ["gram", "times"])
+
+        return _merged(map(tally, text_batches(batches, _BATCH_BYTES)), "gram")
 
     tallies = texts.select("text").mapInArrow(count_grams, "gram long, times long")
     grams = stored(tallies.groupBy("gram").agg(F.sum("times").alias("times")), "grams")
@@ -116,17 +117,19 @@ def fit_mixing_model(texts: DataFrame, orders: tuple[int, ...], max_slot_bits: i
     wanted_bits = max((_SLOTS_PER_GRAM * distinct).bit_length(), _MIN_SLOT_BITS)
     predictors = Predictors(orders, min(wanted_bits, max(max_slot_bits, _MIN_SLOT_BITS)))
 
-    def count_bits(rows: pa.Table) -> pa.Table:
-        counters = predictors.count(rows["gram"].to_numpy(), rows["times"].to_numpy())
-        return pa.table(stripes_of(counters))
+    def count_bits(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = pa.Table.from_batches(rows)
+        counters = predictors.count(table["gram"].to_numpy(), table["times"].to_numpy())
+        return stripes_of(counters)
 
-    counters = vector_sum(shards.applyInArrow(count_bits, STRIPE), 2 << predictors.slot_bits)
+    stripes = shards.applyInArrow(count_bits, STRIPE)
+    counters = vector_sum(stripes, 2 << predictors.slot_bits, np.float32)
     model = MixingModel.untrained(predictors, counters.reshape(-1, 2))
     shared = share(texts.sparkSession, model)
 
     def learn(rows: pa.Table) -> pa.Table:
         lesson = shared.value.learn(rows["gram"].to_numpy(), rows["times"].to_numpy())
-        return pa.table(stripes_of(lesson))
+        return pa.Table.from_batches(stripes_of(lesson))
 
     lessons = vector_sum(shards.applyInArrow(learn, STRIPE), model.lesson_length)
     shared.unpersist()
@@ -148,9 +151,7 @@ class Vocabulary:
     @classmethod
     def of(cls, texts: DataFrame) -> Vocabulary:
         def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in text_batches(batches, _TALLY_BYTES):
-                parts = text_batches([batch], _BATCH_BYTES)
-                yield from _summed([_word_tally(part) for part in parts], "word")
+            return _merged(map(_word_tally, text_batches(batches, _BATCH_BYTES)), "word")
 
         tallies = texts.mapInArrow(count_words, "word binary, everywhere long, in_training long")
         sums = (F.sum(name).alias(name) for name in ("everywhere", "in_training"))
@@ -172,11 +173,10 @@ def _score_in_tasks(texts: DataFrame, model: MixingModel, frequent: pa.Table) ->
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         mixer, frequent_words, frequent_counts = shared.value
+        cache = CostCache(mixer)
         for batch in text_batches(batches, _BATCH_BYTES):
             words = _words(batch["text"])
-            grams, offsets = byte_grams(words, max(mixer.predictors.orders))
-            grams = pa.array(grams).dictionary_encode()
-            costs = mixer.costs(grams.dictionary.to_numpy())[grams.indices.to_numpy()]
+            n_bytes, bits = _coded_size(words, cache)
 
             distinct, codes = words.coded()
             places = places_in(frequent_words, distinct)
@@ -188,8 +188,8 @@ def _score_in_tasks(texts: DataFrame, model: MixingModel, frequent: pa.Table) ->
                     "doc_id": batch["doc_id"],
                     "held_out": batch["held_out"],
                     "n_words": np.diff(words.offsets),
-                    "n_bytes": np.diff(offsets),
-                    "bits": row_sums(costs, offsets, float),
+                    "n_bytes": n_bytes,
+                    "bits": bits,
                     "known": row_sums((counts > 0)[codes], words.offsets),
                     "evidence": row_sums(_evidence(counts)[codes], words.offsets, float),
                     "rare_words": rare_words,
@@ -199,6 +199,14 @@ def _score_in_tasks(texts: DataFrame, model: MixingModel, frequent: pa.Table) ->
     return texts.mapInArrow(score, _PARTLY_SCORED)
 
 
+def _coded_size(words: Words, cache: CostCache) -> tuple[np.ndarray, np.ndarray]:
+    """Each text's bytes, its end included, and the bits that the model needs for them."""
+    grams, offsets = byte_grams(words, max(cache.model.predictors.orders))
+    grams = pa.array(grams).dictionary_encode()
+    costs = cache.costs(grams.dictionary.to_numpy())[grams.indices.to_numpy()]
+    return np.diff(offsets), row_sums(costs, offsets, float)
+
+
 def _words(texts: pa.Array) -> Words:
     return Words.of(pc.ascii_lower(texts))
 
@@ -211,12 +219,13 @@ def _word_tally(batch: pa.RecordBatch) -> pa.Table:
     return pa.table([distinct, *counts], ["word", "everywhere", "in_training"])
 
 
-def _summed(tallies: list[pa.Table], key: str) -> list[pa.RecordBatch]:
-    """Merge a task's tallies before they are handed to Spark."""
-    table = pa.concat_tables(tallies)
-    sums = [(name, "sum") for name in table.column_names if name != key]
-    merged = table.group_by(key, use_threads=False).aggregate(sums)
-    return merged.rename_columns(table.column_names).to_batches()
+def _merged(tallies: Iterator[pa.Table], key: str) -> Iterator[pa.RecordBatch]:
+    """Add up a task's tallies, a few at a time, before they are handed to Spark."""
+    while some := list(islice(tallies, _BATCHES_PER_TALLY)):
+        names = some[0].column_names
+        groups = pa.concat_tables(some).group_by(key, use_threads=False)
+        merged = groups.aggregate([(name, "sum") for name in names if name != key])
+        yield from merged.rename_columns(names).to_batches()
 
 
 def _evidence(counts: np.ndarray | int) -> np.ndarray:

@@ -156,7 +156,7 @@ def _term_rarity(texts: DataFrame) -> np.ndarray:
         for batch in batches:
             for block in _blocks(batch["text"]):
                 tally += np.append(np.count_nonzero(term_counts(block), axis=0), len(block))
-        yield stripes_of(tally)
+        yield from stripes_of(tally)
 
     tally = vector_sum(texts.select("text").mapInArrow(holders, STRIPE), _COLUMNS + 1)
     return 1 + np.log((1 + tally[-1]) / (1 + tally[:-1]))
