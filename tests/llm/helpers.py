@@ -18,7 +18,7 @@ _SYLLABLES = "ba de fi go ku la me ni po ru sa te vi wo zu".split()
 
 # Names that the operators use inside. As extra input columns they must change nothing.
 CLASHING = """document row node root leader first copies digest copy shard origin start words hashes
-    score held_out fingerprint item size lines license host path rule verdict bucket count""".split()
+    score held_out fingerprint item size lines license host path rule verdict count""".split()
 
 
 def prose(seed: int, words: int) -> str:

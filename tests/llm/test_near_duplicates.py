@@ -152,9 +152,10 @@ def test_vector_links_and_groups_match_exhaustive_search(spark, max_block_rows):
     expected = [(i, n, c, i == c) for i, n, c in zip(ids, links.sum(axis=1).tolist(), components)]
     expected += [(i, 0, i, True) for i, _, _ in unusable]
 
-    rows = spark.createDataFrame(usable + unusable, "vec_id long, embedding array<double>, label int")
+    schema = "vec_id long, embedding array<double>, label int"
+    rows = with_clashing_columns(spark.createDataFrame(usable + unusable, schema))
     with configured(spark, SMALL_BATCHES):
-        found = embedding_groups(with_clashing_columns(rows), 0.93, "label", 1 - 1e-6, max_block_rows)
+        found = embedding_groups(rows, 0.93, recall=1 - 1e-6, max_block_rows=max_block_rows)
     assert bag(found) == bag(expected)
 
 

@@ -118,7 +118,6 @@ own = [f for _, f in inspect.getmembers(queries, inspect.isfunction) if "queries
 print(all(concurrently(spark, lambda f: f(spark, {str(data_root / "sf0.001")!r}).collect(), own)))
 """
     environment = {name: value for name, value in os.environ.items() if name != "PYTHONPATH"}
-    done = subprocess.run(
-        [sys.executable, "-c", script], cwd=tmp_path, env=environment, capture_output=True, text=True
-    )
+    command = [sys.executable, "-c", script]
+    done = subprocess.run(command, cwd=tmp_path, env=environment, capture_output=True, text=True)
     assert done.stdout.split()[-1:] == ["True"], done.stderr[-2000:]

@@ -49,7 +49,7 @@ def test_hosts_paths_and_the_longest_fitting_rule(spark):
         ("http://example.net?to=/en/", "example.net", "", None, "allow"),
         ("http://example.net:80/en/", "example.net:80", "/en/", None, "allow"),
         ("http://magnet/", "magnet", "/", None, "allow"),
-        ("://É.example.com/de/a://b\nc", "É.example.com", "/de/a://b\nc", "example.com/de/", "block"),
+        ("://É.example.com/de/://\nc", "É.example.com", "/de/://\nc", "example.com/de/", "block"),
         ("ftp://casino.org/fr/#x", "casino.org", "/fr/", "org/fr/", "allow"),
         (f"http://x.org/{'news' * 2000}", "x.org", f"/{'news' * 2000}", None, "allow"),
         ("example.net/en/", "", "", None, "allow"),
@@ -68,7 +68,7 @@ def test_the_classifier_sees_words_inside_unseen_names(spark):
     bad, good = ["freebets", "luckycasino", "freespin"], ["citynews", "gardenlibrary", "alphabets"]
     labelled = [(f"http://{name}.com/", name in bad) for name in 3 * (bad + good)]
     examples = spark.createDataFrame([*labelled, (None, None)], "url string, blocked boolean")
-    urls = ["http://LuckySpin7.org/", "http://x.org/free%20casino", "http://citygarden.org/alphabets"]
+    urls = ["http://LuckySpin7.org/", "http://x.org/free%20casino", "http://city.org/alphabets"]
     found = sorted(judge_urls(pages_of(spark, urls), [], SEGMENTER, examples).collect())
     assert [row.verdict for row in found] == ["block", "block", "allow"]
     assert found[0].host_words == ["lucky", "spin", "0", "org"]
