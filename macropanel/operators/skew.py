@@ -101,22 +101,29 @@ class Lookup:
         return cls(checkpointed(table), keys)
 
     def join(self, rows: DataFrame, how: str = "inner", row_weight: int = 1) -> DataFrame:
-        """Join `rows`, as the left side, by inner, left, left_semi or left_anti.
-
-        `row_weight` is as in `hot_groups`. A stream's keys cannot be measured and are not salted.
-        """
+        """Join `rows`, as the left side, by inner, left, left_semi or left_anti."""
         if self.is_small:
             return rows.join(F.broadcast(self.table), self.keys, how)
-        hot = {} if rows.isStreaming else hot_groups(rows, self.keys, row_weight)
-        if not hot:
-            return rows.join(self.table, self.keys, how)
-
-        is_hot = group_hash(self.keys).isin(list(hot))
-        salts = F.when(is_hot, 4 * shuffle_width(rows.sparkSession)).otherwise(1)
-        # The input partition separates even identical rows, and is the same in a retried task.
-        salted = rows.withColumn("_salt", F.spark_partition_id() % salts)
-        copies = self.table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-        return salted.join(copies, [*self.keys, "_salt"], how).drop("_salt")
+        return salted_join(rows, self.table, self.keys, how, row_weight)
+
+
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", row_weight: int = 1
+) -> DataFrame:
+    """Join to a large table with one row per key, sharing each hot key among all tasks.
+
+    `row_weight` is as in `hot_groups`. A stream's keys cannot be measured and are not salted.
+    """
+    hot = {} if rows.isStreaming else hot_groups(rows, keys, row_weight)
+    if not hot:
+        return rows.join(lookup, list(keys), how)
+
+    is_hot = group_hash(keys).isin(list(hot))
+    salts = F.when(is_hot, 4 * shuffle_width(rows.sparkSession)).otherwise(1)
+    # The input partition separates even identical rows, and is the same in a retried task.
+    salted = rows.withColumn("_salt", F.spark_partition_id() % salts)
+    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
 def join_lookup(

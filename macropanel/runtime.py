@@ -8,6 +8,7 @@ from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -15,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from macropanel import files
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -24,6 +27,9 @@ CONCURRENT_JOBS = "spark.macropanel.concurrentJobs"
 
 _DEFAULTS = {HOT_GROUP_ROWS: 200_000, BROADCAST_BYTES: 64 << 20, CONCURRENT_JOBS: 8}
 
+# By default Spark does not cut a file into smaller pieces than this.
+_SMALLEST_SPLIT_BYTES = 4 << 20
+
 
 def setting(spark: SparkSession, name: str) -> int:
     """One of the library's limits, from the session's configuration."""
@@ -79,12 +85,16 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 
 
 def use_all_cores(scan: DataFrame, *keys: str) -> DataFrame:
-    """Spread a scan of fewer splits than cores, ahead of costly work on each row.
+    """Spread a scan of a few small files, ahead of costly work on each row.
 
     A large input has splits enough and is returned as it is, without a shuffle.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan if 2 * scan.rdd.getNumPartitions() > cores else scan.repartition(cores, *keys)
+    spark, paths = scan.sparkSession, scan.inputFiles()
+    cores = spark.sparkContext.defaultParallelism
+    if not 0 < 2 * len(paths) <= cores:
+        return scan
+    size = sum(files.size(spark, unquote(path)) for path in paths)
+    return scan.repartition(cores, *keys) if size < cores * _SMALLEST_SPLIT_BYTES else scan
 
 
 def one_wave(scan: DataFrame) -> DataFrame:
