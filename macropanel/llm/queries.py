@@ -17,13 +17,13 @@ from macropanel.llm.licenses import scan_licenses
 from macropanel.llm.lm_scoring import score_documents
 from macropanel.llm.packing import pack_by_retrieval
 from macropanel.llm.quality import fit_classifier
-from macropanel.llm.segmentation import fit_segmenter
+from macropanel.llm.segmentation import Segmenter
 from macropanel.llm.simhash import simhash_groups
 from macropanel.llm.tables import read_table, training_labels
 from macropanel.llm.token_counts import count_tokens
 from macropanel.llm.token_files import read_token_files, write_token_files
 from macropanel.llm.tokenizer import Tokenizer
-from macropanel.llm.url_filter import BLOCK_WORDS, judge_urls, visible_text
+from macropanel.llm.url_filter import BLOCK_WORDS, WORD_COLUMNS, judge_urls, visible_text
 from macropanel.runtime import new_folder
 
 # DuckDB statements of the columns that plain SQL can state. The tests hold the queries to them.
@@ -69,10 +69,9 @@ UNIGRAM_SCORES_SQL = r"""
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block every page's URL. The words for splitting names come from the pages' text."""
     pages = read_table(spark, data_dir, "pages")
-    segmenter = fit_segmenter(pages.select(visible_text(F.col("html")).alias("text")), BLOCK_WORDS)
+    segmenter = Segmenter.fit(pages.select(visible_text(F.col("html")).alias("text")), BLOCK_WORDS)
     verdicts = judge_urls(pages, settings.URL_RULES, segmenter)
-    as_text = {name: F.array_join(name, " ") for name in ("host_words", "path_words")}
-    return verdicts.withColumns(as_text)
+    return verdicts.withColumns({name: F.array_join(name, " ") for name in WORD_COLUMNS})
 
 
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:

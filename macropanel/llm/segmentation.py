@@ -1,87 +1,98 @@
-"""Splitting run-together names, such as "freebets", into their most probable words."""
+"""Splitting run-together names, such as "freebets", into their most probable words.
+
+The unigram model is a table of any size. Each distinct name looks its substrings up there by a
+join, and a Viterbi search over the words that it found picks the likeliest split.
+"""
 
 from __future__ import annotations
 
 import math
-import re
-from collections.abc import Iterable, Mapping
-from functools import lru_cache
-from urllib.parse import unquote
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from macropanel.llm.corpus import most_frequent, share, stored
-
-# Every run of digits becomes this token.
-NUMBER = "0"
+from macropanel.llm.corpus import stored
+from macropanel.operators.skew import salted_join
 
 _LONGEST_WORD = 24
-_RUN = re.compile(r"[^\W\d_]+|\d+")
-_REMEMBERED_NAMES = 1 << 16
+# A model of fewer words is treated as a part of so many, so that unknown strings stay unlikely.
+_LEAST_TOTAL = 100
+_EXTRA_WORD_SHARE = 1e-4
 
 
+@dataclass(frozen=True)
 class Segmenter:
-    """A unigram model of words, and the Viterbi search for the likeliest split under it.
+    """The `count` of each `word`, out of `total`."""
 
-    A string that is no known word is as likely as a word seen once, and ten times less so for each
-    further letter (Norvig, "Natural Language Corpus Data", 2009).
-    """
+    counts: DataFrame
+    total: int
+
+    @classmethod
+    def fit(cls, texts: DataFrame, extra_words: Sequence[str] = ()) -> Segmenter:
+        """Count the words, in lower case, in all of the column `text`.
+
+        `extra_words` are known whatever the texts say, as if at least one word in 10,000.
+        """
+        words = texts.select(F.explode(F.split(F.lower("text"), r"\P{L}+")).alias("word"))
+        usable = words.where(F.length("word").between(1, _LONGEST_WORD))
+        seen = stored(usable.groupBy("word").count(), "unigrams")
+        total = max(seen.agg(F.sum("count")).first()[0] or 0, _LEAST_TOTAL)
+
+        is_extra = F.col("word").isin(list(extra_words))
+        listed = texts.sparkSession.tvf.explode(F.lit(list(extra_words)).cast("array<string>"))
+        floors = listed.withColumn("count", F.lit(math.ceil(total * _EXTRA_WORD_SHARE)))
+        extras = seen.where(is_extra).union(floors).groupBy("word").agg(F.max("count"))
+        return cls(seen.where(~is_extra).union(extras), total)
 
-    def __init__(self, counts: Mapping[str, float]):
-        total = max(sum(counts.values()), 100)
-        self.costs = {word: -math.log10(count / total) for word, count in counts.items()}
-        self.unknown_cost = math.log10(total) - 1
-
-    def split(self, name: str) -> list[str]:
-        """The likeliest words that make up `name`. A tie goes to the longer last word."""
-        best = [(0.0, 0)]
-        for end in range(1, len(name) + 1):
-            starts = range(max(end - _LONGEST_WORD, 0), end)
-            best.append(min((best[at][0] + self.cost(name[at:end]), at) for at in starts))
-        words, end = [], len(name)
-        while end:
-            words.append(name[best[end][1] : end])
-            end = best[end][1]
-        return words[::-1]
-
-    def cost(self, word: str) -> float:
-        """The negative log10 probability of a word."""
-        return self.costs.get(word, self.unknown_cost + len(word))
-
-    def words(self, spark: SparkSession, *names: Column) -> list[Column]:
-        """For each column of hosts or paths, the array of its words in lower case."""
-        shared = share(spark, self)
+    def split(self, names: DataFrame) -> DataFrame:
+        """Each distinct, non-empty `name` with the `words` that make it up."""
+        total, name, start = self.total, F.col("name"), F.col("start")
 
         @F.arrow_udf("array<string>")
-        def segmented(texts: pa.Array) -> pa.Array:
-            split = lru_cache(_REMEMBERED_NAMES)(shared.value.split)
-            coded = texts.fill_null("").dictionary_encode()
-            words = [
-                [
-                    word
-                    for run in _RUN.findall(unquote(text).lower())
-                    for word in ([NUMBER] if run.isdecimal() else split(run))
-                ]
-                for text in coded.dictionary.tolist()
-            ]
-            return pa.array(words, pa.list_(pa.string())).take(coded.indices)
-
-        return [segmented(name) for name in names]
-
-
-def fit_segmenter(
-    texts: DataFrame, extra_words: Iterable[str] = (), max_bytes: int = 4 << 20
-) -> Segmenter:
-    """Count the words in all of `text`, and keep the most frequent that fit in `max_bytes`.
-
-    `extra_words` are known whatever the texts say, as if at least one word in 10,000.
+        def best_split(spellings: pa.Array, found: pa.Array) -> pa.Array:
+            rows = zip(spellings.tolist(), found.tolist(), strict=True)
+            splits = [viterbi(spelling, dict(counts), total) for spelling, counts in rows]
+            return pa.array(splits, pa.list_(pa.string()))
+
+        # Substrings carry a number in place of their name, which may be long.
+        distinct = names.select("name").where(name != "").distinct()
+        numbered = stored(distinct.withColumn("number", F.monotonically_increasing_id()), "names")
+        longest = F.least(F.size("letters") - start + 1, F.lit(_LONGEST_WORD))
+        substrings = (
+            numbered.select("number", F.split(name, "").alias("letters"))
+            .withColumn("start", F.explode(F.sequence(F.lit(1), F.size("letters"))))
+            .withColumn("length", F.explode(F.sequence(F.lit(1), longest)))
+            .select("number", F.array_join(F.slice("letters", start, "length"), "").alias("word"))
+        )
+        known = F.map_from_entries(F.collect_set(F.struct("word", "count"))).alias("known")
+        found = salted_join(substrings, self.counts, ["word"]).groupBy("number").agg(known)
+        words = best_split(name, F.coalesce("known", F.create_map())).alias("words")
+        return stored(numbered.join(found, "number", "left").select(name, words), "splits")
+
+
+def viterbi(name: str, counts: Mapping[str, int], total: int) -> list[str]:
+    """The words with the least total `word_cost`. A tie goes to the longer last word."""
+    best = [(0.0, 0)]
+    for end in range(1, len(name) + 1):
+        starts = range(max(end - _LONGEST_WORD, 0), end)
+        costs = (best[at][0] + word_cost(name[at:end], counts, total) for at in starts)
+        best.append(min(zip(costs, starts, strict=True)))
+    words, end = [], len(name)
+    while end:
+        words.append(name[best[end][1] : end])
+        end = best[end][1]
+    return words[::-1]
+
+
+def word_cost(word: str, counts: Mapping[str, int], total: int) -> float:
+    """The negative log10 probability of a word.
+
+    An unknown letter is as likely as a word seen once, and each further letter makes an unknown
+    word ten times less so (Norvig, "Natural Language Corpus Data", 2009).
     """
-    words = F.explode(F.split(F.lower("text"), r"\P{L}+")).alias("word")
-    usable = F.length("word").between(1, _LONGEST_WORD)
-    counts = stored(texts.select(words).where(usable).groupBy("word").count(), "unigrams")
-    frequent = most_frequent(counts, "count", max_bytes).toArrow().to_pydict()
-    known = dict(zip(frequent["word"], frequent["count"], strict=True))
-    floor = max(sum(known.values()) / 10_000, 1)
-    return Segmenter(known | {word: max(known.get(word, 0), floor) for word in extra_words})
+    if word in counts:
+        return math.log10(total / counts[word])
+    return math.log10(total) + len(word) - 1

@@ -2,18 +2,17 @@
 
 from __future__ import annotations
 
+import math
 import string
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from macropanel.llm.arrays import offsets_of, row_sums
-from macropanel.llm.corpus import share, stored
+from macropanel.llm.corpus import stored
 from macropanel.llm.segmentation import Segmenter
+from macropanel.operators.skew import Lookup
 
 # Words that mark adult, gambling, pill and spam sites, for labelling URLs where nobody has.
 BLOCK_WORDS = (
@@ -32,8 +31,11 @@ BLOCK_WORDS = (
     "xxx",
 )
 
+WORD_COLUMNS = ("host_words", "path_words")
+
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
-_FEATURES = 1 << 20
+# Every run of digits becomes this word.
+_NUMBER = "0"
 
 
 @dataclass(frozen=True)
@@ -75,30 +77,27 @@ def judge_urls(
     their company. A null URL, or one without "://", has an empty host and path, and gets the share
     of blocked examples as its probability. Repeated rows each get their row.
     """
-    urls = stored(_segmented(pages, segmenter, "page_id"), "urls")
-    words = F.concat("host_words", "path_words")
+    urls = _segmented(pages, segmenter, "page_id")
     if examples is None:
-        suspect = F.arrays_overlap(words, F.array(*map(F.lit, block_words)).cast("array<string>"))
+        suspect = F.arrays_overlap("words", F.lit(list(block_words)).cast("array<string>"))
         labelled = urls.withColumn("blocked", suspect)
     else:
-        labelled = stored(_segmented(examples, segmenter, "blocked"), "examples")
-    classifier = NaiveBayes.fit(labelled, words, F.col("blocked"))
+        labelled = _segmented(examples, segmenter, "blocked")
+    scored = NaiveBayes.fit(labelled, F.col("blocked")).predict(urls, "block_probability")
 
     ruling = F.lit(None).cast("struct<rule: string, verdict: string>")
     for rule in sorted(rules, key=lambda rule: (len(rule.name), len(rule.host), rule.verdict)):
         decision = F.struct(F.lit(rule.name).alias("rule"), F.lit(rule.verdict).alias("verdict"))
         ruling = F.when(rule.fits(F.col("host"), F.col("path")), decision).otherwise(ruling)
-    probability = classifier.probability(pages.sparkSession, words)
     predicted = F.when(F.col("block_probability") > 0.5, "block").otherwise("allow")
-    return urls.withColumns({"ruling": ruling, "block_probability": probability}).select(
+    return scored.withColumn("ruling", ruling).select(
         "page_id",
         "host",
         "path",
         "ruling.rule",
         F.coalesce("ruling.verdict", predicted).alias("verdict"),
         "block_probability",
-        "host_words",
-        "path_words",
+        *WORD_COLUMNS,
     )
 
 
@@ -109,48 +108,61 @@ def visible_text(html: Column) -> Column:
 
 @dataclass(frozen=True)
 class NaiveBayes:
-    """Multinomial naive Bayes over hashed words: log-odds for each, and before seeing any."""
+    """Multinomial naive Bayes: the log-`odds` that each `word` adds, and those before any."""
 
-    word_odds: np.ndarray
+    word_odds: Lookup
     prior_odds: float
 
     @classmethod
-    def fit(cls, rows: DataFrame, words: Column, label: Column) -> NaiveBayes:
-        """Count over all rows whose boolean `label` is not null.
+    def fit(cls, rows: DataFrame, label: Column) -> NaiveBayes:
+        """Count the `words` of all rows whose boolean `label` is not null.
 
         Each word's one smoothing count is shared between the classes by their sizes. An unseen
         word then says nothing, instead of speaking for the smaller class.
         """
-        tally = F.count_if(label), F.count_if(~label)
-        positive_rows, negative_rows = rows.agg(*tally).first()
-        features = rows.withColumn("feature", F.explode(_features(words)))
-        counts = features.groupBy("feature").agg(*tally).toArrow()
-        seen, positive, negative = map(np.asarray, counts.columns)
-        positive_share = (positive.sum() + 1) / (positive.sum() + negative.sum() + 2)
-        odds = np.zeros(_FEATURES)
-        odds[seen] = np.log1p(positive / positive_share) - np.log1p(negative / (1 - positive_share))
-        return cls(odds, float(np.log((positive_rows + 1) / (negative_rows + 1))))
-
-    def probability(self, spark: SparkSession, words: Column) -> Column:
-        shared = share(spark, self)
-
-        @F.arrow_udf("double")
-        def posterior(features: pa.Array) -> pa.Array:
-            evidence = shared.value.word_odds[features.flatten().to_numpy()]
-            odds = row_sums(evidence, offsets_of(features.value_lengths().to_numpy()), float)
-            return pa.array(np.exp(-np.logaddexp(0, -odds - shared.value.prior_odds)))
-
-        return posterior(_features(words))
+        sides = (label, ~label)
+        sizes = (F.zeroifnull(F.sum(F.when(side, F.size("words")))) for side in sides)
+        rows_for, rows_against, words_for, words_against = rows.agg(
+            *map(F.count_if, sides), *sizes
+        ).first()
+        share = (words_for + 1) / (words_for + words_against + 2)
+        odds = F.log1p(F.count_if(label) / share) - F.log1p(F.count_if(~label) / (1 - share))
+        words = rows.withColumn("word", F.explode("words"))
+        by_word = words.groupBy("word").agg(odds.alias("odds"))
+        prior_odds = math.log((rows_for + 1) / (rows_against + 1))
+        return cls(Lookup(stored(by_word, "word-odds"), ["word"]), prior_odds)
+
+    def predict(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add the probability of the label to `rows`, which have `words` and a unique `row`."""
+        known = self.word_odds.join(rows.select("row", F.explode("words").alias("word")))
+        evidence = known.groupBy("row").agg(F.sum("odds").alias("odds"))
+        probability = 1 / (1 + F.exp(-F.zeroifnull("odds") - self.prior_odds))
+        return rows.join(evidence, "row", "left").withColumn(name, probability).drop("odds")
 
 
 def _segmented(urls: DataFrame, segmenter: Segmenter, kept: str) -> DataFrame:
+    """Each `row` with its `host` and `path`, the words of each, and all its `words`."""
     url = F.coalesce(F.col("url").cast("string"), F.lit(""))
     host, path = (F.regexp_extract(url, _HOST_AND_PATH, group) for group in (1, 2))
     host = F.translate(host, string.ascii_uppercase, string.ascii_lowercase)
-    parsed = urls.select(kept, host.alias("host"), path.alias("path"))
-    host_words, path_words = segmenter.words(urls.sparkSession, F.col("host"), F.col("path"))
-    return parsed.withColumns({"host_words": host_words, "path_words": path_words})
+    row = F.monotonically_increasing_id().alias("row")
+    parsed = stored(urls.select(kept, host.alias("host"), path.alias("path"), row), "urls")
+
+    parts = F.posexplode(F.array(_names("host"), _names("path"))).alias("part", "names")
+    names = parsed.select("row", parts).selectExpr("row", "part", "posexplode(names) (nth, name)")
+    split = Lookup(segmenter.split(names), ["name"]).join(names)
+
+    def words_of(part: int) -> Column:
+        own = F.collect_list(F.when(F.col("part") == part, F.struct("nth", "words")))
+        return F.flatten(F.sort_array(own)["words"]).alias(WORD_COLUMNS[part])
+
+    found = split.groupBy("row").agg(words_of(0), words_of(1))
+    or_none = {name: F.coalesce(name, F.array()) for name in WORD_COLUMNS}
+    whole = stored(parsed.join(found, "row", "left").withColumns(or_none), "segmented-urls")
+    return whole.withColumn("words", F.concat(*WORD_COLUMNS))
 
 
-def _features(words: Column) -> Column:
-    return F.transform(words, lambda word: F.pmod(F.xxhash64(word), F.lit(_FEATURES)))
+def _names(part: str) -> Column:
+    """The runs of letters, in lower case, and the numbers in a percent-encoded host or path."""
+    plain = F.lower(F.coalesce(F.try_url_decode(part), part))
+    return F.regexp_extract_all(F.regexp_replace(plain, r"\d+", _NUMBER), F.lit(r"\p{L}+|\d"), 0)

@@ -1,5 +1,6 @@
 """All hosts here are made up."""
 
+from functools import partial
 from itertools import combinations, pairwise
 
 import pytest
@@ -7,13 +8,17 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from macropanel.llm.segmentation import Segmenter, fit_segmenter
+from macropanel.llm.segmentation import Segmenter, viterbi, word_cost
 from macropanel.llm.settings import URL_RULES
 from macropanel.llm.url_filter import NaiveBayes, Rule, judge_urls
 from tests.llm.helpers import bag, documents_of, with_clashing_columns
 
 WORDS = "free bets casino lucky spin garden news city library alphabets com org".split()
-SEGMENTER = Segmenter(dict.fromkeys(WORDS, 50))
+
+
+@pytest.fixture(scope="module")
+def segmenter(spark):
+    return Segmenter.fit(documents_of(spark, [(1, " ".join(50 * WORDS))]))
 
 
 def pages_of(spark, urls):
@@ -23,24 +28,29 @@ def pages_of(spark, urls):
 
 @given(st.text("abn", min_size=1, max_size=9))
 def test_viterbi_finds_the_cheapest_of_all_splits(name):
-    segmenter = Segmenter({"a": 40, "an": 30, "ban": 9, "banana": 2, "nab": 5, "bb": 1})
+    counts = {"a": 40, "an": 30, "ban": 9, "banana": 2, "nab": 5, "bb": 1}
+    cost = partial(word_cost, counts=counts, total=100)
     splits = [
         [name[start:end] for start, end in pairwise([0, *cuts, len(name)])]
         for count in range(len(name))
         for cuts in combinations(range(1, len(name)), count)
     ]
-    found = segmenter.split(name)
-    cheapest = min(sum(map(segmenter.cost, split)) for split in splits)
-    assert "".join(found) == name and sum(map(segmenter.cost, found)) == pytest.approx(cheapest)
+    found = viterbi(name, counts, 100)
+    cheapest = min(sum(map(cost, split)) for split in splits)
+    assert "".join(found) == name and sum(map(cost, found)) == pytest.approx(cheapest)
 
 
 def test_the_segmenter_learns_its_words_from_texts(spark):
     texts = documents_of(spark, [(1, "City news, city NEWS; rare."), (2, None)])
-    assert fit_segmenter(texts, ["poker"]).split("citypokernews") == ["city", "poker", "news"]
-    assert set(fit_segmenter(texts, max_bytes=50).costs) == {"city", "news"}
+    names = spark.createDataFrame([["citypokernews"], ["rarexyzcity"], ["qq"], [""]], "name string")
+    assert dict(Segmenter.fit(texts, ["poker", "city"]).split(names).collect()) == {
+        "citypokernews": ["city", "poker", "news"],
+        "rarexyzcity": ["rare", "xyz", "city"],
+        "qq": ["qq"],
+    }
 
 
-def test_hosts_paths_and_the_longest_fitting_rule(spark):
+def test_hosts_paths_and_the_longest_fitting_rule(spark, segmenter, either_size):
     cases = [
         ("https://A.Example.NET/en/X?q=/#f", "a.example.net", "/en/X", "example.net/en/", "allow"),
         ("http://example.net/EN/", "example.net", "/EN/", "net/", "block"),
@@ -57,34 +67,34 @@ def test_hosts_paths_and_the_longest_fitting_rule(spark):
         (None, "", "", None, "allow"),
     ]
     pages = pages_of(spark, [url for url, *_ in cases])
-    found = judge_urls(pages.union(pages), URL_RULES, SEGMENTER)
+    found = judge_urls(pages.union(pages), URL_RULES, segmenter)
     expected = [(page_id, *case[1:]) for page_id, case in enumerate(cases)]
     assert bag(found.select(found.columns[:5])) == bag(2 * expected)
     with pytest.raises(ValueError):
         Rule("maybe", "com")
 
 
-def test_the_classifier_sees_words_inside_unseen_names(spark):
+def test_the_classifier_sees_words_inside_unseen_names(spark, segmenter):
     bad, good = ["freebets", "luckycasino", "freespin"], ["citynews", "gardenlibrary", "alphabets"]
     labelled = [(f"http://{name}.com/", name in bad) for name in 3 * (bad + good)]
     examples = spark.createDataFrame([*labelled, (None, None)], "url string, blocked boolean")
     urls = ["http://LuckySpin7.org/", "http://x.org/free%20casino", "http://city.org/alphabets"]
-    found = sorted(judge_urls(pages_of(spark, urls), [], SEGMENTER, examples).collect())
+    found = sorted(judge_urls(pages_of(spark, urls), [], segmenter, examples).collect())
     assert [row.verdict for row in found] == ["block", "block", "allow"]
     assert found[0].host_words == ["lucky", "spin", "0", "org"]
 
 
-def test_without_examples_block_words_label_the_pages(spark):
+def test_without_examples_block_words_label_the_pages(spark, segmenter):
     urls = ["http://luckyspincasino.com/"] * 8 + ["http://citynews.com/"] * 20
-    found = judge_urls(pages_of(spark, [*urls, "http://spinlucky.com/"]), [], SEGMENTER).collect()
+    found = judge_urls(pages_of(spark, [*urls, "http://spinlucky.com/"]), [], segmenter).collect()
     assert {row.host for row in found if row.verdict == "allow"} == {"citynews.com"}
-    assert judge_urls(pages_of(spark, []), URL_RULES, SEGMENTER).isEmpty()
+    assert judge_urls(pages_of(spark, []), URL_RULES, segmenter).isEmpty()
 
 
 def test_naive_bayes_by_hand(spark):
     labelled = [(["a", "a", "b"], True), (["b", "c"], False), (["c"], False), (["a", "z"], None)]
     rows = spark.createDataFrame(labelled, "words array<string>, label boolean")
-    model = NaiveBayes.fit(rows, F.col("words"), F.col("label"))
+    rows = rows.withColumn("row", F.hash("words"))
+    predicted = NaiveBayes.fit(rows, F.col("label")).predict(rows, "chance")
     odds = 2 / 3 * (2 + 0.5) / (0 + 0.5)
-    (last,) = rows.where("label IS NULL").select(model.probability(spark, F.col("words"))).first()
-    assert last == pytest.approx(odds / (1 + odds))
+    assert predicted.where("label IS NULL").first().chance == pytest.approx(odds / (1 + odds))
