@@ -228,7 +228,8 @@ def _candidates(documents: DataFrame, index: DataFrame, search: LeakSearch) -> D
     def search_part(part: int, sizes: list[int], stride: int) -> DataFrame:
         indexed = index.where(F.col("part") == part).drop("part", "stride")
         hits = within_radius(window_fingerprints(texts, sorted(sizes), stride), indexed, search)
-        return hits.select("document", "item", *passage)
+        # Storing the hits finishes this part, so only one is broadcast at a time.
+        return stored(hits.select("document", "item", *passage).distinct(), "candidates")
 
     parts = index.groupBy("part").agg(F.collect_set("item_size"), F.min("stride")).collect()
     searches = (search_part(*part) for part in parts or [(0, [_STEP], _STEP)])

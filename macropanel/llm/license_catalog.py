@@ -6,13 +6,12 @@ ones. One-line notices are made from each licence's names and the usual ways to
 
 from __future__ import annotations
 
+import json
 from importlib import resources
 from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StringType, StructField, StructType
-
-from macropanel.runtime import small_table
+from pyspark.sql import functions as F
 
 # From the fewest conditions on reuse to the most.
 CATEGORIES = ("public-domain", "permissive", "copyleft", "noncommercial", "proprietary")
@@ -54,8 +53,6 @@ _SUBJECTS = ("", "This work is", "This project is", "This software is")
 _GRANTS = ("licensed under", "released under", "distributed under")
 _ARTICLES = ("", "a", "the", "the terms of the")
 
-_WORDING = StructType([StructField(name, StringType()) for name in ("license", "category", "text")])
-
 
 def known_licenses(spark: SparkSession) -> DataFrame:
     """One row per known wording: `license`, `category` and `text`."""
@@ -67,4 +64,5 @@ def known_licenses(spark: SparkSession) -> DataFrame:
         if file.is_file():
             texts.append(file.read_text("utf-8"))
         wordings += [(license_id, category, text) for text in texts]
-    return small_table(spark, wordings, _WORDING)
+    rows = F.from_json(F.lit(json.dumps(wordings)), "array<array<string>>")
+    return spark.tvf.explode(rows).selectExpr("col[0] license", "col[1] category", "col[2] text")

@@ -22,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from macropanel.llm.arrays import offsets_of, places_in, row_sums, text_batches, text_slices
+from macropanel.llm.arrays import offsets_of, places_in, row_sums, text_batches
 from macropanel.llm.context_mixing import CostCache, MixingModel, Predictors, byte_grams
 from macropanel.llm.corpus import STRIPE, most_frequent, share, stored, stripes_of, vector_sum
 from macropanel.llm.words import Words
