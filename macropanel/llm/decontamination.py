@@ -1,8 +1,8 @@
 """Finding benchmark items inside documents, with built-in Spark functions only.
 
 1. *Windows.* Each item gets a window size: nearly the shortest run of its words that could reach
-   the required similarity. Every window of that size in the item has a 64-bit SimHash, and so
-   have the documents' windows of all those sizes, at every few words.
+   the required similarity. The item's windows of that size get a 64-bit SimHash, and so do the
+   documents' windows of all those sizes, at every few words.
 2. *Multi-index search* (Norouzi et al., 2012). A fingerprint is four blocks of 16 bits. Two within
    `r` bits differ in at most `r // 4` in some block, so the items are indexed under every such
    variant of their blocks. Four lookups then find all fingerprints within the radius.
@@ -31,8 +31,8 @@ from macropanel.operators.skew import Lookup
 from macropanel.operators.windows import SplitWindow, position
 
 _BLOCKS, _BLOCK_BITS = 4, 16
-# Window sizes are multiples of the step. A longer item is covered by several of the largest.
-_STEP, _LARGEST_WINDOW = 4, 64
+# Window sizes are multiples of the step. A longer item has the largest at evenly spaced places.
+_STEP, _LARGEST_WINDOW, _PLACES_IN_LONG_ITEM = 4, 64, 16
 _SHORT_WORD = 3
 _LOW_BIT_OF_EACH_BYTE = 0x0101010101010101
 # Weights are whole numbers, so that a similarity does not depend on the order of summing.
@@ -180,28 +180,32 @@ def _items(benchmark: DataFrame, search: LeakSearch) -> DataFrame:
     """Each distinct `item` with its `words`, its window size and the longest stride that suits it.
 
     Wherever a long enough run of its words begins, one strided window must fit inside that run.
+    A step's worth of the item's windows is indexed in every `period`, so that one is among them.
     """
     overlap = search.shingle_words - 1
     shingles = F.floor((F.size("words") - overlap) * search.min_similarity)
     run = F.greatest(shingles, F.lit(1)) + overlap
     stride = F.least(run - _STEP, F.lit(_STEP))
     size = F.least(F.floor((run - stride) / _STEP) * _STEP, F.lit(_LARGEST_WINDOW))
+    spacing = F.floor((F.size("words") - size) / _PLACES_IN_LONG_ITEM)
+    period = F.greatest(F.least(spacing, run - size - _STEP), F.lit(_STEP))
     distinct = benchmark.select("item_id", _words(F.col("text"))).distinct()
     items = distinct.where(F.size("words") >= search.shingle_words).select(
         "*",
         F.monotonically_increasing_id().alias("item"),
         size.cast("int").alias("item_size"),
         stride.cast("int").alias("stride"),
+        period.alias("period"),
     )
     return stored(items, "items")
 
 
 def _item_windows(items: DataFrame, search: LeakSearch) -> DataFrame:
-    """All windows of the items, numbered into the `part`s of the index, like sizes together."""
+    """The items' windows, numbered into the `part`s of the index, like sizes together."""
     sizes = sorted(items.agg(F.collect_set("item_size")).first()[0]) or [_STEP]
-    hashed = items.select("item", "item_size", "stride", _hashes(F.col("words")))
-    windows = window_fingerprints(hashed, sizes, stride=1).where("size = item_size")
-    described = windows.selectExpr(
+    hashed = items.select("item", "item_size", "stride", "period", _hashes(F.col("words")))
+    windows = window_fingerprints(hashed, sizes, stride=1)
+    described = windows.where(f"size = item_size AND start % period < {_STEP}").selectExpr(
         "item",
         "item_size",
         "stride",

@@ -98,6 +98,14 @@ def test_unbroken_leaks_match_exhaustive_search(spark, shortest, index_rows):
     assert [(r.first_word, r.n_words) for r in found if r.doc_id == 5] == [(3, shortest)]
 
 
+def test_a_very_long_item_is_found_at_any_offset(spark):
+    item = prose(3, 10_004).split()
+    runs = [item, item[:8004], item[2000:], item[1001:9005], item[:8003]]
+    rows = [(n, f"{prose(n, n)} {' '.join(run)}") for n, run in enumerate(runs)]
+    found = find_leaks(documents_of(spark, rows), benchmark_of(spark, [(1, " ".join(item))]))
+    assert bag(found.select("doc_id", "similarity")) == [(0, 1.0), (1, 0.8), (2, 0.8), (3, 0.8)]
+
+
 def test_most_leaks_with_a_changed_word_are_found_and_nothing_else(spark):
     items = [(length, prose(length, length)) for length in range(30, 60, 3)]
     texts = [
