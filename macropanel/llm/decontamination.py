@@ -159,9 +159,10 @@ def _leaks(documents: DataFrame, benchmark: DataFrame, search: LeakSearch) -> Da
     items = _items(benchmark, search)
     candidates = _candidates(documents, _item_windows(items, search), search)
     shingles = _shingles(F.col("words"), search.shingle_words)
-    held = candidates.withColumn("words", F.split("passage", " ")).select(
-        "document", "item", "first_word", F.size("words").alias("n_words"), shingles
-    )
+    # The words are counted first, or Spark would copy them into the row of every shingle.
+    passages = candidates.withColumn("words", F.split("passage", " "))
+    passages = passages.withColumn("n_words", F.size("words"))
+    held = passages.select("document", "item", "first_word", "n_words", shingles)
     shared = Lookup(_weighted_shingles(items, search), ["item", "shingle"]).join(held)
     scored = shared.groupBy("document", "item", "item_id", "first_word", "n_words").agg(
         (F.sum("weight") / F.max("item_weight")).alias("similarity")
