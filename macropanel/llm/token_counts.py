@@ -18,7 +18,7 @@ from macropanel import files
 from macropanel.llm.arrays import text_batches
 from macropanel.llm.corpus import share, spread_texts, stored, texts_of
 from macropanel.llm.tokenizer import Tokenizer
-from macropanel.operators.skew import Lookup, broadcast_if_small
+from macropanel.operators.skew import broadcast_if_small, salted_join
 from macropanel.runtime import small_table
 
 _ENTRY = StructType().add("digest", BinaryType()).add("n_tokens", LongType())
@@ -30,7 +30,7 @@ def count_tokens(documents: DataFrame, tokenizer: Tokenizer, cache_path: str) ->
 
     A null text counts as the empty one, with no bytes and no tokens. Repeated rows and rows
     without an id each get their row. Of a group of copies only the one with the smallest id is
-    encoded. Texts are shuffled only if the list of misses is too large to broadcast.
+    encoded. Texts are shuffled only if both the misses and the rest are too many to broadcast.
     """
     spark = documents.sparkSession
     folder = f"{cache_path.rstrip('/')}/tokenizer={tokenizer.version}"
@@ -39,16 +39,21 @@ def count_tokens(documents: DataFrame, tokenizer: Tokenizer, cache_path: str) ->
     keys = stored(texts_of(documents).select("doc_id", size, digest), "digests")
 
     # The id is part of the join key so that the copies of a text do not meet in one task.
-    copy = F.coalesce("doc_id", F.lit(0))
-    first_copies = keys.groupBy("digest").agg(F.min(copy).alias("copy"))
+    copy, key = F.coalesce("doc_id", F.lit(0)).alias("copy"), ["digest", "copy"]
+    copies = keys.select("digest", copy)
+    first_copies = copies.groupBy("digest").agg(F.min("copy").alias("copy"))
     misses = stored(first_copies.join(_entries(spark, folder), "digest", "left_anti"), "misses")
-    if not misses.isEmpty():
-        texts = spread_texts(documents).select("text", digest, copy.alias("copy"))
-        unseen = texts.join(broadcast_if_small(misses), ["digest", "copy"], "left_semi")
+    if n_misses := misses.count():
+        texts = spread_texts(documents).select("text", digest, copy)
+        if 2 * n_misses <= keys.count():
+            unseen = texts.join(broadcast_if_small(misses), key, "left_semi")
+        else:
+            rest = stored(copies.distinct().join(misses, key, "left_anti"), "known")
+            unseen = texts.join(broadcast_if_small(rest), key, "left_anti")
         _encode(unseen.select("digest", "text"), tokenizer).write.mode("append").parquet(folder)
 
     counts = _entries(spark, folder).groupBy("digest").agg(F.min("n_tokens").alias("n_tokens"))
-    return Lookup(counts, ["digest"]).join(keys).select("doc_id", "n_bytes", "n_tokens")
+    return salted_join(keys, counts, ["digest"]).select("doc_id", "n_bytes", "n_tokens")
 
 
 def content_digest(text: Column, tokenizer: Tokenizer) -> Column:
