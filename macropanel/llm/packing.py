@@ -29,10 +29,12 @@ from macropanel.llm.arrays import (
 from macropanel.llm.corpus import share, texts_of
 from macropanel.llm.tokenizer import Chunks, Tokenizer
 from macropanel.operators.skew import group_hash, hot_groups
+from macropanel.runtime import shuffle_width
 
 _PIECE = """doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long,
     ids binary"""
 _SEQUENCE_BITS = 32
+_SHARDS_PER_TASK = 64
 
 # BM25's customary saturation of term counts and normalisation by length.
 _K1, _B = 1.2, 0.75
@@ -134,8 +136,9 @@ def _in_shards(texts: DataFrame, shard_bytes: int) -> DataFrame:
     shards = max(math.ceil((total or 0) / shard_bytes), 1)
     floods = group_hash(["doc_id"]).isin(list(hot_groups(texts, ["doc_id"])))
     draw = F.xxhash64("doc_id", "text", F.when(floods, F.spark_partition_id()))
-    dealt = texts.withColumn("shard", F.pmod(draw, F.lit(shards))).repartition("shard")
-    return dealt.sortWithinPartitions("shard", "doc_id", "text")
+    dealt = texts.withColumn("shard", F.pmod(draw, F.lit(shards)).cast("int"))
+    tasks = min(shards, max(shuffle_width(texts.sparkSession), shards // _SHARDS_PER_TASK))
+    return dealt.repartitionById(tasks, "shard").sortWithinPartitions("shard", "doc_id", "text")
 
 
 def _words(chunks: Chunks) -> tuple[np.ndarray, np.ndarray]:

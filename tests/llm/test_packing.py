@@ -59,6 +59,12 @@ def test_a_tokenizer_without_known_word_cuts_retrieves_by_token(spark):
     assert len(sequences(pack(spark, [(1, "one two"), (2, None), (3, "two")], PIECE_BPE))) == 1
 
 
+def test_the_texts_are_shuffled_once(spark, capsys):
+    documents = documents_of(spark, odd_rows())
+    pack_by_retrieval(documents, Tokenizer.from_file(WORD_BPE), 2, shard_bytes=9000).explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
+
+
 def test_an_empty_table_gives_no_piece(spark):
     assert pack(spark, []) == []
 
