@@ -21,10 +21,10 @@ def in_key_order(rows: DataFrame, keys: Sequence[str], like: DataFrame) -> DataF
     Spark's own sort evaluates its input an extra time to place its ranges. These come from the keys
     of a cheaper table, usually the one that `rows` derive from. The order is exact in any case.
     """
-    wanted = _DRAWS_PER_RANGE * shuffle_width(rows.sparkSession)
-    drawn = like.select(*keys).dropna().orderBy(F.xxhash64(*keys)).take(wanted)
+    wanted, known = _DRAWS_PER_RANGE * shuffle_width(rows.sparkSession), like.select(*keys).dropna()
+    drawn = known.sample(wanted / max(like.count(), wanted), seed=0).collect()
     cuts = [cut.asDict() for cut in sorted(drawn)[_DRAWS_PER_RANGE::_DRAWS_PER_RANGE]]
-    bounds = F.from_json(F.lit(json.dumps(cuts)), ArrayType(like.select(*keys).schema))
+    bounds = F.from_json(F.lit(json.dumps(cuts)), ArrayType(known.schema))
     ranged = with_count_at_most(rows, "_range", bounds, F.struct(*keys), len(cuts))
     dealt = ranged.repartitionById(len(cuts) + 1, F.col("_range").cast("int"))
     return dealt.drop("_range").sortWithinPartitions(*keys)

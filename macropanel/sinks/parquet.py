@@ -6,6 +6,7 @@ import posixpath
 import re
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 from typing import NamedTuple
 from urllib.parse import unquote
 
@@ -117,7 +118,7 @@ class ParquetTable:
         left_over = map(posixpath.dirname, self._present(witnesses))
         prefix = f"{self.partition_by[-1]}="
         partitions = [f for f in left_over if posixpath.basename(f).startswith(prefix)]
-        concurrently(self.spark, self._empty, partitions)
+        concurrently(self.spark, partial(self._empty, self.schema), partitions)
 
     def reshape(self, rows: DataFrame) -> None:
         """Make an `only` part hold exactly `rows`, with their columns in place of the declared.
@@ -132,10 +133,13 @@ class ParquetTable:
         folders = map(self._folder, self.scope)
         old_files = {folder: files.some_parquet_file(self.spark, folder) for folder in folders}
         self._write_over(rows)
-        for folder, old_file in old_files.items():
-            is_stale = old_file and files.exists(self.spark, old_file)
-            if is_stale or not files.exists(self.spark, folder):
-                rows.drop(outer).limit(0).write.parquet(folder, "overwrite")
+
+        def was_missed(folder: str) -> bool:
+            old_file = old_files[folder]
+            is_stale = old_file is not None and files.exists(self.spark, old_file)
+            return is_stale or not files.exists(self.spark, folder)
+
+        concurrently(self.spark, partial(self._empty, rows.schema), filter(was_missed, old_files))
 
     def replace_partitions(self, rows: DataFrame, cluster: bool = True) -> None:
         """Replace the partitions that `rows` fall in, and leave the others.
@@ -169,8 +173,8 @@ class ParquetTable:
             hot = hot_groups(rows, self.partition_by)
         return spread_by(rows, self.partition_by, self.keys or self.schema.names, hot)
 
-    def _empty(self, folder: str) -> None:
-        nothing = small_table(self.spark, [], self.schema).drop(*self.partition_by)
+    def _empty(self, schema: StructType, folder: str) -> None:
+        nothing = small_table(self.spark, [], schema).drop(*self.partition_by)
         nothing.write.parquet(folder, "overwrite")
 
     def _read(self, folders: Sequence[str]) -> DataFrame:

@@ -144,6 +144,16 @@ def test_a_ranked_file_may_reorder_add_and_omit_columns(spark, warehouse, config
     assert rows_of(warehouse.ranked.read(), "rank_by_year", "value") == [(1, None), (2, None)]
 
 
+def test_a_ranked_file_is_evaluated_once_and_stored_in_order(spark, warehouse, tmp_path):
+    calls = spark.sparkContext.accumulator(0)
+    spark.udf.register("counted", lambda value: calls.add(1) or value, "int")
+    statement = "SELECT counted(year) AS year, country_code FROM gdp"
+    (tmp_path / "gdp_ranked.sql").write_text(statement)
+    statements.materialize_ranked(warehouse, warehouse.indicators.read(), [GDP], str(tmp_path))
+    assert [row.year for row in warehouse.published(GDP).collect()] == [2018, 2019, 2020]
+    assert calls.value == 3
+
+
 def test_a_table_of_any_shape_is_replaced_whole_or_not_at_all(warehouse, tmp_path):
     def build(statement):
         (tmp_path / "mine.sql").write_text(statement)
