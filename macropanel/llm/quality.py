@@ -78,7 +78,7 @@ class NeighbourVote:
         has_words = counts.any(axis=1)
         if not len(self.labels):
             return has_words / 2
-        cosines = _unit_rows(np.sqrt(counts) @ self.projection) @ self.references.T
+        cosines = _latent_vectors(counts, self.projection) @ self.references.T
         place = max(len(self.labels) - self.neighbours, 0)
         # Equal references may differ in the last digits of their products.
         least = np.partition(cosines, place, axis=1)[:, [place]] - 1e-12
@@ -104,11 +104,15 @@ def fit_classifier(
     """
     rarity = _term_rarity(spread_texts(documents))
     counts, marks = _labelled_terms(texts_of(documents), labels, max_references)
-    weights = _unit_rows(np.sqrt(counts) * rarity)
-    strengths, directions = np.linalg.eigh(weights.T @ weights)
-    basis = directions[:, strengths > 1e-9][:, -dimensions:]
-    references = _unit_rows(weights @ basis)
-    return NeighbourVote(rarity[:, None] * basis, references, marks, neighbours, temperature)
+    gram = np.zeros((_COLUMNS, _COLUMNS))
+    blocks = np.array_split(counts, len(counts) // _BLOCK_TEXTS + 1)
+    for block in blocks:
+        weights = _unit_rows(np.sqrt(block, dtype=float) * rarity)
+        gram += weights.T @ weights
+    strengths, directions = np.linalg.eigh(gram)
+    projection = rarity[:, None] * directions[:, np.flatnonzero(strengths > 1e-9)[-dimensions:]]
+    references = np.vstack([_latent_vectors(block, projection) for block in blocks])
+    return NeighbourVote(projection, references, marks, neighbours, temperature)
 
 
 def term_counts(texts: pa.Array) -> np.ndarray:
@@ -185,7 +189,7 @@ def _labelled_terms(texts: DataFrame, labels: DataFrame, limit: int) -> tuple[np
     counted = examples.mapInArrow(count, "draw long, label double, terms binary")
     chosen = counted.orderBy("draw").limit(limit).toArrow()
     counts = utf8(chosen["terms"].combine_chunks())[0].view(np.float32).reshape(-1, _COLUMNS)
-    return counts.astype(float), chosen["label"].to_numpy()
+    return counts, chosen["label"].to_numpy()
 
 
 def _blocks(texts: pa.Array) -> Iterator[pa.Array]:
@@ -194,6 +198,10 @@ def _blocks(texts: pa.Array) -> Iterator[pa.Array]:
             yield part[start : start + _BLOCK_TEXTS]
 
 
+def _latent_vectors(counts: np.ndarray, projection: np.ndarray) -> np.ndarray:
+    return _unit_rows(np.sqrt(counts, dtype=float) @ projection)
+
+
 def _unit_rows(matrix: np.ndarray) -> np.ndarray:
     norms = np.linalg.norm(matrix, axis=1, keepdims=True)
     return matrix / np.where(norms > 0, norms, 1)
