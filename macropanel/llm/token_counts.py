@@ -52,7 +52,9 @@ def count_tokens(documents: DataFrame, tokenizer: Tokenizer, cache_path: str) ->
             unseen = texts.join(broadcast_if_small(rest), key, "left_anti")
         _encode(unseen.select("digest", "text"), tokenizer).write.mode("append").parquet(folder)
 
-    counts = _entries(spark, folder).groupBy("digest").agg(F.min("n_tokens").alias("n_tokens"))
+    # Spark can split a skewed join only if no aggregation feeds it, so these are stored first.
+    needed = _entries(spark, folder).join(first_copies, "digest", "left_semi")
+    counts = stored(needed.groupBy("digest").agg(F.min("n_tokens").alias("n_tokens")), "counts")
     return salted_join(keys, counts, ["digest"]).select("doc_id", "n_bytes", "n_tokens")
 
 
