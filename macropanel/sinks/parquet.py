@@ -56,12 +56,11 @@ class ParquetTable:
 
     def read(self) -> DataFrame:
         """The rows as they are now, in the declared schema. A missing table has none."""
-        folders = [self.path] if self.scope is None else map(self._folder, self.scope)
-        return self._read(self._present(folders))
+        return self._read(self._own_folders())
 
     def as_stored(self) -> DataFrame:
         """The rows of an `only` part, with whatever columns its files have."""
-        if not (folders := self._present(map(self._folder, self.scope))):
+        if not (folders := self._own_folders()):
             return self.read()
         own = self.spark.read.parquet(*folders).schema
         outer = schemas.subset(self.schema, self.partition_by[0])
@@ -157,7 +156,9 @@ class ParquetTable:
 
     def _one_file_per_partition(self) -> list[str]:
         """A partition is replaced whole, so if this file is still there later, all of it is."""
-        named = self.read().select(*self.partition_by, F.input_file_name().alias("_file"))
+        if not (folders := self._own_folders()):
+            return []
+        named = self._read(folders).select(*self.partition_by, F.input_file_name().alias("_file"))
         firsts = named.distinct().groupBy(*self.partition_by).agg(F.min("_file").alias("_file"))
         return [unquote(row["_file"]) for row in firsts.collect()]
 
@@ -191,6 +192,9 @@ class ParquetTable:
         found = sizes.select(group_hash(self.partition_by), "count", *names).collect()
         return [_Touched(self._folder(*values), hash_, size) for hash_, size, *values in found]
 
+    def _own_folders(self) -> list[str]:
+        return self._present([self.path] if self.scope is None else map(self._folder, self.scope))
+
     def _present(self, folders: Iterable[str]) -> list[str]:
         return [folder for folder in folders if files.exists(self.spark, folder)]
 
