@@ -29,7 +29,7 @@ def count_tokens(documents: DataFrame, tokenizer: Tokenizer, cache_path: str) ->
     """`doc_id`, `n_bytes` and `n_tokens` for each row. New texts are added to the cache.
 
     A null text counts as the empty one, with no bytes and no tokens. Repeated rows and rows
-    without an id each get their row. Of a group of copies only the one with the smallest id is
+    without an id each get their row. Of a group of copies only the rows with the smallest id are
     encoded. Texts are shuffled only if both the misses and the rest are too many to broadcast.
     """
     spark = documents.sparkSession
