@@ -1,9 +1,9 @@
 """Packing documents into training sequences, with lexically related ones side by side.
 
-Documents are dealt into shards of bounded size, and each shard builds its own BM25 inverted index.
-A *seed* document opens a window. The index returns its unused neighbours, best first, and they
-fill the window. The one that overflows is cut, and its rest is the seed of the next window. So
-only the last sequence of a shard needs padding.
+The corpus is cut, in `lexical_order`, into shards of bounded size, so that related documents tend
+to share one. Each shard builds its own BM25 inverted index. A *seed* document opens a window. The
+index returns its unused neighbours, best first, and they fill the window. The one that overflows
+is cut, and its rest is the seed of the next window. So only a shard's last sequence needs padding.
 """
 
 from __future__ import annotations
@@ -27,14 +27,13 @@ from macropanel.llm.arrays import (
     text_batches,
 )
 from macropanel.llm.corpus import share, texts_of
+from macropanel.llm.lexical_order import in_stretches
 from macropanel.llm.tokenizer import Chunks, Tokenizer
-from macropanel.operators.skew import group_hash, hot_groups
-from macropanel.runtime import shuffle_width
 
 _PIECE = """doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long,
     ids binary"""
 _SEQUENCE_BITS = 32
-_SHARDS_PER_TASK = 64
+_BY_ID = [("doc_id", "ascending"), ("text", "ascending")]
 
 # BM25's customary saturation of term counts and normalisation by length.
 _K1, _B = 1.2, 0.75
@@ -66,16 +65,18 @@ def pack_by_retrieval(
         key: tuple[pa.Scalar, ...], rows: Iterator[pa.RecordBatch]
     ) -> Iterator[pa.RecordBatch]:
         sequence = key[0].as_py() << _SEQUENCE_BITS
-        # A shard far above its share is indexed in several parts.
+        # A stretch is one shard, or several if it is far above that size.
         for batch in text_batches(rows, 3 * shard_bytes // 2):
-            chunks = shared.value.split(batch["text"])
+            shard = batch.sort_by(_BY_ID, null_placement="at_start")
+            chunks = shared.value.split(shard["text"])
             ids, offsets = shared.value.encode(chunks, end_id)
             terms = _words(chunks) if shared.value.cuts_words else (ids, offsets)
             order = fill_order(Bm25Index(*terms), np.diff(offsets), window, query_terms)
-            yield _pieces(batch["doc_id"], ids, offsets, order, window, sequence)
+            yield _pieces(shard["doc_id"], ids, offsets, order, window, sequence)
             sequence += math.ceil(len(ids) / window)
 
-    return _in_shards(texts_of(documents), shard_bytes).groupBy("shard").applyInArrow(pack, _PIECE)
+    stretches = in_stretches(texts_of(documents), shard_bytes)
+    return stretches.groupBy("stretch").applyInArrow(pack, _PIECE)
 
 
 class Bm25Index:
@@ -130,17 +131,6 @@ def fill_order(index: Bm25Index, lengths: np.ndarray, window: int, query_terms:
     return np.array(order)
 
 
-def _in_shards(texts: DataFrame, shard_bytes: int) -> DataFrame:
-    """Deal the rows by hash into sorted shards. A flood of one id is also split by its origin."""
-    total = texts.agg(F.sum(F.octet_length("text") + F.lit(ROW_BYTES).cast("long"))).first()[0]
-    shards = max(math.ceil((total or 0) / shard_bytes), 1)
-    floods = group_hash(["doc_id"]).isin(list(hot_groups(texts, ["doc_id"])))
-    draw = F.xxhash64("doc_id", "text", F.when(floods, F.spark_partition_id()))
-    dealt = texts.withColumn("shard", F.pmod(draw, F.lit(shards)).cast("int"))
-    tasks = min(shards, max(shuffle_width(texts.sparkSession), shards // _SHARDS_PER_TASK))
-    return dealt.repartitionById(tasks, "shard").sortWithinPartitions("shard", "doc_id", "text")
-
-
 def _words(chunks: Chunks) -> tuple[np.ndarray, np.ndarray]:
     """The tokenizer's chunks as terms, whatever their case and the space before them."""
     bare = pc.ascii_lower(pc.ascii_trim_whitespace(chunks.distinct.view(pa.string())))

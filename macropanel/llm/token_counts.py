@@ -18,19 +18,21 @@ from macropanel import files
 from macropanel.llm.arrays import text_batches
 from macropanel.llm.corpus import share, spread_texts, stored, texts_of
 from macropanel.llm.tokenizer import Tokenizer
-from macropanel.operators.skew import broadcast_if_small, salted_join
+from macropanel.operators.skew import join_lookup, salted_join
 from macropanel.runtime import small_table
 
 _ENTRY = StructType().add("digest", BinaryType()).add("n_tokens", LongType())
 _BATCH_BYTES = 8 << 20
+# The id is part of the join key so that the copies of a text do not meet in one task.
+_COPY_KEY = ["digest", "copy"]
 
 
 def count_tokens(documents: DataFrame, tokenizer: Tokenizer, cache_path: str) -> DataFrame:
     """`doc_id`, `n_bytes` and `n_tokens` for each row. New texts are added to the cache.
 
     A null text counts as the empty one, with no bytes and no tokens. Repeated rows and rows
-    without an id each get their row. Of a group of copies only the rows with the smallest id are
-    encoded. Texts are shuffled only if both the misses and the rest are too many to broadcast.
+    without an id each get their row. Exactly one row of each missing text is encoded. Texts are
+    shuffled only if both the misses and the rest are too many to broadcast.
     """
     spark = documents.sparkSession
     folder = f"{cache_path.rstrip('/')}/tokenizer={tokenizer.version}"
@@ -38,22 +40,19 @@ def count_tokens(documents: DataFrame, tokenizer: Tokenizer, cache_path: str) ->
     size = F.octet_length("text").cast("long").alias("n_bytes")
     keys = stored(texts_of(documents).select("doc_id", size, digest), "digests")
 
-    # The id is part of the join key so that the copies of a text do not meet in one task.
-    copy, key = F.coalesce("doc_id", F.lit(0)).alias("copy"), ["digest", "copy"]
-    copies = keys.select("digest", copy)
-    first_copies = copies.groupBy("digest").agg(F.min("copy").alias("copy"))
+    copy = F.coalesce("doc_id", F.lit(0)).alias("copy")
+    copies = keys.groupBy("digest", copy).agg((F.count("*") > 1).alias("repeated"))
+    first_copies = copies.groupBy("digest").agg(
+        F.min("copy").alias("copy"), F.min_by("repeated", "copy").alias("repeated")
+    )
     misses = stored(first_copies.join(_entries(spark, folder), "digest", "left_anti"), "misses")
     if n_misses := misses.count():
         texts = spread_texts(documents).select("text", digest, copy)
-        if 2 * n_misses <= keys.count():
-            unseen = texts.join(broadcast_if_small(misses), key, "left_semi")
-        else:
-            rest = stored(copies.distinct().join(misses, key, "left_anti"), "known")
-            unseen = texts.join(broadcast_if_small(rest), key, "left_anti")
-        _encode(unseen.select("digest", "text"), tokenizer).write.mode("append").parquet(folder)
+        unseen = _texts_of_misses(texts, misses, copies if 2 * n_misses > keys.count() else None)
+        _encode(unseen, tokenizer).write.mode("append").parquet(folder)
 
     # Spark can split a skewed join only if no aggregation feeds it, so these are stored first.
-    needed = _entries(spark, folder).join(first_copies, "digest", "left_semi")
+    needed = _entries(spark, folder).join(keys.select("digest").distinct(), "digest", "left_semi")
     counts = stored(needed.groupBy("digest").agg(F.min("n_tokens").alias("n_tokens")), "counts")
     return salted_join(keys, counts, ["digest"]).select("doc_id", "n_bytes", "n_tokens")
 
@@ -65,6 +64,23 @@ def content_digest(text: Column, tokenizer: Tokenizer) -> Column:
     return F.unhex(F.substring(F.sha2(text, 256), 1, 32))
 
 
+def _texts_of_misses(texts: DataFrame, misses: DataFrame, copies: DataFrame | None) -> DataFrame:
+    """One `digest` and `text` per miss. Given all `copies`, the other rows are joined away instead.
+
+    A miss whose key is `repeated` names several rows. Only those are aggregated to pick one.
+    """
+    single, repeated = (misses.where(c).select(_COPY_KEY) for c in ("NOT repeated", "repeated"))
+    if copies is None:
+        unseen = join_lookup(texts, single, _COPY_KEY, "left_semi")
+    else:
+        rest = stored(copies.select(_COPY_KEY).join(single, _COPY_KEY, "left_anti"), "known")
+        unseen = join_lookup(texts, rest, _COPY_KEY, "left_anti")
+    if not repeated.isEmpty():
+        repeats = join_lookup(texts, repeated, _COPY_KEY, "left_semi")
+        unseen = unseen.unionByName(repeats.dropDuplicates(_COPY_KEY))
+    return unseen.select("digest", "text")
+
+
 def _entries(spark: SparkSession, folder: str) -> DataFrame:
     if not files.exists(spark, folder):
         return small_table(spark, [], _ENTRY)

@@ -1,10 +1,14 @@
 import math
+import random
 from collections import Counter, defaultdict
+from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from macropanel.llm.arrays import offsets_of
+from macropanel.llm.lexical_order import in_stretches, min_hashes
 from macropanel.llm.packing import Bm25Index, pack_by_retrieval
 from macropanel.llm.tokenizer import Tokenizer
 from tests.llm.helpers import PIECE_BPE, WORD_BPE, bag, documents_of, library_ids, odd_rows, prose
@@ -47,6 +51,33 @@ def test_windows_gather_the_documents_of_one_topic(spark):
     assert [{piece.doc_id % 3 for piece in sequence} for sequence in packed] == [{0}, {1}, {2}]
 
 
+def test_neighbours_meet_although_shards_far_outnumber_a_topics_documents(spark):
+    draw = random.Random(0)
+    topics = [[f"t{topic}w{word}" for word in range(30)] for topic in range(200)]
+    rows = [(i, " ".join(draw.sample(topics[i % 200], 26))) for i in range(800)]
+    packed = sequences(pack(spark, rows, window=4096, shard_bytes=4000))
+    assert len({sequence[0].sequence_id >> 32 for sequence in packed}) >= 40
+    topics_met = [Counter(piece.doc_id % 200 for piece in sequence) for sequence in packed]
+    # Dealt at random over 40 shards, about 60 of the 800 would meet another of their topic.
+    assert sum(count for met in topics_met for count in met.values() if count > 1) > 600
+
+
+def test_min_hashes_follow_the_set_of_words_alone():
+    texts = ["red green blue", "BLUE  red\ngreen red", "one two three", "", None]
+    keys = min_hashes(pa.array(texts)).tolist()
+    assert keys[0] == keys[1] != keys[2] and keys[3:] == [0, 0]
+    assert [min_hashes(pa.array([text], pa.string()))[0] for text in texts] == keys
+
+
+def test_stretches_are_ordered_and_even_when_half_the_texts_are_copies(spark):
+    rows = [(i, prose(i, 10 + i % 90) if i % 2 else prose(0, 50)) for i in range(2000)]
+    laid = sorted(in_stretches(documents_of(spark, rows), 50_000).collect(), key=lambda r: r.place)
+    assert bag([row[:2] for row in laid]) == bag(rows)
+    assert all(row.stretch <= later.stretch for row, later in pairwise(laid))
+    sizes = np.bincount([row.stretch for row in laid], [len(row.text) for row in laid])
+    assert len(sizes) > 10 and sizes.max() < 75_000
+
+
 def test_a_flood_of_one_row_is_spread_over_shards(spark, as_if_huge):
     flood = spark.range(600, numPartitions=30).selectExpr("1 AS doc_id", "'the same line' AS text")
     encoder = Tokenizer.from_file(WORD_BPE)

@@ -87,6 +87,15 @@ def test_counts_of_odd_rows(spark, tmp_path, either_size):
     )
 
 
+@pytest.mark.parametrize("others", [1, 200])
+def test_a_text_is_encoded_once_even_if_its_rows_share_an_id(spark, tmp_path, either_size, others):
+    rows = [(None, "no id at all"), (7, "one id"), (8, "one id")] * 20
+    rows += [(100 + n, "a" + " a" * n) for n in range(others)]
+    counts = count_tokens(documents_of(spark, rows), Tokenizer.from_file(BYTE_BPE), str(tmp_path))
+    assert bag(counts) == bag([(i, len(text), len(text.split())) for i, text in rows])
+    assert len(pq.read_table(tmp_path)) == 2 + others
+
+
 def test_only_distinct_misses_are_appended_and_hits_come_from_the_cache(spark, tmp_path):
     def run(name, *texts):
         documents = documents_of(spark, list(enumerate(texts)))
