@@ -10,7 +10,7 @@ from operator import add
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from macropanel.functions.numbers import number_array
 from macropanel.runtime import BROADCAST_BYTES, HOT_GROUP_ROWS, checkpointed, setting, shuffle_width
@@ -135,11 +135,14 @@ def join_lookup(
 
 def _byte_width(column: Column, kind: DataType) -> Column:
     slot = F.lit(_WORD_BYTES).cast("long")
-    if isinstance(kind, StringType):
+    if isinstance(kind, (StringType, BinaryType)):
         return slot + F.coalesce(F.octet_length(column) + _WORD_BYTES, F.lit(0))
     if isinstance(kind, StructType):
         return reduce(add, (_byte_width(column[f.name], f.dataType) for f in kind), slot)
     if isinstance(kind, ArrayType):
         items = F.aggregate(column, slot, lambda size, x: size + _byte_width(x, kind.elementType))
         return slot + F.coalesce(items, F.lit(0))
+    if isinstance(kind, MapType):
+        keys = _byte_width(F.map_keys(column), ArrayType(kind.keyType))
+        return keys + _byte_width(F.map_values(column), ArrayType(kind.valueType))
     return slot

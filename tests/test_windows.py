@@ -142,6 +142,9 @@ def test_the_broadcast_check_counts_bytes_not_rows(spark):
         assert fits_broadcast(spark.range(100))
         assert not fits_broadcast(spark.sql("SELECT repeat('x', 20000) AS text"))
         assert not fits_broadcast(spark.sql("SELECT array(struct(repeat('x', 20000))) AS nested"))
+        assert not fits_broadcast(spark.sql("SELECT binary(repeat('x', 20000)) AS bytes"))
+        assert not fits_broadcast(spark.sql("SELECT map('key', repeat('x', 20000)) AS entries"))
+        assert fits_broadcast(spark.sql("SELECT binary('x') AS bytes, map('key', 1) AS entries"))
 
 
 def test_binary_search(spark):
