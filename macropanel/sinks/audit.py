@@ -42,6 +42,7 @@ class Run:
     cycle_id: str
     years: YearRange | None = None
     rows_loaded: int = 0
+    rows_by_year: dict[int, int] = field(default_factory=dict)
     table_rows: int | None = None
     error: Exception | None = None
     lines: list[str] = field(default_factory=list)

@@ -8,8 +8,8 @@ from __future__ import annotations
 
 import logging
 from collections import defaultdict
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, fields
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, Row
@@ -41,6 +41,8 @@ class KeyedTable(Protocol):
 
     def read(self) -> DataFrame: ...
 
+    def expecting(self, sizes: Mapping[tuple, int]) -> KeyedTable: ...
+
     def read_near(self, rows: DataFrame) -> DataFrame: ...
 
     def append(self, rows: DataFrame) -> None: ...
@@ -66,11 +68,16 @@ class KeyCheck:
     null_keys: int = 0
     repeated_keys: int = 0
 
+    @classmethod
+    def total(cls, parts: Sequence[Row]) -> KeyCheck:
+        """The sum of some rows of `check_keys`."""
+        return cls(*(sum(part[field.name] for part in parts) for field in fields(cls)))
+
 
 def check_keys(rows: DataFrame, keys: Sequence[str], *per: str) -> DataFrame:
     """The fields of `KeyCheck` for each batch, the batches being told apart by `per`."""
     return (
-        rows.groupBy(*per, *keys)
+        rows.groupBy(*dict.fromkeys([*per, *keys]))
         .count()
         .groupBy(*per)
         .agg(
@@ -114,13 +121,16 @@ def load_queue(
 ) -> DataFrame:
     """Apply the waiting batches and report what each did. A refusal does not stop the queue.
 
-    One pass checks the keys of all batches. Each indicator's batches are then applied in order of
-    `batch_id`, and different indicators side by side unless `serial`. With `control_totals` the
-    report has the table's row count and sum of values after every batch, at one scan per write.
+    One pass checks the keys of all batches and counts their years for the writes. Each indicator's
+    batches are then applied in order of `batch_id`, and different indicators side by side unless
+    `serial`. With `control_totals` the report has the table's row count and sum of values after
+    every batch, at one scan per write.
     """
     spark = staged.sparkSession
-    checked = check_keys(staged, schemas.TABLE_KEY, "batch_id").join(batches, "batch_id", "semi")
-    checks = {batch_id: KeyCheck(*counts) for batch_id, *counts in checked.collect()}
+    checked = check_keys(staged, schemas.TABLE_KEY, "batch_id", "year")
+    years_of: dict[int, list[Row]] = defaultdict(list)
+    for part in checked.join(batches, "batch_id", "semi").collect():
+        years_of[part.batch_id].append(part)
     queues: dict[str, list[Row]] = defaultdict(list)
     for batch in sorted(batches.collect(), key=lambda batch: batch.batch_id):
         queues[batch.indicator_id].append(batch)
@@ -128,8 +138,10 @@ def load_queue(
     def work_off(indicator_id: str) -> list[tuple]:
         table, report, totals = table_of(indicator_id), [], (None, None)
         for batch in queues[indicator_id]:
-            check = checks.get(batch.batch_id, KeyCheck())
-            outcome = _try_load(table, batch, staged, check)
+            years = years_of.get(batch.batch_id, [])
+            check = KeyCheck.total(years)
+            sizes = {(indicator_id, part.year): part.rows for part in years}
+            outcome = _try_load(table.expecting(sizes), batch, staged, check)
             if control_totals and (outcome == APPLIED or not report):
                 totals = _control_totals(table.read())
             report.append((batch.batch_id, indicator_id, outcome, check.rows, *totals))

@@ -49,11 +49,19 @@ class ParquetTable:
     keys: tuple[str, ...] = ()
     partition_by: tuple[str, ...] = ()
     scope: tuple[str, ...] | None = None
+    expected: Mapping[tuple, int] | None = None
 
     def only(self, *values: str) -> ParquetTable:
         """The part with these values of the first partition column, for rows that belong to it."""
         return replace(self, scope=values)
 
+    def expecting(self, sizes: Mapping[tuple, int]) -> ParquetTable:
+        """The table for a batch whose rows are counted already, by their `partition_by` values.
+
+        That saves its write a pass. An upsert fails whole on a row of an uncounted partition.
+        """
+        return replace(self, expected=sizes)
+
     def read(self) -> DataFrame:
         """The rows as they are now, in the declared schema. A missing table has none."""
         return self._read(self._own_folders())
@@ -89,6 +97,8 @@ class ParquetTable:
         """
         rows = rows.select(*self.schema.names)
         touched = self._touched(rows)
+        if self.expected is not None:
+            rows = self._confined(rows, touched)
         present = self._present(part.folder for part in touched)
         stored = self._read(present)
         if newer_by:
@@ -165,13 +175,15 @@ class ParquetTable:
     def _clustered(self, rows: DataFrame, hot: Mapping[int, int] | None = None) -> DataFrame:
         """Gather each partition's rows into one file, or into several if the partition is `hot`.
 
-        Unless they are given, the hot partitions are measured on `rows`.
+        Unless they are given or `expected`, the hot partitions are measured on `rows`.
         """
         rows = rows.select(*self.schema.names)
         if not self.partition_by:
             return rows.hint("rebalance")
-        if hot is None:
+        if hot is None and self.expected is None:
             hot = hot_groups(rows, self.partition_by)
+        elif hot is None:
+            hot = hot_among(self.spark, {part.hash: part.rows for part in self._touched(rows)})
         return spread_by(rows, self.partition_by, self.keys or self.schema.names, hot)
 
     def _empty(self, schema: StructType, folder: str) -> None:
@@ -188,10 +200,22 @@ class ParquetTable:
 
     def _touched(self, rows: DataFrame) -> list[_Touched]:
         names = [F.col(column).cast("string") for column in self.partition_by]
-        sizes = rows.groupBy(*self.partition_by).count()
+        if self.expected is None:
+            sizes = rows.groupBy(*self.partition_by).count()
+        else:
+            schema = StructType([self.schema[column] for column in self.partition_by])
+            counted = [(*values, size) for values, size in self.expected.items()]
+            sizes = small_table(self.spark, counted, schema.add("count", schemas.LONG))
         found = sizes.select(group_hash(self.partition_by), "count", *names).collect()
         return [_Touched(self._folder(*values), hash_, size) for hash_, size, *values in found]
 
+    def _confined(self, rows: DataFrame, touched: Sequence[_Touched]) -> DataFrame:
+        """Fail on a row outside `touched`, which would replace a partition that was not read."""
+        column = self.partition_by[-1]
+        is_counted = group_hash(self.partition_by).isin([part.hash for part in touched])
+        uncounted = F.raise_error(F.lit(f"a row for {self.path} lies in an uncounted partition"))
+        return rows.withColumn(column, F.when(is_counted, F.col(column)).otherwise(uncounted))
+
     def _own_folders(self) -> list[str]:
         return self._present([self.path] if self.scope is None else map(self._folder, self.scope))
 

@@ -1,6 +1,7 @@
 """The load methods, against Parquet folders and against a database inside this process."""
 
 import uuid
+from functools import partial
 
 import pytest
 from pyspark.errors import PySparkException
@@ -188,3 +189,34 @@ def test_an_upsert_finds_its_partitions_whatever_their_names(
 def test_a_result_never_replaces_an_existing_folder(spark, tmp_path):
     with pytest.raises(PySparkException, match="PATH_ALREADY_EXISTS"):
         write_result(spark.range(1), str(tmp_path))
+
+
+def jobs_of(spark, work) -> int:
+    group = uuid.uuid4().hex
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        work()
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+
+
+@pytest.mark.parametrize("method", METHODS)
+def test_a_counted_batch_gives_the_same_table_in_fewer_jobs(spark, tmp_path, method):
+    new = batch(spark, ("CCC", 2021, 4.0, "East"), ("CCC", 2022, 5.0, "East"))
+    plain, told = (Warehouse(spark, str(tmp_path / name)).indicators.only(GDP.id) for name in "ab")
+    for target in (plain, told):
+        target.append(batch(spark, *STORED))
+    told = told.expecting({(GDP.id, 2021): 1, (GDP.id, 2022): 1})
+    jobs = [jobs_of(spark, partial(load, target, new, method)) for target in (plain, told)]
+    assert jobs[1] < jobs[0]
+    assert content(told) == content(plain)
+
+
+def test_an_upsert_into_an_uncounted_year_changes_nothing(spark, tmp_path):
+    table = Warehouse(spark, str(tmp_path)).indicators.only(GDP.id)
+    table.append(batch(spark, *STORED))
+    new = batch(spark, ("CCC", 2020, 4.0), ("CCC", 2021, 5.0))
+    with pytest.raises(PySparkException, match="uncounted partition"):
+        table.expecting({(GDP.id, 2020): 1}).upsert(new)
+    assert content(table) == STORED
