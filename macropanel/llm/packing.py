@@ -85,15 +85,12 @@ class Bm25Index:
     def __init__(self, terms: np.ndarray, offsets: np.ndarray):
         self.size = len(offsets) - 1
         vocabulary = int(terms.max(initial=0)) + 1
-        pairs = owners(offsets) * vocabulary + terms
-        pairs.sort()
-        bounds = runs(pairs)
-        document, term = np.divmod(pairs[bounds[:-1]], vocabulary)
+        document, term, count = _term_counts(terms, offsets, vocabulary)
         holders = np.bincount(term, minlength=vocabulary)
 
         # A term in one document alone cannot lead to another.
         shared = holders[term] > 1
-        document, term, count = document[shared], term[shared], np.diff(bounds)[shared]
+        document, term, count = document[shared], term[shared], count[shared]
         lengths = np.diff(offsets)
         damping = _K1 * (1 - _B + _B * lengths / max(lengths.mean(), 1))
         rarity = np.log1p((self.size - holders + 0.5) / (holders + 0.5))
@@ -101,7 +98,7 @@ class Bm25Index:
 
         self._terms, self._weights = term, weight
         self._rows = offsets_of(np.bincount(document, minlength=self.size))
-        by_term = np.sort(term * len(term) + np.arange(len(term))) % max(len(term), 1)
+        by_term = np.sort(term * np.int64(len(term)) + np.arange(len(term))) % max(len(term), 1)
         self._posted, self._posted_weights = document[by_term], weight[by_term]
         self._lists = offsets_of(np.bincount(term, minlength=vocabulary))
 
@@ -131,6 +128,17 @@ def fill_order(index: Bm25Index, lengths: np.ndarray, window: int, query_terms:
     return np.array(order)
 
 
+def _term_counts(terms: np.ndarray, offsets: np.ndarray, vocabulary: int) -> list[np.ndarray]:
+    """Each distinct document and term, in that order, with its count. A shard's fit in 32 bits."""
+    pairs = owners(offsets)
+    pairs *= vocabulary
+    pairs += terms
+    pairs.sort()
+    bounds = runs(pairs)
+    pairs = pairs[bounds[:-1]]
+    return [column.astype(np.int32) for column in (*np.divmod(pairs, vocabulary), np.diff(bounds))]
+
+
 def _words(chunks: Chunks) -> tuple[np.ndarray, np.ndarray]:
     """The tokenizer's chunks as terms, whatever their case and the space before them."""
     bare = pc.ascii_lower(pc.ascii_trim_whitespace(chunks.distinct.view(pa.string())))

@@ -139,9 +139,10 @@ class Tokenizer:
         ids, lengths = self._recall(chunks.distinct)
         ids, lengths = np.append(ids, end_id).astype("<u4"), np.append(lengths, 1)
         codes = np.insert(chunks.codes, chunks.offsets[1:], len(chunks.distinct))
-        sizes = lengths[codes]
-        per_text = row_sums(sizes, chunks.offsets + np.arange(len(chunks.offsets)))
-        return ids[spans(offsets_of(lengths)[codes], sizes)], offsets_of(per_text)
+        # Copying each chunk's ids as one value needs no index for every token.
+        laid, bounds = utf8(binary_rows(ids, offsets_of(lengths)).take(codes))
+        firsts = chunks.offsets + np.arange(len(chunks.offsets))
+        return laid.view(ids.dtype), bounds[firsts] // ids.itemsize
 
     def _recall(self, chunks: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of some distinct chunks, one after another, and how many each has."""
