@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from macropanel.llm.arrays import ROW_BYTES, offsets_of, row_hashes, scrambled, text_slices, utf8
+from macropanel.llm.arrays import ROW_BYTES, offsets_of, row_sums, scrambled, text_slices
 from macropanel.llm.corpus import share
 from macropanel.llm.words import Words
 from macropanel.operators.skew import group_hash, hot_groups
@@ -25,7 +25,9 @@ from macropanel.runtime import shuffle_width
 _MIN_HASHES, _HASH_BITS, _RANDOM_BITS = 3, 14, 20
 _MARKS_PER_STRETCH, _MAX_STRETCHES = 32, 1 << 17
 _STRETCHES_PER_TASK = 64
-_BATCH_BYTES = 2 << 20
+_BATCH_BYTES = 256 << 10
+# An odd multiplier (2^64 over the golden ratio) puts the words' hashes in a new order.
+_REORDER = np.uint64(0x9E3779B97F4A7C15)
 
 
 def in_stretches(texts: DataFrame, stretch_bytes: int) -> DataFrame:
@@ -55,16 +57,25 @@ def in_stretches(texts: DataFrame, stretch_bytes: int) -> DataFrame:
 def min_hashes(texts: pa.Array) -> np.ndarray:
     """The min-hashes of each text's words, A to Z in lower case, as one number; 0 without words."""
     words = Words.of(pc.ascii_lower(texts))
-    distinct, codes = words.coded()
-    hashes, worded = row_hashes(*utf8(distinct)), np.flatnonzero(np.diff(words.offsets))
+    hashes, worded = _word_hashes(words), np.flatnonzero(np.diff(words.offsets))
     keys = np.zeros(len(texts), np.uint64)
     for _ in range(_MIN_HASHES):
-        hashes = scrambled(hashes)
-        least = np.minimum.reduceat(hashes[codes], words.offsets[worded])
+        hashes *= _REORDER
+        least = np.minimum.reduceat(hashes, words.offsets[worded])
         keys[worded] = keys[worded] << _HASH_BITS | least % (1 << _HASH_BITS)
     return keys.astype(np.int64)
 
 
+def _word_hashes(words: Words) -> np.ndarray:
+    """A hash of each word from all its pairs of adjacent bytes, which needs no dictionary."""
+    pairs = words.data[:-1].astype(np.uint32) << 8 | words.data[1:]
+    pairs *= np.uint32(_REORDER >> 32)
+    pairs ^= pairs >> 15
+    # A pair that begins with a word's closing space reaches into the next word.
+    pairs[words.bounds[1:-1] - 1] = 0
+    return scrambled(row_sums(pairs, words.bounds, np.uint32))
+
+
 def _stretch_starts(rows: DataFrame, total: int, stretches: int) -> np.ndarray:
     """The places that cut `total` bytes into equal stretches, judged by evenly strewn marks.
 
