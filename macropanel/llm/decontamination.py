@@ -1,8 +1,8 @@
 """Finding benchmark items inside documents, with built-in Spark functions only.
 
 1. *Windows.* Each item gets a window size: nearly the shortest run of its words that could reach
-   the required similarity. The item's windows of that size get a 64-bit SimHash, and so do the
-   documents' windows of all those sizes, at every few words.
+   the required similarity, by the weights of step 3. The item's windows of that size get a 64-bit
+   SimHash, and so do the documents' windows of all those sizes, at every few words.
 2. *Multi-index search* (Norouzi et al., 2012). A fingerprint is four blocks of 16 bits. Two within
    `r` bits differ in at most `r // 4` in some block, so the items are indexed under every such
    variant of their blocks. Four lookups then find all fingerprints within the radius.
@@ -157,13 +157,15 @@ def within_radius(windows: DataFrame, indexed: DataFrame, search: LeakSearch) ->
 
 def _leaks(documents: DataFrame, benchmark: DataFrame, search: LeakSearch) -> DataFrame:
     items = _items(benchmark, search)
-    candidates = _candidates(documents, _item_windows(items, search), search)
+    weighted = _weighted_shingles(items, search)
+    index = _item_windows(_with_window_sizes(items, weighted, search), search)
+    candidates = _candidates(documents, index, search)
     shingles = _shingles(F.col("words"), search.shingle_words)
     # The words are counted first, or Spark would copy them into the row of every shingle.
     passages = candidates.withColumn("words", F.split("passage", " "))
     passages = passages.withColumn("n_words", F.size("words"))
     held = passages.select("document", "item", "first_word", "n_words", shingles)
-    shared = Lookup(_weighted_shingles(items, search), ["item", "shingle"]).join(held)
+    shared = Lookup(weighted, ["item", "shingle"]).join(held)
     scored = shared.groupBy("document", "item", "item_id", "first_word", "n_words").agg(
         (F.sum("weight") / F.max("item_weight")).alias("similarity")
     )
@@ -178,27 +180,56 @@ def _leaks(documents: DataFrame, benchmark: DataFrame, search: LeakSearch) -> Da
 
 
 def _items(benchmark: DataFrame, search: LeakSearch) -> DataFrame:
-    """Each distinct `item` with its `words`, its window size and the longest stride that suits it.
+    """Each distinct `item` that holds a shingle, with its `words`."""
+    distinct = benchmark.select("item_id", _words(F.col("text"))).distinct()
+    items = distinct.where(F.size("words") >= search.shingle_words)
+    return stored(items.withColumn("item", F.monotonically_increasing_id()), "items")
+
+
+def _shortest_runs(items: DataFrame, weighted: DataFrame, search: LeakSearch) -> DataFrame:
+    """For each `item`, the fewest consecutive `shingles` that hold `min_similarity` of its weight.
 
-    Wherever a long enough run of its words begins, one strided window must fit inside that run.
+    A shingle that recurs within a run counts each time, which can only make the run shorter.
+    """
+    in_order = F.posexplode(_all_shingles(F.col("words"), search.shingle_words))
+    placed = items.select("item", in_order.alias("at", "shingle"))
+    placed = Lookup(weighted, ["item", "shingle"]).join(placed)
+    summed = placed.selectExpr("*", "sum(weight) OVER (PARTITION BY item ORDER BY at) AS reached")
+    needed = F.greatest(F.floor(F.col("item_weight") * search.min_similarity), F.lit(1))
+    # A run's start sets the level that its end must reach. In the order of these levels, each end
+    # follows all the starts that it completes, and the last of them gives its shortest run.
+    goal = F.col("reached") - F.col("weight") + needed
+    start = F.struct(goal.alias("level"), F.lit(False).alias("is_end"))
+    end = F.struct(F.col("reached").alias("level"), F.lit(True).alias("is_end"))
+    bounds = summed.select("item", "at", F.inline(F.array(start, end)))
+    last_start = F.expr("max(if(is_end, NULL, at)) OVER (PARTITION BY item ORDER BY level, is_end)")
+    runs = bounds.withColumn("shingles", F.col("at") - last_start + 1).where("is_end")
+    return runs.groupBy("item").agg(F.min("shingles").alias("shingles"))
+
+
+def _with_window_sizes(items: DataFrame, weighted: DataFrame, search: LeakSearch) -> DataFrame:
+    """Each item with its window size and the longest stride that suits it.
+
+    Wherever a weighty enough run of its words begins, one strided window must fit inside that run.
     A step's worth of the item's windows is indexed in every `period`, so that one is among them.
     """
     overlap = search.shingle_words - 1
-    shingles = F.floor((F.size("words") - overlap) * search.min_similarity)
+    # Weight at both ends does not lengthen the windows, as a leak may differ in between.
+    evenly = F.floor((F.size("words") - overlap) * search.min_similarity)
+    shingles = F.least("shingles", evenly)
     run = F.greatest(shingles, F.lit(1)) + overlap
     stride = F.least(run - _STEP, F.lit(_STEP))
     size = F.least(F.floor((run - stride) / _STEP) * _STEP, F.lit(_LARGEST_WINDOW))
     spacing = F.floor((F.size("words") - size) / _PLACES_IN_LONG_ITEM)
     period = F.greatest(F.least(spacing, run - size - _STEP), F.lit(_STEP))
-    distinct = benchmark.select("item_id", _words(F.col("text"))).distinct()
-    items = distinct.where(F.size("words") >= search.shingle_words).select(
-        "*",
-        F.monotonically_increasing_id().alias("item"),
+    sized = items.join(_shortest_runs(items, weighted, search), "item").select(
+        "item",
+        "words",
         size.cast("int").alias("item_size"),
         stride.cast("int").alias("stride"),
         period.alias("period"),
     )
-    return stored(items, "items")
+    return stored(sized, "sized-items")
 
 
 def _item_windows(items: DataFrame, search: LeakSearch) -> DataFrame:
@@ -266,11 +297,15 @@ def _hashes(words: Column) -> Column:
     return F.transform(words, feature).alias("hashes")
 
 
+def _all_shingles(words: Column, length: int) -> Column:
+    """The shingles of an array of words, in their order."""
+    starts = F.when(F.size(words) >= length, F.sequence(F.lit(1), F.size(words) - length + 1))
+    return F.transform(starts, lambda start: F.array_join(F.slice(words, start, length), " "))
+
+
 def _shingles(words: Column, length: int) -> Column:
     """A row for each distinct `shingle` of an array of words."""
-    starts = F.when(F.size(words) >= length, F.sequence(F.lit(1), F.size(words) - length + 1))
-    shingles = F.transform(starts, lambda start: F.array_join(F.slice(words, start, length), " "))
-    return F.explode(F.array_distinct(shingles)).alias("shingle")
+    return F.explode(F.array_distinct(_all_shingles(words, length))).alias("shingle")
 
 
 def _block_keys(size: str, fingerprint: str) -> Column:

@@ -98,6 +98,23 @@ def test_unbroken_leaks_match_exhaustive_search(spark, shortest, index_rows):
     assert [(r.first_word, r.n_words) for r in found if r.doc_id == 5] == [(3, shortest)]
 
 
+def test_bare_questions_of_items_with_a_shared_instruction_match_exhaustive_search(spark):
+    # The instruction and the questions are made up. It stands before or after them.
+    instruction = prose(77, 30)
+    questions = [prose(300 + i, 18 + i % 30 if i > 1 else 150) for i in range(80)]
+    items = [
+        (i, f"{instruction} {question}" if i % 2 else f"{question} {instruction}")
+        for i, question in enumerate(questions)
+    ]
+    texts = [f"{prose(i, i % 7)} {text} {prose(i + 100, 9)}" for i, text in enumerate(questions)]
+    rows = list(enumerate([*texts, instruction]))
+    found = find_leaks(documents_of(spark, rows), benchmark_of(spark, items)).collect()
+
+    expected = exhaustive_leaks(rows, items)
+    assert len(found) == len(expected) == 28
+    assert {(r.doc_id, r.item_id): r.similarity for r in found} == pytest.approx(expected, abs=1e-3)
+
+
 def test_a_very_long_item_is_found_at_any_offset(spark):
     item = prose(3, 10_004).split()
     runs = [item, item[:8004], item[2000:], item[1001:9005], item[:8003]]
