@@ -62,14 +62,15 @@ class SavedPages:
         return use_all_cores(pages, "request_id", "page")
 
 
-def asks_for_any(years: Mapping[str, YearRange]) -> Column:
-    """Whether a page's request is for one of these indicators, in that indicator's range."""
+def asks_for_any(years: Mapping[str, YearRange | None]) -> Column:
+    """Whether a page's request is for one of these indicators, in its range if it has one."""
     ids_by_range = defaultdict(list)
     for indicator_id, span in years.items():
         ids_by_range[span].append(indicator_id)
     wanted = F.lit(False)
     for span, ids in ids_by_range.items():
-        wanted |= F.col("indicator_id").isin(ids) & _asks_for(span)
+        listed = F.col("indicator_id").isin(ids)
+        wanted |= listed if span is None else listed & _asks_for(span)
     return wanted
 
 

@@ -6,7 +6,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from macropanel.indicators import FIRST_LOAD_YEARS, YearRange
+from macropanel.indicators import YearRange
 from macropanel.operators.cleaning import flatten
 from macropanel.runtime import checkpointed, new_folder
 from macropanel.sinks.parquet import write_result
@@ -56,12 +56,15 @@ def live_source_extract(
     spark: SparkSession,
     data_dir: str,
     source: WebSource | RecordedCrawl | None = None,
-    years: YearRange = FIRST_LOAD_YEARS,
+    years: YearRange | None = None,
 ) -> DataFrame:
-    """Land every registered indicator's replies for `years`, after retries; sum up each request.
+    """Land every registered indicator's replies, after retries; sum up each request.
 
-    Pass a `WebSource` to call the live service. By default the folder's recorded crawl is read.
+    By default the folder's recorded crawl is read, with all its requests unless `years` are given.
+    Pass a `WebSource` and the `years` to ask for to call the live service.
     """
+    if years is None and isinstance(source, WebSource):
+        raise ValueError("a live source needs the years to ask for")
     source = source or RecordedCrawl(table_path(data_dir, "page_attempts"))
     indicators = read_registry(spark, data_dir, enabled_only=False)
     replies = source.extract(spark, {indicator.id: years for indicator in indicators})

@@ -1,7 +1,7 @@
 WITH api_pages AS (
     FROM page_attempts
     SEMI JOIN indicator_registry USING (indicator_id)
-    WHERE request_year BETWEEN 2019 AND 2021 AND attempt <= 6
+    WHERE attempt <= 6
     QUALIFY attempt = coalesce(
         min(attempt) FILTER (
             status = 200 AND json_type(try_cast(body AS JSON)) = 'ARRAY'
