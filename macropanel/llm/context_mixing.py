@@ -2,8 +2,8 @@
 
 A byte is predicted as eight binary decisions. For each decision
 
-1. every *predictor* hashes the last few bytes and the byte's earlier bits to a pair of counters,
-   and offers the log-odds of a 1 that they show;
+1. every *predictor* counts the zeros and ones that followed the last few bytes and the byte's
+   earlier bits, and offers the log-odds of a 1 that they show;
 2. the *mixer* adds those up with one of many weight vectors, which a *gate* picks by the bit's
    place and by how often the two longest contexts were seen;
 3. an adaptive probability map *refines* the sum by how such sums have turned out before.
@@ -18,7 +18,7 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 
-from macropanel.llm.arrays import scrambled, spans
+from macropanel.llm.arrays import offsets_of, runs, scrambled, spans
 from macropanel.llm.words import Words
 
 # No UTF-8 text holds this byte. It ends every text, and fills the context before its start.
@@ -32,7 +32,6 @@ _MAP_CELLS = 256 * _KNOTS
 # How many decisions' worth of evidence it takes to move a weight, and how far one step may go.
 _INERTIA, _MAX_STEP = 20.0, 0.25
 _LEARNING_BATCH, _SCORING_BATCH = 512, 4096
-_CACHE_BITS = 20
 _PLACES = np.arange(8)
 
 
@@ -47,47 +46,65 @@ def byte_grams(words: Words, order: int) -> tuple[np.ndarray, np.ndarray]:
     opening = np.minimum(np.diff(offsets), order)
     depth = spans(np.zeros_like(opening), opening)
     grams[spans(offsets[:-1], opening)] |= -1 << 8 * (depth + 1)
-    grams &= (1 << 8 * (order + 1)) - 1
+    grams &= gram_mask(order)
     return grams, offsets
 
 
+def gram_mask(order: int) -> int:
+    """The bits of a gram that hold its byte and `order` bytes of context."""
+    return (1 << 8 * (order + 1)) - 1
+
+
 @dataclass(frozen=True)
-class Predictors:
-    """One predictor for each context length in `orders`, sharing `2 ** slot_bits` counter pairs."""
+class Predictor:
+    """Exact counts for one context length: the sorted `grams`, and the occurrences `before` each.
 
-    orders: tuple[int, ...]
-    slot_bits: int
+    Grams that share a context and their byte's first bits are adjacent, so the count of any bit
+    context is the difference of two running totals.
+    """
 
-    def slots(self, grams: np.ndarray) -> np.ndarray:
-        """The counter pair of each (predictor, gram, bit). A context's pairs lie close together."""
-        contexts = [(grams >> 8 & (1 << 8 * order) - 1) << 3 | order for order in self.orders]
-        first = (scrambled(np.stack(contexts)) >> 64 - self.slot_bits).astype(np.int64)
-        return first[:, :, None] ^ _nodes(grams)
+    order: int
+    grams: np.ndarray
+    before: np.ndarray
 
-    def count(self, grams: np.ndarray, occurrences: np.ndarray) -> np.ndarray:
-        """The zeros and ones that these grams add to each counter pair."""
-        counters = np.zeros((1 << self.slot_bits, 2))
-        for batch in _batches(len(grams), _SCORING_BATCH):
-            cells = 2 * self.slots(grams[batch]) + _bits(grams[batch])
-            added = np.broadcast_to(occurrences[batch, None].astype(float), cells.shape)
-            np.add.at(counters.ravel(), cells.ravel(), added.ravel())
-        return counters
+    @classmethod
+    def of(cls, order: int, grams: np.ndarray, occurrences: np.ndarray) -> Predictor:
+        """Count some grams that have at least `order` bytes of context."""
+        grams = grams & gram_mask(order)
+        ascending = np.argsort(grams)
+        bounds = runs(grams[ascending])
+        return cls(order, grams[ascending[bounds[:-1]]], offsets_of(occurrences[ascending])[bounds])
+
+    def counts(self, grams: np.ndarray) -> np.ndarray:
+        """By (gram, n): how often its context was followed by its byte's first n bits, 0 to 8."""
+        distinct, codes = np.unique(grams & gram_mask(self.order), return_inverse=True)
+        open_bits = 0xFF >> np.arange(9)
+        first = self.grams.searchsorted(distinct[:, None] & ~open_bits)
+        end = self.grams.searchsorted(distinct[:, None] | open_bits, "right")
+        return (self.before[end] - self.before[first])[codes]
 
 
 @dataclass(frozen=True)
 class MixingModel:
-    """The predictors' `counters`, the mixer's `weights` by gate, and the map's `refinements`."""
+    """The `predictors` by rising order, the mixer's `weights` by gate, the map's `refinements`."""
 
-    predictors: Predictors
-    counters: np.ndarray
+    predictors: tuple[Predictor, ...]
     weights: np.ndarray
     refinements: np.ndarray
 
     @classmethod
-    def untrained(cls, predictors: Predictors, counters: np.ndarray) -> MixingModel:
+    def untrained(cls, predictors: tuple[Predictor, ...]) -> MixingModel:
         """A model that averages its predictors and refines nothing."""
-        weights = np.full((_GATES, len(predictors.orders)), 1 / len(predictors.orders))
-        return cls(predictors, np.asarray(counters, np.float32), weights, np.zeros(_MAP_CELLS))
+        weights = np.full((_GATES, len(predictors)), 1 / len(predictors))
+        return cls(predictors, weights, np.zeros(_MAP_CELLS))
+
+    def counting(self, grams: np.ndarray, occurrences: np.ndarray, from_order: int) -> MixingModel:
+        """The same model, with the counts of these grams in its predictors from `from_order` on."""
+        predictors = (
+            Predictor.of(each.order, grams, occurrences) if each.order >= from_order else each
+            for each in self.predictors
+        )
+        return replace(self, predictors=tuple(predictors))
 
     def costs(self, grams: np.ndarray) -> np.ndarray:
         """The bits that it takes to code the last byte of each gram."""
@@ -107,7 +124,7 @@ class MixingModel:
         Each small batch is predicted and then corrects the weights by a Newton step, which shrinks
         as evidence builds up. Lessons from different grams add up; `taught` takes their sum.
         """
-        weights, size = self.weights.copy(), len(self.predictors.orders)
+        weights, size = self.weights.copy(), len(self.predictors)
         evidence, outcomes = np.zeros((_GATES, size, size)), np.zeros((2, _MAP_CELLS))
         shuffled = np.argsort(scrambled(grams))
         for batch in _batches(len(grams), _LEARNING_BATCH):
@@ -130,11 +147,11 @@ class MixingModel:
 
     @property
     def lesson_length(self) -> int:
-        return self.weights.size * (len(self.predictors.orders) + 1) + 2 * _MAP_CELLS
+        return self.weights.size * (len(self.predictors) + 1) + 2 * _MAP_CELLS
 
     def taught(self, lessons: np.ndarray) -> MixingModel:
         """Move each weight as the learners did, in proportion to the evidence that each had."""
-        size = len(self.predictors.orders)
+        size = len(self.predictors)
         cuts = self.weights.size * size, self.weights.size * (size + 1)
         evidence, moves, outcomes = np.split(lessons, cuts)
         evidence = evidence.reshape(_GATES, size, size) + 1e-6 * np.eye(size)
@@ -149,30 +166,14 @@ class MixingModel:
         While learning, the occurrence being predicted is left out of the counters, so that the
         mixer finds out how far to trust them on text that they have not seen.
         """
-        counters = self.counters.take(self.predictors.slots(grams), axis=0)
-        zeros, ones = counters[..., 0], counters[..., 1]
-        if leave_out:
-            zeros, ones = zeros - (1 - _bits(grams)), ones - _bits(grams)
-        seen = zeros[-2:] + ones[-2:]
+        counts = np.stack([each.counts(grams) for each in self.predictors]) - int(leave_out)
+        alike, unlike = counts[..., 1:], -np.diff(counts)
+        seen = counts[-2:, :, :-1]
         # Never, up to 7 times, up to 63 times, or more often.
         confidence = np.minimum((np.frexp(seen)[1] + 2) // 3, _CONFIDENCES - 1)
         gates = (confidence[-1] * _CONFIDENCES + confidence[0]) * 8 + _PLACES
-        return np.log((ones + _PSEUDO_COUNT) / (zeros + _PSEUDO_COUNT)), gates
-
-
-class CostCache:
-    """A model's costs, with the latest gram of each hash slot remembered."""
-
-    def __init__(self, model: MixingModel):
-        self.model = model
-        self._grams, self._costs = np.full(1 << _CACHE_BITS, -1), np.zeros(1 << _CACHE_BITS)
-
-    def costs(self, grams: np.ndarray) -> np.ndarray:
-        slots = (scrambled(grams) >> 64 - _CACHE_BITS).astype(np.int64)
-        costs, new = self._costs[slots], np.flatnonzero(self._grams[slots] != grams)
-        costs[new] = self.model.costs(grams[new])
-        self._grams[slots[new]], self._costs[slots[new]] = grams[new], costs[new]
-        return costs
+        odds = np.log((alike + _PSEUDO_COUNT) / (unlike + _PSEUDO_COUNT))
+        return odds * (2 * _bits(grams) - 1), gates
 
 
 def _bits(grams: np.ndarray) -> np.ndarray:

@@ -2,11 +2,13 @@
 
 Both models see a text as its words, with A to Z in lower case, and then an end. The main one is a
 `context_mixing` model of the bytes, each word followed by one space. Spark counts the byte n-grams
-of all training documents; shards of that table fill the predictors' counters and then teach the
-mixer, side by side. The model is fixed while it scores, so a score depends on the text alone.
+of all documents, in a table of any size. It is sharded by the last three bytes of context, so a
+shard holds the exact counts of all its longer contexts. The counts of shorter ones, whose number
+the alphabet bounds, are broadcast. The shards teach the mixer side by side, and then price their
+grams. The model is fixed while it scores, so a score depends on the text alone.
 
-The baseline is an exact word unigram model, whose vocabulary is a table of any size. Its most
-frequent words are broadcast, which takes the hot keys out of the join that looks up the rest.
+The baseline is an exact word unigram model, whose vocabulary is a table of any size too. The most
+frequent grams and words are broadcast, which takes the hot keys out of the joins for the rest.
 """
 
 from __future__ import annotations
@@ -19,11 +21,11 @@ from itertools import islice
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from macropanel.llm.arrays import offsets_of, places_in, row_sums, text_batches
-from macropanel.llm.context_mixing import CostCache, MixingModel, Predictors, byte_grams
+from macropanel.llm.context_mixing import MixingModel, Predictor, byte_grams, gram_mask
 from macropanel.llm.corpus import STRIPE, most_frequent, share, stored, stripes_of, vector_sum
 from macropanel.llm.words import Words
 from macropanel.runtime import use_all_cores
@@ -32,17 +34,18 @@ _SMOOTHING = 0.1
 _BATCH_BYTES = 2 << 20
 _BATCHES_PER_TALLY = 6
 _GRAMS_PER_SHARD = 200_000
-_SLOTS_PER_GRAM, _MIN_SLOT_BITS = 16, 12
+# Grams that agree in so many last bytes of context share a shard.
+_SHARD_ORDER = 3
 
 _PARTLY_SCORED = """doc_id long, held_out boolean, n_words long, n_bytes long, bits double,
-    known long, evidence double, rare_words array<binary>"""
+    known long, evidence double, rare_words array<binary>, rare_grams array<long>"""
 
 
 def score_documents(
     documents: DataFrame,
     held_out: Column,
     orders: tuple[int, ...] = (1, 2, 3, 4, 5),
-    max_slot_bits: int = 22,
+    frequent_gram_bytes: int = 32 << 20,
     frequent_word_bytes: int = 16 << 20,
 ) -> DataFrame:
     """Learn from the rows that are not `held_out`, and score all rows.
@@ -51,9 +54,8 @@ def score_documents(
     training), `train_tokens` and the baseline's log10 probability `base_score`; and the mixing
     model's log10 probability `score` with its `bits_per_byte`.
 
-    `orders` are the predictors' context lengths in bytes. Their counter table grows with the
-    corpus up to `2 ** max_slot_bits` slots of 8 bytes, the bound on its broadcast; beyond that,
-    contexts share slots. `frequent_word_bytes` bounds the other broadcast and changes no result.
+    `orders` are the predictors' context lengths in bytes. Every context has its own exact counts.
+    `frequent_gram_bytes` and `frequent_word_bytes` bound the broadcasts and change no result.
 
     A null text is the empty one, which is just an end. Repeated rows are each learnt from and
     scored. Without training rows every byte costs 8 bits. An empty table gives no row.
@@ -66,12 +68,20 @@ def score_documents(
         F.coalesce(held_out, F.lit(False)).alias("held_out"),
     )
     texts = use_all_cores(texts, "doc_id")
-    training = texts.where("NOT held_out")
-    model = fit_mixing_model(training, tuple(sorted(orders)), max_slot_bits)
+    grams = _count_grams(texts, max(orders))
+    costs = _gram_costs(grams, fit_mixing_model(grams, tuple(sorted(orders))))
     vocabulary = Vocabulary.of(texts)
 
+    # A gram with its cost takes the room of a count without a word.
+    frequent_grams = most_frequent(
+        costs.withColumn("word", F.lit("")), "everywhere", frequent_gram_bytes
+    )
     frequent = most_frequent(vocabulary.counts, "everywhere", frequent_word_bytes)
-    partly = _score_in_tasks(texts, model, frequent.select("word", "in_training").toArrow())
+    partly = _score_in_tasks(
+        texts,
+        GramCosts.of(frequent_grams, max(orders)),
+        frequent.select("word", "in_training").toArrow(),
+    )
     partly = stored(partly.withColumn("row", F.monotonically_increasing_id()), "scores")
     rare = (
         partly.select("row", F.explode("rare_words").alias("word"))
@@ -82,60 +92,83 @@ def score_documents(
             F.sum(F.log10(1 + F.col("in_training") / _SMOOTHING)).alias("rare_evidence"),
         )
     )
+    rare_costs = (
+        partly.select("row", F.explode("rare_grams").alias("gram"))
+        .join(costs, "gram")
+        .groupBy("row")
+        .agg(F.sum("cost").alias("rare_bits"))
+    )
+    bits = F.col("bits") + F.zeroifnull("rare_bits")
 
     # Every token has an unseen one's log probability, plus the evidence of its own count.
     n_tokens = F.col("n_words") + 1
     evidence = F.col("evidence") + F.zeroifnull("rare_evidence") + float(_evidence(vocabulary.ends))
-    return partly.join(rare, "row", "left").select(
+    return partly.join(rare, "row", "left").join(rare_costs, "row", "left").select(
         "doc_id",
         "held_out",
         n_tokens.alias("n_tokens"),
         (F.col("known") + F.zeroifnull("rare_known") + int(vocabulary.ends > 0)).alias("n_known"),
         F.lit(vocabulary.tokens).cast("long").alias("train_tokens"),
         (n_tokens * vocabulary.unseen_log_probability + evidence).alias("base_score"),
-        (-math.log10(2) * F.col("bits")).alias("score"),
-        (F.col("bits") / F.col("n_bytes")).alias("bits_per_byte"),
+        (-math.log10(2) * bits).alias("score"),
+        (bits / F.col("n_bytes")).alias("bits_per_byte"),
     )
 
 
-def fit_mixing_model(texts: DataFrame, orders: tuple[int, ...], max_slot_bits: int) -> MixingModel:
-    """Learn from every byte of `texts`. The result does not depend on how they are partitioned."""
-
-    def count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def tally(batch: pa.RecordBatch) -> pa.Table:
-            grams, _ = byte_grams(_words(batch["text"]), max(orders))
-            return pa.table(np.unique(grams, return_counts=True), ["gram", "times"])
-
-        return _merged(map(tally, text_batches(batches, _BATCH_BYTES)), "gram")
-
-    tallies = texts.select("text").mapInArrow(count_grams, "gram long, times long")
-    grams = stored(tallies.groupBy("gram").agg(F.sum("times").alias("times")), "grams")
-    distinct = grams.count()
-    shard = F.pmod(F.xxhash64("gram"), F.lit(distinct // _GRAMS_PER_SHARD + 1))
-    shards = grams.withColumn("shard", shard).groupBy("shard")
-
-    wanted_bits = max((_SLOTS_PER_GRAM * distinct).bit_length(), _MIN_SLOT_BITS)
-    predictors = Predictors(orders, min(wanted_bits, max(max_slot_bits, _MIN_SLOT_BITS)))
+def fit_mixing_model(grams: DataFrame, orders: tuple[int, ...]) -> MixingModel:
+    """Learn from each `gram`'s count `in_training`, however the table is partitioned.
 
-    def count_bits(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = pa.Table.from_batches(rows)
-        counters = predictors.count(table["gram"].to_numpy(), table["times"].to_numpy())
-        return stripes_of(counters)
-
-    stripes = shards.applyInArrow(count_bits, STRIPE)
-    counters = vector_sum(stripes, 2 << predictors.slot_bits, np.float32)
-    model = MixingModel.untrained(predictors, counters.reshape(-1, 2))
-    shared = share(texts.sparkSession, model)
+    The model holds the counts of the short contexts. Each shard adds those of its long ones.
+    """
+    training = grams.where("in_training > 0").select("gram", "in_training")
+    shortened = F.col("gram").bitwiseAND(gram_mask(_SHARD_ORDER - 1)).alias("gram")
+    short = training.groupBy(shortened).agg(F.sum("in_training").alias("in_training")).toArrow()
+    predictors = (
+        Predictor.of(order, *_counted(short if order < _SHARD_ORDER else short[:0]))
+        for order in orders
+    )
+    model = MixingModel.untrained(tuple(predictors))
+    shared = share(grams.sparkSession, model)
 
     def learn(rows: pa.Table) -> pa.Table:
-        lesson = shared.value.learn(rows["gram"].to_numpy(), rows["times"].to_numpy())
+        counted = _counted(rows)
+        lesson = shared.value.counting(*counted, _SHARD_ORDER).learn(*counted)
         return pa.Table.from_batches(stripes_of(lesson))
 
-    lessons = vector_sum(shards.applyInArrow(learn, STRIPE), model.lesson_length)
+    lessons = vector_sum(_shards(training).applyInArrow(learn, STRIPE), model.lesson_length)
     shared.unpersist()
     return model.taught(lessons)
 
 
+@dataclass(frozen=True)
+class GramCosts:
+    """Some sorted `grams` with `order` bytes of context, and their `costs` in bits."""
+
+    order: int
+    grams: np.ndarray
+    costs: np.ndarray
+
+    @classmethod
+    def of(cls, costs: DataFrame, order: int) -> GramCosts:
+        table = costs.select("gram", "cost").toArrow().sort_by("gram")
+        # A last entry above all grams gives every search a place to end.
+        grams = np.append(table["gram"].to_numpy(), gram_mask(order) + 1)
+        return cls(order, grams, np.append(table["cost"].to_numpy(), 0))
+
+    def coded_size(self, words: Words) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+        """Each text's bytes, its end included, the bits for its listed grams, and its others."""
+        grams, offsets = byte_grams(words, self.order)
+        coded = pa.array(grams).dictionary_encode()
+        distinct, codes = coded.dictionary.to_numpy(), coded.indices.to_numpy()
+        ascending, places = np.argsort(distinct), np.empty_like(distinct)
+        places[ascending] = self.grams.searchsorted(distinct[ascending])
+        listed = self.grams[places] == distinct
+        bits = row_sums(np.where(listed, self.costs[places], 0)[codes], offsets, float)
+        rare = np.flatnonzero(~listed[codes])
+        others = pa.ListArray.from_arrays(rare.searchsorted(offsets), grams[rare])
+        return np.diff(offsets), bits, others
+
+
 @dataclass(frozen=True)
 class Vocabulary:
     """Each `word`'s `counts`, `everywhere` and `in_training`, and the totals of training.
@@ -166,17 +199,61 @@ class Vocabulary:
         return math.log10(_SMOOTHING / (self.tokens + _SMOOTHING * (self.distinct + 1)))
 
 
-def _score_in_tasks(texts: DataFrame, model: MixingModel, frequent: pa.Table) -> DataFrame:
-    """Each text's cost in `bits`, the evidence of its frequent words, and its `rare_words`."""
+def _count_grams(texts: DataFrame, order: int) -> DataFrame:
+    """Each `gram` with `order` bytes of context, and its counts `everywhere` and `in_training`."""
+
+    def tally(batch: pa.RecordBatch) -> pa.Table:
+        grams, offsets = byte_grams(_words(batch["text"]), order)
+        distinct, everywhere = np.unique(grams, return_counts=True)
+        held_out = grams[np.repeat(np.asarray(batch["held_out"]), np.diff(offsets))]
+        held_out, times = np.unique(held_out, return_counts=True)
+        in_training = everywhere.copy()
+        in_training[distinct.searchsorted(held_out)] -= times
+        return pa.table([distinct, everywhere, in_training], ["gram", "everywhere", "in_training"])
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _merged(map(tally, text_batches(batches, _BATCH_BYTES)), "gram")
+
+    tallies = texts.mapInArrow(count, "gram long, everywhere long, in_training long")
+    sums = (F.sum(name).alias(name) for name in ("everywhere", "in_training"))
+    return stored(tallies.groupBy("gram").agg(*sums), "grams")
+
+
+def _shards(grams: DataFrame) -> GroupedData:
+    """Group `grams` so that each context of `_SHARD_ORDER` bytes or more lies in one group."""
+    shards = grams.count() // _GRAMS_PER_SHARD + 1
+    context = F.shiftright(F.col("gram").bitwiseAND(gram_mask(_SHARD_ORDER)), 8)
+    shard = F.pmod(F.xxhash64(context), F.lit(shards)).cast("int")
+    return grams.withColumn("shard", shard).repartitionById(shards, "shard").groupBy("shard")
+
+
+def _gram_costs(grams: DataFrame, model: MixingModel) -> DataFrame:
+    """Each `gram` with its count `everywhere`, and the `cost` of its last byte in bits."""
+    shared = share(grams.sparkSession, model)
+
+    def price(rows: pa.Table) -> pa.Table:
+        distinct, times = _counted(rows)
+        costs = shared.value.counting(distinct, times, _SHARD_ORDER).costs(distinct)
+        return rows.select(["gram", "everywhere"]).append_column("cost", pa.array(costs))
+
+    priced = _shards(grams).applyInArrow(price, "gram long, everywhere long, cost double")
+    return stored(priced, "gram-costs")
+
+
+def _counted(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    return rows["gram"].to_numpy(), rows["in_training"].to_numpy()
+
+
+def _score_in_tasks(texts: DataFrame, costs: GramCosts, frequent: pa.Table) -> DataFrame:
+    """Each text's `bits` and `evidence` from its frequent grams and words, and its rare ones."""
     known = frequent["word"].combine_chunks(), np.append(frequent["in_training"].to_numpy(), 0)
-    shared = share(texts.sparkSession, (model, *known))
+    shared = share(texts.sparkSession, (costs, *known))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        mixer, frequent_words, frequent_counts = shared.value
-        cache = CostCache(mixer)
+        frequent_grams, frequent_words, frequent_counts = shared.value
         for batch in text_batches(batches, _BATCH_BYTES):
             words = _words(batch["text"])
-            n_bytes, bits = _coded_size(words, cache)
+            n_bytes, bits, rare_grams = frequent_grams.coded_size(words)
 
             distinct, codes = words.coded()
             places = places_in(frequent_words, distinct)
@@ -193,20 +270,13 @@ def _score_in_tasks(texts: DataFrame, model: MixingModel, frequent: pa.Table) ->
                     "known": row_sums((counts > 0)[codes], words.offsets),
                     "evidence": row_sums(_evidence(counts)[codes], words.offsets, float),
                     "rare_words": rare_words,
+                    "rare_grams": rare_grams,
                 }
             )
 
     return texts.mapInArrow(score, _PARTLY_SCORED)
 
 
-def _coded_size(words: Words, cache: CostCache) -> tuple[np.ndarray, np.ndarray]:
-    """Each text's bytes, its end included, and the bits that the model needs for them."""
-    grams, offsets = byte_grams(words, max(cache.model.predictors.orders))
-    grams = pa.array(grams).dictionary_encode()
-    costs = cache.costs(grams.dictionary.to_numpy())[grams.indices.to_numpy()]
-    return np.diff(offsets), row_sums(costs, offsets, float)
-
-
 def _words(texts: pa.Array) -> Words:
     return Words.of(pc.ascii_lower(texts))
 

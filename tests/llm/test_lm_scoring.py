@@ -8,7 +8,8 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from macropanel.llm.context_mixing import MixingModel, Predictors, byte_grams
+from macropanel.llm import lm_scoring
+from macropanel.llm.context_mixing import MixingModel, Predictor, byte_grams
 from macropanel.llm.corpus import is_held_out
 from macropanel.llm.lm_scoring import score_documents
 from macropanel.llm.queries import UNIGRAM_SCORES_SQL
@@ -26,8 +27,8 @@ def grams_of(texts, order=3):
 @pytest.fixture(scope="module")
 def models():
     grams, counts = np.unique(grams_of([prose(0, 20_000)]), return_counts=True)
-    predictors = Predictors((0, 1, 2, 3), slot_bits=18)
-    untrained = MixingModel.untrained(predictors, predictors.count(grams, counts))
+    predictors = tuple(Predictor.of(order, grams, counts) for order in (0, 1, 2, 3))
+    untrained = MixingModel.untrained(predictors)
     return untrained, untrained.taught(untrained.learn(grams, counts))
 
 
@@ -82,3 +83,44 @@ def test_without_training_rows_a_byte_costs_eight_bits(spark):
     (row,) = score_documents(documents_of(spark, [(1, "ab c")]), F.lit(True)).collect()
     assert tuple(row) == (1, True, 3, 0, 0, 0, pytest.approx(-48 * math.log10(2)), 8)
     assert score_documents(documents_of(spark, []), is_held_out(10)).isEmpty()
+
+
+def test_a_predictor_counts_every_bit_context_exactly():
+    grams, asked = grams_of([prose(0, 300)]), grams_of([prose(1, 10), "日本語"])
+    predictor = Predictor.of(2, *np.unique(grams, return_counts=True))
+    assert predictor.counts(asked).tolist() == [
+        [np.sum(((grams ^ gram) & 0xFFFFFF) >> 8 - bits == 0) for bits in range(9)]
+        for gram in asked
+    ]
+
+
+def test_unseen_contexts_borrow_no_counts_however_many_were_seen(spark):
+    # Made-up noise with 400,000 distinct grams, and held-out noise from another alphabet.
+    draw = np.random.default_rng(0)
+    letters, digits = list("abcdefghijklmnopqrstuvwxyz"), list("0123456789")
+    rows = [(i, "".join(draw.choice(letters, 20_000))) for i in range(20)]
+    rows += [(i, f"00000{''.join(draw.permutation(digits * 30))}") for i in range(100, 105)]
+    scores = score_documents(documents_of(spark, rows), F.col("doc_id") >= 100, orders=(5,))
+    unseen = [row.score for row in scores.where("held_out").collect()]
+    assert unseen == pytest.approx([unseen[0]] * 5, rel=1e-9)
+
+
+@pytest.mark.parametrize("frequent_gram_bytes", [0, 50_000])
+def test_shards_and_joins_score_like_one_whole_model(spark, monkeypatch, frequent_gram_bytes):
+    fitted, fit = [], lm_scoring.fit_mixing_model
+
+    def recording_fit(*arguments):
+        fitted.append(fit(*arguments))
+        return fitted[0]
+
+    monkeypatch.setattr(lm_scoring, "fit_mixing_model", recording_fit)
+    monkeypatch.setattr(lm_scoring, "_GRAMS_PER_SHARD", 5000)
+    texts = [text and text.lower() for _, text in ROWS]
+    documents = documents_of(spark, list(enumerate(texts)))
+    held_out = F.col("doc_id") % 2 == 0
+    scores = score_documents(documents, held_out, frequent_gram_bytes=frequent_gram_bytes)
+
+    whole = fitted[0].counting(*np.unique(grams_of(texts[1::2], 5), return_counts=True), 0)
+    expected = [whole.costs(grams_of([text], 5)).mean() for text in texts]
+    found = [row.bits_per_byte for row in sorted(scores.collect())]
+    assert found == pytest.approx(expected, rel=1e-9)
