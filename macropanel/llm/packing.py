@@ -37,6 +37,8 @@ _BY_ID = [("doc_id", "ascending"), ("text", "ascending")]
 
 # BM25's customary saturation of term counts and normalisation by length.
 _K1, _B = 1.2, 0.75
+# A term in more than this share of a shard's documents is faster to add as a row than as postings.
+_DENSE_SHARE = 1 / 8
 
 
 def pack_by_retrieval(
@@ -44,7 +46,6 @@ def pack_by_retrieval(
     tokenizer: Tokenizer,
     end_id: int,
     window: int = 4096,
-    query_terms: int = 32,
     shard_bytes: int = 6 << 20,
 ) -> DataFrame:
     """Cut all documents into pieces that fill sequences of at most `window` tokens.
@@ -53,7 +54,7 @@ def pack_by_retrieval(
     ids (which end in `end_id`), its `sequence_id` and `offset` there, and the `ids` themselves as
     little-endian uint32. Sequence ids are unique but not consecutive.
 
-    A seed's query is its `query_terms` weightiest words. Ties, and seeds without neighbours, take
+    A seed's query is all of its distinct words. Ties, and seeds without neighbours, take
     documents in the order of their ids. A null text is the empty one and gives `end_id` alone.
     Repeated rows and rows without an id are each packed. An empty table gives no piece.
     """
@@ -71,7 +72,7 @@ def pack_by_retrieval(
             chunks = shared.value.split(shard["text"])
             ids, offsets = shared.value.encode(chunks, end_id)
             terms = _words(chunks) if shared.value.cuts_words else (ids, offsets)
-            order = fill_order(Bm25Index(*terms), np.diff(offsets), window, query_terms)
+            order = fill_order(Bm25Index(*terms), np.diff(offsets), window)
             yield _pieces(shard["doc_id"], ids, offsets, order, window, sequence)
             sequence += math.ceil(len(ids) / window)
 
@@ -96,21 +97,27 @@ class Bm25Index:
         rarity = np.log1p((self.size - holders + 0.5) / (holders + 0.5))
         weight = (rarity[term] * count * (_K1 + 1) / (count + damping[document])).astype(np.float32)
 
-        self._terms, self._weights = term, weight
+        self._terms = term
         self._rows = offsets_of(np.bincount(document, minlength=self.size))
+        self._is_dense = holders > max(self.size * _DENSE_SHARE, 1)
+        self._dense_row, dense = np.cumsum(self._is_dense) - 1, self._is_dense[term]
+        self._dense = np.zeros((self._is_dense.sum(), self.size), np.float32)
+        self._dense[self._dense_row[term[dense]], document[dense]] = weight[dense]
+
+        document, term, weight = document[~dense], term[~dense], weight[~dense]
         by_term = np.sort(term * np.int64(len(term)) + np.arange(len(term))) % max(len(term), 1)
         self._posted, self._posted_weights = document[by_term], weight[by_term]
         self._lists = offsets_of(np.bincount(term, minlength=vocabulary))
 
-    def scores(self, seed: int, query_terms: int) -> np.ndarray:
-        """Every document's BM25 score for the weightiest terms of the document `seed`."""
-        row = slice(self._rows[seed], self._rows[seed + 1])
-        query = self._terms[row][np.argsort(-self._weights[row], kind="stable")[:query_terms]]
+    def scores(self, seed: int) -> np.ndarray:
+        """Every document's BM25 score for all terms of the document `seed`."""
+        query = self._terms[self._rows[seed] : self._rows[seed + 1]]
         postings = spans(self._lists[query], self._lists[query + 1] - self._lists[query])
-        return np.bincount(self._posted[postings], self._posted_weights[postings], self.size)
+        posted = np.bincount(self._posted[postings], self._posted_weights[postings], self.size)
+        return posted + self._dense[self._dense_row[query[self._is_dense[query]]]].sum(0, float)
 
 
-def fill_order(index: Bm25Index, lengths: np.ndarray, window: int, query_terms: int) -> np.ndarray:
+def fill_order(index: Bm25Index, lengths: np.ndarray, window: int) -> np.ndarray:
     """The order in which a shard's documents enter its windows."""
     used = np.zeros(index.size, bool)
     order, filled = [], 0
@@ -119,7 +126,7 @@ def fill_order(index: Bm25Index, lengths: np.ndarray, window: int, query_terms:
             order.append(int(used.argmin()))
             used[order[-1]], filled = True, int(lengths[order[-1]])
         else:
-            scores = np.where(used, -1.0, index.scores(order[-1], query_terms))
+            scores = np.where(used, -1.0, index.scores(order[-1]))
             while filled < window and len(order) < index.size:
                 order.append(best := int(scores.argmax()))
                 used[best], scores[best] = True, -1.0

@@ -51,6 +51,14 @@ def test_windows_gather_the_documents_of_one_topic(spark):
     assert [{piece.doc_id % 3 for piece in sequence} for sequence in packed] == [{0}, {1}, {2}]
 
 
+def test_a_neighbour_that_shares_only_the_seeds_lightest_word_is_retrieved(spark):
+    weighty = " ".join(f"word{n}" for n in range(40))
+    rows = [(0, f"{weighty} {weighty} star"), (1, "bread"), (2, weighty), (3, "star")]
+    rows += [(i, "salt") for i in range(4, 30)]
+    (sequence,) = sequences(pack(spark, rows))
+    assert [piece.doc_id for piece in sequence[:4]] == [0, 2, 3, 1]
+
+
 def test_neighbours_meet_although_shards_far_outnumber_a_topics_documents(spark):
     draw = random.Random(0)
     topics = [[f"t{topic}w{word}" for word in range(30)] for topic in range(200)]
@@ -112,4 +120,4 @@ def test_scores_follow_the_bm25_formula():
         return rarity * count * 2.2 / (count + 1.2 * (0.25 + 0.75 * len(text) / mean_length))
 
     expected = [sum(weight(term, text) for term in set(texts[0])) for text in texts]
-    assert index.scores(0, query_terms=99)[1:] == pytest.approx(expected[1:], rel=1e-6)
+    assert index.scores(0)[1:] == pytest.approx(expected[1:], rel=1e-6)
