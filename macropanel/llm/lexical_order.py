@@ -8,6 +8,7 @@ of their words, so the larger the corpus, the more alike are the texts in one st
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -30,12 +31,17 @@ _BATCH_BYTES = 256 << 10
 _REORDER = np.uint64(0x9E3779B97F4A7C15)
 
 
-def in_stretches(texts: DataFrame, stretch_bytes: int) -> DataFrame:
+def in_stretches(
+    texts: DataFrame, stretch_bytes: int, preface: Callable[[DataFrame], DataFrame] | None = None
+) -> DataFrame:
     """Shuffle `texts` (`doc_id`, `text`) once, into numbered `stretch`es sorted by `place`.
 
     A stretch has about `stretch_bytes`. Their bounds are broadcast, so in a corpus of more than
     131,072 stretches they grow in size and not in number. The layout depends only on the rows,
     except that a flood of one id is split by its input partitions.
+
+    `preface` turns the texts with their `stretch` into further rows, which open their `stretch`
+    with a null `place`.
     """
     size = F.octet_length("text") + F.lit(ROW_BYTES).cast("long")
     total = texts.agg(F.sum(size)).first()[0] or 1
@@ -46,12 +52,11 @@ def in_stretches(texts: DataFrame, stretch_bytes: int) -> DataFrame:
 
     starts = _stretch_starts(rows, total, min(wanted, _MAX_STRETCHES))
     width = max(shuffle_width(texts.sparkSession), wanted // _STRETCHES_PER_TASK)
-    return (
-        _placed(rows, starts)
-        .select("doc_id", "text", "stretch", "place")
-        .repartitionById(min(len(starts) + 1, width), "stretch")
-        .sortWithinPartitions("stretch", "place", "doc_id", "text")
-    )
+    placed = _placed(rows, starts).select("doc_id", "text", "stretch", "place")
+    if preface:
+        placed = placed.unionByName(preface(placed), allowMissingColumns=True)
+    dealt = placed.repartitionById(min(len(starts) + 1, width), "stretch")
+    return dealt.sortWithinPartitions("stretch", "place", "doc_id", "text")
 
 
 def min_hashes(texts: pa.Array) -> np.ndarray:

@@ -4,12 +4,17 @@ The corpus is cut, in `lexical_order`, into shards of bounded size, so that rela
 to share one. Each shard builds its own BM25 inverted index. A *seed* document opens a window. The
 index returns its unused neighbours, best first, and they fill the window. The one that overflows
 is cut, and its rest is the seed of the next window. So only a shard's last sequence needs padding.
+
+BM25's document frequencies and mean length are those of the whole corpus. The frequent terms' are
+broadcast, and the others' are joined to the shards that hold them.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -22,17 +27,19 @@ from macropanel.llm.arrays import (
     binary_rows,
     offsets_of,
     owners,
+    places_in,
     runs,
     spans,
     text_batches,
 )
-from macropanel.llm.corpus import share, texts_of
+from macropanel.llm.corpus import most_frequent, share, stored, texts_of
 from macropanel.llm.lexical_order import in_stretches
 from macropanel.llm.tokenizer import Chunks, Tokenizer
 
 _PIECE = """doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long,
     ids binary"""
 _SEQUENCE_BITS = 32
+_BATCH_BYTES = 4 << 20
 _BY_ID = [("doc_id", "ascending"), ("text", "ascending")]
 
 # BM25's customary saturation of term counts and normalisation by length.
@@ -47,6 +54,7 @@ def pack_by_retrieval(
     end_id: int,
     window: int = 4096,
     shard_bytes: int = 6 << 20,
+    frequent_term_bytes: int = 16 << 20,
 ) -> DataFrame:
     """Cut all documents into pieces that fill sequences of at most `window` tokens.
 
@@ -57,33 +65,69 @@ def pack_by_retrieval(
     A seed's query is all of its distinct words. Ties, and seeds without neighbours, take
     documents in the order of their ids. A null text is the empty one and gives `end_id` alone.
     Repeated rows and rows without an id are each packed. An empty table gives no piece.
+    `frequent_term_bytes` bounds the broadcast of document frequencies and changes no result.
     """
     if window < 1:
         raise ValueError("window must hold at least one token")
     shared = share(documents.sparkSession, tokenizer)
+    texts = texts_of(documents)
+
+    def terms_of(some: pa.Array) -> Chunks:
+        return _terms(shared.value, shared.value.split(some), end_id)
+
+    vocabulary, size = _vocabulary(texts, terms_of), texts.count()
+    length, n_linking = vocabulary.selectExpr("sum(times)", "count_if(holders > 1)").first()
+    mean_length = (length or 0) / max(size, 1)
+    linking = vocabulary.where("holders > 1").select("word", "holders")
+    frequent = most_frequent(linking, "holders", frequent_term_bytes).toArrow().combine_chunks()
+    shared_frequent = share(documents.sparkSession, frequent)
+
+    def rare_terms(placed: DataFrame) -> DataFrame:
+        least_frequent = pc.min(frequent["holders"]).as_py() or size + 1
+        rare = linking.where(F.col("holders") < least_frequent)
+        held = _stretch_terms(placed, terms_of, shared_frequent)
+        return stored(held.join(rare, "word"), "rare-terms")
 
     def pack(
         key: tuple[pa.Scalar, ...], rows: Iterator[pa.RecordBatch]
     ) -> Iterator[pa.RecordBatch]:
         sequence = key[0].as_py() << _SEQUENCE_BITS
+        known, rows = _read_preface(rows, shared_frequent.value)
+        # A term that is not listed lies in one document.
+        words, holders = known["word"].combine_chunks(), np.append(known["holders"].to_numpy(), 1)
         # A stretch is one shard, or several if it is far above that size.
         for batch in text_batches(rows, 3 * shard_bytes // 2):
             shard = batch.sort_by(_BY_ID, null_placement="at_start")
             chunks = shared.value.split(shard["text"])
             ids, offsets = shared.value.encode(chunks, end_id)
-            terms = _words(chunks) if shared.value.cuts_words else (ids, offsets)
-            order = fill_order(Bm25Index(*terms), np.diff(offsets), window)
+            terms = _terms(shared.value, chunks, end_id)
+            corpus = Statistics(size, mean_length, holders[places_in(words, terms.distinct)])
+            order = fill_order(
+                Bm25Index(terms.codes, terms.offsets, corpus), np.diff(offsets), window
+            )
             yield _pieces(shard["doc_id"], ids, offsets, order, window, sequence)
             sequence += math.ceil(len(ids) / window)
 
-    stretches = in_stretches(texts_of(documents), shard_bytes)
+    stretches = in_stretches(texts, shard_bytes, rare_terms if len(frequent) < n_linking else None)
     return stretches.groupBy("stretch").applyInArrow(pack, _PIECE)
 
 
+@dataclass(frozen=True)
+class Statistics:
+    """A corpus's number of documents, their mean length, and the `holders` of a shard's terms."""
+
+    size: int
+    mean_length: float
+    holders: np.ndarray
+
+
 class Bm25Index:
-    """An inverted index over one shard, whose documents are a ragged array of term numbers."""
+    """An inverted index over one shard, whose documents are a ragged array of term numbers.
 
-    def __init__(self, terms: np.ndarray, offsets: np.ndarray):
+    Without the statistics of a `corpus`, the shard is the whole corpus.
+    """
+
+    def __init__(self, terms: np.ndarray, offsets: np.ndarray, corpus: Statistics | None = None):
         self.size = len(offsets) - 1
         vocabulary = int(terms.max(initial=0)) + 1
         document, term, count = _term_counts(terms, offsets, vocabulary)
@@ -93,8 +137,9 @@ class Bm25Index:
         shared = holders[term] > 1
         document, term, count = document[shared], term[shared], count[shared]
         lengths = np.diff(offsets)
-        damping = _K1 * (1 - _B + _B * lengths / max(lengths.mean(), 1))
-        rarity = np.log1p((self.size - holders + 0.5) / (holders + 0.5))
+        corpus = corpus or Statistics(self.size, lengths.mean(), holders)
+        damping = _K1 * (1 - _B + _B * lengths / max(corpus.mean_length, 1))
+        rarity = np.log1p((corpus.size - corpus.holders + 0.5) / (corpus.holders + 0.5))
         weight = (rarity[term] * count * (_K1 + 1) / (count + damping[document])).astype(np.float32)
 
         self._terms = term
@@ -146,10 +191,67 @@ def _term_counts(terms: np.ndarray, offsets: np.ndarray, vocabulary: int) -> lis
     return [column.astype(np.int32) for column in (*np.divmod(pairs, vocabulary), np.diff(bounds))]
 
 
-def _words(chunks: Chunks) -> tuple[np.ndarray, np.ndarray]:
-    """The tokenizer's chunks as terms, whatever their case and the space before them."""
+def _terms(tokenizer: Tokenizer, chunks: Chunks, end_id: int) -> Chunks:
+    """The words, whatever their case and the space before them, or else the tokens, as terms."""
+    if not tokenizer.cuts_words:
+        ids, offsets = tokenizer.encode(chunks, end_id)
+        tokens = pa.array(ids).dictionary_encode()
+        names = tokens.dictionary.cast(pa.string()).view(pa.binary())
+        return Chunks(names, tokens.indices.to_numpy(), offsets)
     bare = pc.ascii_lower(pc.ascii_trim_whitespace(chunks.distinct.view(pa.string())))
-    return bare.dictionary_encode().indices.to_numpy()[chunks.codes], chunks.offsets
+    words = bare.view(pa.binary()).dictionary_encode()
+    return Chunks(words.dictionary, words.indices.to_numpy()[chunks.codes], chunks.offsets)
+
+
+def _vocabulary(texts: DataFrame, terms_of: Callable[[pa.Array], Chunks]) -> DataFrame:
+    """Each term as a `word`, with its number of `holders` and the `times` that it occurs."""
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_batches(batches, _BATCH_BYTES):
+            terms = terms_of(batch["text"])
+            if size := len(terms.distinct):
+                _, held, _ = _term_counts(terms.codes, terms.offsets, size)
+                counts = (np.bincount(some, minlength=size) for some in (held, terms.codes))
+                yield pa.record_batch([terms.distinct, *counts], ["word", "holders", "times"])
+
+    tallies = texts.select("text").mapInArrow(tally, "word binary, holders long, times long")
+    sums = (F.sum(name).alias(name) for name in ("holders", "times"))
+    return stored(tallies.groupBy("word").agg(*sums), "terms")
+
+
+def _stretch_terms(
+    placed: DataFrame, terms_of: Callable[[pa.Array], Chunks], frequent: Broadcast
+) -> DataFrame:
+    """Each `stretch` with every distinct term of its texts, as a `word`, that is not `frequent`."""
+
+    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_batches(batches, _BATCH_BYTES):
+            batch = batch.sort_by("stretch")
+            terms, bounds = terms_of(batch["text"]), runs(batch["stretch"].to_numpy())
+            if size := len(terms.distinct):
+                run, term, _ = _term_counts(terms.codes, terms.offsets[bounds], size)
+                rare = (places_in(frequent.value["word"], terms.distinct) < 0)[term]
+                stretch = batch["stretch"].take(bounds[run[rare]])
+                yield pa.record_batch({"stretch": stretch, "word": terms.distinct.take(term[rare])})
+
+    return placed.select("stretch", "text").mapInArrow(pairs, "stretch int, word binary").distinct()
+
+
+def _read_preface(
+    rows: Iterator[pa.RecordBatch], frequent: pa.Table
+) -> tuple[pa.Table, Iterator[pa.RecordBatch]]:
+    """The `frequent` terms together with the rare ones that open a stretch, and its texts."""
+    tables, first = [frequent], []
+    for batch in rows:
+        if count := batch["place"].null_count:
+            rare = pa.table(batch[:count].select(frequent.column_names))
+            tables.append(rare.cast(frequent.schema))
+        if count < batch.num_rows:
+            first.append(batch[count:])
+            break
+    # Popping lets go of the first batch once it is read.
+    opening = (first.pop() for _ in range(len(first)))
+    return pa.concat_tables(tables), chain(opening, rows)
 
 
 def _pieces(

@@ -121,3 +121,25 @@ def test_scores_follow_the_bm25_formula():
 
     expected = [sum(weight(term, text) for term in set(texts[0])) for text in texts]
     assert index.scores(0)[1:] == pytest.approx(expected[1:], rel=1e-6)
+
+
+@pytest.mark.parametrize("options", [{}, {"frequent_term_bytes": 0}, {"frequent_term_bytes": 900}])
+def test_every_shard_ranks_by_the_statistics_of_the_whole_corpus(spark, options):
+    draw = random.Random(0)
+    words = [first + second for first in "abcdefghijkl" for second in "mnopqrstuvwx"]
+    texts = [draw.choices(words, range(1, 145), k=draw.randint(3, 40)) for _ in range(120)]
+    holders = Counter(word for text in texts for word in set(text))
+    mean_length = np.mean([len(text) for text in texts])
+
+    def weight(term, text):
+        rarity = math.log(1 + (len(texts) - holders[term] + 0.5) / (holders[term] + 0.5))
+        count = text.count(term)
+        return rarity * count * 2.2 / (count + 1.2 * (0.25 + 0.75 * len(text) / mean_length))
+
+    rows = list(enumerate(map(" ".join, texts)))
+    packed = sequences(pack(spark, rows, shard_bytes=3000, **options))
+    assert len(packed) > 3 and sum(map(len, packed)) == len(rows)
+    for sequence in packed:
+        seed, *others = (texts[piece.doc_id] for piece in sequence)
+        scores = [sum(weight(term, text) for term in set(seed)) for text in others]
+        assert scores == pytest.approx(sorted(scores, reverse=True), rel=1e-6)
