@@ -1,7 +1,9 @@
 """The licences that a scan knows unless it is given others.
 
-`license_texts` holds the wording of the short licences and the standard file headers of the long
-ones. One-line notices are made from each licence's names and the usual ways to grant it.
+`license_texts` holds the wording of the short licences, and the standard file headers and whole
+texts (`.full.txt`) of long ones. A GNU licence's text alone grants no later version, so it counts
+as "-only". One-line notices are made from each licence's names and the usual ways to grant it; a
+licence without a file is known by those alone.
 """
 
 from __future__ import annotations
@@ -52,6 +54,8 @@ ALL_RIGHTS_RESERVED = "LicenseRef-All-Rights-Reserved"
 _SUBJECTS = ("", "This work is", "This project is", "This software is")
 _GRANTS = ("licensed under", "released under", "distributed under")
 _ARTICLES = ("", "a", "the", "the terms of the")
+# What follows is advice on applying the licence, which copies often leave out.
+_END_OF_TERMS = "END OF TERMS AND CONDITIONS"
 
 
 def known_licenses(spark: SparkSession) -> DataFrame:
@@ -60,9 +64,13 @@ def known_licenses(spark: SparkSession) -> DataFrame:
     for license_id, category, names in _LICENSES:
         notices = product(_SUBJECTS, _GRANTS, _ARTICLES, (license_id, *names), ("", "License"))
         texts = [f"SPDX-License-Identifier: {license_id}", *map(" ".join, notices)]
-        file = resources.files(__package__) / "license_texts" / f"{license_id}.txt"
-        if file.is_file():
-            texts.append(file.read_text("utf-8"))
+        for name in (f"{license_id}.txt", f"{license_id}.full.txt"):
+            file = resources.files(__package__) / "license_texts" / name
+            if file.is_file():
+                texts.append(file.read_text("utf-8"))
+                terms, end, appendix = texts[-1].partition(_END_OF_TERMS)
+                if appendix:
+                    texts.append(terms + end)
         wordings += [(license_id, category, text) for text in texts]
     rows = F.from_json(F.lit(json.dumps(wordings)), "array<array<string>>")
     return spark.tvf.explode(rows).selectExpr("col[0] license", "col[1] category", "col[2] text")

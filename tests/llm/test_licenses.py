@@ -35,6 +35,20 @@ def test_licences_are_known_in_any_equivalent_form_and_in_no_other(spark):
     assert [(row.license, row.scope) for row in sorted(found.collect())] == [c[1:] for c in cases]
 
 
+def test_the_whole_texts_of_long_licences_are_known(spark):
+    names = ["Apache-2.0", "CC0-1.0", "GPL-2.0-only", "GPL-3.0-only", "LGPL-3.0-only", "MPL-2.0"]
+    cases = [(wording(f"{name}.full"), name, "text") for name in names]
+    apache = wording("Apache-2.0.full")
+    # The last text is altered on purpose.
+    cases += [
+        (apache.replace("http:", "https:").replace("\n", "\r\n# "), "Apache-2.0", "text"),
+        (apache.partition("APPENDIX")[0], "Apache-2.0", "text"),
+        (apache.replace("irrevocable", "revocable").partition("APPENDIX")[0], None, None),
+    ]
+    found = scan_licenses(documents_of(spark, [(i, case[0]) for i, case in enumerate(cases)]))
+    assert [(row.license, row.scope) for row in sorted(found.collect())] == [c[1:] for c in cases]
+
+
 def test_the_most_restrictive_licence_governs_and_odd_rows_have_none(spark, either_size):
     text = "Released under the MIT License.\nLicensed under CC BY-NC 4.0.\nAll rights reserved."
     found = scan_licenses(documents_of(spark, [*odd_rows(), (9, text), (9, text), (None, text)]))
