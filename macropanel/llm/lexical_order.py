@@ -13,7 +13,7 @@ from collections.abc import Callable
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from macropanel.llm.arrays import ROW_BYTES, offsets_of, row_sums, scrambled, text_slices
@@ -30,9 +30,14 @@ _BATCH_BYTES = 256 << 10
 # An odd multiplier (2^64 over the golden ratio) puts the words' hashes in a new order.
 _REORDER = np.uint64(0x9E3779B97F4A7C15)
 
+# Gives the `place` and `stretch` of some texts, from the texts and their draws.
+Locator = Callable[[pa.Array, pa.Array], pa.StructArray]
+
 
 def in_stretches(
-    texts: DataFrame, stretch_bytes: int, preface: Callable[[DataFrame], DataFrame] | None = None
+    texts: DataFrame,
+    stretch_bytes: int,
+    preface: Callable[[DataFrame, Locator], DataFrame] | None = None,
 ) -> DataFrame:
     """Shuffle `texts` (`doc_id`, `text`) once, into numbered `stretch`es sorted by `place`.
 
@@ -40,8 +45,9 @@ def in_stretches(
     131,072 stretches they grow in size and not in number. The layout depends only on the rows,
     except that a flood of one id is split by its input partitions.
 
-    `preface` turns the texts with their `stretch` into further rows, which open their `stretch`
-    with a null `place`.
+    `preface` turns the rows of `text` and `draw` into further rows, which open their `stretch`
+    with a null `place`. It calls the `Locator` inside its own Python step. Two such steps in one
+    task would double an executor's workers, and each would later hold a model of its own.
     """
     size = F.octet_length("text") + F.lit(ROW_BYTES).cast("long")
     total = texts.agg(F.sum(size)).first()[0] or 1
@@ -52,9 +58,11 @@ def in_stretches(
 
     starts = _stretch_starts(rows, total, min(wanted, _MAX_STRETCHES))
     width = max(shuffle_width(texts.sparkSession), wanted // _STRETCHES_PER_TASK)
-    placed = _placed(rows, starts).select("doc_id", "text", "stretch", "place")
+    locate = _locator(texts.sparkSession, starts)
+    placed = _placed(rows, locate).select("doc_id", "text", "stretch", "place")
     if preface:
-        placed = placed.unionByName(preface(placed), allowMissingColumns=True)
+        opening = preface(rows.select("text", "draw"), locate)
+        placed = placed.unionByName(opening, allowMissingColumns=True)
     dealt = placed.repartitionById(min(len(starts) + 1, width), "stretch")
     return dealt.sortWithinPartitions("stretch", "place", "doc_id", "text")
 
@@ -89,22 +97,27 @@ def _stretch_starts(rows: DataFrame, total: int, stretches: int) -> np.ndarray:
     spacing = math.ceil(total / (stretches * _MARKS_PER_STRETCH))
     lead = F.pmod(F.shiftright("draw", _RANDOM_BITS), F.lit(spacing))
     marked = rows.withColumn("marks", F.floor((lead + F.col("size")) / spacing)).where("marks > 0")
-    tally = _placed(marked, np.zeros(0, np.int64)).groupBy("place")
+    tally = _placed(marked, _locator(rows.sparkSession, np.zeros(0, np.int64))).groupBy("place")
     drawn = tally.agg(F.sum("marks").alias("marks")).toArrow().sort_by("place")
     before = offsets_of(drawn["marks"].to_numpy())
     stretch = before[:-1] * stretches // max(before[-1], 1)
     return drawn["place"].to_numpy()[np.flatnonzero(np.diff(stretch))] + 1
 
 
-def _placed(rows: DataFrame, starts: np.ndarray) -> DataFrame:
-    """Add each row's `place`, and its `stretch`: how many of the `starts` it has reached."""
-    shared = share(rows.sparkSession, starts)
+def _locator(spark: SparkSession, starts: np.ndarray) -> Locator:
+    """A text's `stretch` is how many of the `starts` its `place` has reached."""
+    shared = share(spark, starts)
 
-    @F.arrow_udf("place long, stretch int")
     def locate(texts: pa.Array, draws: pa.Array) -> pa.Array:
         keys = pa.chunked_array(map(min_hashes, text_slices(texts, _BATCH_BYTES)), pa.int64())
         places = keys.to_numpy() << _RANDOM_BITS | draws.to_numpy() % (1 << _RANDOM_BITS)
         stretches = shared.value.searchsorted(places, "right").astype(np.int32)
         return pa.StructArray.from_arrays([places, stretches], ["place", "stretch"])
 
-    return rows.withColumn("location", locate("text", "draw")).select(*rows.columns, "location.*")
+    return locate
+
+
+def _placed(rows: DataFrame, locate: Locator) -> DataFrame:
+    """Add each row's `place` and `stretch`."""
+    location = F.arrow_udf(locate, "place long, stretch int")("text", "draw")
+    return rows.withColumn("location", location).select(*rows.columns, "location.*")

@@ -19,6 +19,7 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,7 +34,7 @@ from macropanel.llm.arrays import (
     text_batches,
 )
 from macropanel.llm.corpus import most_frequent, share, stored, texts_of
-from macropanel.llm.lexical_order import in_stretches
+from macropanel.llm.lexical_order import Locator, in_stretches
 from macropanel.llm.tokenizer import Chunks, Tokenizer
 
 _PIECE = """doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long,
@@ -82,10 +83,10 @@ def pack_by_retrieval(
     frequent = most_frequent(linking, "holders", frequent_term_bytes).toArrow().combine_chunks()
     shared_frequent = share(documents.sparkSession, frequent)
 
-    def rare_terms(placed: DataFrame) -> DataFrame:
+    def rare_terms(rows: DataFrame, locate: Locator) -> DataFrame:
         least_frequent = pc.min(frequent["holders"]).as_py() or size + 1
         rare = linking.where(F.col("holders") < least_frequent)
-        held = _stretch_terms(placed, terms_of, shared_frequent)
+        held = _stretch_terms(rows, locate, terms_of, shared_frequent)
         return stored(held.join(rare, "word"), "rare-terms")
 
     def pack(
@@ -220,13 +221,14 @@ def _vocabulary(texts: DataFrame, terms_of: Callable[[pa.Array], Chunks]) -> Dat
 
 
 def _stretch_terms(
-    placed: DataFrame, terms_of: Callable[[pa.Array], Chunks], frequent: Broadcast
+    rows: DataFrame, locate: Locator, terms_of: Callable[[pa.Array], Chunks], frequent: Broadcast
 ) -> DataFrame:
     """Each `stretch` with every distinct term of its texts, as a `word`, that is not `frequent`."""
 
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_batches(batches, _BATCH_BYTES):
-            batch = batch.sort_by("stretch")
+            stretches = locate(batch["text"], batch["draw"]).field("stretch")
+            batch = batch.append_column("stretch", stretches).sort_by("stretch")
             terms, bounds = terms_of(batch["text"]), runs(batch["stretch"].to_numpy())
             if size := len(terms.distinct):
                 run, term, _ = _term_counts(terms.codes, terms.offsets[bounds], size)
@@ -234,7 +236,7 @@ def _stretch_terms(
                 stretch = batch["stretch"].take(bounds[run[rare]])
                 yield pa.record_batch({"stretch": stretch, "word": terms.distinct.take(term[rare])})
 
-    return placed.select("stretch", "text").mapInArrow(pairs, "stretch int, word binary").distinct()
+    return rows.mapInArrow(pairs, "stretch int, word binary").distinct()
 
 
 def _read_preface(

@@ -1,5 +1,6 @@
 import math
 import random
+import re
 from collections import Counter, defaultdict
 from itertools import pairwise
 
@@ -7,7 +8,9 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from macropanel.llm import packing
 from macropanel.llm.arrays import offsets_of
+from macropanel.llm.corpus import stored
 from macropanel.llm.lexical_order import in_stretches, min_hashes
 from macropanel.llm.packing import Bm25Index, pack_by_retrieval
 from macropanel.llm.tokenizer import Tokenizer
@@ -104,6 +107,19 @@ def test_the_texts_are_shuffled_once(spark, capsys):
     assert capsys.readouterr().out.count("Exchange") == 1
 
 
+def test_finding_the_rare_terms_takes_one_python_worker_per_task(spark, capsys, monkeypatch):
+    python_steps = {}
+
+    def explained(rows, label):
+        rows.explain()
+        python_steps[label] = len(re.findall("InArrow|EvalPython", capsys.readouterr().out))
+        return stored(rows, label)
+
+    monkeypatch.setattr(packing, "stored", explained)
+    pack(spark, [(1, "one two"), (2, "two three")], frequent_term_bytes=0)
+    assert python_steps == {"terms": 1, "rare-terms": 1}
+
+
 def test_an_empty_table_gives_no_piece(spark):
     assert pack(spark, []) == []
 
