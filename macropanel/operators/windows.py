@@ -197,8 +197,11 @@ class SplitWindow:
         """
         if not self.hot:
             return rows.withColumns(dict.fromkeys((level, slice_), F.lit(0).cast("long")))
-        sliced = self._slice(rows.withColumn(_ORDER, self.order)).drop(_ORDER)
-        return sliced.withColumnsRenamed({_LEVEL: level, _SLICE: slice_})
+        # No filter is pushed through a generator. One on these columns, which any join on them
+        # implies, would have the search written out in it and double in size with each halving.
+        numbers = F.struct(F.col(_LEVEL).alias(level), F.col(_SLICE).alias(slice_))
+        sliced = self._slice(rows.withColumn(_ORDER, self.order))
+        return sliced.select("*", F.inline(F.array(numbers))).drop(_ORDER, _LEVEL, _SLICE)
 
     def _local(self, measures: dict[str, Measure], *split: str) -> dict[str, Column]:
         return {

@@ -9,12 +9,14 @@ from macropanel import catalog, schemas
 from macropanel.analysis.standings import top_ranks
 from macropanel.indicators import GDP, YearRange
 from macropanel.operators.ranking import rank_panel
+from macropanel.plans import statements
 from macropanel.plans.catch_up import LookBack
 from macropanel.runtime import BROADCAST_BYTES, checkpointed, configured
+from macropanel.sinks.parquet import ParquetTable
 from macropanel.sinks.warehouse import Warehouse
 from macropanel.sources.pages import SavedPages, delivered_pages, find_stops, outline
 from macropanel.sources.tables import read_panel, read_tables, table_path
-from tests.helpers import record, request, write_rows
+from tests.helpers import figure, panel_of, record, request, write_rows
 
 QUERIES = catalog.queries()
 
@@ -67,6 +69,18 @@ def test_a_sliced_ranking_is_ordered_without_sampling_its_result(
     assert keys == sorted(keys) and keys[-1][-1] > 1
 
 
+def test_a_sliced_sql_ranking_keeps_its_plan_small(
+    spark, as_if_huge, plan_of, tmp_path, monkeypatch
+):
+    built, folder = [], str(tmp_path)
+    monkeypatch.setattr(ParquetTable, "reshape", lambda table, rows: built.append(rows))
+    panel = checkpointed(panel_of(spark, [figure(f"C{n}", 2020, float(n)) for n in range(200)]))
+    statements.write_ranked_statements(spark, folder, [GDP])
+    statements.materialize_ranked(Warehouse(spark, folder), panel, [GDP], folder)
+    assert len(plan_of(built[0])) < 50_000
+    assert sorted(row.value + row.rank_by_year for row in built[0].collect()) == [200] * 200
+
+
 def test_page_bodies_stay_put_while_few_requests_are_broken(spark, plan_of, tmp_path):
     saved = [page for n in range(200) for page in request(n, 2020, [record("A", 2020, 1.0)], [])]
     pages = spark.read.parquet(write_rows(tmp_path / "pages.parquet", schemas.PAGE, saved[:-1]))
