@@ -29,7 +29,7 @@ from macropanel.operators.windows import (
     rank,
     with_window,
 )
-from macropanel.runtime import checkpointed
+from macropanel.runtime import checkpointed, dealt
 from macropanel.schemas import BY_FIGURE, FIGURE_KEY, TABLE_KEY
 
 
@@ -57,8 +57,8 @@ def value_periods(versions: DataFrame) -> DataFrame:
     """Each figure's successive values, with the period in which each was in force."""
     window = SplitWindow.fitted_to(versions, BY_FIGURE, F.unix_micros("fetched_at"), ["fetched_at"])
     # A single shuffle serves all steps for ordinary figures; only the hot ones need more.
-    ordinary = _sightings(versions.where(~window.is_hot()).repartition(*BY_FIGURE))
-    periods = _periods(ordinary, replace(window, hot={}))
+    ordinary = _sightings(dealt(versions.where(~window.is_hot()), window.tasks, *BY_FIGURE))
+    periods = _periods(ordinary, replace(window, hot={}, tasks=0))
     if window.hot:
         hot = checkpointed(_sightings(versions.where(window.is_hot())))
         periods = periods.union(_periods(hot, window))

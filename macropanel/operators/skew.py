@@ -7,13 +7,21 @@ from collections import Counter
 from collections.abc import Mapping, Sequence
 from functools import reduce
 from operator import add
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from macropanel.functions.numbers import number_array
-from macropanel.runtime import BROADCAST_BYTES, HOT_GROUP_ROWS, checkpointed, setting, shuffle_width
+from macropanel.runtime import (
+    BROADCAST_BYTES,
+    HOT_GROUP_ROWS,
+    checkpointed,
+    setting,
+    shuffle_width,
+    tasks_for,
+)
 
 _WORD_BYTES = 8
 _HASH_ENTRY_BYTES = 48
@@ -23,13 +31,20 @@ _HOT_PER_TASK = 4
 _DRAWS_AT_LIMIT = 1000
 
 
+class GroupSizes(NamedTuple):
+    """A table's `total` number of rows, and those of its `hot` groups by `group_hash`."""
+
+    total: int
+    hot: dict[int, int]
+
+
 def group_hash(keys: Sequence[str]) -> Column:
     """A 64-bit stand-in for the key. A collision only makes a small group count as hot."""
     return F.xxhash64(F.lit(0), *keys)
 
 
-def hot_groups(rows: DataFrame, keys: Sequence[str], row_weight: int = 1) -> dict[int, int]:
-    """Estimated row counts, by `group_hash`, of the groups that are too large for one task.
+def measure_groups(rows: DataFrame, keys: Sequence[str], row_weight: int = 1) -> GroupSizes:
+    """Estimated row counts of the table and of the groups that are too large for one task.
 
     They only steer how work is shared out, so a thin draw of the keys is counted and the many
     small groups are never shuffled. Only the largest are listed, four for each shuffle partition.
@@ -41,13 +56,26 @@ def hot_groups(rows: DataFrame, keys: Sequence[str], row_weight: int = 1) -> dic
     share = _DRAWS_AT_LIMIT / max(limit, _DRAWS_AT_LIMIT)
     largest = (
         rows.sample(share, seed=0)
-        .groupBy(group_hash(keys).alias("hash"))
+        .select(group_hash(keys).alias("hash"))
+        .rollup("hash")
         .count()
-        .where(F.col("count") > limit * share)
-        .orderBy(F.desc("count"))
-        .take(_HOT_PER_TASK * shuffle_width(spark))
+        .where(F.col("hash").isNull() | (F.col("count") > limit * share))
+        .orderBy(F.desc("count"), "hash")
     )
-    return {group["hash"]: round(group["count"] / share) for group in largest}
+
+    def sizes_of(listed: int) -> GroupSizes:
+        counts = {group: round(count / share) for group, count in largest.take(1 + listed)}
+        return GroupSizes(counts.pop(None, 0), counts)
+
+    listed = _HOT_PER_TASK * shuffle_width(spark)
+    sizes = sizes_of(listed)
+    wanted = _HOT_PER_TASK * tasks_for(spark, sizes.total)
+    return sizes_of(wanted) if len(sizes.hot) == listed < wanted else sizes
+
+
+def hot_groups(rows: DataFrame, keys: Sequence[str], row_weight: int = 1) -> dict[int, int]:
+    """Only the `hot` groups of `measure_groups`."""
+    return measure_groups(rows, keys, row_weight).hot
 
 
 def hot_among(spark: SparkSession, sizes: Mapping[int, int]) -> dict[int, int]:

@@ -11,7 +11,8 @@ Otherwise it cuts each hot group into *slices*, consecutive ranges of the orderi
 
 A value shared by very many rows, such as an index of 100 in its base year, gets a *level* of its
 own, which is dealt out over several slices by row key. Results never depend on where the cuts
-fall; only the balance between tasks does.
+fall; only the balance between tasks does. The number of tasks follows the rows, so that the
+memory of each is bounded.
 """
 
 from __future__ import annotations
@@ -26,12 +27,13 @@ from pyspark.sql import functions as F
 
 from macropanel.functions.numbers import number_array
 from macropanel.operators.search import with_count_at_most
-from macropanel.operators.skew import broadcast_if_small, group_hash, hot_groups
-from macropanel.runtime import HOT_GROUP_ROWS, checkpointed, setting, shuffle_width
+from macropanel.operators.skew import fits_broadcast, group_hash, measure_groups
+from macropanel.runtime import HOT_GROUP_ROWS, TASK_ROWS, checkpointed, dealt, setting, tasks_for
 
 _ORDER, _LEVEL, _SLICE, _CELL = "_order", "_level", "_slice", "_cell"
 _FIRST, _LAST = Window.unboundedPreceding, Window.unboundedFollowing
 _DRAWS_PER_SLICE = 100
+_SLICES_PER_TASK = 32
 
 
 @dataclass(frozen=True)
@@ -128,6 +130,7 @@ class SplitWindow:
 
     `row_key` tells tied rows apart. `hot` holds the sizes of the groups to slice, by hash, and
     `cuts` the quantiles of their ordering values, in which a much-tied value appears repeatedly.
+    `tasks` is the width of its shuffles, or 0 to leave them to Spark.
     """
 
     group: tuple[str, ...]
@@ -135,6 +138,7 @@ class SplitWindow:
     row_key: tuple[str, ...]
     hot: Mapping[int, int]
     cuts: tuple[float, ...] = ()
+    tasks: int = 0
 
     @classmethod
     def fitted_to(
@@ -147,9 +151,12 @@ class SplitWindow:
     ) -> SplitWindow:
         """Choose slices that suit `rows`. The window is exact on any other rows too.
 
-        `most_slices` is by default four for each shuffle partition, enough to balance the tasks.
+        `most_slices` is by default 32 for each task that the largest group would fill. The groups
+        share the cuts, so one with a range of values of its own gets only some of them.
         """
-        window = cls(tuple(group), order, tuple(row_key), hot_groups(rows, group))
+        total, hot = measure_groups(rows, group)
+        tasks = tasks_for(rows.sparkSession, total)
+        window = cls(tuple(group), order, tuple(row_key), hot, tasks=tasks)
         if not window.hot:
             return window
         return replace(window, cuts=window._quantiles(rows, most_slices))
@@ -157,7 +164,8 @@ class SplitWindow:
     def _quantiles(self, rows: DataFrame, most_slices: int | None) -> tuple[float, ...]:
         spark, hot_rows = rows.sparkSession, sum(self.hot.values())
         wanted = math.ceil(4 * hot_rows / setting(spark, HOT_GROUP_ROWS))
-        slices = min(wanted, most_slices or 4 * shuffle_width(spark))
+        filled = math.ceil(max(self.hot.values()) / setting(spark, TASK_ROWS))
+        slices = min(wanted, most_slices or _SLICES_PER_TASK * filled)
         shares = number_array(step / slices for step in range(1, slices))
         # As in Spark's own range partitioning, a few values per slice suffice to place the cuts.
         drawn = rows.where(self.is_hot()).sample(min(1.0, _DRAWS_PER_SLICE * slices / hot_rows), 0)
@@ -166,25 +174,25 @@ class SplitWindow:
 
     def apply(self, rows: DataFrame, **measures: Measure) -> DataFrame:
         """Add a column for each measure. With hot groups `rows` is read twice."""
-        rows = rows.withColumn(_ORDER, self.order)
         if not self.hot:
-            return rows.withColumns(self._local(measures)).drop(_ORDER)
+            return self._with_local(rows, measures)
 
         finer = sorted({column for measure in measures.values() for column in measure.within})
-        cell = [*self.group, *finer, _LEVEL, _SLICE]
-        sliced = self._slice(rows)
+        cell = [*self.group, *finer, _SLICE]
+        sliced = self._slice(rows.withColumn(_ORDER, self.order))
         carried = checkpointed(self._carried(sliced, cell, measures))
         combined = {
             name: measure.combine(F.col(name), F.col(f"_carried_{name}"))
             for name, measure in measures.items()
         }
-        return (
-            sliced.withColumns(self._local(measures, _SLICE))
-            .withColumn(_CELL, F.struct(*cell))
-            .join(broadcast_if_small(carried), _CELL, "left")
-            .withColumns(combined)
-            .drop(_ORDER, _LEVEL, _SLICE, *carried.columns)
-        )
+        local = self._with_local(sliced.select(_SLICE, *rows.columns), measures, _SLICE)
+        local = local.withColumn(_CELL, F.struct(*cell))
+        if fits_broadcast(carried):
+            carried = F.broadcast(carried)
+        else:
+            local, carried = self._spread(local, _CELL), self._spread(carried, _CELL)
+        joined = local.join(carried, _CELL, "left")
+        return joined.withColumns(combined).drop(_SLICE, *carried.columns)
 
     def is_hot(self) -> Column:
         """Whether a row belongs to a group that gets sliced."""
@@ -196,20 +204,27 @@ class SplitWindow:
         Levels rise with the order, and tied rows share one. A group that is not hot is one slice.
         """
         if not self.hot:
-            return rows.withColumns(dict.fromkeys((level, slice_), F.lit(0).cast("long")))
+            whole = dict.fromkeys((level, slice_), F.lit(0).cast("long"))
+            return self._spread(rows, *self.group).withColumns(whole)
         # No filter is pushed through a generator. One on these columns, which any join on them
         # implies, would have the search written out in it and double in size with each halving.
         numbers = F.struct(F.col(_LEVEL).alias(level), F.col(_SLICE).alias(slice_))
         sliced = self._slice(rows.withColumn(_ORDER, self.order))
-        return sliced.select("*", F.inline(F.array(numbers))).drop(_ORDER, _LEVEL, _SLICE)
+        sliced = sliced.select("*", F.inline(F.array(numbers))).drop(_ORDER, _LEVEL, _SLICE)
+        return self._spread(sliced, *self.group, slice_)
+
+    def _spread(self, rows: DataFrame, *keys: str) -> DataFrame:
+        return dealt(rows, self.tasks, *keys) if self.tasks and keys else rows
 
-    def _local(self, measures: dict[str, Measure], *split: str) -> dict[str, Column]:
-        return {
+    def _with_local(self, rows: DataFrame, measures: dict[str, Measure], *split: str) -> DataFrame:
+        local = {
             name: measure.local(
                 Window.partitionBy(*self.group, *split, *measure.within).orderBy(_ORDER)
             )
             for name, measure in measures.items()
         }
+        spread = self._spread(rows, *self.group, *split)
+        return spread.withColumn(_ORDER, self.order).withColumns(local).drop(_ORDER)
 
     def _slice(self, rows: DataFrame) -> DataFrame:
         """Number the levels (even between two cuts, odd on a cut) and the slices inside them."""
@@ -238,7 +253,7 @@ class SplitWindow:
         """What the rest of its group contributes to each slice, keyed so that nulls match."""
         summaries = (
             sliced.where(self.is_hot())
-            .groupBy(*cell)
+            .groupBy(*cell, _LEVEL)
             .agg(*[m.summary.alias(f"_summary_{name}") for name, m in measures.items()])
         )
         carried = [

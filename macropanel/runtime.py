@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
@@ -22,10 +23,23 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 HOT_GROUP_ROWS = "spark.macropanel.hotGroupRows"
+TASK_ROWS = "spark.macropanel.taskRows"
 BROADCAST_BYTES = "spark.macropanel.broadcastBytes"
 CONCURRENT_JOBS = "spark.macropanel.concurrentJobs"
 
-_DEFAULTS = {HOT_GROUP_ROWS: 200_000, BROADCAST_BYTES: 64 << 20, CONCURRENT_JOBS: 8}
+_DEFAULTS = {
+    HOT_GROUP_ROWS: 200_000,
+    TASK_ROWS: 250_000,
+    BROADCAST_BYTES: 64 << 20,
+    CONCURRENT_JOBS: 8,
+}
+
+# Beyond this many tasks, tracking a shuffle's blocks costs more than letting its sorts spill.
+_MOST_TASKS = 20_000
+
+# In a wider shuffle than this setting allows, each sending task holds its whole output in memory.
+# Receiving tasks take up to this many times their usual rows before that is the lesser cost.
+_UNBUFFERED_WIDTH, _MOST_OVERFILL = "spark.shuffle.sort.bypassMergeThreshold", 32
 
 # By default Spark does not cut a file into smaller pieces than this.
 _SMALLEST_SPLIT_BYTES = 4 << 20
@@ -41,6 +55,25 @@ def shuffle_width(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def tasks_for(spark: SparkSession, rows: int) -> int:
+    """How many tasks take about `TASK_ROWS` each, or 0 if Spark's own shuffle is wide enough.
+
+    Spark sizes its tasks by compressed bytes, which say little about the memory that a sort needs.
+    At the widest shuffle that needs no buffering, the tasks grow for a while in place of the width.
+    """
+    usual = shuffle_width(spark), spark.sparkContext.defaultParallelism
+    wanted = math.ceil(rows / setting(spark, TASK_ROWS))
+    if wanted <= min(usual):
+        return 0
+    unbuffered = int(spark.sparkContext.getConf().get(_UNBUFFERED_WIDTH, "200"))
+    return min(wanted, max(unbuffered, *usual, math.ceil(wanted / _MOST_OVERFILL)), _MOST_TASKS)
+
+
+def dealt(rows: DataFrame, tasks: int, *keys: str) -> DataFrame:
+    """Shuffle by `keys` into that many `tasks`. With 0, Spark chooses their number."""
+    return rows.repartition(tasks, *keys) if tasks else rows.repartition(*keys)
+
+
 @contextmanager
 def configured(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
     """Apply session settings for the length of a block, then put the earlier ones back."""
