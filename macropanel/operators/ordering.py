@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from macropanel.operators.search import with_count_at_most
-from macropanel.runtime import shuffle_width
+from macropanel.runtime import shuffle_width, tasks_for
 
 _DRAWS_PER_RANGE = 50
 
@@ -21,9 +22,13 @@ def in_key_order(rows: DataFrame, keys: Sequence[str], like: DataFrame) -> DataF
     Spark's own sort evaluates its input an extra time to place its ranges. These come from the keys
     of a cheaper table, usually the one that `rows` derive from. The order is exact in any case.
     """
-    wanted, known = _DRAWS_PER_RANGE * shuffle_width(rows.sparkSession), like.select(*keys).dropna()
-    drawn = known.sample(wanted / max(like.count(), wanted), seed=0).collect()
-    cuts = [cut.asDict() for cut in sorted(drawn)[_DRAWS_PER_RANGE::_DRAWS_PER_RANGE]]
+    spark, size, known = rows.sparkSession, like.count(), like.select(*keys).dropna()
+    width = max(shuffle_width(spark), tasks_for(spark, size))
+    wanted = _DRAWS_PER_RANGE * width
+    drawn = known.sample(wanted / max(size, wanted), seed=0).collect()
+    # A draw that comes out large must not widen the shuffle, which Spark might then buffer.
+    step = max(_DRAWS_PER_RANGE, math.ceil(len(drawn) / width))
+    cuts = [cut.asDict() for cut in sorted(drawn)[step::step]]
     bounds = F.from_json(F.lit(json.dumps(cuts)), ArrayType(known.schema))
     ranged = with_count_at_most(rows, "_range", bounds, F.struct(*keys), len(cuts))
     dealt = ranged.repartitionById(len(cuts) + 1, F.col("_range").cast("int"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -60,9 +61,12 @@ def rank_panel(panel: DataFrame, ordered: bool = False) -> DataFrame:
     regional = partial(group_means, rows, REGION_GROUP, "avg_by_region")
     regional_means = in_background(panel.sparkSession, regional)
     window = falling_window(rows, YEAR_GROUP)
-    ranked = window.apply(
+    if not window.hot:
         # One shuffle into ranges of whole years serves the window and the stored table's order.
-        rows if window.hot else rows.repartitionByRange(*YEAR_GROUP),
+        width = [window.tasks] if window.tasks else []
+        rows, window = rows.repartitionByRange(*width, *YEAR_GROUP), replace(window, tasks=0)
+    ranked = window.apply(
+        rows,
         avg_by_year=group_mean("value"),
         rank_by_year=rank(),
         rank_by_region=rank("region"),

@@ -78,25 +78,34 @@ def hot_groups(rows: DataFrame, keys: Sequence[str], row_weight: int = 1) -> dic
     return measure_groups(rows, keys, row_weight).hot
 
 
-def hot_among(spark: SparkSession, sizes: Mapping[int, int]) -> dict[int, int]:
-    """The `hot_groups`, where the sizes of all groups are known already."""
-    limit = setting(spark, HOT_GROUP_ROWS)
-    largest = Counter(sizes).most_common(_HOT_PER_TASK * shuffle_width(spark))
-    return {group: size for group, size in largest if size > limit}
+def known_groups(spark: SparkSession, sizes: Mapping[int, int]) -> GroupSizes:
+    """What `measure_groups` gives, where the sizes of all groups are known already."""
+    limit, total = setting(spark, HOT_GROUP_ROWS), sum(sizes.values())
+    width = max(shuffle_width(spark), tasks_for(spark, total))
+    largest = Counter(sizes).most_common(_HOT_PER_TASK * width)
+    return GroupSizes(total, {group: size for group, size in largest if size > limit})
 
 
 def spread_by(
-    rows: DataFrame, keys: Sequence[str], row_key: Sequence[str], hot: Mapping[int, int]
+    rows: DataFrame,
+    keys: Sequence[str],
+    row_key: Sequence[str],
+    hot: Mapping[int, int],
+    total: int = 0,
 ) -> DataFrame:
-    """Shuffle so that each group lies together, the `hot` ones in pieces of half a task's share."""
+    """Shuffle so that each group lies together, the `hot` ones in pieces of half a task's share.
+
+    Given the `total` number of rows, the shuffle widens with it.
+    """
     spark = rows.sparkSession
+    width = max(shuffle_width(spark), tasks_for(spark, total))
     if not hot:
-        return rows.repartition(shuffle_width(spark), *keys)
-    piece_rows = max(setting(spark, HOT_GROUP_ROWS), sum(hot.values()) / shuffle_width(spark)) / 2
+        return rows.repartition(width, *keys)
+    piece_rows = max(setting(spark, HOT_GROUP_ROWS), sum(hot.values()) / width) / 2
     counts = number_array((math.ceil(size / piece_rows) for size in hot.values()), "int")
     pieces_by_hash = F.map_from_arrays(number_array(hot, "long"), counts)
     pieces = F.try_element_at(pieces_by_hash, group_hash(keys))
-    return rows.repartition(shuffle_width(spark), *keys, F.pmod(F.xxhash64(*row_key), pieces))
+    return rows.repartition(width, *keys, F.pmod(F.xxhash64(*row_key), pieces))
 
 
 def fits_broadcast(rows: DataFrame) -> bool:

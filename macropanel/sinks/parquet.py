@@ -15,7 +15,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from macropanel import files, schemas
-from macropanel.operators.skew import group_hash, hot_among, hot_groups, spread_by
+from macropanel.operators.skew import (
+    GroupSizes,
+    group_hash,
+    known_groups,
+    measure_groups,
+    spread_by,
+)
 from macropanel.runtime import concurrently, small_table
 
 # The characters that Spark percent-encodes in a partition folder's name, and its name for "".
@@ -113,8 +119,8 @@ class ParquetTable:
         else:
             merged = rows
         sizes = {folder: files.size(self.spark, folder) // _STORED_ROW_BYTES for folder in present}
-        hot = hot_among(self.spark, {p.hash: p.rows + sizes.get(p.folder, 0) for p in touched})
-        self.replace_partitions(self._clustered(merged, hot), cluster=False)
+        known = known_groups(self.spark, {p.hash: p.rows + sizes.get(p.folder, 0) for p in touched})
+        self.replace_partitions(self._clustered(merged, known), cluster=False)
 
     def overwrite(self, rows: DataFrame, cluster: bool = True) -> None:
         """Make the table hold exactly `rows`. With `cluster=False` they keep their order.
@@ -172,19 +178,20 @@ class ParquetTable:
         firsts = named.distinct().groupBy(*self.partition_by).agg(F.min("_file").alias("_file"))
         return [unquote(row["_file"]) for row in firsts.collect()]
 
-    def _clustered(self, rows: DataFrame, hot: Mapping[int, int] | None = None) -> DataFrame:
-        """Gather each partition's rows into one file, or into several if the partition is `hot`.
+    def _clustered(self, rows: DataFrame, sizes: GroupSizes | None = None) -> DataFrame:
+        """Gather each partition's rows into one file, or into several if the partition is hot.
 
-        Unless they are given or `expected`, the hot partitions are measured on `rows`.
+        Unless they are given or `expected`, the partitions' `sizes` are measured on `rows`.
         """
         rows = rows.select(*self.schema.names)
         if not self.partition_by:
             return rows.hint("rebalance")
-        if hot is None and self.expected is None:
-            hot = hot_groups(rows, self.partition_by)
-        elif hot is None:
-            hot = hot_among(self.spark, {part.hash: part.rows for part in self._touched(rows)})
-        return spread_by(rows, self.partition_by, self.keys or self.schema.names, hot)
+        if sizes is None and self.expected is None:
+            sizes = measure_groups(rows, self.partition_by)
+        elif sizes is None:
+            sizes = known_groups(self.spark, {part.hash: part.rows for part in self._touched(rows)})
+        row_key = self.keys or self.schema.names
+        return spread_by(rows, self.partition_by, row_key, sizes.hot, sizes.total)
 
     def _empty(self, schema: StructType, folder: str) -> None:
         nothing = small_table(self.spark, [], schema).drop(*self.partition_by)

@@ -3,10 +3,14 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
-from macropanel import catalog
+from macropanel import catalog, schemas
+from macropanel.operators.ranking import rank_panel
 from macropanel.runtime import TASK_ROWS, configured, tasks_for
-from tests.helpers import assert_same_rows, figure, run_sql, write_tables
+from macropanel.sinks.parquet import ParquetTable
+from macropanel.sinks.warehouse import Warehouse
+from tests.helpers import assert_same_rows, figure, panel_of, run_sql, write_tables
 
 QUERIES = catalog.queries()
 EXPECTED = catalog.expected_sql()
@@ -40,6 +44,19 @@ def shuffles_of(capsys):
     return partitionings
 
 
+@pytest.fixture
+def written(monkeypatch, shuffles_of):
+    """The shuffles behind each write to a table."""
+    shuffles, write = [], ParquetTable._write_over
+
+    def noting(table, rows):
+        shuffles.append(shuffles_of(rows))
+        write(table, rows)
+
+    monkeypatch.setattr(ParquetTable, "_write_over", noting)
+    return shuffles
+
+
 def test_a_summary_sorts_in_tasks_of_bounded_size(spark, either_size, shuffles_of, tmp_path):
     data_dir = write_tables(tmp_path, stored_panel=PANEL, economies=ECONOMIES)
     summary = QUERIES["region_income_summary"](spark, data_dir)
@@ -49,3 +66,18 @@ def test_a_summary_sorts_in_tasks_of_bounded_size(spark, either_size, shuffles_o
 
 def test_a_shuffle_stays_unbuffered_until_its_tasks_are_far_too_full(spark):
     assert [tasks_for(spark, rows) for rows in (40, 600, 80_000, 1_280_000)] == [0, 15, 200, 1000]
+
+
+def test_a_ranked_table_is_ordered_in_tasks_of_bounded_size(spark, either_size):
+    ranked = rank_panel(panel_of(spark, PANEL), ordered=True)
+    keys = ranked.select(*schemas.FIGURE_KEY, F.spark_partition_id().alias("task")).collect()
+    tasks = [key.task for key in keys]
+    assert keys == sorted(keys) and len(keys) == len(PANEL)
+    assert max(map(tasks.count, tasks)) <= 60
+
+
+def test_an_import_is_written_in_tasks_of_bounded_size(spark, written, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path))
+    warehouse.import_panel(panel_of(spark, PANEL))
+    assert written == [["indicator_id, year, 15"]]
+    assert_same_rows(warehouse.indicators.read(), panel_of(spark, PANEL).toArrow())
