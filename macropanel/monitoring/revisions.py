@@ -17,7 +17,7 @@ from macropanel.functions.periods import utc_day
 from macropanel.functions.regions import has_region
 from macropanel.operators.percentiles import distributions, percentile
 from macropanel.operators.ranking import largest_first
-from macropanel.operators.skew import join_lookup
+from macropanel.operators.skew import join_lookup, reduce_groups
 from macropanel.operators.versions import current, first_and_last, version
 from macropanel.operators.windows import (
     SplitWindow,
@@ -42,8 +42,10 @@ def latest_records(observations: DataFrame) -> DataFrame:
         rows = rows.where(F.col(column) != "")
     withdrawn = F.col("newest.value").isNull() & (F.col("numbers") > 0)
     return (
-        rows.groupBy("countryiso3code", "date", "indicator_id")
-        .agg(
+        reduce_groups(
+            rows,
+            ["countryiso3code", "date", "indicator_id"],
+            ["obs_id"],
             F.max(version("value", "obs_status")).alias("newest"),
             F.count_distinct("obs_id").alias("versions"),
             F.count("value").alias("numbers"),

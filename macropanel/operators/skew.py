@@ -18,6 +18,7 @@ from macropanel.runtime import (
     BROADCAST_BYTES,
     HOT_GROUP_ROWS,
     checkpointed,
+    dealt,
     setting,
     shuffle_width,
     tasks_for,
@@ -108,6 +109,26 @@ def spread_by(
     return rows.repartition(width, *keys, F.pmod(F.xxhash64(*row_key), pieces))
 
 
+def reduce_groups(
+    rows: DataFrame, keys: Sequence[str], row_key: Sequence[str], *aggregates: Column
+) -> DataFrame:
+    """`groupBy(keys).agg(...)` over mostly tiny groups, for aggregates that Spark has to sort for.
+
+    Spark would sort each whole input split, to save next to nothing of the shuffle. A large table
+    is dealt into tasks of bounded size first and sorted only there. The rows of hot groups are
+    dealt by `row_key` as well, and reduced in pieces.
+    """
+    total, hot = measure_groups(rows, keys)
+    if not (tasks := tasks_for(rows.sparkSession, total)):
+        return rows.groupBy(*keys).agg(*aggregates)
+    is_hot = group_hash(keys).isin(list(hot))
+    parts = [dealt(rows.where(~is_hot), tasks, *keys)]
+    if hot:
+        hot_tasks = tasks_for(rows.sparkSession, sum(hot.values()))
+        parts.append(dealt(rows.where(is_hot), hot_tasks, *keys, *row_key))
+    return reduce(lambda a, b: a.union(b), (part.groupBy(*keys).agg(*aggregates) for part in parts))
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Measure whether `rows`, as a hash table, stay within the broadcast limit."""
     widths = [_byte_width(rows[field.name], field.dataType) for field in rows.schema]

@@ -6,11 +6,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from macropanel import catalog, schemas
+from macropanel.monitoring.revisions import latest_records
 from macropanel.operators.ranking import rank_panel
 from macropanel.runtime import TASK_ROWS, configured, tasks_for
 from macropanel.sinks.parquet import ParquetTable
 from macropanel.sinks.warehouse import Warehouse
-from tests.helpers import assert_same_rows, figure, panel_of, run_sql, write_tables
+from macropanel.sources.tables import read_table
+from tests.helpers import assert_same_rows, figure, observation, panel_of, run_sql, write_tables
 
 QUERIES = catalog.queries()
 EXPECTED = catalog.expected_sql()
@@ -81,3 +83,14 @@ def test_an_import_is_written_in_tasks_of_bounded_size(spark, written, tmp_path)
     warehouse.import_panel(panel_of(spark, PANEL))
     assert written == [["indicator_id, year, 15"]]
     assert_same_rows(warehouse.indicators.read(), panel_of(spark, PANEL).toArrow())
+
+
+def test_a_history_is_compacted_in_tasks_of_bounded_size(spark, either_size, shuffles_of, tmp_path):
+    polls = [
+        observation(n, f"C{n % 200 if n % 5 else 0}", 2020, float(n) if n % 3 else None, n % 7)
+        for n in range(550)
+    ]
+    data_dir = write_tables(tmp_path, observations=polls + polls[:50])
+    latest = latest_records(read_table(spark, data_dir, "observations"))
+    assert "countryiso3code, date, indicator_id, 15" in shuffles_of(latest)
+    assert_same_rows(latest, run_sql(EXPECTED["compact_observations"], data_dir))
