@@ -20,6 +20,7 @@ from macropanel.operators.skew import (
     group_hash,
     known_groups,
     measure_groups,
+    reduce_groups,
     spread_by,
 )
 from macropanel.runtime import concurrently, small_table
@@ -110,8 +111,8 @@ class ParquetTable:
         if newer_by:
             rest = [name for name in self.schema.names if name not in (*self.keys, *newer_by)]
             newest = F.max(F.struct(*newer_by, *rest)).alias("newest")
-            versions = stored.unionByName(rows).groupBy(*self.keys)
-            merged = versions.agg(newest).select(*self.keys, "newest.*")
+            current = reduce_groups(stored.unionByName(rows), self.keys, newer_by, newest)
+            merged = current.select(*self.keys, "newest.*")
         elif present:
             incoming = rows.select(*[F.col(key).alias(f"_new_{key}") for key in self.keys])
             same_key = [F.col(key).eqNullSafe(F.col(f"_new_{key}")) for key in self.keys]

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from macropanel import catalog, schemas
 from macropanel.monitoring.revisions import latest_records
 from macropanel.operators.ranking import rank_panel
-from macropanel.runtime import TASK_ROWS, configured, tasks_for
+from macropanel.runtime import TASK_ROWS, checkpointed, configured, tasks_for
 from macropanel.sinks.parquet import ParquetTable
 from macropanel.sinks.warehouse import Warehouse
 from macropanel.sources.tables import read_table
@@ -94,3 +94,12 @@ def test_a_history_is_compacted_in_tasks_of_bounded_size(spark, either_size, shu
     latest = latest_records(read_table(spark, data_dir, "observations"))
     assert "countryiso3code, date, indicator_id, 15" in shuffles_of(latest)
     assert_same_rows(latest, run_sql(EXPECTED["compact_observations"], data_dir))
+
+
+def test_versions_are_merged_in_tasks_of_bounded_size(spark, either_size, written, tmp_path):
+    versions = spark.range(700).selectExpr("2020 AS year", "least(id % 350, 299) AS code", "id")
+    table = ParquetTable(spark, str(tmp_path), versions.schema, ("code", "year"), ("year",))
+    table.upsert(checkpointed(versions.where("id BETWEEN 350 AND 549")), newer_by=["id"])
+    table.upsert(checkpointed(versions.where("id < 250 OR id >= 550")), newer_by=["id"])
+    assert "code, year, 15" in written[-1]
+    assert sorted(row.id for row in table.read().collect()) == [*range(350, 649), 699]
