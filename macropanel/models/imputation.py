@@ -9,21 +9,20 @@ how it differs from them in all other indicators.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from macropanel.functions.regions import UNRATED, has_region
 from macropanel.models.least_squares import each_on_the_others
 from macropanel.operators.cleaning import by_code
 from macropanel.operators.skew import Lookup, join_lookup
-from macropanel.runtime import checkpointed
+from macropanel.runtime import checkpointed, dealt, tasks_for
 from macropanel.schemas import BY_SERIES, FIGURE_KEY, SERIES_KEY
 
 REPORTED, OWN_YEARS, PEERS = "reported", "own_years", "peers"
 
 _PEER_GROUP = ("indicator_id", "income_group", "region")
+_LABELS = ("indicator_id", "region", "basis")
 _WIDEST_LOG_RANGE = 30
 
 
@@ -34,22 +33,31 @@ def completed_panel(panel: DataFrame, economies: DataFrame) -> DataFrame:
     figures = panel.select(*FIGURE_KEY, "value")
     reported = join_lookup(figures, members, ["country_code"], "left_semi")
     scales = _scales(reported)
-    scaled = scales.join(reported).withColumn("scaled", F.asinh(F.col("value") / F.col("unit")))
+    tasks = tasks_for(panel.sparkSession, figures.count())
+    scaled = scales.join(dealt(reported, tasks, "country_code"))
+    scaled = scaled.withColumn("scaled", F.asinh(F.col("value") / F.col("unit")))
     swings = _yearly_swings(scaled)
-    series = checkpointed(
-        swings.join(scaled)
-        .withColumn("standing", F.col("scaled") - F.col("swing"))
-        .groupBy(*BY_SERIES)
-        .agg(
-            F.avg("standing").alias("standing"),
-            F.sort_array(F.collect_list(F.struct("year", "value", "standing"))).alias("reported"),
-        )
-    )
+    standings = swings.join(scaled).withColumn("standing", F.col("scaled") - F.col("swing"))
     indicator_ids = sorted(row.indicator_id for row in scales.table.collect())
-    expected = _expected_standings(series, members, indicator_ids)
+    all_ids = F.lit(indicator_ids).cast("array<string>")
+    countries = _with_series(dealt(members, tasks, "country_code"), standings, all_ids)
+    expected = _expected_standings(checkpointed(countries), all_ids)
     return _fill(swings.join(_all_years(scales.join(expected))))
 
 
+def with_numbered_labels(completed: DataFrame) -> tuple[DataFrame, dict[str, Column]]:
+    """A `completed_panel` that is cheap to shuffle, and the columns that bring its texts back.
+
+    Indicators, regions and bases are few, so numbers stand in for them. The columns that repeat
+    come first, where a shuffle compresses them as one run.
+    """
+    found = completed.select(*_LABELS).distinct().collect()
+    known = {c: F.lit(sorted({row[c] for row in found})).cast("array<string>") for c in _LABELS}
+    numbers = (F.array_position(known[c], F.col(c)).cast("int").alias(c) for c in _LABELS)
+    texts = {c: F.element_at(known[c], F.col(c)) for c in _LABELS}
+    return completed.select("year", *numbers, "country_code", "value"), texts
+
+
 def _scales(reported: DataFrame) -> Lookup:
     """Each indicator's `years`, and its `unit`, above which ratios matter more than differences.
 
@@ -75,23 +83,38 @@ def _yearly_swings(scaled: DataFrame) -> Lookup:
     return Lookup.stored(years.agg(F.zeroifnull(F.avg("deviation")).alias("swing")), key)
 
 
-def _expected_standings(
-    series: DataFrame, members: DataFrame, indicator_ids: Sequence[str]
-) -> DataFrame:
+def _with_series(members: DataFrame, standings: DataFrame, all_ids: Column) -> DataFrame:
+    """Add each member's `series` in the order of `all_ids`, with null for an unreported one.
+
+    With a country in one row, no later step has to shuffle its figures again.
+    """
+    series = standings.groupBy(*BY_SERIES).agg(
+        F.avg("standing").alias("standing"),
+        F.sort_array(F.collect_list(F.struct("year", "value", "standing"))).alias("reported"),
+    )
+    entries = F.collect_list(F.struct("indicator_id", F.struct("standing", "reported")))
+    own = series.groupBy("country_code").agg(F.map_from_entries(entries).alias("series"))
+    in_order = F.transform(all_ids, lambda indicator_id: F.try_element_at("series", indicator_id))
+    return members.join(own, "country_code", "left").withColumn("series", in_order)
+
+
+def _expected_standings(countries: DataFrame, all_ids: Column) -> DataFrame:
     """Every member's series, reported or not, with the standing `expected` from other evidence."""
-    all_ids = F.lit(list(indicator_ids)).cast("array<string>")
-    wanted = members.select("*", F.posexplode(all_ids).alias("place", "indicator_id"))
-    everyone = wanted.join(series, list(BY_SERIES), "left")
-    cases = checkpointed(join_lookup(everyone, _peer_standings(everyone), _PEER_GROUP))
-
-    gap = F.struct("place", (F.col("standing") - F.col("peer_standing")).alias("gap"))
-    gaps = F.sort_array(F.collect_list(gap))["gap"].alias("gaps")
-    countries = checkpointed(cases.groupBy("country_code").agg(gaps))
+    indicator_id, group = F.get(all_ids, "place"), _PEER_GROUP[1:]
+    everyone = countries.select(*group, F.posexplode("series.standing").alias("place", "standing"))
+    peers = _peer_standings(everyone.withColumn("indicator_id", indicator_id)).groupBy(*group)
+    in_order = F.sort_array(F.collect_list(F.struct("indicator_id", "peer_standing")))
+    gaps = F.zip_with("series.standing", "peers", lambda own, peer: own - peer)
+    countries = join_lookup(countries, peers.agg(in_order["peer_standing"].alias("peers")), group)
+    countries = countries.withColumn("gaps", gaps)
+
     models = Lookup.stored(each_on_the_others(countries, "gaps"), ["place"])
     effects = F.zip_with("gaps", "slopes", lambda gap, slope: F.zeroifnull(gap) * slope)
-    expected = F.aggregate(effects, F.col("peer_standing") + F.col("intercept"), lambda a, b: a + b)
-    return models.join(cases.join(countries, "country_code")).select(
-        *SERIES_KEY, "region", "reported", "standing", expected.alias("expected")
+    start = F.get("peers", "place") + F.col("intercept")
+    expected = F.aggregate(effects, start, lambda a, b: a + b)
+    cases = countries.select("*", F.posexplode("series").alias("place", "own"))
+    return models.join(cases.withColumn("indicator_id", indicator_id)).select(
+        *SERIES_KEY, "region", "own.*", expected.alias("expected")
     )
 
 

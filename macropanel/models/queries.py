@@ -11,7 +11,7 @@ from macropanel.indicators import GDP, INDUSTRIAL, UNEMPLOYMENT
 from macropanel.models import forecast, income_groups, relations
 from macropanel.models.clusters import economic_types
 from macropanel.models.fixed_effects import two_way_effects
-from macropanel.models.imputation import completed_panel
+from macropanel.models.imputation import completed_panel, with_numbered_labels
 from macropanel.models.peers import closest_peers
 from macropanel.models.profiles import country_profiles
 from macropanel.models.trend_cycle import trend_and_cycle
@@ -82,7 +82,10 @@ def impute_unreported_indicators(spark: SparkSession, data_dir: str) -> DataFram
     """A reported or estimated figure for every economy, with yearly means and ranks over all."""
     completed = completed_panel(*read_tables(spark, data_dir, "stored_panel", "economies"))
     stored = write_result(completed, new_folder(spark, "completed-panel"))
-    return largest_first(stored, YEAR_GROUP, avg_by_year=group_mean("value"), rank_by_year=rank())
+    rows, texts = with_numbered_labels(stored)
+    measures = {"avg_by_year": group_mean("value"), "rank_by_year": rank()}
+    ranked = largest_first(rows, YEAR_GROUP, **measures)
+    return ranked.withColumns(texts).select(*stored.columns, *measures)
 
 
 def _report(scores: DataFrame, path: str) -> None:

@@ -3,16 +3,26 @@
 import re
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from macropanel import catalog, schemas
+from macropanel.models.imputation import completed_panel
 from macropanel.monitoring.revisions import latest_records
 from macropanel.operators.ranking import rank_panel
 from macropanel.runtime import TASK_ROWS, checkpointed, configured, tasks_for
 from macropanel.sinks.parquet import ParquetTable
 from macropanel.sinks.warehouse import Warehouse
 from macropanel.sources.tables import read_table
-from tests.helpers import assert_same_rows, figure, observation, panel_of, run_sql, write_tables
+from tests.helpers import (
+    assert_same_rows,
+    figure,
+    frame,
+    observation,
+    panel_of,
+    run_sql,
+    write_tables,
+)
 
 QUERIES = catalog.queries()
 EXPECTED = catalog.expected_sql()
@@ -103,3 +113,22 @@ def test_versions_are_merged_in_tasks_of_bounded_size(spark, either_size, writte
     table.upsert(checkpointed(versions.where("id < 250 OR id >= 550")), newer_by=["id"])
     assert "code, year, 15" in written[-1]
     assert sorted(row.id for row in table.read().collect()) == [*range(350, 649), 699]
+
+
+def test_gathered_figures_are_completed_without_another_shuffle(spark, shuffles_of):
+    panel, economies = panel_of(spark, PANEL[45:]), frame(spark, schemas.ECONOMY, ECONOMIES)
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        completed = completed_panel(panel, economies)
+        assert not any("country_code" in keys for keys in shuffles_of(completed))
+    assert completed.count() == len(PANEL)
+
+
+def test_ranked_estimates_keep_their_labels(spark, either_size, tmp_path):
+    stored = PANEL[45:] + [{**row, "indicator_id": "A"} for row in PANEL[:300]]
+    data_dir = write_tables(tmp_path, stored_panel=stored, economies=ECONOMIES)
+    year = Window.partitionBy("indicator_id", "year")
+    completed = completed_panel(panel_of(spark, stored), frame(spark, schemas.ECONOMY, ECONOMIES))
+    ranked = checkpointed(QUERIES["impute_unreported_indicators"](spark, data_dir))
+    assert_same_rows(ranked.select(*completed.columns), completed.toArrow())
+    plain = ranked.withColumn("rank_by_year", F.rank().over(year.orderBy(F.desc("value"))))
+    assert_same_rows(ranked, plain.to(ranked.schema).toArrow())
