@@ -77,7 +77,8 @@ def test_a_sliced_sql_ranking_keeps_its_plan_small(
     panel = checkpointed(panel_of(spark, [figure(f"C{n}", 2020, float(n)) for n in range(200)]))
     statements.write_ranked_statements(spark, folder, [GDP])
     statements.materialize_ranked(Warehouse(spark, folder), panel, [GDP], folder)
-    assert len(plan_of(built[0])) < 50_000
+    plan = plan_of(built[0])
+    assert len(plan) < 50_000 and not re.search(r"Condition :.*CASE WHEN", plan)
     assert sorted(row.value + row.rank_by_year for row in built[0].collect()) == [200] * 200
 
 
