@@ -17,6 +17,7 @@ from macropanel.functions.numbers import number_array
 from macropanel.runtime import (
     BROADCAST_BYTES,
     HOT_GROUP_ROWS,
+    TASK_ROWS,
     checkpointed,
     dealt,
     setting,
@@ -54,7 +55,7 @@ def measure_groups(rows: DataFrame, keys: Sequence[str], row_weight: int = 1) ->
     """
     spark = rows.sparkSession
     limit = setting(spark, HOT_GROUP_ROWS) / row_weight
-    share = _DRAWS_AT_LIMIT / max(limit, _DRAWS_AT_LIMIT)
+    share = _DRAWS_AT_LIMIT / max(min(limit, setting(spark, TASK_ROWS)), _DRAWS_AT_LIMIT)
     largest = (
         rows.sample(share, seed=0)
         .select(group_hash(keys).alias("hash"))
