@@ -16,6 +16,12 @@ import pyarrow.compute as pc
 # Counted for every row besides its text, so that a run of empty texts fills a batch too.
 ROW_BYTES = 64
 
+_CODED_AT_ONCE, _MOST_SLOT_BITS = 1 << 14, 20
+_SPREAD = np.uint64(0x9E3779B97F4A7C15)
+# By a row's length: which of 16 bytes are its own, and a mark after them. From 16 on, all is zero.
+_OWN_BYTES = (np.tri(17, 16, -1) * (np.arange(17) < 16)[:, None] * 255).astype("u1").view("u8")
+_END_MARK = np.eye(17, 16, dtype="u1").view("u8")
+
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     offsets = np.zeros(len(lengths) + 1, np.int64)
@@ -66,6 +72,61 @@ def row_hashes(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return row_sums(scrambled((place + 1) << 8 | data), offsets, np.uint64)
 
 
+def quick_hashes(values: pa.Array) -> np.ndarray:
+    """A 31-bit hash of each binary value, which reads eight bytes at a time."""
+    data, offsets = utf8(values)
+    eights, lengths = _from_each_byte(data, "<u8"), np.diff(offsets)
+    whole = offsets_of(lengths >> 3)
+    steps = spans(np.zeros_like(lengths), lengths >> 3) << 3
+    blocks = eights[np.repeat(offsets[:-1], lengths >> 3) + steps] + steps.view(np.uint64)
+    spare = lengths & 7
+    ends = eights[offsets[1:] - spare] & ((1 << 8 * spare) - 1).view(np.uint64)
+    return (scrambled(row_sums(scrambled(blocks), whole, np.uint64) + ends) >> 33).astype(np.int32)
+
+
+def paired(first: np.ndarray, second: np.ndarray | int) -> np.ndarray:
+    """Two 32-bit numbers as one that sorts like the pair. The `second` is not negative."""
+    return first.astype(np.int64) << 32 | second
+
+
+def unpaired(pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return (pairs >> 32).astype(np.int32), pairs.astype(np.int32)
+
+
+def coded(data: np.ndarray, offsets: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+    """The distinct rows of a ragged array of bytes, and every row's index among them.
+
+    A row under 16 bytes, as most words are, is compared as two numbers with the row that holds its
+    hash slot. Longer rows, and those whose slot another one holds, are left to Arrow.
+    """
+    rows, sixteens = binary_rows(data, offsets), _from_each_byte(data, "V16")
+    bits = min(len(rows).bit_length() + 1, _MOST_SLOT_BITS)
+    slots, codes = np.full(1 << bits, -1, np.int32), np.empty(len(rows), np.int32)
+    # The code -1 stands for the last of these keys, which stays zero like a long row's.
+    known, count, examples = np.zeros((len(rows) + 1, 2), np.uint64), 0, [np.zeros(0, np.int64)]
+    for start in range(0, len(rows), _CODED_AT_ONCE):
+        bounds = offsets[start : start + _CODED_AT_ONCE + 1]
+        keys, lengths = sixteens[bounds[:-1]].view(np.uint64).reshape(-1, 2), np.diff(bounds)
+        keys &= _OWN_BYTES.take(lengths, 0, mode="clip")
+        keys |= _END_MARK.take(lengths, 0, mode="clip")
+        slot = ((keys[:, 1] * _SPREAD + keys[:, 0]) * _SPREAD >> 64 - bits).view(np.int64)
+        # Of the rows that ask for one free slot, the one whose number stays there gets it.
+        asking = np.flatnonzero((slots.take(slot) < 0) & (lengths < 16))
+        slots[slot[asking]] = asking
+        new = asking[slots[slot[asking]] == asking]
+        slots[slot[new]] = np.arange(count, count + len(new))
+        known[count : count + len(new)] = keys.take(new, 0)
+        count += len(new)
+        examples.append(start + new)
+        found = slots.take(slot)
+        found[(known.take(found, 0) != keys).view(np.uint16)[:, 0] != 0] = -1
+        codes[start : start + len(found)] = found
+    rest = np.flatnonzero(codes < 0)
+    others = rows.take(rest).dictionary_encode()
+    codes[rest] = count + others.indices.to_numpy()
+    return pa.concat_arrays([rows.take(np.concatenate(examples)), others.dictionary]), codes
+
+
 def places_in(known: pa.Array, distinct: pa.Array) -> np.ndarray:
     """Where each of a few `distinct` values lies among many `known` ones, or -1."""
     # Hashing the few is cheaper than hashing the many.
@@ -124,3 +185,8 @@ def text_batches(batches: Iterable[pa.RecordBatch], max_bytes: int) -> Iterator[
 
 def _weights(texts: pa.Array) -> np.ndarray:
     return pc.binary_length(texts).fill_null(0).to_numpy().astype(np.int64) + ROW_BYTES
+
+
+def _from_each_byte(data: np.ndarray, dtype: str) -> np.ndarray:
+    """The value of `dtype` that begins at each byte, and at the end. Zeros follow the data."""
+    return np.ndarray(len(data) + 1, dtype, np.pad(data, (0, np.dtype(dtype).itemsize)), strides=1)

@@ -12,13 +12,11 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from macropanel.llm.arrays import ROW_BYTES, offsets_of, row_sums, scrambled, text_slices
+from macropanel.llm.arrays import ROW_BYTES, offsets_of, scrambled, text_slices, utf8
 from macropanel.llm.corpus import share
-from macropanel.llm.words import Words
 from macropanel.operators.skew import group_hash, hot_groups
 from macropanel.runtime import shuffle_width
 
@@ -37,7 +35,7 @@ Locator = Callable[[pa.Array, pa.Array], pa.StructArray]
 def in_stretches(
     texts: DataFrame,
     stretch_bytes: int,
-    preface: Callable[[DataFrame, Locator], DataFrame] | None = None,
+    preface: Callable[[DataFrame, Locator, int], DataFrame] | None = None,
 ) -> DataFrame:
     """Shuffle `texts` (`doc_id`, `text`) once, into numbered `stretch`es sorted by `place`.
 
@@ -47,7 +45,8 @@ def in_stretches(
 
     `preface` turns the rows of `text` and `draw` into further rows, which open their `stretch`
     with a null `place`. It calls the `Locator` inside its own Python step. Two such steps in one
-    task would double an executor's workers, and each would later hold a model of its own.
+    task would double an executor's workers, and each would later hold a model of its own. Its last
+    argument is the size of all rows in bytes.
     """
     size = F.octet_length("text") + F.lit(ROW_BYTES).cast("long")
     total = texts.agg(F.sum(size)).first()[0] or 1
@@ -61,7 +60,7 @@ def in_stretches(
     locate = _locator(texts.sparkSession, starts)
     placed = _placed(rows, locate).select("doc_id", "text", "stretch", "place")
     if preface:
-        opening = preface(rows.select("text", "draw"), locate)
+        opening = preface(rows.select("text", "draw"), locate, total)
         placed = placed.unionByName(opening, allowMissingColumns=True)
     dealt = placed.repartitionById(min(len(starts) + 1, width), "stretch")
     return dealt.sortWithinPartitions("stretch", "place", "doc_id", "text")
@@ -69,24 +68,42 @@ def in_stretches(
 
 def min_hashes(texts: pa.Array) -> np.ndarray:
     """The min-hashes of each text's words, A to Z in lower case, as one number; 0 without words."""
-    words = Words.of(pc.ascii_lower(texts))
-    hashes, worded = _word_hashes(words), np.flatnonzero(np.diff(words.offsets))
-    keys = np.zeros(len(texts), np.uint64)
+    hashes, offsets = _word_hashes(texts)
+    keys, worded = np.zeros(len(texts), np.uint64), np.flatnonzero(np.diff(offsets))
     for _ in range(_MIN_HASHES):
         hashes *= _REORDER
-        least = np.minimum.reduceat(hashes, words.offsets[worded])
+        least = np.minimum.reduceat(hashes, offsets[worded])
         keys[worded] = keys[worded] << _HASH_BITS | least % (1 << _HASH_BITS)
     return keys.astype(np.int64)
 
 
-def _word_hashes(words: Words) -> np.ndarray:
-    """A hash of each word from all its pairs of adjacent bytes, which needs no dictionary."""
-    pairs = words.data[:-1].astype(np.uint32) << 8 | words.data[1:]
-    pairs *= np.uint32(_REORDER >> 32)
+def _word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """A hash of each word from all its pairs of adjacent bytes, and each text's offset among them.
+
+    A word is hashed where it lies, with the space that closes it, and needs no dictionary.
+    """
+    data, offsets = utf8(texts)
+    inside = (data != ord(" ")) & ((data < ord("\t")) | (data > ord("\r")))
+    # What precedes and what follows each gap between bytes. A text's edge counts as a space.
+    in_word, following = np.append(False, inside), np.append(data, np.uint8(0))
+    in_word[offsets], following[offsets] = False, ord(" ")
+    starts = np.flatnonzero(inside & ~in_word[:-1])
+    pairs = _PAIR_HASHES.take(data.astype(np.uint16) << 8 | following[1:])
+    return scrambled(np.add.reduceat(pairs, starts, dtype=np.uint32)), starts.searchsorted(offsets)
+
+
+def _pair_hashes() -> np.ndarray:
+    """A hash of every two bytes, with A to Z in lower case and all white space as a space."""
+    usual = np.frombuffer(bytes(range(256)).lower(), np.uint8).astype(np.uint32)
+    usual[ord("\t") : ord("\r") + 1] = ord(" ")
+    pairs = (usual[:, None] << 8 | usual) * np.uint32(_REORDER >> 32)
     pairs ^= pairs >> 15
-    # A pair that begins with a word's closing space reaches into the next word.
-    pairs[words.bounds[1:-1] - 1] = 0
-    return scrambled(row_sums(pairs, words.bounds, np.uint32))
+    # A pair that begins with a space belongs to no word.
+    pairs[usual == ord(" ")] = 0
+    return pairs.ravel()
+
+
+_PAIR_HASHES = _pair_hashes()
 
 
 def _stretch_starts(rows: DataFrame, total: int, stretches: int) -> np.ndarray:

@@ -5,8 +5,9 @@ to share one. Each shard builds its own BM25 inverted index. A *seed* document o
 index returns its unused neighbours, best first, and they fill the window. The one that overflows
 is cut, and its rest is the seed of the next window. So only a shard's last sequence needs padding.
 
-BM25's document frequencies and mean length are those of the whole corpus. The frequent terms' are
-broadcast, and the others' are joined to the shards that hold them.
+BM25's document frequencies and mean length are those of the whole corpus, counted exactly in one
+pass. The frequent terms' are broadcast. Any other term's goes only to the shards in which two
+documents share that term, since nowhere else can it lead from one document to another.
 """
 
 from __future__ import annotations
@@ -20,22 +21,26 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from macropanel.llm.arrays import (
-    ROW_BYTES,
     binary_rows,
+    coded,
     offsets_of,
-    owners,
+    paired,
     places_in,
+    quick_hashes,
     runs,
     spans,
     text_batches,
+    unpaired,
+    utf8,
 )
 from macropanel.llm.corpus import most_frequent, share, stored, texts_of
 from macropanel.llm.lexical_order import Locator, in_stretches
 from macropanel.llm.tokenizer import Chunks, Tokenizer
+from macropanel.runtime import checkpointed
 
 _PIECE = """doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long,
     ids binary"""
@@ -43,10 +48,20 @@ _SEQUENCE_BITS = 32
 _BATCH_BYTES = 4 << 20
 _BY_ID = [("doc_id", "ascending"), ("text", "ascending")]
 
+# Terms travel in bundles, since a row for each would cost more to shuffle than it did to count.
+# A bundle has its `words` end to end, and a `_COUNT` for each.
+_BUNDLE = "words binary, counts binary"
+_COUNT = np.dtype([("bytes", "<i4"), ("stretch", "<i4"), ("holders", "<i8")])
+_TEXT_BYTES_PER_BUCKET = 16 << 20
+# Stands for the stretch of a frequent term.
+_EVERYWHERE = -1
+
 # BM25's customary saturation of term counts and normalisation by length.
 _K1, _B = 1.2, 0.75
 # A term in more than this share of a shard's documents is faster to add as a row than as postings.
 _DENSE_SHARE = 1 / 8
+# A posting is a single-precision weight as a double, with its document in the spare low bits.
+_DOCUMENT_BITS = (1 << 29) - 1
 
 
 def pack_by_retrieval(
@@ -66,7 +81,8 @@ def pack_by_retrieval(
     A seed's query is all of its distinct words. Ties, and seeds without neighbours, take
     documents in the order of their ids. A null text is the empty one and gives `end_id` alone.
     Repeated rows and rows without an id are each packed. An empty table gives no piece.
-    `frequent_term_bytes` bounds the broadcast of document frequencies and changes no result.
+    `frequent_term_bytes` bounds the broadcast of document frequencies, and the draw of texts that
+    picks its terms. It changes no result.
     """
     if window < 1:
         raise ValueError("window must hold at least one token")
@@ -76,26 +92,31 @@ def pack_by_retrieval(
     def terms_of(some: pa.Array) -> Chunks:
         return _terms(shared.value, shared.value.split(some), end_id)
 
-    vocabulary, size = _vocabulary(texts, terms_of), texts.count()
-    length, n_linking = vocabulary.selectExpr("sum(times)", "count_if(holders > 1)").first()
-    mean_length = (length or 0) / max(size, 1)
-    linking = vocabulary.where("holders > 1").select("word", "holders")
-    frequent = most_frequent(linking, "holders", frequent_term_bytes).toArrow().combine_chunks()
-    shared_frequent = share(documents.sparkSession, frequent)
+    size, length, frequent = texts.count(), 0, None
+
+    def rare_terms(rows: DataFrame, locate: Locator, text_bytes: int) -> DataFrame:
+        nonlocal length, frequent
+        common = _frequent_terms(texts, text_bytes, terms_of, frequent_term_bytes)
+        buckets = math.ceil(text_bytes / _TEXT_BYTES_PER_BUCKET)
+        tallies, totals = _tallies(rows, locate, terms_of, common, buckets), Observation()
+        tallies = stored(tallies.observe(totals, F.sum("length").alias("length")), "terms")
+        length = totals.get["length"] or 0
+        linking = stored(_linking_terms(tallies), "rare-terms")
+        everywhere = F.col("stretch") == _EVERYWHERE
+        frequent = share(rows.sparkSession, linking.where(everywhere).drop("stretch").toArrow())
+        return linking.where(~everywhere)
 
-    def rare_terms(rows: DataFrame, locate: Locator) -> DataFrame:
-        least_frequent = pc.min(frequent["holders"]).as_py() or size + 1
-        rare = linking.where(F.col("holders") < least_frequent)
-        held = _stretch_terms(rows, locate, terms_of, shared_frequent)
-        return stored(held.join(rare, "word"), "rare-terms")
+    stretches = in_stretches(texts, shard_bytes, rare_terms)
+    mean_length = length / max(size, 1)
 
     def pack(
         key: tuple[pa.Scalar, ...], rows: Iterator[pa.RecordBatch]
     ) -> Iterator[pa.RecordBatch]:
         sequence = key[0].as_py() << _SEQUENCE_BITS
-        known, rows = _read_preface(rows, shared_frequent.value)
-        # A term that is not listed lies in one document.
-        words, holders = known["word"].combine_chunks(), np.append(known["holders"].to_numpy(), 1)
+        known, rows = _read_preface(rows, frequent.value)
+        words, counts = _unbundled(known)
+        # A term that is not listed lies in one document of the stretch, so its weight is not used.
+        holders = np.append(counts["holders"], 1)
         # A stretch is one shard, or several if it is far above that size.
         for batch in text_batches(rows, 3 * shard_bytes // 2):
             shard = batch.sort_by(_BY_ID, null_placement="at_start")
@@ -109,7 +130,6 @@ def pack_by_retrieval(
             yield _pieces(shard["doc_id"], ids, offsets, order, window, sequence)
             sequence += math.ceil(len(ids) / window)
 
-    stretches = in_stretches(texts, shard_bytes, rare_terms if len(frequent) < n_linking else None)
     return stretches.groupBy("stretch").applyInArrow(pack, _PIECE)
 
 
@@ -135,7 +155,7 @@ class Bm25Index:
         holders = np.bincount(term, minlength=vocabulary)
 
         # A term in one document alone cannot lead to another.
-        shared = holders[term] > 1
+        shared = np.flatnonzero((holders > 1).take(term))
         document, term, count = document[shared], term[shared], count[shared]
         lengths = np.diff(offsets)
         corpus = corpus or Statistics(self.size, lengths.mean(), holders)
@@ -144,23 +164,27 @@ class Bm25Index:
         weight = (rarity[term] * count * (_K1 + 1) / (count + damping[document])).astype(np.float32)
 
         self._terms = term
-        self._rows = offsets_of(np.bincount(document, minlength=self.size))
+        self._rows = document.searchsorted(np.arange(self.size + 1, dtype=document.dtype))
         self._is_dense = holders > max(self.size * _DENSE_SHARE, 1)
-        self._dense_row, dense = np.cumsum(self._is_dense) - 1, self._is_dense[term]
+        self._dense_row, in_rows = np.cumsum(self._is_dense) - 1, self._is_dense.take(term)
+        dense, posted = np.flatnonzero(in_rows), np.flatnonzero(~in_rows)
         self._dense = np.zeros((self._is_dense.sum(), self.size), np.float32)
         self._dense[self._dense_row[term[dense]], document[dense]] = weight[dense]
 
-        document, term, weight = document[~dense], term[~dense], weight[~dense]
-        by_term = np.sort(term * np.int64(len(term)) + np.arange(len(term))) % max(len(term), 1)
-        self._posted, self._posted_weights = document[by_term], weight[by_term]
+        term, posted = unpaired(np.sort(paired(term[posted], posted)))
+        self._postings = weight[posted].astype(float).view(np.int64) | document[posted]
         self._lists = offsets_of(np.bincount(term, minlength=vocabulary))
 
     def scores(self, seed: int) -> np.ndarray:
         """Every document's BM25 score for all terms of the document `seed`."""
-        query = self._terms[self._rows[seed] : self._rows[seed + 1]]
-        postings = spans(self._lists[query], self._lists[query + 1] - self._lists[query])
-        posted = np.bincount(self._posted[postings], self._posted_weights[postings], self.size)
-        return posted + self._dense[self._dense_row[query[self._is_dense[query]]]].sum(0, float)
+        query = self._terms[self._rows[seed] : self._rows[seed + 1]].astype(np.intp)
+        scores = self._dense.take(self._dense_row[query[self._is_dense[query]]], 0).sum(0, float)
+        starts = self._lists.take(query)
+        postings = self._postings.take(spans(starts, self._lists[1:].take(query) - starts))
+        documents = postings & _DOCUMENT_BITS
+        postings ^= documents
+        np.add.at(scores, documents, postings.view(float))
+        return scores
 
 
 def fill_order(index: Bm25Index, lengths: np.ndarray, window: int) -> np.ndarray:
@@ -183,13 +207,16 @@ def fill_order(index: Bm25Index, lengths: np.ndarray, window: int) -> np.ndarray
 
 def _term_counts(terms: np.ndarray, offsets: np.ndarray, vocabulary: int) -> list[np.ndarray]:
     """Each distinct document and term, in that order, with its count. A shard's fit in 32 bits."""
-    pairs = owners(offsets)
-    pairs *= vocabulary
-    pairs += terms
+    size, bits = len(offsets) - 1, vocabulary.bit_length()
+    # Narrow numbers sort faster.
+    documents = np.arange(size, dtype=np.uint32 if size << bits < 1 << 32 else np.int64)
+    pairs = np.repeat(documents << bits, np.diff(offsets))
+    pairs |= terms.astype(pairs.dtype)
     pairs.sort()
     bounds = runs(pairs)
     pairs = pairs[bounds[:-1]]
-    return [column.astype(np.int32) for column in (*np.divmod(pairs, vocabulary), np.diff(bounds))]
+    columns = pairs >> bits, pairs & (1 << bits) - 1, np.diff(bounds)
+    return [column.astype(np.int32) for column in columns]
 
 
 def _terms(tokenizer: Tokenizer, chunks: Chunks, end_id: int) -> Chunks:
@@ -200,43 +227,100 @@ def _terms(tokenizer: Tokenizer, chunks: Chunks, end_id: int) -> Chunks:
         names = tokens.dictionary.cast(pa.string()).view(pa.binary())
         return Chunks(names, tokens.indices.to_numpy(), offsets)
     bare = pc.ascii_lower(pc.ascii_trim_whitespace(chunks.distinct.view(pa.string())))
-    words = bare.view(pa.binary()).dictionary_encode()
-    return Chunks(words.dictionary, words.indices.to_numpy()[chunks.codes], chunks.offsets)
+    words, codes = coded(*utf8(bare))
+    return Chunks(words, codes[chunks.codes], chunks.offsets)
+
 
+def _frequent_terms(
+    texts: DataFrame, text_bytes: int, terms_of: Callable[[pa.Array], Chunks], max_bytes: int
+) -> Broadcast:
+    """The terms worth broadcasting: those that recur in a draw of about `max_bytes` of the texts.
 
-def _vocabulary(texts: DataFrame, terms_of: Callable[[pa.Array], Chunks]) -> DataFrame:
-    """Each term as a `word`, with its number of `holders` and the `times` that it occurs."""
+    The draw only decides which way a term's count travels. No count is taken from it.
+    """
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_batches(batches, _BATCH_BYTES):
             terms = terms_of(batch["text"])
-            if size := len(terms.distinct):
-                _, held, _ = _term_counts(terms.codes, terms.offsets, size)
-                counts = (np.bincount(some, minlength=size) for some in (held, terms.codes))
-                yield pa.record_batch([terms.distinct, *counts], ["word", "holders", "times"])
-
-    tallies = texts.select("text").mapInArrow(tally, "word binary, holders long, times long")
-    sums = (F.sum(name).alias(name) for name in ("holders", "times"))
-    return stored(tallies.groupBy("word").agg(*sums), "terms")
+            _, held, _ = _term_counts(terms.codes, terms.offsets, len(terms.distinct))
+            yield pa.record_batch({"word": terms.distinct, "holders": np.bincount(held)})
+
+    drawn = texts.select("text").sample(min(max(max_bytes, 0) / text_bytes, 1.0), seed=0)
+    tallies = drawn.mapInArrow(tally, "word binary, holders long")
+    recurring = tallies.groupBy("word").agg(F.sum("holders").alias("holders")).where("holders > 1")
+    frequent = most_frequent(checkpointed(recurring), "holders", max_bytes).toArrow()
+    return share(texts.sparkSession, frequent["word"].combine_chunks())
+
+
+def _tallies(
+    rows: DataFrame,
+    locate: Locator,
+    terms_of: Callable[[pa.Array], Chunks],
+    frequent: Broadcast,
+    buckets: int,
+) -> DataFrame:
+    """Count the holders of all terms: the `frequent` ones' by task, and the others' by stretch.
 
+    A term's counts meet in one hash `bucket`. The `length`s add up to the terms in all texts.
+    """
 
-def _stretch_terms(
-    rows: DataFrame, locate: Locator, terms_of: Callable[[pa.Array], Chunks], frequent: Broadcast
-) -> DataFrame:
-    """Each `stretch` with every distinct term of its texts, as a `word`, that is not `frequent`."""
+    def by_bucket(words: pa.Array, stretch: np.ndarray, holders: np.ndarray) -> pa.RecordBatch:
+        bundles = _bundled("bucket", quick_hashes(words) % buckets, words, stretch, holders)
+        return bundles.append_column("length", pa.nulls(len(bundles), pa.int64()))
 
-    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        everywhere, length = np.zeros(len(frequent.value), np.int64), 0
         for batch in text_batches(batches, _BATCH_BYTES):
-            stretches = locate(batch["text"], batch["draw"]).field("stretch")
-            batch = batch.append_column("stretch", stretches).sort_by("stretch")
-            terms, bounds = terms_of(batch["text"]), runs(batch["stretch"].to_numpy())
-            if size := len(terms.distinct):
-                run, term, _ = _term_counts(terms.codes, terms.offsets[bounds], size)
-                rare = (places_in(frequent.value["word"], terms.distinct) < 0)[term]
-                stretch = batch["stretch"].take(bounds[run[rare]])
-                yield pa.record_batch({"stretch": stretch, "word": terms.distinct.take(term[rare])})
-
-    return rows.mapInArrow(pairs, "stretch int, word binary").distinct()
+            stretches = locate(batch["text"], batch["draw"]).field("stretch").to_numpy()
+            terms = terms_of(batch["text"])
+            length += len(terms.codes)
+            document, term, _ = _term_counts(terms.codes, terms.offsets, len(terms.distinct))
+            places = places_in(frequent.value, terms.distinct)
+            everywhere[places[places >= 0]] += np.bincount(term)[places >= 0]
+            rare = np.flatnonzero((places < 0).take(term))
+            pairs = paired(stretches[document[rare]], term[rare])
+            pairs, holders = np.unique(pairs, return_counts=True)
+            stretch, term = unpaired(pairs)
+            yield by_bucket(terms.distinct.take(term), stretch, holders)
+        met = np.flatnonzero(everywhere)
+        last = by_bucket(frequent.value.take(met), np.full(len(met), _EVERYWHERE), everywhere[met])
+        yield last
+        yield pa.RecordBatch.from_pylist([{"length": length}], last.schema)
+
+    return rows.mapInArrow(tally, f"bucket int, {_BUNDLE}, length long")
+
+
+def _linking_terms(tallies: DataFrame) -> DataFrame:
+    """For each `stretch`, the terms that two of its texts share, with their holders in all."""
+
+    def add(bucket: pa.Table) -> pa.Table:
+        words, counts = _unbundled(bucket)
+        words, codes = coded(*utf8(words))
+        holders = np.bincount(codes, counts["holders"])
+        pairs, pair = np.unique(paired(counts["stretch"], codes), return_inverse=True)
+        stretch, term = unpaired(pairs[np.bincount(pair, counts["holders"]) > 1])
+        return pa.table(_bundled("stretch", stretch, words.take(term), stretch, holders[term]))
+
+    buckets = tallies.where("bucket IS NOT NULL").drop("length").groupBy("bucket")
+    return buckets.applyInArrow(add, f"stretch int, {_BUNDLE}")
+
+
+def _bundled(
+    name: str, keys: np.ndarray, words: pa.Array, stretch: np.ndarray, holders: np.ndarray
+) -> pa.RecordBatch:
+    """One bundle for each of the distinct `keys`, which become the column `name`."""
+    keys, order = unpaired(np.sort(paired(keys, np.arange(len(keys)))))
+    (data, offsets), bounds = utf8(words.take(order)), runs(keys)
+    counts = np.rec.fromarrays([np.diff(offsets), stretch[order], holders[order]], _COUNT)
+    columns = [keys[bounds[:-1]], binary_rows(data, offsets[bounds]), binary_rows(counts, bounds)]
+    return pa.record_batch(columns, [name, "words", "counts"])
+
+
+def _unbundled(bundles: pa.Table) -> tuple[pa.Array, np.ndarray]:
+    """The words of some bundles, and their counts."""
+    data, counts = (utf8(bundles[name].combine_chunks())[0] for name in ("words", "counts"))
+    counts = counts.view(_COUNT)
+    return binary_rows(data, offsets_of(counts["bytes"])), counts
 
 
 def _read_preface(

@@ -11,10 +11,12 @@ from __future__ import annotations
 import hashlib
 import json
 import os
+import re
+from array import array
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 from importlib import metadata
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -25,16 +27,20 @@ import tokenizers
 
 from macropanel.llm.arrays import (
     binary_rows,
+    coded,
     offsets_of,
-    places_in,
+    paired,
+    quick_hashes,
     row_sums,
     spans,
     text_slices,
+    unpaired,
     utf8,
 )
 
 _REMEMBERED_BYTES = 32 << 20
 _LIBRARY_CALL_BYTES = 256 << 10
+_SCANNED_BYTES = 64 << 10
 
 # The splitting rules, as (normalizer, pre_tokenizer), under which a token never runs from a
 # visible character into white space, or from a letter into a comma or full stop.
@@ -65,18 +71,23 @@ _WORD_RULES = (
     },
 )
 
-# By byte value: whether a white-space character can end in it, and whether it is an ASCII letter.
+# By byte value: whether a white-space character can end in it.
 _SPACE_ENDINGS = [chr(code).encode()[-1] for code in range(0x3001) if chr(code).isspace()]
 _MAY_END_SPACE = np.isin(np.arange(256), _SPACE_ENDINGS)
-_IS_LETTER = np.array([bytes([code]).isalpha() for code in range(256)])
 
 _PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ÿ]+$"
 
+# Under the word rules, a word has the ids of its usual spelling whatever its spacing and case, and
+# the ASCII marks after it have their own.
+_MARKS = "!\"#$%&'()*+,-./:;=?@"
+_USUAL_WORD = "^ [a-zÀ-ÖØ-öø-ÿ]+$"
+_VARIED_WORD = f"^[ \n]*[A-Za-zÀ-ÖØ-öø-ÿ]+[{re.escape(_MARKS)}]*$"
+
 # Byte-level vocabularies spell the bytes that are no visible Latin-1 character from U+0100 on.
 _INVISIBLE = [code for code in range(256) if code == ord(" ") or not chr(code).isprintable()]
-_BYTE_SYMBOLS = [
-    chr(0x100 + _INVISIBLE.index(code) if code in _INVISIBLE else code) for code in range(256)
-]
+_BYTE_SYMBOLS = np.array(
+    [0x100 + _INVISIBLE.index(code) if code in _INVISIBLE else code for code in range(256)], "<u2"
+)
 
 
 @dataclass(frozen=True)
@@ -104,6 +115,10 @@ class Tokenizer:
             map(_stays_whole, settings["added_tokens"])
         )
         self.ignores_spacing = self.cuts_words and rules == _WORD_RULES
+        # A special string that begins with a letter could run from a word into its marks.
+        self._respells = self.ignores_spacing and not any(
+            token["content"][:1].isalpha() for token in settings["added_tokens"]
+        )
         self._memory = _Memory()
 
     @classmethod
@@ -126,8 +141,7 @@ class Tokenizer:
         begins = _certain_cuts(data) if self.cuts_words else np.zeros(len(data) + 1, bool)
         begins[offsets] = True
         bounds = np.flatnonzero(begins)
-        chunks = binary_rows(data, bounds).dictionary_encode()
-        return Chunks(chunks.dictionary, chunks.indices.to_numpy(), bounds.searchsorted(offsets))
+        return Chunks(*coded(data, bounds), bounds.searchsorted(offsets))
 
     def count(self, chunks: Chunks) -> np.ndarray:
         """The number of tokens in each text."""
@@ -140,22 +154,46 @@ class Tokenizer:
         ids, lengths = np.append(ids, end_id).astype("<u4"), np.append(lengths, 1)
         codes = np.insert(chunks.codes, chunks.offsets[1:], len(chunks.distinct))
         # Copying each chunk's ids as one value needs no index for every token.
-        laid, bounds = utf8(binary_rows(ids, offsets_of(lengths)).take(codes))
+        rows = binary_rows(ids, offsets_of(lengths)).cast(pa.large_binary())
+        laid, bounds = utf8(rows.take(codes))
         firsts = chunks.offsets + np.arange(len(chunks.offsets))
         return laid.view(ids.dtype), bounds[firsts] // ids.itemsize
 
     def _recall(self, chunks: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of some distinct chunks, one after another, and how many each has."""
-        places = places_in(self._memory.chunks, chunks)
-        unknown = np.flatnonzero(places < 0)
-        plain = self._are_plain_words(chunks.take(unknown))
-        for which, ask in ((unknown[plain], self._word_ids), (unknown[~plain], self._text_ids)):
+        return self._memory.use(self._learn(chunks))
+
+    def _learn(self, chunks: pa.Array) -> np.ndarray:
+        """Where some distinct chunks lie in the memory, once the unknown ones are added."""
+        places = self._memory.find(chunks)
+        for pattern, encode in self._encoders():
+            which = np.flatnonzero(places < 0)
+            new = chunks.take(which)
+            if pattern:
+                fits = pc.match_substring_regex(new.view(pa.string()), pattern)
+                which, new = which[np.asarray(fits)], new.filter(fits)
             if len(which):
-                new = chunks.take(which)
-                answers = (ask(part.tolist()) for part in text_slices(new, _LIBRARY_CALL_BYTES))
-                ids, lengths = zip(*map(_flattened, answers), strict=True)
-                places[which] = self._memory.add(new, np.concatenate(ids), np.concatenate(lengths))
-        return self._memory.use(places)
+                places[which] = self._memory.add(new, *encode(new))
+        return places
+
+    def _encoders(self) -> Iterator[tuple[str | None, Callable]]:
+        """The ways to a chunk's ids, cheapest first, each with the chunks that it suits."""
+        if self.cuts_words:
+            yield _USUAL_WORD if self._respells else _PLAIN_WORD, partial(_asked, self._word_ids)
+        if self._respells:
+            yield _VARIED_WORD, self._respelled
+        yield None, partial(_asked, self._text_ids)
+
+    def _respelled(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of varied words, from those of their usual spellings and of their marks."""
+        bare = pc.ascii_lower(pc.ascii_ltrim_whitespace(words.view(pa.string())))
+        spaced = pc.binary_join_element_wise("", bare, " ")
+        data, offsets = utf8(spaced)
+        bounds = np.repeat(offsets, 2)[:-1]
+        bounds[1::2] += pc.binary_length(pc.ascii_rtrim(spaced, _MARKS)).to_numpy()
+        parts = binary_rows(data, bounds).dictionary_encode()
+        ids, lengths = self._memory.read(self._learn(parts.dictionary)[parts.indices.to_numpy()])
+        return ids, lengths[::2] + lengths[1::2]
 
     def _text_ids(self, chunks: list[bytes]) -> list[list[int]]:
         texts = [chunk.decode(errors="replace") for chunk in chunks]
@@ -164,19 +202,15 @@ class Tokenizer:
         encoded = self._engine.encode_batch_fast(texts, add_special_tokens=False)
         return [encoding.ids for encoding in encoded]
 
-    def _are_plain_words(self, chunks: pa.Array) -> np.ndarray:
-        if not self.cuts_words:
-            return np.zeros(len(chunks), bool)
-        return np.asarray(pc.match_substring_regex(chunks.view(pa.string()), _PLAIN_WORD))
-
-    def _word_ids(self, words: list[bytes]) -> list[list[int]]:
+    def _word_ids(self, words: list[bytes]) -> Iterator[list[int]]:
         """A plain word needs no splitting, so it goes straight to the tokenizer's model."""
         lines = b"\n".join(words)
         if self.ignores_spacing:
             lines = lines.decode().replace(" ", "").lower().encode()
-        spelled = lines.decode("latin-1").translate(_BYTE_SYMBOLS).split(_BYTE_SYMBOLS[ord("\n")])
+        symbols = _BYTE_SYMBOLS.take(np.frombuffer(lines, np.uint8)).tobytes().decode("utf-16-le")
+        spelled = symbols.split(chr(_BYTE_SYMBOLS[ord("\n")]))
         tokenize = self._engine.model.tokenize
-        return [[token.id for token in tokenize(word)] for word in spelled]
+        return ([token.id for token in tokenize(word)] for word in spelled)
 
     @cached_property
     def _engine(self):
@@ -194,38 +228,90 @@ class _Memory:
     """The ids of the chunks met so far. When it is full, the less used half is forgotten."""
 
     def __init__(self):
-        self.chunks = pa.array([], pa.binary())
-        self.ids = np.zeros(0, np.uint32)
-        self.offsets = np.zeros(1, np.int64)
-        self.uses = np.zeros(0, np.int32)
+        self._clear()
+
+    @property
+    def chunks(self) -> pa.Array:
+        buffers = [None, pa.py_buffer(self.bounds), pa.py_buffer(self.data)]
+        return pa.Array.from_buffers(pa.large_binary(), len(self.uses), buffers)
+
+    def find(self, chunks: pa.Array) -> np.ndarray:
+        """The place of each chunk as of the last `use`, or -1.
+
+        Of chunks with equal hashes only the first is found; the others are encoded again.
+        """
+        places = np.full(len(chunks), -1)
+        if len(self.keys):
+            hashes, which = unpaired(_keys(chunks, 0))
+            nearest = self.keys.searchsorted(paired(hashes, 0))
+            met, place = unpaired(self.keys.take(nearest, mode="clip"))
+            places[which] = np.where(met == hashes, place, -1)
+            held = self.chunks.take(np.maximum(places, 0))
+            places = np.where(np.asarray(pc.equal(held, chunks)), places, -1)
+        return places
 
     def add(self, chunks: pa.Array, ids: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        first = len(self.chunks)
-        self.chunks = pa.concat_arrays([self.chunks, chunks])
-        self.offsets = np.concatenate([self.offsets, len(self.ids) + np.cumsum(lengths)])
-        self.ids = np.concatenate([self.ids, ids])
-        self.uses = np.pad(self.uses, (0, len(chunks)))
-        return np.arange(first, len(self.chunks))
+        first, (data, bounds) = len(self.uses), utf8(chunks)
+        self.bounds = _extended(self.bounds, len(self.data) + bounds[1:])
+        self.data = _extended(self.data, data)
+        self.offsets = _extended(self.offsets, len(self.ids) + np.cumsum(lengths))
+        self.ids = _extended(self.ids, ids)
+        self.uses = _extended(self.uses, np.zeros(len(chunks), np.int32))
+        return np.arange(first, len(self.uses))
 
     def use(self, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids and lengths at `places`. Those places are void afterwards."""
-        found = self._read(places)
+        found = self.read(places)
         self.uses[places] += 1
-        while self.chunks.nbytes + self.ids.nbytes > _REMEMBERED_BYTES:
+        while self.data.nbytes + self.ids.nbytes + self.uses.nbytes > _REMEMBERED_BYTES:
             kept = np.sort(np.argsort(-self.uses, kind="stable")[: len(self.uses) // 2])
-            self.ids, lengths = self._read(kept)
-            self.chunks, self.offsets = self.chunks.take(kept), offsets_of(lengths)
-            self.uses = self.uses[kept] // 2
+            chunks, answers, uses = self.chunks.take(kept), self.read(kept), self.uses[kept]
+            self._clear()
+            self.add(chunks, *answers)
+            self.uses[:] = uses // 2
+        if (first := len(self.keys)) < len(self.uses):
+            self.keys = _extended(self.keys, _keys(self.chunks[first:], first))
+            # A stable sort merges two sorted runs in one pass.
+            self.keys.sort(kind="stable")
         return found
 
-    def _read(self, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        lengths = self.offsets[places + 1] - self.offsets[places]
-        return self.ids[spans(self.offsets[places], lengths)], lengths
+    def read(self, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        starts = self.offsets[places]
+        lengths = self.offsets[1:][places] - starts
+        return self.ids[spans(starts, lengths)], lengths
+
+    def _clear(self) -> None:
+        self.data, self.bounds = np.zeros(0, np.uint8), np.zeros(1, np.int64)
+        self.ids, self.offsets = np.zeros(0, np.uint32), np.zeros(1, np.int64)
+        self.uses = np.zeros(0, np.int32)
+        # Each chunk's hash paired with its place, in ascending order.
+        self.keys = np.zeros(0, np.int64)
+
+
+def _keys(chunks: pa.Array, first_place: int) -> np.ndarray:
+    return np.sort(paired(quick_hashes(chunks), first_place + np.arange(len(chunks))))
+
+
+def _extended(values: np.ndarray, more: np.ndarray) -> np.ndarray:
+    """`values` and then `more`, with room behind them so that the next call need not copy."""
+    room, size = values.base, len(values) + len(more)
+    if not isinstance(room, np.ndarray) or len(room) <= size:
+        room = np.empty(size + size // 2, values.dtype)
+        room[: len(values)] = values
+    room[len(values) : size] = more
+    return room[:size]
 
 
-def _flattened(ids: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
-    lengths = np.fromiter(map(len, ids), np.int64, len(ids))
-    return np.fromiter(chain.from_iterable(ids), np.uint32, lengths.sum()), lengths
+def _asked(
+    ask: Callable[[list[bytes]], Iterable[list[int]]], chunks: pa.Array
+) -> tuple[np.ndarray, np.ndarray]:
+    """The library's ids of some chunks, one after another, and how many each has."""
+    ids, lengths = array("I"), []
+    for part in text_slices(chunks, _LIBRARY_CALL_BYTES):
+        for answer in ask(part.to_numpy(zero_copy_only=False).tolist()):
+            ids.fromlist(answer)
+            lengths.append(len(answer))
+    return np.asarray(ids, np.uint32), np.array(lengths, np.int64)
 
 
 def _stays_whole(added_token: dict) -> bool:
@@ -238,11 +324,17 @@ def _stays_whole(added_token: dict) -> bool:
 def _certain_cuts(data: np.ndarray) -> np.ndarray:
     """Mark each space or line feed after a visible character, and each , or . after a letter."""
     cuts = np.zeros(len(data) + 1, bool)
-    rest = data[2:]
-    spaces = np.flatnonzero((rest == ord(" ")) | (rest == ord("\n")))
-    # No two-byte character from U+00C0 on is white space, whatever its last byte.
-    lead = data[spaces]
-    cuts[2:][spaces] = ~_MAY_END_SPACE[data[1:][spaces]] | ((lead >= 0xC3) & (lead <= 0xDF))
-    stops = np.flatnonzero((rest == ord(",")) | (rest == ord(".")))
-    cuts[2:][stops] = _IS_LETTER[data[1:][stops]]
+    # A block at a time stays in the processor's cache.
+    for start in range(0, len(data), _SCANNED_BYTES):
+        block = data[start : start + _SCANNED_BYTES + 2]
+        last, rest = block[1:-1], block[2:]
+        spaces = (rest == ord(" ")) | (rest == ord("\n"))
+        stops = (rest == ord(",")) | (rest == ord("."))
+        lower = last | 0x20
+        found = spaces | (stops & (lower >= ord("a")) & (lower <= ord("z")))
+        unsure = np.flatnonzero(spaces & ((last <= ord(" ")) | (last >= 0x80)))
+        # No two-byte character from U+00C0 on is white space, whatever its last byte.
+        lead = block[unsure]
+        found[unsure] = ~_MAY_END_SPACE[last[unsure]] | ((lead >= 0xC3) & (lead <= 0xDF))
+        cuts[start + 2 :][: len(found)] = found
     return cuts

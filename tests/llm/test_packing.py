@@ -120,6 +120,40 @@ def test_finding_the_rare_terms_takes_one_python_worker_per_task(spark, capsys,
     assert python_steps == {"terms": 1, "rare-terms": 1}
 
 
+def test_a_text_is_cut_into_words_once_to_count_them_and_once_to_pack_them(spark, tmp_path):
+    log = tmp_path / "texts-cut"
+
+    class Watched(Tokenizer):
+        def split(self, texts):
+            with log.open("a") as marks:
+                marks.write("." * len(texts))
+            return Tokenizer.split(self, texts)
+
+    documents = documents_of(spark, [(i, prose(i, 30)) for i in range(40)])
+    pack_by_retrieval(documents, Watched.from_file(WORD_BPE), 2, frequent_term_bytes=0).collect()
+    assert len(log.read_text()) == 2 * 40
+
+
+def test_the_choice_of_frequent_terms_and_the_buckets_change_no_piece(spark, monkeypatch):
+    rows = odd_rows() + [(i, prose(i, i)) for i in range(20, 120)]
+    expected = bag(pack(spark, rows, window=512, shard_bytes=9000))
+    monkeypatch.setattr(packing, "_TEXT_BYTES_PER_BUCKET", 10_000)
+    for limit in (0, 30_000):
+        pieces = pack(spark, rows, window=512, shard_bytes=9000, frequent_term_bytes=limit)
+        assert bag(pieces) == expected
+
+
+def test_texts_without_any_word_are_packed(spark):
+    (sequence,) = sequences(pack(spark, [(1, None), (2, "")]))
+    assert [(piece.doc_id, piece.length) for piece in sequence] == [(1, 1), (2, 1)]
+
+
+def test_terms_are_counted_where_documents_times_terms_exceed_32_bits():
+    size = 70_000
+    index = Bm25Index(np.append(np.arange(size - 1), 7), np.arange(size + 1))
+    assert np.flatnonzero(index.scores(7)).tolist() == [7, size - 1]
+
+
 def test_an_empty_table_gives_no_piece(spark):
     assert pack(spark, []) == []
 

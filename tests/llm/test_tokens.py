@@ -1,7 +1,8 @@
 """The tokenizer's shortcut, the count cache, patched blocks and token files."""
 
 import os
-from itertools import accumulate
+import string
+from itertools import accumulate, product
 from pathlib import Path
 
 import numpy as np
@@ -13,7 +14,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from macropanel.llm import patched_blocks, tokenizer
-from macropanel.llm.arrays import text_batches
+from macropanel.llm.arrays import coded, quick_hashes, text_batches, utf8
 from macropanel.llm.token_counts import count_tokens
 from macropanel.llm.token_files import read_token_files, write_token_files
 from macropanel.llm.tokenizer import Tokenizer
@@ -62,6 +63,40 @@ def test_a_full_memory_forgets_without_changing_ids(monkeypatch):
         assert ids_by_text(encoder, [text]) == [[*library_ids(BYTE_BPE, text), 2]]
 
 
+@pytest.mark.parametrize("name", [BYTE_BPE, WORD_BPE])
+def test_ids_equal_the_librarys_whatever_a_words_spacing_case_and_marks(name, monkeypatch):
+    monkeypatch.setattr(tokenizer, "_SCANNED_BYTES", 7)
+    leads, words = ["", " ", "\n", " \n "], ["it", "IT", "Éclat", "weiß"]
+    ends = ["", "'s", "'S", "''s", "<|endoftext|>", "?!", *string.punctuation]
+    texts = ["".join(parts) * 2 for parts in product(leads, words, ends)]
+    expected = [[*library_ids(name, text), 2] for text in texts]
+    assert ids_by_text(Tokenizer.from_file(name), texts) == expected
+
+
+def test_a_known_word_is_not_encoded_again_for_its_spacing_case_or_marks():
+    encoder = Tokenizer.from_file(WORD_BPE)
+    ids_by_text(encoder, [" harbour", "Ship", "!?"])
+    encoder._engine = None
+    texts = ["Harbour", "\nHARBOUR", "  harbour!?"]
+    assert ids_by_text(encoder, texts) == [[*library_ids(WORD_BPE, text), 2] for text in texts]
+
+
+def test_chunks_with_equal_hashes_keep_their_own_ids(monkeypatch):
+    monkeypatch.setattr(tokenizer, "quick_hashes", lambda chunks: quick_hashes(chunks) % 3)
+    encoder = Tokenizer.from_file(WORD_BPE)
+    for text in [prose(seed % 2, 100) for seed in range(4)]:
+        assert ids_by_text(encoder, [text]) == [[*library_ids(WORD_BPE, text), 2]]
+
+
+@given(st.lists(st.binary(max_size=20) | st.integers(0, 20).map(bytes)), st.sampled_from([2, 9000]))
+@settings(deadline=None)
+def test_equal_rows_and_no_others_share_a_code(rows, times):
+    rows = pa.array(rows * times + [b"\0" + row for row in rows], pa.binary())
+    distinct, codes = coded(*utf8(rows))
+    assert distinct.take(codes).equals(rows) and len(distinct) == len(rows.unique())
+    assert np.array_equal(quick_hashes(distinct)[codes], quick_hashes(rows))
+
+
 def test_a_sentencepiece_model_gets_whole_texts():
     library = sentencepiece.SentencePieceProcessor(f"{os.environ['TOKENIZER_DIR']}/{PIECE_BPE}")
     texts = [text for _, text in odd_rows()]
