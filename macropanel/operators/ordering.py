@@ -4,25 +4,32 @@ from __future__ import annotations
 
 import json
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from macropanel import schemas
 from macropanel.operators.search import with_count_at_most
-from macropanel.runtime import shuffle_width, tasks_for
+from macropanel.runtime import shuffle_width, small_table, tasks_for
+
+RANGE = "_range"
 
 _DRAWS_PER_RANGE = 50
 
 
-def in_key_order(rows: DataFrame, keys: Sequence[str], like: DataFrame) -> DataFrame:
+def in_key_order(
+    rows: DataFrame, keys: Sequence[str], like: DataFrame, size: int | None = None
+) -> DataFrame:
     """Sort `rows` by `keys`, which are text or integers, into ranges that would balance `like`.
 
     Spark's own sort evaluates its input an extra time to place its ranges. These come from the keys
     of a cheaper table, usually the one that `rows` derive from. The order is exact in any case.
+    `like` is counted unless its `size` is given.
     """
-    spark, size, known = rows.sparkSession, like.count(), like.select(*keys).dropna()
+    spark, known = rows.sparkSession, like.select(*keys).dropna()
+    size = like.count() if size is None else size
     width = max(shuffle_width(spark), tasks_for(spark, size))
     wanted = _DRAWS_PER_RANGE * width
     drawn = known.sample(wanted / max(size, wanted), seed=0).collect()
@@ -30,6 +37,27 @@ def in_key_order(rows: DataFrame, keys: Sequence[str], like: DataFrame) -> DataF
     step = max(_DRAWS_PER_RANGE, math.ceil(len(drawn) / width))
     cuts = [cut.asDict() for cut in sorted(drawn)[step::step]]
     bounds = F.from_json(F.lit(json.dumps(cuts)), ArrayType(known.schema))
-    ranged = with_count_at_most(rows, "_range", bounds, F.struct(*keys), len(cuts))
-    dealt = ranged.repartitionById(len(cuts) + 1, F.col("_range").cast("int"))
-    return dealt.drop("_range").sortWithinPartitions(*keys)
+    ranged = with_count_at_most(rows, RANGE, bounds, F.struct(*keys), len(cuts))
+    dealt = ranged.repartitionById(len(cuts) + 1, F.col(RANGE).cast("int"))
+    return dealt.drop(RANGE).sortWithinPartitions(*keys)
+
+
+def in_key_ranges(rows: DataFrame, keys: Sequence[str], sizes: Mapping[tuple, int]) -> DataFrame:
+    """Shuffle whole groups into rising ranges of `keys`, and add each range's number as `RANGE`.
+
+    The known `sizes` of the groups, which must be few, place the ranges. Spark's own range
+    partitioning would scan `rows` once more for a sample. Null keys come first.
+    """
+    spark, total = rows.sparkSession, sum(sizes.values())
+    # A range can exceed its share by one group, so each task keeps room for the largest.
+    room = tasks_for(spark, total) * max(sizes.values(), default=0)
+    width = max(shuffle_width(spark), tasks_for(spark, total + room))
+    numbered, passed = [], 0
+    for group in sorted(sizes, key=lambda group: [(part is not None, part) for part in group]):
+        numbered.append((*group, passed * width // total))
+        passed += sizes[group]
+    known = {f"_known_{key}": rows.schema[key].dataType for key in keys}
+    ranges = small_table(spark, numbered, schemas.struct(**known).add(RANGE, schemas.INT))
+    same_group = [F.col(key).eqNullSafe(F.col(f"_known_{key}")) for key in keys]
+    ranged = rows.join(F.broadcast(ranges), same_group, "left").drop(*known)
+    return ranged.repartitionById(width, F.col(RANGE))

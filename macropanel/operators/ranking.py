@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 from macropanel import schemas
 from macropanel.functions.regions import has_region
 from macropanel.indicators import Indicator
-from macropanel.operators.ordering import in_key_order
-from macropanel.operators.skew import Lookup
+from macropanel.operators.ordering import RANGE, in_key_order, in_key_ranges
+from macropanel.operators.skew import GroupSizes, Lookup, group_hash, known_groups
 from macropanel.operators.windows import Measure, SplitWindow, group_mean, rank
-from macropanel.runtime import in_background
+from macropanel.runtime import checkpointed, in_background
 
 YEAR_GROUP = ("indicator_id", "year")
 REGION_GROUP = ("indicator_id", "region")
@@ -29,9 +29,11 @@ def without_aggregates(panel: DataFrame, *indicators: Indicator) -> DataFrame:
     return rows
 
 
-def falling_window(rows: DataFrame, group: Sequence[str], value: str = "value") -> SplitWindow:
+def falling_window(
+    rows: DataFrame, group: Sequence[str], value: str = "value", sizes: GroupSizes | None = None
+) -> SplitWindow:
     """A window over each group's countries, ordered by falling `value` with nulls first."""
-    return SplitWindow.fitted_to(rows, group, -F.col(value), ["country_code"])
+    return SplitWindow.fitted_to(rows, group, -F.col(value), ["country_code"], sizes=sizes)
 
 
 def largest_first(
@@ -57,12 +59,20 @@ def rank_panel(panel: DataFrame, ordered: bool = False) -> DataFrame:
     span: `avg_by_region` pools all years, while `rank_by_region` compares within one year. If
     `ordered`, the rows come by indicator, year and code.
     """
-    rows = without_aggregates(panel)
-    regional = partial(group_means, rows, REGION_GROUP, "avg_by_region")
-    regional_means = in_background(panel.sparkSession, regional)
-    window = falling_window(rows, YEAR_GROUP)
-    if not window.hot:
-        # One shuffle into ranges of whole years serves the window and the stored table's order.
+    spark, rows = panel.sparkSession, without_aggregates(panel)
+    by_year, by_region = _summaries(rows)
+    regional = partial(group_means, by_region, REGION_GROUP, "avg_by_region")
+    regional_means = in_background(spark, regional)
+    years = by_year.withColumn("hash", group_hash(YEAR_GROUP)).collect()
+    sizes = known_groups(spark, {year.hash: year.rows for year in years})
+    window = falling_window(rows, YEAR_GROUP, sizes=sizes)
+    # One shuffle into ranges of whole years serves the window and the stored table's order.
+    sorts_in_place = ordered and not window.hot and regional_means.result().is_small
+    if sorts_in_place:
+        rows = in_key_ranges(rows, YEAR_GROUP, {(y.indicator_id, y.year): y.rows for y in years})
+        window = replace(window, group=(*YEAR_GROUP, RANGE), tasks=0)
+    elif not window.hot:
+        # A caller's `orderBy` can reuse only ranges that Spark has placed itself.
         width = [window.tasks] if window.tasks else []
         rows, window = rows.repartitionByRange(*width, *YEAR_GROUP), replace(window, tasks=0)
     ranked = window.apply(
@@ -75,7 +85,18 @@ def rank_panel(panel: DataFrame, ordered: bool = False) -> DataFrame:
     if not ordered:
         return ranked
     key = schemas.FIGURE_KEY
-    return in_key_order(ranked, key, like=rows) if window.hot else ranked.orderBy(*key)
+    if window.hot:
+        return in_key_order(ranked, key, like=rows, size=sizes.total)
+    return ranked.sortWithinPartitions(*key) if sorts_in_place else ranked.orderBy(*key)
+
+
+def _summaries(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The number of `rows` and their mean `value`, by year and by region, from one scan."""
+    sets = rows.groupingSets([list(YEAR_GROUP), list(REGION_GROUP)], *YEAR_GROUP, "region")
+    both = checkpointed(sets.agg(F.count("*").alias("rows"), F.avg("value").alias("value")))
+    # Every ranked row has a region, so only the summary of a year has none.
+    is_year = F.col("region").isNull()
+    return both.where(is_year), both.where(~is_year)
 
 
 def published_names(indicator: Indicator) -> dict[str, str]:

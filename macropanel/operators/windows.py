@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from macropanel.functions.numbers import number_array
 from macropanel.operators.search import with_count_at_most
-from macropanel.operators.skew import fits_broadcast, group_hash, measure_groups
+from macropanel.operators.skew import GroupSizes, fits_broadcast, group_hash, measure_groups
 from macropanel.runtime import HOT_GROUP_ROWS, TASK_ROWS, checkpointed, dealt, setting, tasks_for
 
 _ORDER, _LEVEL, _SLICE, _CELL = "_order", "_level", "_slice", "_cell"
@@ -148,13 +148,15 @@ class SplitWindow:
         order: Column,
         row_key: Sequence[str],
         most_slices: int | None = None,
+        sizes: GroupSizes | None = None,
     ) -> SplitWindow:
         """Choose slices that suit `rows`. The window is exact on any other rows too.
 
         `most_slices` is by default 32 for each task that the largest group would fill. The groups
         share the cuts, so one with a range of values of its own gets only some of them.
+        Unless they are given, the groups' `sizes` are measured on `rows`.
         """
-        total, hot = measure_groups(rows, group)
+        total, hot = sizes or measure_groups(rows, group)
         tasks = tasks_for(rows.sparkSession, total)
         window = cls(tuple(group), order, tuple(row_key), hot, tasks=tasks)
         if not window.hot:

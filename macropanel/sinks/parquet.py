@@ -134,7 +134,12 @@ class ParquetTable:
         left_over = map(posixpath.dirname, self._present(witnesses))
         prefix = f"{self.partition_by[-1]}="
         partitions = [f for f in left_over if posixpath.basename(f).startswith(prefix)]
-        concurrently(self.spark, partial(self._empty, self.schema), partitions)
+
+        def clear(folder: str) -> None:
+            if not self._read([folder]).isEmpty():
+                self._empty(self.schema, folder)
+
+        concurrently(self.spark, clear, partitions)
 
     def reshape(self, rows: DataFrame) -> None:
         """Make an `only` part hold exactly `rows`, with their columns in place of the declared.
@@ -173,11 +178,8 @@ class ParquetTable:
 
     def _one_file_per_partition(self) -> list[str]:
         """A partition is replaced whole, so if this file is still there later, all of it is."""
-        if not (folders := self._own_folders()):
-            return []
-        named = self._read(folders).select(*self.partition_by, F.input_file_name().alias("_file"))
-        firsts = named.distinct().groupBy(*self.partition_by).agg(F.min("_file").alias("_file"))
-        return [unquote(row["_file"]) for row in firsts.collect()]
+        paths = map(unquote, self.read().inputFiles())
+        return list({posixpath.dirname(path): path for path in paths}.values())
 
     def _clustered(self, rows: DataFrame, sizes: GroupSizes | None = None) -> DataFrame:
         """Gather each partition's rows into one file, or into several if the partition is hot.

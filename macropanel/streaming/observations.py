@@ -63,10 +63,12 @@ class LiveRefresh(StreamJob):
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         versions = checkpointed(self.regions.join(batch))
-        touched = versions.agg(F.collect_set("indicator_id")).first()[0]
-        if touched:
+        counts = versions.groupBy("indicator_id", "year").count().collect()
+        sizes = {(indicator_id, year): rows for indicator_id, year, rows in counts}
+        if touched := sorted({indicator_id for indicator_id, _ in sizes}):
             self.store.mark_streamed()
-            self.store.indicators.only(*touched).upsert(versions, newer_by=VERSION_ORDER)
+            tables = self.store.indicators.only(*touched).expecting(sizes)
+            tables.upsert(versions, newer_by=VERSION_ORDER)
             self.store.rebuild_ranked(touched)
 
     def result(self) -> DataFrame:
