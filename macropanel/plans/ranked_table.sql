materialize_ranked_tables: shuffle the totals instead of the rows

Symptom: materialize_ranked_tables shuffled 403 MB for a 15 MB table.
Evidence: All rows crossed four shuffles: ranking 107 MB, totals 40 MB, the join to 4,094 totals 129 MB, and the stored order 127 MB.
Fix: The standard statement sums its totals at the scan and sends them to the tasks that hold the ranked rows. Nothing is broadcast. SQL files written earlier run as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 911 -> 816 s, shuffle 2.96 -> 2.53 GB, spill 0.00 -> 0.00 GB, read 1.22 -> 1.21 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 236 -> 168 MB; at 6 GB of input CPU 3833 -> 3417 s, shuffle 24.35 -> 14.99 GB, spill 0.00 -> 0.00 GB, read 7.27 -> 7.27 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 875 -> 925 s, shuffle 3.92 -> 2.40 GB, spill 0.00 -> 0.00 GB, read 1.20 -> 1.20 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 201 -> 168 MB.

@@ -1,10 +1,17 @@
 -- mode: shared
+-- joins: in place
 --
 -- Each economy's figure with the yearly and regional means and ranks; aggregates are left out.
 --
 -- `indicator_rows` cuts a year that is too large for one task into bands of value. `band` rises as
 -- the value falls, and equal values share it. `piece` is a task's share of one band. Rows are
 -- ranked inside their piece, and each piece adds the rows of the bands ahead of it.
+--
+-- `indicator_scan` has the same rows before they are shuffled into pieces, so that `totals` are
+-- summed where they are read. Keep the two filters alike.
+--
+-- The hints send the totals to the tasks that hold the ranked rows. Without REBALANCE, Spark may
+-- do the opposite and shuffle all rows by a key of the totals, such as the region.
 WITH economies AS (
     SELECT * FROM indicator_rows WHERE region <> 'nan'
 ),
@@ -19,11 +26,12 @@ in_piece AS (
 totals AS (
     SELECT indicator_id, year, region, band, piece,
            count(*) AS countries, sum(value) AS total, count(value) AS numbers
-    FROM economies
+    FROM indicator_scan
+    WHERE region <> 'nan'
     GROUP BY indicator_id, year, region, band, piece
 ),
 around_piece AS (
-    SELECT indicator_id, year, region, piece,
+    SELECT /*+ REBALANCE */ indicator_id, year, region, piece,
            coalesce(sum(countries) OVER ahead, 0) AS ahead_in_year,
            coalesce(sum(countries) OVER ahead_of_region, 0) AS ahead_in_region,
            try_divide(sum(total) OVER whole_year, sum(numbers) OVER whole_year) AS avg_by_year,
@@ -36,7 +44,8 @@ around_piece AS (
            ahead_of_region AS (PARTITION BY year, indicator_id, region ORDER BY band
                                RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
 )
-SELECT indicator_id, year, country_code, country_name, region, value, avg_by_year, avg_by_region,
+SELECT /*+ SHUFFLE_HASH(around_piece) */
+       indicator_id, year, country_code, country_name, region, value, avg_by_year, avg_by_region,
        ahead_in_year + place_in_year AS rank_by_year,
        ahead_in_region + place_in_region AS rank_by_region
 FROM in_piece

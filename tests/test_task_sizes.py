@@ -7,6 +7,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from macropanel import catalog, schemas
+from macropanel.indicators import GDP
 from macropanel.models.imputation import completed_panel
 from macropanel.monitoring.revisions import latest_records
 from macropanel.operators.ranking import rank_panel
@@ -31,6 +32,7 @@ REGIONS = ("North", "South")
 ECONOMIES = [
     {"code": f"C{n}", "region": REGIONS[n % 2], "income_group": f"G{n % 3}"} for n in range(20)
 ]
+REGISTRY = [{"indicator_id": GDP.id, "table_name": "gdp", "enabled": True, "run_order": 1}]
 PANEL = [
     figure(f"C{n}", year, float(n * year % 17), REGIONS[n % 2])
     for n in range(20)
@@ -95,6 +97,35 @@ def test_an_import_is_written_in_tasks_of_bounded_size(spark, written, tmp_path)
     assert_same_rows(warehouse.indicators.read(), panel_of(spark, PANEL).toArrow())
 
 
+@pytest.mark.parametrize("width", [8, 20])
+def test_a_sql_ranking_moves_its_totals_and_leaves_the_ranked_rows_in_place(
+    spark, either_size, width, capsys, monkeypatch, tmp_path
+):
+    def run_and_explain(table, rows):
+        assert len(rows.collect()) == len(PANEL)
+        rows.explain("formatted")
+
+    monkeypatch.setattr(ParquetTable, "reshape", run_and_explain)
+    data_dir = write_tables(tmp_path, stored_panel=PANEL, indicator_registry=REGISTRY)
+    settings = {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.shuffle.partitions": width}
+    with configured(spark, settings):
+        QUERIES["materialize_ranked_tables"](spark, data_dir)
+    plan = re.sub(r"#\d+L?", "", capsys.readouterr().out)
+    shuffled = re.findall(r"ShuffleQueryStage\nOutput \[\d+\]: (.*)", plan)
+    unsummed = [columns for columns in shuffled if not re.search("sum|total|ahead", columns)]
+    assert len([columns for columns in shuffled if "country_code" in columns]) == 2
+    assert len(unsummed) == 2 and "Broadcast" not in plan
+    assert spark.conf.get("spark.sql.requireAllClusterKeysForCoPartition") == "true"
+
+
+def test_a_sql_ranking_copes_with_null_keys_and_repeated_rows(spark, either_size, tmp_path):
+    kept = [*PANEL, *PANEL[:40], figure(None, 2000, 3.0), figure("AAA", 2000, None, "")]
+    lost = [figure("AAA", None, 1.0, "West"), figure("WLD", 2000, 1.0, None)]
+    data_dir = write_tables(tmp_path, stored_panel=kept + lost, indicator_registry=REGISTRY)
+    ranked = QUERIES["materialize_ranked_tables"](spark, data_dir)
+    assert_same_rows(ranked, rank_panel(panel_of(spark, kept)).toArrow())
+
+
 def test_a_history_is_compacted_in_tasks_of_bounded_size(spark, either_size, shuffles_of, tmp_path):
     polls = [
         observation(n, f"C{n % 200 if n % 5 else 0}", 2020, float(n) if n % 3 else None, n % 7)
