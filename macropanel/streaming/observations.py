stream_revision_alerts: keep first releases out of the alert join

Symptom: stream_revision_alerts shuffled 248 MB for 67 MB of observations.
Evidence: 46 MB were the keys of every figure in a batch, joined to the stored alerts. Most had only one version, and so no alert to withdraw. Another 199 MB carry each figure to its state.
Fix: Leave such figures out before the batch is checkpointed and joined. The stored state is unchanged.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1327 -> 1192 s, shuffle 2.90 -> 2.39 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.52 GB, longest task 8 -> 11 s, peak JVM execution memory of a task 319 -> 319 MB; at 6 GB of input CPU 9121 -> 6664 s, shuffle 25.16 -> 21.97 GB, spill 0.00 -> 0.00 GB, read 4.49 -> 4.82 GB, longest task 25 -> 31 s, peak JVM execution memory of a task 805 -> 805 MB; with hot keys, at 1 GB of input CPU 1071 -> 1057 s, shuffle 2.43 -> 2.00 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.55 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 319 -> 319 MB.

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from macropanel import schemas
@@ -135,14 +135,19 @@ class RevisionAlerts(StreamJob):
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         ends = [f"{end}.{field}" for field in ("value", "fetched_at") for end in ("first", "last")]
-        figures = checkpointed(batch.select(*schemas.FIGURE_KEY, *ends).toDF(*ALERT.names))
-        movement = F.abs(F.col("last_value") - F.col("first_value"))
-        raised = figures.where(movement > self.threshold * F.abs("first_value") + NOISE)
+        # A figure that has had only one version has no alert to withdraw.
+        is_revised = F.col("first") != F.col("last")
+        relevant = batch.where(is_revised | self._has_moved("first.value", "last.value"))
+        figures = checkpointed(relevant.select(*schemas.FIGURE_KEY, *ends).toDF(*ALERT.names))
+        raised = figures.where(self._has_moved("first_value", "last_value"))
         years = figures.agg(F.collect_set("year")).first()[0]
         touched = self.alerts.only(*map(str, years))
         standing = touched.read().join(figures, list(schemas.FIGURE_KEY), "left_anti")
         touched.overwrite(checkpointed(standing.unionByName(raised)))
 
+    def _has_moved(self, first: str, last: str) -> Column:
+        return F.abs(F.col(last) - F.col(first)) > self.threshold * F.abs(first) + NOISE
+
     def result(self) -> DataFrame:
         return self.alerts.read()
 

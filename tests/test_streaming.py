@@ -99,6 +99,17 @@ def test_alerts_of_years_outside_a_batch_are_not_rewritten(feed, economies):
     assert rows_of(job.result(), "year") == [(2020,), (2021,)]
 
 
+def test_first_releases_are_not_joined_to_the_stored_alerts(feed, economies):
+    deliver = feed(RevisionAlerts, schemas.OBSERVATION, economies)
+    job = deliver(observation(1, "AAA", 2020, 1.0), observation(2, "AAA", 2020, 2.0))
+    files = job.result().inputFiles()
+    release = observation(3, "BBB", 2020, 1.0)
+    odd = [observation(4, None, 2020, 1.0), observation(5, "AAA", 2020, None)]
+    assert deliver(release, release, *odd).result().inputFiles() == files
+    job = deliver(observation(6, "AAA", 2020, 1.0), observation(7, "BBB", 2020, 3.0))
+    assert rows_of(job.result(), "country_code", "first_value", "last_value") == [("BBB", 1.0, 3.0)]
+
+
 def test_unlisted_codes_never_enter_the_alerts_state(spark, economies, tmp_path):
     landed = [observation(1, "AAA", 2020, 1.0), observation(2, "???", 2020, 1.0)]
     job = RevisionAlerts(spark, str(tmp_path), economies)
